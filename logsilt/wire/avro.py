@@ -1,0 +1,230 @@
+"""Avro records as Python objects, resolved from a writer's schema to a reader's.
+
+Spark's own Avro reader works on whole files, stops at the first bad record and takes a cut-off file
+for a short one. These helpers serve the jobs that must tell which message or file is damaged.
+"""
+
+import bz2
+import json
+import lzma
+import zlib
+from collections.abc import Callable, Iterator
+from decimal import Decimal
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyspark.sql import types as T
+
+from logsilt.wire.cursor import Cursor
+
+Reader = Callable[[Cursor], object]
+
+_SIMPLE = {
+    "null": (T.StringType(), lambda cursor: None),
+    "boolean": (T.BooleanType(), lambda cursor: cursor.take(1) == b"\x01"),
+    "int": (T.IntegerType(), lambda cursor: _below(cursor.zigzag() + 2**31, 2**32) - 2**31),
+    "long": (T.LongType(), Cursor.zigzag),
+    "float": (T.FloatType(), lambda cursor: cursor.number("<f")),
+    "double": (T.DoubleType(), lambda cursor: cursor.number("<d")),
+    "bytes": (T.BinaryType(), lambda cursor: cursor.take(cursor.zigzag())),
+    "string": (T.StringType(), lambda cursor: cursor.take(cursor.zigzag()).decode(errors="replace")),
+}
+
+# The promotions of Avro's specification, from the writer's type to the reader's.
+_PROMOTIONS = {
+    ("int", "long"): int,
+    ("int", "float"): float,
+    ("int", "double"): float,
+    ("long", "float"): float,
+    ("long", "double"): float,
+    ("float", "double"): float,
+    ("string", "bytes"): str.encode,
+    ("bytes", "string"): lambda data: data.decode(errors="replace"),
+}
+
+_BLOCK_CODECS = {
+    b"null": bytes,
+    b"deflate": lambda data: zlib.decompress(data, wbits=-15),
+    b"bzip2": bz2.decompress,
+    b"xz": lzma.decompress,
+    b"snappy": lambda data: pa.decompress(data[:-4], Cursor(data).varint(), "snappy", asbytes=True),
+    b"zstandard": lambda data: pa.input_stream(pa.py_buffer(data), compression="zstd").read(),
+}
+
+
+def parse_schema(definition: str) -> dict:
+    """Schema text with every type spelled as a dictionary and every name replaced by its type."""
+    return _expand(json.loads(definition), {})
+
+
+def spark_type(schema: dict) -> T.DataType:
+    """The column type for a parsed schema. A union of several types is a struct with one member each."""
+    kind, logical = schema["type"], schema.get("logicalType")
+    if logical == "decimal":
+        return T.DecimalType(schema["precision"], schema.get("scale", 0))
+    if logical in ("date", "timestamp-millis", "timestamp-micros"):
+        return T.DateType() if logical == "date" else T.TimestampType()
+    if kind == "record":
+        return T.StructType([T.StructField(f["name"], spark_type(f["type"])) for f in schema["fields"]])
+    if kind == "union":
+        types = [spark_type(branch) for branch in _filled_branches(schema) or schema["branches"]]
+        members = T.StructType([T.StructField(f"member{n}", member) for n, member in enumerate(types)])
+        return members if len(types) > 1 else types[0]
+    if kind in ("array", "map"):
+        inner = spark_type(schema["items"])
+        return T.ArrayType(inner) if kind == "array" else T.MapType(T.StringType(), inner)
+    return _SIMPLE[{"enum": "string", "fixed": "bytes"}.get(kind, kind)][0]
+
+
+def resolve(writer: dict, reader: dict) -> Reader:
+    """A function that reads one value as ``writer`` wrote it and gives it as ``reader`` declares it."""
+    kind = writer["type"]
+    if kind == "union":
+        options = [resolve(branch, reader) for branch in writer["branches"]]
+        return lambda cursor: options[_below(cursor.zigzag(), len(options))](cursor)
+    if reader["type"] == "union":
+        fitting = [branch for branch in reader["branches"] if _matches(writer, branch)]
+        branch = min(fitting, key=lambda candidate: candidate["type"] != kind, default=None)
+        return _then(resolve(writer, branch), _as_branch(branch, reader)) if branch else _unresolvable
+    if not _matches(writer, reader):
+        return _unresolvable
+    if kind == "record":
+        return _record(writer, reader)
+    if kind == "enum":
+        symbols = [name if name in reader["symbols"] else reader.get("default") for name in writer["symbols"]]
+        return lambda cursor: symbols[_below(cursor.zigzag(), len(symbols))] or _unresolvable(cursor)
+    if kind in ("array", "map"):
+        key, item = _SIMPLE["string"][1], resolve(writer["items"], reader["items"])
+        if kind == "array":
+            return lambda cursor: [item(cursor) for _ in _items(cursor)]
+        return lambda cursor: list({key(cursor): item(cursor) for _ in _items(cursor)}.items())
+    read = _SIMPLE[kind][1] if kind in _SIMPLE else lambda cursor: cursor.take(writer["size"])
+    return _then(_then(read, _PROMOTIONS.get((kind, reader["type"]))), _logical(reader))
+
+
+def read_container(stream: BinaryIO, reader: dict) -> Iterator[dict]:
+    """The records of a container file, by the schema and codec in its header."""
+    cursor = Cursor(stream)
+    if cursor.take(4) != b"Obj\x01":
+        raise ValueError("not an Avro container file")
+    header = {cursor.take(cursor.zigzag()): cursor.take(cursor.zigzag()) for _ in _items(cursor)}
+    sync = cursor.take(16)
+    try:
+        record = resolve(parse_schema(header[b"avro.schema"].decode()), reader)
+        decompress = _BLOCK_CODECS[header.get(b"avro.codec", b"null")]
+    except (KeyError, TypeError, AttributeError) as error:
+        raise ValueError(f"unusable header: {error}") from error
+    while first := cursor.take_or_end(1):
+        count, packed = _below(cursor.zigzag(first), 2**31), cursor.take(cursor.zigzag())
+        if cursor.take(16) != sync:
+            raise ValueError("block without its sync marker")
+        block = Cursor.unpacking(packed, decompress)
+        yield from (record(block) for _ in range(count))
+
+
+def _expand(schema, named: dict) -> dict:
+    if isinstance(schema, list):
+        return {"type": "union", "branches": [_expand(branch, named) for branch in schema]}
+    if isinstance(schema, str):
+        if schema not in _SIMPLE and _short(schema) not in named:
+            raise ValueError(f"Avro type {schema} is undeclared or recursive")
+        return {"type": schema} if schema in _SIMPLE else named[_short(schema)]
+    kind, schema = schema["type"], dict(schema)
+    if kind == "record":
+        schema["fields"] = [field | {"type": _expand(field["type"], named)} for field in schema["fields"]]
+    elif kind in ("array", "map"):
+        schema["items"] = _expand(schema["items" if kind == "array" else "values"], named)
+    elif kind not in ("enum", "fixed", *_SIMPLE):
+        return _expand(kind, named)
+    if kind in ("record", "enum", "fixed"):
+        named[_short(schema["name"])] = schema
+    return schema
+
+
+def _short(name: str) -> str:
+    return name.rpartition(".")[2]
+
+
+def _names(declaration: dict) -> list[str]:
+    return [_short(name) for name in (declaration["name"], *declaration.get("aliases", ()))]
+
+
+def _matches(writer: dict, reader: dict) -> bool:
+    if writer["type"] != reader["type"]:
+        return (writer["type"], reader["type"]) in _PROMOTIONS
+    is_named = writer["type"] in ("record", "enum", "fixed")
+    return not is_named or (_short(writer["name"]) in _names(reader) and writer.get("size") == reader.get("size"))
+
+
+def _record(writer: dict, reader: dict) -> Reader:
+    wanted = {name: field for field in reader["fields"] for name in _names(field)}
+    targets = [wanted.get(field["name"], field | {"name": None}) for field in writer["fields"]]
+    steps = [(to["name"], resolve(field["type"], to["type"])) for field, to in zip(writer["fields"], targets)]
+    unwritten = [field for field in reader["fields"] if field not in targets]
+    if any("default" not in field for field in unwritten):
+        return _unresolvable
+    defaults = {field["name"]: _default(field["default"], field["type"]) for field in unwritten}
+
+    def read(cursor: Cursor) -> dict:
+        record = defaults | {name: step(cursor) for name, step in steps}
+        record.pop(None, None)
+        return record
+
+    return read
+
+
+def _default(value, schema: dict):
+    kind = schema["type"]
+    if value is None:
+        return None
+    if kind == "union":
+        branch = _filled_branches(schema)[0]
+        return _then(lambda given: _default(given, branch), _as_branch(branch, schema))(value)
+    if kind == "record":
+        return {f["name"]: _default(value.get(f["name"], f.get("default")), f["type"]) for f in schema["fields"]}
+    if kind == "array":
+        return [_default(item, schema["items"]) for item in value]
+    if kind == "map":
+        return [(key, _default(item, schema["items"])) for key, item in value.items()]
+    plain = value.encode("latin-1") if kind in ("bytes", "fixed") else value
+    return _then(lambda given: given, _logical(schema))(plain)
+
+
+def _logical(schema: dict) -> Callable | None:
+    if schema.get("logicalType") == "decimal":
+        return lambda data: Decimal(f"{int.from_bytes(data, signed=True)}e-{schema.get('scale', 0)}")
+    return (lambda ms: ms * 1_000) if schema.get("logicalType") == "timestamp-millis" else None
+
+
+def _filled_branches(union: dict) -> list[dict]:
+    return [branch for branch in union["branches"] if branch["type"] != "null"]
+
+
+def _as_branch(branch: dict, union: dict) -> Callable | None:
+    filled = _filled_branches(union)
+    if len(filled) < 2 or branch not in filled:
+        return None
+    member = f"member{filled.index(branch)}"
+    return lambda value: {member: value}
+
+
+def _items(cursor: Cursor) -> Iterator[int]:
+    """Step once per item of an array or map, reading the block headers between them."""
+    while count := cursor.zigzag():
+        if count < 0:
+            cursor.zigzag()
+        yield from range(abs(count))
+
+
+def _then(read: Callable, convert: Callable | None) -> Callable:
+    return (lambda source: convert(read(source))) if convert else read
+
+
+def _below(number: int, limit: int) -> int:
+    if not 0 <= number < limit:
+        raise ValueError("number out of range")
+    return number
+
+
+def _unresolvable(_: Cursor):
+    raise ValueError("the writer's schema does not resolve to the reader's")

@@ -1,0 +1,135 @@
+"""Hadoop SequenceFile framing for byte values under a 64-bit or byte key.
+
+Spark's own SequenceFile calls can neither name a file nor tell which file a record came from.
+"""
+
+import bz2
+import gzip
+import struct
+import zlib
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
+
+import pyarrow as pa
+
+from logsilt.wire.cursor import Cursor
+
+_LONG, _BYTES = b"org.apache.hadoop.io.LongWritable", b"org.apache.hadoop.io.BytesWritable"
+_CODEC_PACKAGE = b"org.apache.hadoop.io.compress."
+_SYNC_FOLLOWS = struct.pack(">i", -1)
+_BLOCK_BYTES = 1_000_000
+_SNAPPY_CHUNK_BYTES = 1 << 17
+
+
+def _snappy(data: bytes) -> bytes:
+    chunks = (data[at : at + _SNAPPY_CHUNK_BYTES] for at in range(0, len(data), _SNAPPY_CHUNK_BYTES))
+    return b"".join(struct.pack(">i", len(c)) + _sized(pa.compress(c, "snappy", asbytes=True)) for c in chunks)
+
+
+def _unsnappy(data: bytes) -> bytes:
+    cursor, plain = Cursor(data), bytearray()
+    while length := cursor.take_or_end(4):
+        end = len(plain) + int.from_bytes(length)
+        while len(plain) < end:
+            packed = cursor.take(cursor.number(">i"))
+            plain += pa.decompress(packed, Cursor(packed).varint(), "snappy", asbytes=True)
+    return bytes(plain)
+
+
+# Codecs by name: Hadoop's class, and the way there and back.
+CODECS = {
+    "deflate": (b"DefaultCodec", zlib.compress, zlib.decompress),
+    "gzip": (b"GzipCodec", partial(gzip.compress, compresslevel=6, mtime=0), gzip.decompress),
+    "bzip2": (b"BZip2Codec", bz2.compress, bz2.decompress),
+    "snappy": (b"SnappyCodec", _snappy, _unsnappy),
+}
+
+
+def write_records(
+    stream: BinaryIO, records: Iterable[tuple[int | bytes, bytes]], long_keys: bool, codec: str | None, sync: bytes
+) -> None:
+    """Write (key, value) records, block-compressed if there is a codec. ``sync`` is any 16 bytes."""
+    stream.write(b"SEQ\x06" + _text(_LONG if long_keys else _BYTES) + _text(_BYTES))
+    stream.write(b"\x01\x01" + _text(_CODEC_PACKAGE + CODECS[codec][0]) if codec else b"\x00\x00")
+    stream.write(struct.pack(">i", 0) + sync)
+    serialize_key = struct.Struct(">q").pack if long_keys else _sized
+    for number, (keys, values) in enumerate(_blocks((serialize_key(key), _sized(value)) for key, value in records)):
+        parts = [_SYNC_FOLLOWS, sync] if codec or number else []
+        if codec:
+            parts.append(_vint(len(keys)))
+            for column in (keys, values):
+                lengths = b"".join(_vint(len(item)) for item in column)
+                parts += [_text(CODECS[codec][1](data)) for data in (lengths, b"".join(column))]
+        else:
+            for key, value in zip(keys, values):
+                parts += (struct.pack(">ii", len(key) + len(value), len(key)), key, value)
+        stream.write(b"".join(parts))
+
+
+def read_records(stream: BinaryIO) -> Iterator[tuple[int | bytes, bytes]]:
+    """The (key, value) records of a plain, record-compressed or block-compressed file."""
+    cursor = Cursor(stream)
+    if cursor.take(4) != b"SEQ\x06":
+        raise ValueError("not a SequenceFile")
+    key_class, value_class, (compressed, in_blocks) = _read_text(cursor), _read_text(cursor), cursor.take(2)
+    known = {_CODEC_PACKAGE + name: decompress for name, _, decompress in CODECS.values()}
+    decompress = known.get(_read_text(cursor)) if compressed else bytes
+    if key_class not in (_LONG, _BYTES) or value_class != _BYTES or decompress is None:
+        raise ValueError("unsupported key, value or codec class")
+    for _ in range(2 * cursor.number(">i")):
+        _read_text(cursor)
+    sync = cursor.take(16)
+
+    def record(keys: Cursor, values: Cursor) -> tuple[int | bytes, bytes]:
+        key = keys.number(">q") if key_class == _LONG else keys.take(keys.number(">i"))
+        return key, values.take(values.number(">i"))
+
+    while length := cursor.take_or_end(4):
+        if length != _SYNC_FOLLOWS and not in_blocks:
+            key = cursor.take(cursor.number(">i"))
+            yield record(Cursor(key), Cursor.unpacking(cursor.take(int.from_bytes(length) - len(key)), decompress))
+        elif length + cursor.take(16) != _SYNC_FOLLOWS + sync:
+            raise ValueError("wrong sync marker")
+        elif in_blocks:
+            count = _read_vint(cursor)
+            _, keys, _, values = (Cursor.unpacking(_read_text(cursor), decompress) for _ in range(4))
+            yield from (record(keys, values) for _ in range(count))
+
+
+def _blocks(records: Iterable[tuple[bytes, bytes]]) -> Iterator[tuple[list[bytes], list[bytes]]]:
+    keys, values, size = [], [], 0
+    for key, value in records:
+        keys.append(key)
+        values.append(value)
+        size += len(key) + len(value)
+        if size >= _BLOCK_BYTES:
+            yield keys, values
+            keys, values, size = [], [], 0
+    if keys:
+        yield keys, values
+
+
+def _sized(data: bytes) -> bytes:
+    return len(data).to_bytes(4) + data
+
+
+def _vint(number: int) -> bytes:
+    """A length as Hadoop writes it: one byte up to 127, else a byte that tells how many follow."""
+    if number < 0x80:
+        return bytes((number,))
+    width = (number.bit_length() + 7) // 8
+    return bytes((0x90 - width,)) + number.to_bytes(width)
+
+
+def _read_vint(cursor: Cursor) -> int:
+    first = cursor.take(1)[0]
+    return first if first < 0x80 else int.from_bytes(cursor.take(0x90 - first))
+
+
+def _text(data: bytes) -> bytes:
+    return _vint(len(data)) + data
+
+
+def _read_text(cursor: Cursor) -> bytes:
+    return cursor.take(_read_vint(cursor))
