@@ -22,31 +22,53 @@ from logsilt.functions.basics import bind, whole_match
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 # The next number outside strings that the parser would respell: all but plain integers.
-_RESPELLED_NUMBER = rf'\G((?:[^"\d-]++|"[^"]*+"|(?:0|-?[1-9]\d*+)(?![.eE]))*+)({NUMBER})(?!\s*+:)'
+_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|"[^"]*+"|(?:0|-?[1-9]\d*+)(?![.eE]))*+)({NUMBER})'
+# What such a number can look like after parsing.
+_RESPELLED_NUMBER = r'[:,\[](?:0|-?\d++\.|"?-?Inf)'
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_END = "end of payload"
 
 
-def json_object(payload: Column, names: Sequence[str], exact_numbers: bool = True) -> Column:
-    """The named members of a payload, for ``field``; null unless it is exactly one UTF-8 JSON object.
+def parse_object(payload: Column, names: Sequence[str]) -> Column:
+    """A first pass over a payload, from which ``whole`` takes its named members for ``field``."""
+    return _parse(payload, _marked(payload), _members_type(names))
 
-    Without ``exact_numbers`` fractions pass through a double, which saves one pass over the payload.
+
+def parse_objects(payload: Column, names: Sequence[str]) -> Column:
+    """Like ``parse_object`` for an array of objects. A payload that is no array is put into one."""
+    return _parse(payload, _in_array(payload, _marked(payload)), ArrayType(_members_type(names)))
+
+
+def parse_unmarked(payload: Column, name: str) -> Column:
+    """Like ``parse_object`` at half the cost, for one member whose kind and spelling do not matter."""
+    return _parse(payload, payload.cast("string"), StructType([StructField(n, StringType()) for n in (name, _END)]))
+
+
+def whole(parsed: Column, payload: Column, in_array: bool = False) -> Column:
+    """The value of a first pass; null unless the payload is exactly that one value in strict UTF-8 JSON."""
+    value, end = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
+    complete = parsed["broken"].isNull() & ((F.get(end, 0) if in_array else end)[_END] == _seal(payload))
+    if in_array:
+        complete &= (_is_array(payload) | (F.size(value) == 1)) & F.forall(value, F.isnotnull)
+    return F.when(complete, value)
+
+
+def as_written(value: Column, payload: Column, names: Sequence[str], spelled: Sequence[str], in_array: bool = False) -> Column:
+    """A ``whole`` value in which the members ``spelled`` keep their numbers exactly as written.
+
+    The parser passes fractions through a double. Where one occurs, the payload is parsed once more with
+    those numbers in quotes, which without a mark still read as numbers.
     """
-    return _only_value(F.lit(""), _marked(payload, exact_numbers), F.lit(',{"end":1}'), _members_type(names), "end")
 
+    def respelled(found: Column) -> Column:
+        return F.concat_ws(",", F.lit(""), *(field(found, name) for name in spelled)).rlike(_RESPELLED_NUMBER)
 
-def json_objects(payload: Column, names: Sequence[str]) -> Column:
-    """Like ``json_object``, but an array: one element for an object, or those of an array of objects."""
-    is_array = payload.cast("string").rlike(r"\A\s*\[")
-    objects = _only_value(
-        F.when(is_array, "").otherwise("["),
-        _marked(payload, exact_numbers=True),
-        F.when(is_array, ',[{"end":1}]').otherwise('],[{"end":1}]'),
-        ArrayType(_members_type(names)),
-        0,
-        "end",
-    )
-    return bind(objects, lambda found: F.when((is_array | (F.size(found) == 1)) & F.forall(found, F.isnotnull), found))
+    quoted = F.regexp_replace(_marked(payload), _FRAGILE_NUMBER, '$1"$2"')
+    if in_array:
+        again = F.from_json(_in_array(payload, quoted), ArrayType(_members_type(names)))
+        return F.when(F.exists(value, respelled), again).otherwise(value)
+    return F.when(respelled(value), F.from_json(quoted, _members_type(names))).otherwise(value)
 
 
 def field(members: Column, name: str) -> Column:
@@ -67,7 +89,7 @@ def members(node: Column, names: Sequence[str]) -> Column:
 def descend(node: Column, path: Sequence[str]) -> Column:
     """The node at ``path`` below ``node``; null if anything on the way is no object."""
     for name in path:
-        node = bind(node, lambda parent: field(members(parent, [name]), name))
+        node = field(members(node, [name]), name)
     return node
 
 
@@ -100,7 +122,7 @@ def is_boolean(node: Column) -> Column:
 
 
 def is_number(node: Column) -> Column:
-    return node.rlike(r"\A[-\d]")
+    return F.ascii(node).between(ord("-"), ord("9"))
 
 
 def string(node: Column) -> Column:
@@ -108,9 +130,14 @@ def string(node: Column) -> Column:
     return F.when(is_string(node), F.substr(node, F.lit(2)))
 
 
+def from_string(content: Column) -> Column:
+    """The node of a string."""
+    return F.concat(F.lit(" "), content)
+
+
 def text(node: Column) -> Column:
     """A string's content, or a number or boolean as written; null for any other node."""
-    return F.when(is_string(node), F.substr(node, F.lit(2))).when(node.rlike(r"\A[^{\[]"), node)
+    return F.when(is_string(node), F.substr(node, F.lit(2))).when(~(is_object(node) | node.startswith("[")), node)
 
 
 def numeral(node: Column) -> Column:
@@ -118,32 +145,36 @@ def numeral(node: Column) -> Column:
     return F.when(whole_match(node, f" ?{NUMBER}"), F.ltrim(node))
 
 
-def _marked(payload: Column, exact_numbers: bool) -> Column:
-    raw = marked = payload.cast("string")
+def _marked(payload: Column) -> Column:
+    raw = payload.cast("string")
     # With escaped backslashes and quotes respelled, every quote that is left opens or closes a string.
-    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')):
-        marked = F.replace(marked, F.lit(old), F.lit(new))
-    if exact_numbers:
-        marked = F.regexp_replace(marked, _RESPELLED_NUMBER, '$1"$2"')
-    return F.when(F.is_valid_utf8(raw), marked)
+    unescaped = F.replace(F.replace(raw, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    return F.replace(F.when(raw.contains("\\"), unescaped).otherwise(raw), F.lit('"'), F.lit('" '))
+
+
+def _is_array(payload: Column) -> Column:
+    return F.ltrim(F.substring_index(payload.cast("string"), "{", 1), F.lit(" \t\r\n")).startswith("[")
+
+
+def _in_array(payload: Column, json: Column) -> Column:
+    is_array = _is_array(payload)
+    return F.concat(F.when(is_array, "").otherwise("["), json, F.when(is_array, "").otherwise("]"))
 
 
 def _members_type(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in [*(f" {n}" for n in dict.fromkeys(names)), "end"]])
+    return StructType([StructField(name, StringType()) for name in [*(f" {n}" for n in dict.fromkeys(names)), _END]])
 
 
-def _only_value(before: Column, marked: Column, after: Column, value_type: DataType, *end_path: int | str) -> Column:
-    """Parse the payload with an end mark after it, which comes second only if the payload is one value.
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
 
-    No payload can imitate the mark, because its name has no leading space.
-    """
-    frame = StructType([StructField("values", ArrayType(value_type)), StructField("broken", StringType())])
 
-    def first_value(parsed: Column) -> Column:
-        end = F.get(parsed["values"], 1)
-        for step in end_path:
-            end = F.get(end, step) if isinstance(step, int) else end[step]
-        return F.when(parsed["broken"].isNull() & end.isNotNull(), F.get(parsed["values"], 0))
+def _parse(payload: Column, json: Column, value_type: DataType) -> Column:
+    """Parse with an end mark after the payload, which comes second only if the payload is one value.
 
-    framed = F.concat(F.lit('{"values":['), before, marked, after, F.lit("]}"))
-    return bind(F.from_json(framed, frame, _STRICT), first_value)
+    The mark holds the payload's hash, so that no payload can imitate it.
+    """
+    opening, closing = "[]" if isinstance(value_type, ArrayType) else "  "
+    framed = F.concat(F.lit('{"values":['), json, F.lit(f',{opening}{{"{_END}":"'), _seal(payload), F.lit(f'"}}{closing}]}}'))
+    frame = StructType([StructField("values", ArrayType(value_type)), StructField("broken", StringType())])
+    return F.from_json(F.when(F.is_valid_utf8(payload.cast("string")), framed), frame, _STRICT)

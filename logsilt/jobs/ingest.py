@@ -5,50 +5,49 @@ quarantine and offsets together. File names follow from the offsets that the run
 after a crash writes the same names again, with the same records or more.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsilt.functions.basics import div, payload_size
+from logsilt.jobs.file_plan import FilePlan
 from logsilt.jobs.spec import ArchiveSpec
-from logsilt.model import MESSAGE, SHARD
-from logsilt.operators.batching import assign_batches
+from logsilt.model import LOG_COLUMNS, MESSAGE, SHARD
 from logsilt.operators.error_budget import error_budget, error_scores
 from logsilt.operators.messages import select_topics, split_rejects
-from logsilt.operators.naming import collisions
-from logsilt.operators.offsets import n_offsets, offset_sets, skip_committed, skip_seen
+from logsilt.operators.offsets import offset_sets, skip_committed, skip_seen
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import cached, checkpointed, union_all, wall_clock_ms
-from logsilt.sinks.archive import Archive, advanced_offsets, planned_files
-
-_BATCH = (*SHARD, "batch_offset")
-_COPIES_PER_BATCH = 1_000_000
+from logsilt.session import cached, union_all, wall_clock_ms
+from logsilt.sinks.archive import Archive, advanced_offsets
 
 
 class ErrorBudgetExceeded(RuntimeError):
     """So many messages of a shard fail that the route, not the data, is probably wrong."""
 
 
-def ingest(archive: Archive, log: DataFrame, spec: ArchiveSpec, now_ms: int | None = None, in_order: bool = True) -> None:
+def ingest(
+    archive: Archive, log: DataFrame, spec: ArchiveSpec, now_ms: int | None = None, in_order: bool = True
+) -> None:
     """Archive the messages of ``log`` that the archive's group has not consumed yet.
 
     ``in_order`` promises that later runs bring no offsets below those of earlier ones, except as
     redeliveries. Without it the archive remembers each consumed offset, at one bit apiece.
     """
-    run = Run(archive, spec, in_order)
+    run = Run(archive, spec, wall_clock_ms() if now_ms is None else now_ms, in_order)
     fresh = run.unconsumed(select_topics(log, spec.subscription))
-    run.store(offset_sets(fresh), lambda clock_ms: spec.routed(fresh, clock_ms), now_ms)
+    run.store(offset_sets(fresh), spec.routed(fresh, run.clock_ms))
 
 
 class Run:
-    """One attempt to move a group's offsets forward."""
+    """One attempt to move a group's offsets forward. It keeps the clock of an attempt that did not finish."""
 
-    def __init__(self, archive: Archive, spec: ArchiveSpec, in_order: bool = True):
+    def __init__(self, archive: Archive, spec: ArchiveSpec, now_ms: int, in_order: bool = True):
         if spec.limits and not in_order:
             raise ValueError("batches that depend only on the log need messages in offset order")
         self._archive, self._spec, self._in_order = archive, spec, in_order
         self._ledger = archive.ledger()
+        self._clock_note = f"clock-{self._ledger.n_commits('commits'):010d}"
+        self.clock_ms = int(self._ledger.read_note(self._clock_note) or now_ms)
         own = self._ledger.latest("offsets").where(F.col("consumer_group") == archive.group)
         count = F.col("committed_count" if in_order else "settled_count")
         self.counts = SideTable(own.where(count.isNotNull()).select(*SHARD, count.alias("committed_count")))
@@ -61,76 +60,37 @@ class Run:
         seen = self._ledger.history("seen").join(resets, list(SHARD), "left")
         return skip_seen(fresh, seen.where("entry_no > coalesce(reset_no, -1)"))
 
-    def store(self, consumed: DataFrame, routed: Callable[[int], list[DataFrame]], now_ms: int | None) -> None:
-        """Publish the rows that ``routed`` gives for the run's clock, then commit the ``consumed`` offsets."""
-        windows = offset_windows(consumed, self._spec, self.counts)
-        if windows.is_empty:
-            return
-        clock_ms = self._ledger.remember("commits", wall_clock_ms() if now_ms is None else now_ms)
-        tables = routed(clock_ms)
-        if not windows.rows.where(F.col("n_rows") - F.col("n_consumed") > _COPIES_PER_BATCH).isEmpty():
-            # So many copies would swamp the task that writes their file; drop them on the map side.
-            tables = [table.dropDuplicates([*MESSAGE, *{"element_no"} & set(table.columns)]) for table in tables]
+    def store(self, consumed: DataFrame, tables: Sequence[DataFrame]) -> None:
+        """Publish routed ``tables``, then commit the ``offset_sets`` that were ``consumed`` for them."""
         with cached(*tables):
-            if self._spec.limits:
-                batches, tables = self._closed_batches(consumed, tables)
-            else:
-                batches, tables = windows.rows, [in_windows(table, windows, self._spec) for table in tables]
-            named = [self._spec.named(table, self._archive.format.suffix) for table in tables]
-            bookkeeping = {} if self._in_order else {"seen": consumed}
-            if not batches.isEmpty():
-                self._publish_and_commit(named, batches, clock_ms, bookkeeping)
-
-    def _closed_batches(self, consumed: DataFrame, tables: Sequence[DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
-        """Only written messages count toward the limits, but every offset belongs to a batch."""
-        offsets = "filter(sequence(first_offset, last_offset), o -> getbit(bits, int(o % 64)) = 1)"
-        measured = (
-            split_rejects(table)[0].select(*MESSAGE, payload_size().alias("size"), F.unix_millis("broker_ts").alias("ms"))
-            for table in tables
-        )
-        everything = union_all([consumed.select(*SHARD, F.explode(F.expr(offsets)).alias("msg_offset")), *measured])
-        items = everything.groupBy(*MESSAGE).agg(
-            F.coalesce(F.max("size"), F.lit(0)).alias("n_bytes"), F.min("ms").alias("min_ms"), F.max("ms").alias("max_ms")
-        )
-        closed = self.counts.join_to(assign_batches(items, self._spec.limits).where("closed"), SHARD, salt_by="msg_offset")
-        start = F.expr("coalesce(previous_close + 1, committed_count, first_offset)")
-        labels = checkpointed(closed.select(*MESSAGE, start.alias("batch_offset")))
-        batches = labels.groupBy(*_BATCH).agg(
-            (F.max("msg_offset") + 1).alias("next_offset"), F.count("*").alias("n_consumed")
-        )
-        return batches, [table.join(labels, list(MESSAGE)) for table in tables]
-
-    def _publish_and_commit(
-        self, tables: Sequence[DataFrame], batches: DataFrame, clock_ms: int, bookkeeping: dict[str, DataFrame]
-    ) -> None:
-        written, rejected = zip(*map(split_rejects, tables))
-        outcomes = union_all(table.select(*MESSAGE, "batch_offset", "error") for table in tables)
-        if self._spec.error_limit is not None:
-            bookkeeping["scores"] = self._scores_within_budget(outcomes)
-        if self._spec.template and (shared := collisions(union_all(map(planned_files, written))).first()):
-            raise ValueError(f"the path template gives several files the name {shared.path}")
-
-        files = union_all([self._archive.publish(rows) for rows in written])
-
-        commits = _with_outcome_counts(batches, outcomes).withColumns(
+            plan = FilePlan(self._archive, self._spec, tables, self.clock_ms, consumed, self.counts)
+            if plan.is_empty:
+                return
+            outcomes = union_all(table.select(*LOG_COLUMNS, "error") for table in plan.tables)
+            state = {} if self._in_order else {"seen": consumed}
+            if self._spec.error_limit is not None:
+                state["scores"] = self._scores_within_budget(outcomes)
+
+            self._ledger.write_note(self._clock_note, str(self.clock_ms))
+            plan.publish()
+            self._commit(plan, split_rejects(outcomes)[1], state)
+
+    def _commit(self, plan: FilePlan, rejected: DataFrame, state: dict[str, DataFrame]) -> None:
+        next_offset = F.col("next_offset")
+        commits = plan.batches().withColumns(
             {
                 "consumer_group": F.lit(self._archive.group),
-                "generation": F.lit(self._spec.generation),
-                "committed_at": F.timestamp_millis(F.lit(clock_ms)),
+                "committed_at": F.timestamp_millis(F.lit(self.clock_ms)),
+                "committed_count": next_offset,
+                "settled_count": F.when(F.lit(self._in_order), next_offset),
             }
         )
-        reached = batches.select(
-            F.lit(self._archive.group).alias("consumer_group"),
-            *SHARD,
-            F.col("next_offset").alias("committed_count"),
-            F.when(F.lit(self._in_order), F.col("next_offset")).alias("settled_count"),
-        )
         self._ledger.commit(
-            files=files,
-            quarantine=union_all(rows.drop("record") for rows in rejected).dropDuplicates(list(MESSAGE)),
+            files=plan.files(),
+            quarantine=rejected.dropDuplicates(list(MESSAGE)).withColumn("generation", F.lit(self._spec.generation)),
             commits=commits,
-            offsets=advanced_offsets(self._ledger, reached),
-            **bookkeeping,
+            offsets=advanced_offsets(self._ledger, commits),
+            **state,
         )
 
     def _scores_within_budget(self, outcomes: DataFrame) -> DataFrame:
@@ -141,44 +101,3 @@ class Run:
                 f"partition {over.partition_no} of {over.topic} fails too often at offset {over.first_over.msg_offset}"
             )
         return union_all([budget.select(*SHARD, "last.*"), before.join(budget, list(SHARD), "anti")])
-
-
-def offset_windows(consumed: DataFrame, spec: ArchiveSpec, counts: SideTable | None = None) -> SideTable:
-    """One batch per shard and window of ``batch_offsets``, from the ``offset_sets`` of a run.
-
-    A batch is named for its least offset, except that a shard's first takes its committed count.
-    """
-    windows = consumed.groupBy(*SHARD, _window(F.col("first_offset"), spec).alias("window")).agg(
-        F.min("first_offset").alias("batch_offset"),
-        (F.max("last_offset") + 1).alias("next_offset"),
-        n_offsets().alias("n_consumed"),
-        F.sum("n_rows").alias("n_rows"),
-    )
-    if counts is None or counts.is_empty:
-        return SideTable(windows)
-    leads = F.col("window") == F.min("window").over(Window.partitionBy(*SHARD))
-    start = F.coalesce(F.when(leads, F.col("committed_count")), "batch_offset")
-    return SideTable(counts.join_to(windows, SHARD).withColumn("batch_offset", start).select(*windows.columns))
-
-
-def in_windows(rows: DataFrame, windows: SideTable, spec: ArchiveSpec) -> DataFrame:
-    """Add the ``batch_offset`` of each row's window."""
-    keyed = rows.withColumn("window", _window(F.col("msg_offset"), spec))
-    salt_by = None if spec.batch_offsets else "msg_offset"
-    return windows.join_to(keyed, [*SHARD, "window"], "inner", salt_by).select(*rows.columns, "batch_offset")
-
-
-def _window(offset: Column, spec: ArchiveSpec) -> Column:
-    return div(offset, spec.batch_offsets) if spec.batch_offsets else F.lit(0)
-
-
-def _with_outcome_counts(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
-    sets = offset_sets(outcomes.withColumn("failed", F.isnotnull("error")), [*_BATCH, "failed"])
-    both = batches.unionByName(sets, allowMissingColumns=True).groupBy(*_BATCH)
-    counted = both.agg(
-        F.max("next_offset").alias("next_offset"),
-        F.max("n_consumed").alias("n_consumed"),
-        F.expr("sum(if(NOT failed, bit_count(bits), 0))").alias("n_written"),
-        F.expr("sum(if(failed, bit_count(bits), 0))").alias("n_quarantined"),
-    )
-    return counted.withColumn("n_filtered", F.expr("n_consumed - n_written - n_quarantined"))

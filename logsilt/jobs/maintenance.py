@@ -5,22 +5,23 @@ removed from the store: ``Archive.retired_files`` lists them for its lifecycle r
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsilt.functions.basics import payload_digest
+from logsilt.functions.basics import or_empty
 from logsilt.functions.paths import below, folder_levels, unescape_level
-from logsilt.jobs.ingest import in_windows, offset_windows
+from logsilt.jobs.file_plan import FilePlan
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.model import HEADERS_TYPE, LOG_COLUMNS, MESSAGE, SHARD
 from logsilt.operators.audits import first_copies
 from logsilt.operators.messages import split_rejects
 from logsilt.operators.naming import with_file_path
-from logsilt.operators.offsets import offset_sets, only_committed
+from logsilt.operators.offsets import only_committed
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import cached, union_all, wall_clock_ms
-from logsilt.sinks.archive import Archive, planned_files
+from logsilt.session import cached, union_all
+from logsilt.sinks.archive import Archive
 
 _CONTENT = ("msg_key", "payload", "broker_ts")
 
@@ -36,12 +37,14 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 def restore(archive: Archive, records: DataFrame) -> None:
     """Write one root's records to the files that they came from, exactly as they are, faults included."""
-    rows = _located(records).withColumn("path", below(F.col("path"), 1))
-    with cached(rows):
-        archive.ledger().commit(files=archive.publish(rows, order=["record_no"]))
+    rows = records.withColumn("path", below(F.col("path"), 1))
+    listed = rows.groupBy("path", *SHARD, "folder", "generation", "batch_offset").agg(F.count("*").alias("n_messages"))
+    files = SideTable(_numbered(listed))
+    archive.publish(rows, files, on=["path"], order=["record_no"])
+    archive.ledger().commit(files=files.rows)
 
 
-def backfill(archive: Archive, backup: DataFrame, spec: ArchiveSpec, folders: Sequence[str]) -> None:
+def backfill(archive: Archive, backup: DataFrame, spec: ArchiveSpec, folders: Sequence[str], now_ms: int) -> None:
     """Rebuild some ``folders`` of every topic from the messages of a verbatim ``backup``.
 
     Only offsets that the archive's group has committed are taken; later ones belong to its live job.
@@ -49,73 +52,71 @@ def backfill(archive: Archive, backup: DataFrame, spec: ArchiveSpec, folders: Se
     """
     ledger, before = archive.ledger(), archive.files().where(F.col("folder").isin(*folders))
     counts = SideTable(archive.offsets().where(F.col("consumer_group") == archive.group))
-    routed = spec.routed(only_committed(backup, counts), wall_clock_ms())
+    routed = spec.routed(only_committed(backup, counts), now_ms)
     tables = [split_rejects(table)[0].where(F.array_join("segments", "/").isin(*folders)) for table in routed]
     with cached(*tables):
-        files = union_all([_publish_checked(archive, _in_own_batches(table, archive, spec)) for table in tables])
-        retired = before.join(files, "path", "anti").withColumn("replaced_by", F.lit(None))
-        ledger.commit(files=files, retired=retired)
+        plan = FilePlan(archive, replace(spec, limits=None), tables, now_ms)
+        plan.publish()
+        for table in plan.tables:
+            _check_stored(archive, plan.placed(table), plan.files())
+    retired = before.join(plan.files(), "path", "anti").withColumn("replaced_by", F.lit(None))
+    ledger.commit(files=plan.files(), retired=retired)
 
 
-def replay_quarantine(archive: Archive, spec: ArchiveSpec) -> None:
+def replay_quarantine(archive: Archive, spec: ArchiveSpec, now_ms: int) -> None:
     """Run the quarantine through a corrected route, and move what it recovers into the archive."""
     ledger = archive.ledger()
-    routed = spec.routed(archive.quarantine().select(*LOG_COLUMNS), wall_clock_ms())
+    # Quarantined messages have been through the transform already.
+    routed = replace(spec, transform=None).routed(archive.quarantine().select(*LOG_COLUMNS), now_ms)
     tables = [split_rejects(table)[0] for table in routed]
     with cached(*tables):
-        named = [_in_own_batches(table, archive, spec) for table in tables]
-        planned = SideTable(union_all(map(planned_files, named)))
-        if planned.is_empty:
+        plan = FilePlan(archive, replace(spec, limits=None), tables, now_ms)
+        if plan.is_empty:
             return
-        if taken := planned.join_to(archive.files(), ["path"], "semi").first():
+        if taken := archive.files().join(plan.files(), "path", "semi").first():
             raise ValueError(f"replay under a new generation: {taken.path} exists")
-        for rows in named:
-            archive.publish(rows)
-        ledger.commit(files=planned.rows, released=union_all(table.select(*MESSAGE) for table in tables))
+        plan.publish()
+        ledger.commit(files=plan.files(), released=union_all(table.select(*MESSAGE) for table in tables))
 
 
 def compact(archive: Archive, records: DataFrame, generation: int) -> DataFrame:
     """Rewrite one root's ``records`` as one file per shard and folder, with one record per offset.
 
     Each file takes the least batch offset of those it replaces, so that offsets can still be found by
-    name. Returns each new ``path`` with its ``n_old_files`` and ``n_old_records``.
+    name. Returns each new ``path`` with its ``n_old_files`` and the ``n_dropped`` extra copies.
     """
-    ledger, place = archive.ledger(), [*SHARD, "segments"]
-    located = _located(records)
-    old_files = SideTable(located.groupBy(*place, "batch_offset", "path").count()).rows
-    merged = old_files.groupBy(*place).agg(
-        F.min("batch_offset").alias("batch_offset"),
-        F.lit(generation).alias("generation"),
-        F.count("*").alias("n_old_files"),
-        F.sum("count").alias("n_old_records"),
-    )
-    new_files = SideTable(with_file_path(merged, archive.format.suffix))
-    rows = new_files.join_to(first_copies(located, [*place, "msg_offset"], *_CONTENT), place, "inner", "msg_offset")
-    retired = new_files.join_to(old_files.select(*place, below(F.col("path"), 1).alias("old")), place, "inner")
-    with cached(rows):
-        replaced = retired.where("old != path").selectExpr("old AS path", "path AS replaced_by")
-        ledger.commit(files=archive.publish(rows), retired=replaced)
-    return new_files.rows.select("path", "n_old_files", "n_old_records")
-
-
-def _located(records: DataFrame) -> DataFrame:
-    return records.withColumns({"topic": unescape_level(F.col("topic")), "segments": folder_levels("folder")})
-
-
-def _in_own_batches(rows: DataFrame, archive: Archive, spec: ArchiveSpec) -> DataFrame:
-    return spec.named(in_windows(rows, offset_windows(offset_sets(rows), spec), spec), archive.format.suffix)
-
-
-def _publish_checked(archive: Archive, rows: DataFrame) -> DataFrame:
-    files = SideTable(archive.publish(rows)).rows
+    ledger, place = archive.ledger(), [*SHARD, "folder"]
+    kept = first_copies(records, [*place, "msg_offset"], *_CONTENT)
+    old_files = records.select(*place, "batch_offset", below(F.col("path"), 1).alias("old_path")).distinct()
+    with cached(kept):
+        merged = union_all([kept, old_files]).groupBy(*place).agg(
+            F.lit(generation).alias("generation"),
+            F.min("batch_offset").alias("batch_offset"),
+            F.count("old_path").alias("n_old_files"),
+            F.count("msg_offset").alias("n_messages"),
+            F.expr("sum(n_copies - 1)").alias("n_dropped"),
+        )
+        files = SideTable(with_file_path(_numbered(merged.withColumn("place", F.struct(*place))), archive.format.suffix))
+        archive.publish(kept.withColumn("place", F.struct(*place)), files, on=["place"])
+    successors = files.join_to(old_files.select(F.struct(*place).alias("place"), "old_path"), ["place"], salt_by="old_path")
+    retired = successors.where("old_path != path").selectExpr("old_path AS path", "path AS replaced_by")
+    ledger.commit(files=files.rows, retired=retired)
+    return files.rows.select("path", "n_old_files", "n_dropped")
+
+
+def _numbered(files: DataFrame) -> DataFrame:
+    """Files as a listing names them, in the form that the ledger keeps."""
+    plain = {"topic": unescape_level(F.col("topic")), "segments": folder_levels("folder")}
+    return files.withColumns(plain).withColumn("file_no", F.monotonically_increasing_id())
+
+
+def _check_stored(archive: Archive, rows: DataFrame, files: DataFrame) -> None:
+    """Read the files of ``rows`` back, and compare a checksum of each one's records."""
     record_type = rows.schema["record"].dataType if "record" in rows.columns else None
-    stored = archive.format.read(files, archive.root, record_type)
-    content = payload_digest() if "payload" in stored.columns else F.md5(F.to_json("record"))
-    keys = ["path", "msg_offset", *{"element_no"} & set(rows.columns) & set(stored.columns)]
-    both = union_all(
-        side.select(*keys, content.alias("content"), F.lit(side is stored).alias("stored")) for side in (rows, stored)
-    )
-    sides = both.groupBy(*keys, "content").agg(F.expr("count_if(stored) = 1 AND bool_or(NOT stored)").alias("agree"))
-    if wrong := sides.where("NOT agree").first():
-        raise VerificationFailed(f"{wrong.path} differs from the backup at offset {wrong.msg_offset}")
-    return files
+    stored = archive.format.read(files.join(rows.select("path").distinct(), "path"), archive.root, record_type)
+    content = F.xxhash64(F.to_json("record") if record_type else or_empty("payload")).alias("content")
+    wanted = rows.select("path", content, *{"msg_offset", "element_no"} & set(rows.columns)).distinct()
+    both = union_all([wanted.withColumn("sign", F.lit(1)), stored.select("path", content, F.lit(-1).alias("sign"))])
+    balances = both.groupBy("path").agg(F.sum(F.col("sign") * F.col("content").cast("decimal(20,0)")).alias("balance"))
+    if wrong := balances.where("balance != 0").first():
+        raise VerificationFailed(f"{wrong.path} differs from the backup")

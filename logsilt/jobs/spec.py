@@ -70,9 +70,9 @@ class ArchiveSpec:
         tables = self._by_route(empty_frame(spark, LOG_SCHEMA), clock_ms=0)
         return {topic: t.schema["record"].dataType if "record" in t.columns else None for topic, t in tables.items()}
 
-    def named(self, batched: DataFrame, extension: str) -> DataFrame:
-        """Routed rows that have their ``batch_offset``, with their ``generation`` and file ``path``."""
-        numbered = batched.withColumn("generation", F.lit(self.generation).cast("bigint"))
+    def named(self, files: DataFrame, extension: str, clock_ms: int) -> DataFrame:
+        """Add the ``generation`` and ``path`` of files that are given by shard, ``segments`` and batch offset."""
+        numbered = files.withColumns({"generation": F.lit(self.generation), "clock_ms": F.lit(clock_ms)})
         return with_file_path(numbered, extension, self.template, self.destinations)
 
     def _by_route(self, messages: DataFrame, clock_ms: int) -> dict[str, DataFrame]:
@@ -85,5 +85,8 @@ class ArchiveSpec:
         table = flag(table, F.coalesce(F.size("segments") < 1, F.lit(True)), "the router gave no folder")
         if self.limits and self.limits.max_span_ms:
             table = flag(table, ~has_broker_time(), "a time-span limit needs the broker's time")
+        if self.destinations:
+            undecided = self.destinations.moved(F.array_join("segments", "/")).isNull()
+            table = flag(table, undecided, "the folder has no date to compare with the cutover")
         typed = [name for name in ("element_no", "record") if name in table.columns]
-        return table.select(*LOG_COLUMNS, *typed, "clock_ms", "segments", "error")
+        return table.select(*LOG_COLUMNS, *typed, "segments", "error")

@@ -31,8 +31,14 @@ def json_to_table(log: DataFrame, record_type: T.StructType) -> DataFrame:
 
     Any other payload, or one value that does not fit its declared type, gives a single error row.
     """
-    objects = J.json_objects(F.col("payload"), record_type.names)
-    fitted = log.withColumn("_fitted", once(F.transform(objects, lambda members: fit_members(members, record_type))))
+    payload, objects, names = F.col("payload"), F.col("_fitted"), record_type.names
+    spelled = [field.name for field in record_type if field.dataType != T.DoubleType()]
+    exact = J.as_written(objects, payload, names, spelled, in_array=True)
+    fitted = (
+        log.withColumn("_fitted", once(J.parse_objects(payload, names)))
+        .withColumn("_fitted", J.whole(objects, payload, in_array=True))
+        .withColumn("_fitted", once(F.transform(exact, lambda members: fit_members(members, record_type))))
+    )
     checked = flag(fitted, F.isnull("_fitted"), "payload is no JSON object or array of objects")
     checked = flag(checked, F.array_contains("_fitted.fits", False), "a value does not fit its declared type")
     records = F.when(F.isnull("error"), F.col("_fitted.value")).otherwise(F.array(F.lit(None).cast(record_type)))

@@ -16,7 +16,7 @@ from logsilt.functions.basics import once, or_empty
 from logsilt.functions.binary import big_endian, second_varint
 from logsilt.functions.times import TEXT_TIME, epoch_ms, iso_ms, pattern_ms, signed_digits, whole_double, within_calendar
 from logsilt.operators.decoding import attempt
-from logsilt.operators.messages import flag, parse_json
+from logsilt.operators.messages import flag, parse_json, parsed_fields
 from logsilt.wire.messagepack import unpack_map
 from logsilt.wire.thrift import I32, I64, PROTOCOLS, first_field
 
@@ -69,9 +69,7 @@ def time_from_first_of(log: DataFrame, fields: Sequence[str], pattern: str = TEX
     a usable time ``event_ms`` is null, for the ``undated`` folder of ``partition_by_time``.
     """
     json, node = F.col("json"), F.col("_node")
-    found = parse_json(log, fields, exact_numbers=False).withColumn(
-        "_node", F.coalesce(*(J.field(json, name) for name in fields))
-    )
+    found = parse_json(log, fields).withColumn("_node", F.coalesce(*(J.field(json, name) for name in fields)))
     ms = (
         F.when(json.isNotNull() & node.isNull(), F.col("clock_ms"))
         .when(J.is_number(node), within_calendar(whole_double(node)))
@@ -137,10 +135,18 @@ def time_from_first_varint(log: DataFrame, unit: str | None = None) -> DataFrame
 
 def _with_node(log: DataFrame, field: str, separator: str | None) -> DataFrame:
     first, *rest = field.split(separator) if separator else [field]
-    parsed = flag(parse_json(log, [first], exact_numbers=False), F.isnull("json"), "payload is no JSON object")
+    payload, node = F.col("payload"), F.col("_node")
+    if rest or first in parsed_fields(log):
+        parsed, members = parse_json(log, [first]), F.col("json")
+        member = J.field(members, first)
+    else:
+        # A time reads the same from a number as from a string, so its kind need not be found out.
+        parsed, members = log.withColumn("_node", once(J.parse_unmarked(payload, first))), J.whole(node, payload)
+        member = J.from_string(members[first])
     # Below anything but an object the time is not absent but unusable, as an array would be.
-    node, unusable = F.col("_node"), F.lit("[]")
-    found = parsed.withColumn("_node", F.when(F.isnull("json"), unusable).otherwise(J.field(F.col("json"), first)))
+    unusable = F.lit("[]")
+    checked = flag(parsed, members.isNull(), "payload is no JSON object")
+    found = checked.withColumn("_node", F.when(members.isNull(), unusable).otherwise(member))
     for name in rest:
         found = found.withColumn("_node", F.when(~J.is_object(node), unusable).otherwise(J.descend(node, [name])))
     return found

@@ -60,15 +60,21 @@ def transform_log(log: DataFrame, transform: Step | None) -> DataFrame:
     return changed
 
 
-def parse_json(log: DataFrame, fields: Sequence[str], exact_numbers: bool = True) -> DataFrame:
+def parse_json(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``json``, the named top-level members; it is null unless the payload is a JSON object.
 
     Steps call this for the fields they need. Call it first with all of them to parse only once.
     """
-    known = J.parsed_names(log.schema["json"].dataType) if "json" in log.columns else set()
-    if known >= set(fields):
+    if parsed_fields(log) >= set(fields):
         return log
-    return log.withColumn("json", once(J.json_object(F.col("payload"), sorted(known | set(fields)), exact_numbers)))
+    names, payload, json = sorted(parsed_fields(log) | set(fields)), F.col("payload"), F.col("json")
+    parsed = log.withColumn("json", once(J.parse_object(payload, names))).withColumn("json", J.whole(json, payload))
+    return parsed.withColumn("json", once(J.as_written(json, payload, names, spelled=names)))
+
+
+def parsed_fields(log: DataFrame) -> set[str]:
+    """The fields that ``parse_json`` has made available."""
+    return J.parsed_names(log.schema["json"].dataType) if "json" in log.columns else set()
 
 
 def flag(df: DataFrame, failed: Column, reason: Column | str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from logsilt.functions.basics import mapped, whole_match
 from logsilt.functions.paths import escape_level, escaped_path, file_name, padded_offset
 from logsilt.functions.times import DATE_SHAPE, format_ms
-from logsilt.operators.messages import flag
 
 
 @dataclass(frozen=True)
@@ -92,15 +91,14 @@ def stable_hex(topic: Column, folder: Column) -> Column:
 def with_file_path(
     df: DataFrame, extension: str, template: PathTemplate | None = None, destinations: Destinations | None = None
 ) -> DataFrame:
-    """Add each row's ``path`` below the root, from its shard, ``segments``, generation and batch offset."""
+    """Add each file's ``path`` below the root, from its shard, ``segments``, generation and batch offset."""
     named = df.withColumns({"_topic": escape_level(F.col("topic")), "_folder": escaped_path(F.col("segments"))})
     topic, folder = F.col("_topic"), F.col("_folder")
     stem = template.fill(topic, folder, F.col("clock_ms")) if template else F.concat_ws("/", topic, folder, file_name())
     path = F.concat(stem, F.lit(extension))
-    if destinations is None:
-        return named.withColumn("path", path).drop("_topic", "_folder")
-    placed = named.withColumn("path", F.concat(destinations.root(topic, folder), F.lit("/"), path))
-    return flag(placed, F.isnull("path"), "the folder has no date to compare with the cutover").drop("_topic", "_folder")
+    if destinations:
+        path = F.concat(destinations.root(topic, folder), F.lit("/"), path)
+    return named.withColumn("path", path).drop("_topic", "_folder")
 
 
 def collisions(files: DataFrame, path: str = "path") -> DataFrame:

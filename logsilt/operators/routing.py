@@ -23,7 +23,7 @@ _NO_NAMES = ("", ".", "..")
 def partition_by_levels(df: DataFrame, levels: Column, reason: Column | str = "the router gave no folder") -> DataFrame:
     """Append an array of levels computed by any expression. A null, also inside it, rejects the message."""
     computed = df.withColumn("_levels", once(levels))
-    checked = flag(computed, F.expr("_levels IS NULL OR exists(_levels, level -> level IS NULL)"), reason)
+    checked = flag(computed, _holds_null(F.col("_levels")), reason)
     segments = F.concat("segments", "_levels") if "segments" in df.columns else F.col("_levels")
     return checked.withColumn("segments", segments).drop("_levels")
 
@@ -97,6 +97,11 @@ def partition_by_tenant(log: DataFrame, tenant_path: str, type_paths: Sequence[s
     return _by_name(*_first_text(by_tenant, type_paths), "the type")
 
 
+def _holds_null(levels: Column) -> Column:
+    # A lambda over the levels would take the whole projection out of generated code.
+    return levels.isNull() | (F.array_join(levels, "") != F.array_join(levels, "", "?"))
+
+
 def _text_of(field: str) -> Column:
     return J.text(J.field(F.col("json"), field))
 

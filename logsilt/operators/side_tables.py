@@ -1,8 +1,9 @@
 """Joining a log to a table about its shards, batches or files."""
 
 from collections.abc import Sequence
+from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsilt.session import checkpointed
@@ -25,10 +26,19 @@ class SideTable:
         spark = df.sparkSession
         max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))) // row_weight
         head = df.limit(max_rows + 1).toArrow()
-        self.is_empty = head.num_rows == 0
         self.is_small = head.num_rows <= max_rows and head.nbytes <= _BROADCAST_BYTES
         self.rows = spark.createDataFrame(head, df.schema) if self.is_small else checkpointed(df)
 
+    @property
+    def is_empty(self) -> bool:
+        return self.rows.isEmpty()
+
+    def where(self, condition: Column | str) -> "SideTable":
+        return self._part(self.rows.where(condition))
+
+    def select(self, *columns: str) -> "SideTable":
+        return self._part(self.rows.select(*columns))
+
     def join_to(self, big: DataFrame, on: Sequence[str], how: str = "left", salt_by: str | None = None) -> DataFrame:
         """``big`` joined to this table. Name a ``salt_by`` column of ``big`` if one key can be hot."""
         if self.is_small:
@@ -38,3 +48,8 @@ class SideTable:
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         salted = big.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+    def _part(self, rows: DataFrame) -> "SideTable":
+        part = copy(self)
+        part.rows = rows
+        return part

@@ -21,7 +21,7 @@ from logsilt.plans.common import archived, consumed_by, json_by_day, new_archive
 from logsilt.session import fresh_folder, union_all
 from logsilt.settings import load_groups
 from logsilt.sinks.archive import Archive
-from logsilt.sources.tables import read_table, stream_table
+from logsilt.sources.tables import read_log, read_table, stream_table
 from logsilt.streaming.archiver import StreamArchiver
 from logsilt.streaming.service import Service
 
@@ -29,7 +29,7 @@ from logsilt.streaming.service import Service
 def deterministic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive in batches that depend only on the log, so that any replay writes the very same files."""
     limits = BatchLimits(max_bytes=100_000, max_span_ms=36 * HOUR_MS)
-    stored = archived(read_table(spark, data_dir, "json_log"), route=json_by_day, limits=limits).read()
+    stored = archived(read_log(spark, data_dir), route=json_by_day, limits=limits).read()
     return offset_summary(stored.withColumn("path", F.concat_ws("/", "topic", "folder", file_name())), ["path"])
 
 
@@ -50,7 +50,7 @@ def resume_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = new_archive(spark, group="reload")
     archive.import_offsets(read_table(spark, data_dir, "offset_commits").where("consumer_group = 'reload'"))
     before = archive.offsets()
-    ingest(archive, read_table(spark, data_dir, "json_log"), ArchiveSpec(json_by_day, batch_offsets=None), SNAPSHOT_MS)
+    ingest(archive, read_log(spark, data_dir), ArchiveSpec(json_by_day, batch_offsets=None), SNAPSHOT_MS)
     files = archive.files().groupBy(*SHARD).agg(F.count("*").alias("n_files"))
     return _offset_changes(archive, before).join(files, list(SHARD), "left").fillna(0, ["n_files"]).drop("consumer_group")
 
@@ -62,7 +62,7 @@ def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     before = archive.offsets()
     archive.reset("web.visits")
     archive.reset("app.events", partition_no=0)
-    ingest(archive, read_table(spark, data_dir, "json_log"), ArchiveSpec(json_by_day, generation=3), SNAPSHOT_MS)
+    ingest(archive, read_log(spark, data_dir), ArchiveSpec(json_by_day, generation=3), SNAPSHOT_MS)
     return _offset_changes(archive, before)
 
 
@@ -71,7 +71,7 @@ def generation_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = new_archive(spark)
     ingest(archive, consumed_by(spark, data_dir, "reload"), ArchiveSpec(json_by_day, generation=1), SNAPSHOT_MS)
     upgraded = ArchiveSpec(chain(partial(time_from_iso, field="time"), partition_by_time), generation=2)
-    ingest(archive, read_table(spark, data_dir, "json_log"), upgraded, SNAPSHOT_MS)
+    ingest(archive, read_log(spark, data_dir), upgraded, SNAPSHOT_MS)
     return offset_summary(archive.read(), ["generation", *SHARD, "folder"])
 
 

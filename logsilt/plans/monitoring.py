@@ -16,7 +16,7 @@ from logsilt.plans import SNAPSHOT_MS
 from logsilt.plans.common import per_log
 from logsilt.session import fresh_folder
 from logsilt.sources.schemas import Registry
-from logsilt.sources.tables import LOGS, read_table
+from logsilt.sources.tables import LOGS, read_log, read_table
 
 SCORE_LIMITS = (50, budget.FATAL_SCORE)
 
@@ -45,7 +45,7 @@ def due_for_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shards of the daily and the reloading group must publish their uncommitted messages now."""
     groups = ["daily", "reload"]
     counts = SideTable(offsets.committed_offsets(read_table(spark, data_dir, "offset_commits")))
-    log = read_table(spark, data_dir, "json_log").withColumn("consumer_group", F.explode(F.lit(groups)))
+    log = read_log(spark, data_dir).withColumn("consumer_group", F.explode(F.lit(groups)))
     uncommitted = counts.join_to(log, GROUP_SHARD, salt_by="msg_offset").where("msg_offset >= coalesce(committed_count, 0)")
     pending = per_message(
         time_from_json(uncommitted).where("error IS NULL"),
@@ -63,7 +63,7 @@ def due_for_flush(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shard's decaying score of parse failures, and where it would have warned or stopped the archiver."""
-    scores = budget.error_scores(time_from_json(read_table(spark, data_dir, "json_log")))
+    scores = budget.error_scores(time_from_json(read_log(spark, data_dir)))
     return budget.error_budget(scores, SCORE_LIMITS).selectExpr(
         *SHARD,
         "score_limit",
@@ -78,7 +78,7 @@ def error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: messages read, parse errors, bytes written, message sizes and daily files published."""
     files = data_files(read_table(spark, data_dir, "archive_listing"), "daily")
-    return traffic.traffic_stats(time_from_json(read_table(spark, data_dir, "json_log")), files)
+    return traffic.traffic_stats(time_from_json(read_log(spark, data_dir)), files)
 
 
 def message_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def message_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the broker, which tells whether an hour's delay before finalizing is enough."""
-    timed = time_from_json(read_table(spark, data_dir, "json_log"))
+    timed = time_from_json(read_log(spark, data_dir))
     return traffic.lateness_percentiles(timed, {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
 
 

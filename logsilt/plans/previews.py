@@ -12,7 +12,7 @@ from logsilt.operators.messages import Subscription, parse_json, per_message
 from logsilt.plans import SNAPSHOT_MS
 from logsilt.plans.routed import LOCAL_TIME_FIELDS
 from logsilt.session import in_parallel
-from logsilt.sources.tables import read_table
+from logsilt.sources.tables import read_log, read_table
 
 SUBSCRIPTIONS = {
     "filter": Subscription(include=r"app\.events|web\..*"),
@@ -32,7 +32,7 @@ def select_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_json_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time in ``meta.created``, read once as a nested path and once as a plain name."""
-    log = parse_json(read_table(spark, data_dir, "json_log"), ["meta", "meta.created"], exact_numbers=False)
+    log = parse_json(read_log(spark, data_dir), ["meta", "meta.created"])
     nested = event_time.time_from_json(log, "meta.created", separator=".").withColumnRenamed("event_ms", "nested_ms")
     both = event_time.time_from_json(nested, "meta.created")
     return per_message(both, nested_ms=F.col("nested_ms"), flat_ms=F.col("event_ms"))
@@ -53,7 +53,7 @@ def protobuf_first_field_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def zoned_minute_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute folders on New York's clock with custom prefixes. The hour that comes twice shares its folders."""
     layout = TimeLayout("minute", "America/New_York", ["day=", "h=", "m="], ["yyyy/MM/dd", "HH", "mm"])
-    timed = event_time.time_from_json(read_table(spark, data_dir, "json_log")).where("error IS NULL")
+    timed = event_time.time_from_json(read_log(spark, data_dir)).where("error IS NULL")
     folders = per_message(timed, event_ms=F.col("event_ms")).groupBy("topic", layout.folder(F.col("event_ms")).alias("folder"))
     return folders.agg(
         F.count("*").alias("n_messages"), F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms")
@@ -63,7 +63,7 @@ def zoned_minute_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenant_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's folders in a layout that keeps tenants apart: tenant, event type, date and channel."""
     routed = (
-        read_table(spark, data_dir, "json_log")
+        read_log(spark, data_dir)
         .withColumn("clock_ms", F.lit(SNAPSHOT_MS))
         .transform(parse_json, ["data", "type", "legacy_type", "context", *LOCAL_TIME_FIELDS])
         .transform(event_time.time_from_first_of, LOCAL_TIME_FIELDS)

@@ -15,11 +15,12 @@ from logsilt.operators.offsets import committed_offsets, n_offsets, offset_sets
 from logsilt.operators.reconcile import merge_log
 from logsilt.operators.routing import partition_by_time
 from logsilt.operators.side_tables import SideTable
+from logsilt.plans import SNAPSHOT_MS
 from logsilt.plans.common import archived, json_by_day, new_archive, payload_md5, stored_and_quarantined
 from logsilt.session import cached, checkpointed
 from logsilt.sinks.raw_formats import SequenceFiles
 from logsilt.sinks.table_formats import ParquetFiles
-from logsilt.sources.tables import read_table
+from logsilt.sources.tables import read_log, read_table
 
 SPOILED_DAYS = ("dt=2024-10-30", "dt=2024-10-31", "dt=2024-11-01")
 FORM_TIMESTAMP = r"(?s)\Aid=(?>.*?&timestamp=)(\d++)(?:&|\z)"
@@ -33,7 +34,7 @@ def backfill_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     daily.import_offsets(read_table(spark, data_dir, "offset_commits").where("consumer_group = 'daily'"))
 
     backup = maintenance.as_messages(data_files(records, "backup"))
-    maintenance.backfill(daily, backup, ArchiveSpec(json_by_day, generation=3), SPOILED_DAYS)
+    maintenance.backfill(daily, backup, ArchiveSpec(json_by_day, generation=3), SPOILED_DAYS, SNAPSHOT_MS)
 
     keys = [*SHARD, "folder", "generation"]
     return offset_sets(daily.read(), keys).groupBy(*keys).agg(
@@ -65,9 +66,7 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.concat(F.concat_ws("/", F.lit("daily"), "topic", "folder", file_name()), F.lit(archive.format.suffix))
     files = archive.read().groupBy("path", name.alias("name"))
     read_back = files.agg(F.count("*").alias("n_records"), F.sum(payload_size()).alias("n_bytes"))
-    return read_back.join(merged, "path").selectExpr(
-        "name AS path", "n_old_files", "n_old_records - n_records AS n_dropped", "n_records", "n_bytes"
-    )
+    return read_back.join(merged, "path").selectExpr("name AS path", "n_old_files", "n_dropped", "n_records", "n_bytes")
 
 
 def lenient_time(log: DataFrame) -> DataFrame:
@@ -78,9 +77,9 @@ def lenient_time(log: DataFrame) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the JSON log, then run its stored quarantine through a corrected parser."""
-    archive = archived(read_table(spark, data_dir, "json_log"), route=json_by_day)
+    archive = archived(read_log(spark, data_dir), route=json_by_day)
     corrected = ArchiveSpec(chain(lenient_time, partition_by_time), generation=2)
-    maintenance.replay_quarantine(archive, corrected)
+    maintenance.replay_quarantine(archive, corrected, SNAPSHOT_MS)
     return stored_and_quarantined(archive).groupBy("topic", "folder").agg(
         F.count("*").alias("n_messages"), F.count_if(F.col("generation") == corrected.generation).alias("n_recovered")
     )

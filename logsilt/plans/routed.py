@@ -17,7 +17,7 @@ from logsilt.plans.common import archived, json_by_day, json_by_hour, stored_and
 from logsilt.session import union_all
 from logsilt.sinks.raw_formats import SequenceFiles, TextFiles
 from logsilt.sinks.table_formats import ParquetFiles
-from logsilt.sources.tables import read_table
+from logsilt.sources.tables import read_log, read_table
 
 LOCAL_TIME_FIELDS = ("text_time", "synced")
 LOCAL_DATES = TimeLayout(zone="Asia/Kolkata", prefixes=[""])
@@ -27,7 +27,7 @@ ACCESS_LINE = "^[^ ]+ [^ ]+ ([^ ]+) .*$"
 
 def json_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the JSON log as Parquet by event day, and account for every message, rejected ones too."""
-    archive = archived(read_table(spark, data_dir, "json_log"), ParquetFiles(), route=json_by_day)
+    archive = archived(read_log(spark, data_dir), ParquetFiles(), route=json_by_day)
     return folder_summary(stored_and_quarantined(archive))
 
 
@@ -51,7 +51,7 @@ def msgpack_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def iso_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the JSON log by the UTC day of its required ISO 8601 field."""
     timed = partial(event_time.time_from_iso, field="time")
-    archive = archived(read_table(spark, data_dir, "json_log"), route=chain(timed, partition_by_time))
+    archive = archived(read_log(spark, data_dir), route=chain(timed, partition_by_time))
     return timed(archive.read()).select(*MESSAGE, "event_ms", "folder")
 
 
@@ -62,7 +62,7 @@ def date_pattern_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(event_time.time_from_pattern, field="text_time", pattern="yyyy-MM-dd HH:mm:ss"),
         partial(partition_by_time, layout=layout, undated="dt=1970-01-01"),
     )
-    return folder_summary(archived(read_table(spark, data_dir, "json_log"), route=route).read())
+    return folder_summary(archived(read_log(spark, data_dir), route=route).read())
 
 
 def access_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def split_by_type_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(routing.partition_by_field, field="type"),
         partition_by_time,
     )
-    stored = archived(read_table(spark, data_dir, "json_log"), route=route).read()
+    stored = archived(read_log(spark, data_dir), route=route).read()
     return stored.selectExpr(*MESSAGE, "segments[0] AS event_type", "segments[1] AS folder")
 
 
@@ -92,7 +92,7 @@ def mapped_prefix_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(routing.partition_by_mapping, field="type", mapping=TYPE_PREFIXES, default="raw"),
         partial(partition_by_time, layout=LOCAL_DATES, undated="raw/1970-01-01"),
     )
-    return archived(read_table(spark, data_dir, "json_log"), route=route).read().select(*MESSAGE, "folder")
+    return archived(read_log(spark, data_dir), route=route).read().select(*MESSAGE, "folder")
 
 
 def channel_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def channel_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(routing.partition_by_channel, paths=["context.channel", "dimensions.channel"]),
         partial(partition_by_time, layout=LOCAL_DATES, undated="1970-01-01"),
     )
-    return archived(read_table(spark, data_dir, "json_log"), route=route).read().select(*MESSAGE, "folder")
+    return archived(read_log(spark, data_dir), route=route).read().select(*MESSAGE, "folder")
 
 
 def by_status_class(log: DataFrame) -> DataFrame:
@@ -120,14 +120,14 @@ def custom_router_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_heartbeats_and_hash_keys(log: DataFrame) -> DataFrame:
     """A caller's transform. It parses the time field too, so that the route need not parse again."""
-    parsed = parse_json(log.where(payload_size() > 0), ["type", event_time.TIME_FIELD], exact_numbers=False)
+    parsed = parse_json(log.where(payload_size() > 0), ["type", event_time.TIME_FIELD])
     kept = parsed.where(~J.string(J.field(F.col("json"), "type")).eqNullSafe("heartbeat"))
     return kept.withColumn("msg_key", F.when(F.octet_length("msg_key") > 0, F.unhex(F.sha2("msg_key", 256))))
 
 
 def transformed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive through a caller's transform, and tell for each message what became of it."""
-    log = read_table(spark, data_dir, "json_log")
+    log = read_log(spark, data_dir)
     archive = archived(log, SequenceFiles(keep_keys=True), route=json_by_day, transform=drop_heartbeats_and_hash_keys)
     written = archive.read().select(*MESSAGE, F.lit("written").alias("outcome"), "folder", lower_hex("msg_key").alias("key_hex"))
     kept = union_all([written, archive.quarantine().select(*MESSAGE, F.lit("quarantined").alias("outcome"))])

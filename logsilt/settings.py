@@ -79,7 +79,7 @@ def _group(spark: SparkSession, name: str, root: str, source: Mapping, **setting
     spec = ArchiveSpec(**{key: _SPEC_PARTS.get(key, _unchanged)(value) for key, value in settings.items()})
     # Planning the route over no rows finds unknown columns, units and placeholders.
     for table in spec.routed(empty_frame(spark, LOG_SCHEMA), clock_ms=0):
-        spec.named(table.withColumn("batch_offset", table.msg_offset), files.suffix)
+        spec.named(table.withColumn("batch_offset", table.msg_offset), files.suffix, clock_ms=0)
 
     finalizer = None
     if layout := _time_layout(settings.get("route", [])):

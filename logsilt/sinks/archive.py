@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logsilt.model import GROUP_SHARD, LOG_SCHEMA, MESSAGE, SHARD, SHARD_SCHEMA
+from logsilt.model import GROUP_SHARD, LOG_SCHEMA, MESSAGE, SHARD_SCHEMA
 from logsilt.operators.error_budget import TALLY_SCHEMA
-from logsilt.operators.offsets import committed_offsets, n_offsets, offset_sets, without_offsets
+from logsilt.operators.offsets import committed_offsets, without_offsets
+from logsilt.operators.side_tables import SideTable
 from logsilt.sinks.file_format import FileFormat
 from logsilt.sinks.ledger import Ledger
 from logsilt.sinks.raw_formats import SequenceFiles
 from logsilt.sources.objects import list_objects
 from logsilt.storage import Folder
 
-FILE_KEYS = ("path", *SHARD, "segments", "generation", "batch_offset")
-
 _TABLES = {
     # Below its settled count a shard has no offset left to come. Only arrivals out of order leave the
     # settled count behind the committed one; the offsets that they brought are then in "seen".
@@ -77,13 +76,14 @@ class Archive:
         files = self.files() if where is None else self.files().where(where)
         return self.format.read(files.drop("n_messages"), self.root, record_type)
 
-    def publish(self, rows: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
-        """Write rows to their ``path``s and return the files. They count only once a commit lists them.
+    def publish(self, rows: DataFrame, files: SideTable, on: Sequence[str], order: Sequence[str] = ()) -> None:
+        """Write the rows that match each of ``files`` on some columns to its ``path``, in offset order.
 
-        ``rows`` is evaluated more than once, so cache what is costly in it.
+        Files need distinct ``file_no``s. They count only once a commit lists them.
         """
-        self.format.write(rows, self.root, order or [n for n in ("msg_offset", "element_no") if n in rows.columns])
-        return planned_files(rows)
+        placed = files.select(*dict.fromkeys([*on, "file_no", "path"])).join_to(rows, on, "inner", salt_by="msg_offset")
+        order = order or [name for name in ("msg_offset", "element_no") if name in rows.columns]
+        self.format.write(placed, files.rows, self.root, order)
 
     def import_offsets(self, commits: DataFrame) -> None:
         """Take over the commits of another archiver. No count goes back."""
@@ -99,11 +99,6 @@ class Archive:
         ledger.commit(offsets=kept, resets=offsets.exceptAll(kept))
 
 
-def planned_files(rows: DataFrame) -> DataFrame:
-    """The files that rows with a ``path`` make, and how many distinct messages each holds."""
-    return offset_sets(rows, FILE_KEYS).groupBy(*FILE_KEYS).agg(n_offsets().alias("n_messages"))
-
-
 def advanced_offsets(ledger: Ledger, counts: DataFrame) -> DataFrame:
     """The offset table with ``counts`` merged in."""
     both = ledger.latest("offsets").unionByName(counts, allowMissingColumns=True)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsilt.session import spread
@@ -16,8 +15,8 @@ class FileFormat(Protocol):
     def suffix(self) -> str:
         """What file names end in: the configured extension, or else the format's or codec's own."""
 
-    def write(self, rows: DataFrame, root: Folder, order: Sequence[str]) -> None:
-        """Write one file per ``path``, which replaces any file of that name. See ``in_file_order``."""
+    def write(self, rows: DataFrame, files: DataFrame, root: Folder, order: Sequence[str]) -> None:
+        """Write each of ``files``, replacing any of its name. Rows and files have a ``file_no`` and a ``path``."""
 
     def read(self, files: DataFrame, root: Folder, record_type: StructType | None = None) -> DataFrame:
         """A row per record of ``files``: their columns, and the stored message or typed ``record``."""
@@ -28,6 +27,5 @@ def in_file_order(rows: DataFrame, order: Sequence[str], *content: Column | str)
 
     This is the only shuffle that payloads go through: dropping copies reuses its partitioning and sort.
     """
-    keys = ["_file", *order]
-    keyed = rows.select(F.md5("path").alias("_file"), *order, *content)
-    return spread(keyed, "_file").dropDuplicates(keys).sortWithinPartitions(*keys)
+    keys = ["file_no", *order]
+    return spread(rows.select(*keys, *content), "file_no").dropDuplicates(keys).sortWithinPartitions(*keys)

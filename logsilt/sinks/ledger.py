@@ -63,14 +63,16 @@ class Ledger:
                 raise ConcurrentCommit(f"another job has committed {', '.join(clash)} in {self._folder.uri}")
         self._folder.touch(f"committed/{'.'.join([name, *tables])}")
 
-    def remember(self, table: str, value: int) -> int:
-        """``value``, unless an earlier attempt at the next commit of ``table`` has saved another."""
-        path = f"attempts/{table}-{self.n_commits(table):010d}"
-        if not self._folder.exists(path):
-            with self._folder.create(path) as stream:
-                stream.write(str(value).encode())
-        with self._folder.open(path) as stream:
-            return int(stream.read())
+    def write_note(self, name: str, text: str) -> None:
+        """Keep a small value outside any commit, for the attempt that follows a crash."""
+        with self._folder.create(f"notes/{name}") as stream:
+            stream.write(text.encode())
+
+    def read_note(self, name: str) -> str | None:
+        if not self._folder.exists(f"notes/{name}"):
+            return None
+        with self._folder.open(f"notes/{name}") as stream:
+            return stream.read().decode()
 
     def _read_entries(self) -> list[_Entry]:
         markers = sorted(info.base_name.split(".") for _, info in self._folder.entries("committed"))

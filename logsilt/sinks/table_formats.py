@@ -5,7 +5,6 @@ their archive names by the executors. A file holds either whole messages or, aft
 the fields of each ``record`` next to ``_partition``, ``_offset`` and ``_element``.
 """
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -36,22 +35,22 @@ class _SparkFiles:
     def options(self) -> dict[str, object]:
         raise NotImplementedError
 
-    def write(self, rows: DataFrame, root: Folder, order: Sequence[str]) -> None:
-        ordered = in_file_order(rows, order, _stored(rows).alias("_row")).select("_file", "_row.*")
+    def write(self, rows: DataFrame, files: DataFrame, root: Folder, order: Sequence[str]) -> None:
+        ordered = in_file_order(rows, order, _stored(rows).alias("_row")).selectExpr("file_no AS _file", "_row.*")
         with Scratch(root, "_staging") as staging:
             writer = ordered.write.format(self.source).options(**self.options(), maxRecordsPerFile=0)
             writer.partitionBy("_file").mode("append").save(staging.uri)
             staged = staging.path
 
-            def publish(path: str) -> None:
-                parts = root.entries(f"{staged}/_file={hashlib.md5(path.encode()).hexdigest()}")
+            def publish(file_no: int, path: str) -> None:
+                parts = root.entries(f"{staged}/_file={file_no}")
                 written = [found for found, info in parts if info.base_name.startswith("part-")]
                 if len(written) == 1:
                     root.move(written[0], path)
                 elif written or not root.exists(path):
                     raise OSError(f"expected one staged file for {path}, found {len(written)}")
 
-            for_each_row(spread(rows.select("path").distinct(), "path"), publish)
+            for_each_row(spread(files.select("file_no", "path"), "file_no"), publish)
 
     def read(self, files: DataFrame, root: Folder, record_type: StructType | None = None) -> DataFrame:
         reader = files.sparkSession.read.format(self.source).option("recursiveFileLookup", True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsilt.functions.basics import or_empty
-from logsilt.model import CONTENT_SCHEMA, LISTING_SCHEMA, LOG_SCHEMA, SHARD_SCHEMA
+from logsilt.model import CONTENT_SCHEMA, LISTING_SCHEMA, LOG_SCHEMA, MESSAGE, SHARD_SCHEMA
 from logsilt.operators.messages import Subscription, select_topics
 
 BINARY_LOGS = ("avro_log", "proto_log", "thrift_log", "msgpack_log")
@@ -52,6 +52,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_checked(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
+def read_log(spark: SparkSession, data_dir: str, name: str = "json_log") -> DataFrame:
+    """One log of a data folder, for a job that parses its payloads."""
+    return on_all_cores(read_table(spark, data_dir, name))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a log that is too small to give every core a split. A larger one is left where it is read."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *MESSAGE)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = INTAKE_BYTES) -> DataFrame:
     """One table of a data folder, as a stream."""
     return stream_checked(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name], max_bytes)

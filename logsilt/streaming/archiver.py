@@ -9,6 +9,7 @@ from logsilt.jobs.ingest import ingest
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.session import cached, wall_clock_ms
 from logsilt.sinks.archive import Archive
+from logsilt.sources.tables import on_all_cores
 from logsilt.streaming.queries import start_query
 from logsilt.streaming.spool import Spool
 
@@ -51,6 +52,7 @@ class StreamArchiver:
         self._stopping.set()
 
     def _take(self, batch: DataFrame) -> None:
+        batch = on_all_cores(batch)
         with self._busy, cached(batch):
             if self._spool is None:
                 ingest(self._archive, batch, self._spec, self._clock(), self._in_order)

@@ -36,7 +36,7 @@ class Spool:
 
     def add(self, log: DataFrame, now_ms: int) -> None:
         """Route and keep the messages that are neither committed nor waiting already."""
-        ledger, run = self._ledger(), Run(self._archive, self._spec)
+        ledger, run = self._ledger(), Run(self._archive, self._spec, now_ms)
         pending = run.unconsumed(ledger.latest("pending"))
         waiting = pending.groupBy(*SHARD).agg((F.max("msg_offset") + 1).alias("committed_count"))
         fresh = skip_committed(run.unconsumed(select_topics(log, self._spec.subscription)), SideTable(waiting))
@@ -60,7 +60,7 @@ class Spool:
 
     def flush(self, now_ms: int, force: bool = False) -> None:
         """Publish the shards that are due, or with ``force`` all that have anything pending."""
-        run = Run(self._archive, self._spec)
+        run = Run(self._archive, self._spec, now_ms)
         pending = SideTable(run.unconsumed(self._ledger().latest("pending"))).rows
         if self._spec.flush and not force:
             pending = pending.join(self._due(pending, now_ms), list(SHARD), "semi")
@@ -70,8 +70,8 @@ class Spool:
         sets, *tables = self._read(deliveries)
         consumed = _uncommitted_part(due.join_to(sets, SHARD, "semi", salt_by="word"), run.counts)
         routed = [run.unconsumed(due.join_to(table, SHARD, "semi", salt_by="msg_offset")) for table in tables]
-        run.store(consumed, lambda clock_ms: [t.withColumn("clock_ms", F.lit(clock_ms)) for t in routed], now_ms)
-        self._remove_published_deliveries()
+        run.store(consumed, routed)
+        self._remove_published_deliveries(now_ms)
 
     def _due(self, pending: DataFrame, now_ms: int) -> DataFrame:
         opened = pending.groupBy(*SHARD, "segments").agg(
@@ -84,8 +84,8 @@ class Spool:
         ageing = files.unionByName(opened.join(files, list(SHARD), "anti"))
         return due_for_flush(ageing, self._spec.flush, now_ms).where("due")
 
-    def _remove_published_deliveries(self) -> None:
-        needed = _deliveries(Run(self._archive, self._spec).unconsumed(self._ledger().latest("pending")))
+    def _remove_published_deliveries(self, now_ms: int) -> None:
+        needed = _deliveries(Run(self._archive, self._spec, now_ms).unconsumed(self._ledger().latest("pending")))
         for path in set(self._own_deliveries) - set(needed):
             self._own_deliveries.pop(path).remove()
 
