@@ -37,6 +37,11 @@ def mapped(key: Column, mapping: Mapping[str, str]) -> Column:
     return F.try_element_at(F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry)), key)
 
 
+def quoted(name: str) -> str:
+    """Any text as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def or_empty(name: str) -> Column:
     """A binary column, with null read as no bytes."""
     return F.coalesce(name, F.lit(b""))

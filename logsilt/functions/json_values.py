@@ -48,7 +48,8 @@ def parse_unmarked(payload: Column, name: str) -> Column:
 def whole(parsed: Column, payload: Column, in_array: bool = False) -> Column:
     """The value of a first pass; null unless the payload is exactly that one value in strict UTF-8 JSON."""
     value, end = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
-    complete = parsed["broken"].isNull() & ((F.get(end, 0) if in_array else end)[_END] == _seal(payload))
+    sealed = (F.get(end, 0) if in_array else end)[_END] == _seal(payload)
+    complete = parsed["broken"].isNull() & sealed & F.is_valid_utf8(payload.cast("string"))
     if in_array:
         complete &= (_is_array(payload) | (F.size(value) == 1)) & F.forall(value, F.isnotnull)
     return F.when(complete, value)
@@ -177,4 +178,4 @@ def _parse(payload: Column, json: Column, value_type: DataType) -> Column:
     opening, closing = "[]" if isinstance(value_type, ArrayType) else "  "
     framed = F.concat(F.lit('{"values":['), json, F.lit(f',{opening}{{"{_END}":"'), _seal(payload), F.lit(f'"}}{closing}]}}'))
     frame = StructType([StructField("values", ArrayType(value_type)), StructField("broken", StringType())])
-    return F.from_json(F.when(F.is_valid_utf8(payload.cast("string")), framed), frame, _STRICT)
+    return F.from_json(framed, frame, _STRICT)

@@ -97,6 +97,11 @@ def folder_levels(folder: Column | str) -> Column:
     return F.transform(F.split(folder, "/"), unescape_level)
 
 
+def extension_of(path: Column) -> Column:
+    """The last level's last dot and what follows it; empty if it has none."""
+    return F.regexp_extract(path, r"\.[^./]*\z", 0)
+
+
 def parent_of(path: Column) -> Column:
     """All levels but the last."""
     return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)

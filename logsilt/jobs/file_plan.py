@@ -79,10 +79,15 @@ class FilePlan:
         """The good rows of one of ``tables``, each with the ``path`` of its file."""
         return self._files.select(*_FILE, "path").join_to(split_rejects(table)[0], _FILE, "inner", salt_by="msg_offset")
 
+    def check_names(self) -> None:
+        """Fail if a planned file would overwrite another, planned or committed."""
+        if shared := collisions(union_all([self.files(), self._archive.files()])).first():
+            raise ValueError(f"several files would be named {shared.path}; change the generation or the template")
+
     def publish(self) -> None:
         """Write all files."""
-        if self._spec.template and (shared := collisions(self.files()).first()):
-            raise ValueError(f"the path template gives several files the name {shared.path}")
+        if self._spec.template:
+            self.check_names()
 
         def publish_route(route_no: int) -> None:
             rows, files = split_rejects(self.tables[route_no])[0], self._files.where(F.col("route_no") == route_no)

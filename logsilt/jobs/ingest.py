@@ -42,8 +42,7 @@ class Run:
     """One attempt to move a group's offsets forward. It keeps the clock of an attempt that did not finish."""
 
     def __init__(self, archive: Archive, spec: ArchiveSpec, now_ms: int, in_order: bool = True):
-        if spec.limits and not in_order:
-            raise ValueError("batches that depend only on the log need messages in offset order")
+        spec.check_order(in_order)
         self._archive, self._spec, self._in_order = archive, spec, in_order
         self._ledger = archive.ledger()
         self._clock_note = f"clock-{self._ledger.n_commits('commits'):010d}"
@@ -71,6 +70,7 @@ class Run:
             if self._spec.error_limit is not None:
                 state["scores"] = self._scores_within_budget(outcomes)
 
+            self._ledger.check_current("offsets")
             self._ledger.write_note(self._clock_note, str(self.clock_ms))
             plan.publish()
             self._commit(plan, split_rejects(outcomes)[1], state)

@@ -14,25 +14,24 @@ from logsilt.functions.basics import or_empty
 from logsilt.functions.paths import below, folder_levels, unescape_level
 from logsilt.jobs.file_plan import FilePlan
 from logsilt.jobs.spec import ArchiveSpec
-from logsilt.model import HEADERS_TYPE, LOG_COLUMNS, MESSAGE, SHARD
+from logsilt.model import LOG_COLUMNS, LOG_SCHEMA, MESSAGE, SHARD
 from logsilt.operators.audits import first_copies
 from logsilt.operators.messages import split_rejects
 from logsilt.operators.naming import with_file_path
 from logsilt.operators.offsets import only_committed
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import cached, union_all
+from logsilt.session import cached, empty_frame, union_all
 from logsilt.sinks.archive import Archive
 
-_CONTENT = ("msg_key", "payload", "broker_ts")
-
 
 class VerificationFailed(RuntimeError):
     """Rebuilt files do not hold what they should, so nothing was retired."""
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Stored records as a log again: the first copy of each offset, without headers."""
-    return first_copies(records, MESSAGE, *_CONTENT).withColumn("headers", F.lit(None).cast(HEADERS_TYPE)).select(*LOG_COLUMNS)
+    """Stored records as a log again: the first copy of each offset. What was not stored is null."""
+    kept = first_copies(records.withColumn("topic", unescape_level(F.col("topic"))), MESSAGE, *_content(records))
+    return union_all([empty_frame(records.sparkSession, LOG_SCHEMA), kept]).select(*LOG_COLUMNS)
 
 
 def restore(archive: Archive, records: DataFrame) -> None:
@@ -73,8 +72,7 @@ def replay_quarantine(archive: Archive, spec: ArchiveSpec, now_ms: int) -> None:
         plan = FilePlan(archive, replace(spec, limits=None), tables, now_ms)
         if plan.is_empty:
             return
-        if taken := archive.files().join(plan.files(), "path", "semi").first():
-            raise ValueError(f"replay under a new generation: {taken.path} exists")
+        plan.check_names()
         plan.publish()
         ledger.commit(files=plan.files(), released=union_all(table.select(*MESSAGE) for table in tables))
 
@@ -86,7 +84,7 @@ def compact(archive: Archive, records: DataFrame, generation: int) -> DataFrame:
     name. Returns each new ``path`` with its ``n_old_files`` and the ``n_dropped`` extra copies.
     """
     ledger, place = archive.ledger(), [*SHARD, "folder"]
-    kept = first_copies(records, [*place, "msg_offset"], *_CONTENT)
+    kept = first_copies(records, [*place, "msg_offset"], *_content(records))
     old_files = records.select(*place, "batch_offset", below(F.col("path"), 1).alias("old_path")).distinct()
     with cached(kept):
         merged = union_all([kept, old_files]).groupBy(*place).agg(
@@ -104,6 +102,10 @@ def compact(archive: Archive, records: DataFrame, generation: int) -> DataFrame:
     return files.rows.select("path", "n_old_files", "n_dropped")
 
 
+def _content(records: DataFrame) -> list[str]:
+    return [name for name in LOG_COLUMNS if name in records.columns and name not in MESSAGE]
+
+
 def _numbered(files: DataFrame) -> DataFrame:
     """Files as a listing names them, in the form that the ledger keeps."""
     plain = {"topic": unescape_level(F.col("topic")), "segments": folder_levels("folder")}

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from logsilt.jobs.ingest import ingest
 from logsilt.jobs.maintenance import as_messages
 from logsilt.jobs.spec import ArchiveSpec
-from logsilt.model import CONTENT_SCHEMA
-from logsilt.session import cached, empty_frame, for_each_row, union_all
+from logsilt.session import cached, for_each_row, union_all
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.file_format import FileFormat
 from logsilt.sinks.raw_formats import SequenceFiles, TextFiles
@@ -41,8 +40,7 @@ def read_by_extension(files: DataFrame, store: Folder, formats: Mapping[str, Fil
 
 def migrate(archive: Archive, records: DataFrame, spec: ArchiveSpec) -> None:
     """Archive the records of older files again. Damaged files are left out whole and listed as ``set_aside``."""
-    complete = union_all([records, empty_frame(archive.spark, CONTENT_SCHEMA)])
     damaged = F.col("record_no") == DAMAGED
-    with cached(complete):
-        archive.ledger().commit(set_aside=complete.where(damaged))
-        ingest(archive, as_messages(complete.where(~damaged)), spec)
+    with cached(records):
+        archive.ledger().commit(set_aside=records.where(damaged))
+        ingest(archive, as_messages(records.where(~damaged)), spec)

@@ -55,6 +55,11 @@ class ArchiveSpec:
         if self.limits and (self.flush or self.publish_on_stop):
             raise ValueError("batches that depend only on the log cannot be published by age or on stopping")
 
+    def check_order(self, in_order: bool) -> None:
+        """Refuse a source that is not ``in_order`` if messages are to be held back."""
+        if (self.flush or self.limits) and not in_order:
+            raise ValueError("a flush policy or batch limits need each shard's messages in offset order")
+
     def routed(self, messages: DataFrame, clock_ms: int) -> list[DataFrame]:
         """The transformed messages with their folders or errors, as one table per route."""
         tables = self._by_route(transform_log(messages, self.transform), clock_ms)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsilt.functions.basics import payload_digest
-from logsilt.functions.paths import escaped_path
-from logsilt.model import ROOT_SHARD
+from logsilt.functions.paths import escaped_path, extension_of, file_name
+from logsilt.model import ROOT_SHARD, SHARD
 from logsilt.operators.listing import data_files
 from logsilt.operators.messages import Step
 from logsilt.operators.scans import carry_forward
@@ -20,6 +20,16 @@ from logsilt.operators.side_tables import SideTable
 _ROOT_OFFSET = (*ROOT_SHARD, "msg_offset")
 
 
+def as_records(stored: DataFrame, root: str) -> DataFrame:
+    """What ``Archive.read`` gives as audit records: a row per message, under its file's usual path."""
+    messages = stored.where("element_no = 0") if "element_no" in stored.columns else stored
+    folder = escaped_path(F.array_prepend("segments", F.col("topic")))
+    path = F.concat(F.lit(f"{root}/"), folder, F.lit("/"), file_name(), extension_of(F.col("path")))
+    record_no = F.col("record_no" if "record_no" in stored.columns else "msg_offset")
+    content = [name for name in ("msg_offset", "msg_key", "payload", "broker_ts", "headers") if name in stored.columns]
+    return messages.select(path.alias("path"), record_no.alias("record_no"), *content)
+
+
 def first_copies(records: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """Per key, ``n_copies`` and the given columns of the copy with the least path, then record number."""
     copy = F.struct(*dict.fromkeys(("path", "record_no", *columns)))
@@ -41,6 +51,17 @@ def audit_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def audit_ledger(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """Whether each committed file still holds as many records as were written to it.
+
+    Unlike ``audit_counts`` this is not misled by compacted topics or by filtered and quarantined messages.
+    """
+    messages = stored.where("ifnull(element_no, 0) = 0") if "element_no" in stored.columns else stored
+    found = messages.groupBy("path").agg(F.count("*").alias("n_records"))
+    compared = files.join(found, "path", "left").fillna(0, ["n_records"])
+    return compared.select("path", *SHARD, "n_messages", "n_records", F.expr("n_records = n_messages").alias("passed"))
+
+
 def audit_offset_range(records: DataFrame, start: int, end: int) -> DataFrame:
     """``audit_counts`` per shard, for only the batches that cover the offsets from ``start`` up to ``end``."""
     offset = F.col("batch_offset")

@@ -25,6 +25,8 @@ Decoder = Callable[[bytes], object]
 
 ANY_TOPIC = "*"
 
+_CONVERSION_ERRORS = (ValueError, TypeError, OverflowError)
+
 
 def json_to_table(log: DataFrame, record_type: T.StructType) -> DataFrame:
     """Type JSON payloads: one row for an object, one per ``element_no`` for an array of objects.
@@ -136,8 +138,19 @@ def attempt(argument: Column, value_type: T.DataType, make_function: Callable[[]
             except Exception as error:
                 return None, str(error) or type(error).__name__
 
+        def representable(found: tuple) -> tuple:
+            try:
+                pa.array([found], arrow_type)
+            except _CONVERSION_ERRORS as error:
+                return None, f"a value does not fit its column: {error}"
+            return found
+
         for batch in batches:
-            yield pa.array([outcome(item) for item in batch.to_pylist()], arrow_type)
+            outcomes = [outcome(item) for item in batch.to_pylist()]
+            try:
+                yield pa.array(outcomes, arrow_type)
+            except _CONVERSION_ERRORS:
+                yield pa.array(list(map(representable, outcomes)), arrow_type)
 
     return attempted(argument)
 
@@ -160,15 +173,12 @@ def _conformer(kind: T.DataType) -> Callable:
         key, item = _conformer(kind.keyType), _conformer(kind.valueType)
         allowed, convert = dict, lambda found: [(key(k), item(v)) for k, v in found.items() if k is not None]
     elif isinstance(kind, T.IntegralType):
-        width = to_arrow_type(kind).byte_width
-        allowed, convert = int, lambda found: int.from_bytes(found.to_bytes(width, signed=True), signed=True)
+        allowed = convert = int
     elif isinstance(kind, (T.FloatType, T.DoubleType)):
         allowed, convert = (int, float), float
-    elif plain := {T.StringType: str, T.BooleanType: bool, T.BinaryType: bytes}.get(type(kind)):
-        allowed = convert = plain
     else:
-        arrow_type = to_arrow_type(kind)
-        allowed, convert = object, lambda found: pa.scalar(found, arrow_type).as_py()
+        allowed = {T.StringType: str, T.BooleanType: bool, T.BinaryType: bytes}.get(type(kind), object)
+        convert = _unchanged
     name = kind.simpleString()
 
     def conform(value):
@@ -179,3 +189,7 @@ def _conformer(kind: T.DataType) -> Callable:
         return convert(value)
 
     return conform
+
+
+def _unchanged(value):
+    return value

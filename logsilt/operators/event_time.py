@@ -59,7 +59,7 @@ def time_from_pattern(
     the ``undated`` folder of ``partition_by_time``.
     """
     found = _with_node(log, field, separator)
-    return found.withColumn("event_ms", once(pattern_ms(J.string(F.col("_node")), pattern, zone))).drop("_node")
+    return found.withColumn("event_ms", once(pattern_ms(J.text(F.col("_node")), pattern, zone))).drop("_node")
 
 
 def time_from_first_of(log: DataFrame, fields: Sequence[str], pattern: str = TEXT_TIME, zone: str = "UTC") -> DataFrame:
@@ -141,7 +141,8 @@ def _with_node(log: DataFrame, field: str, separator: str | None) -> DataFrame:
         member = J.field(members, first)
     else:
         # A time reads the same from a number as from a string, so its kind need not be found out.
-        parsed, members = log.withColumn("_node", once(J.parse_unmarked(payload, first))), J.whole(node, payload)
+        first_pass = log.withColumn("_node", once(J.parse_unmarked(payload, first)))
+        parsed, members = first_pass.withColumn("_node", once(J.whole(node, payload))), node
         member = J.from_string(members[first])
     # Below anything but an object the time is not absent but unusable, as an array would be.
     unusable = F.lit("[]")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsilt.functions.basics import div, payload_size
+from logsilt.functions.basics import div, once, payload_size
 from logsilt.model import GROUP_SHARD, HOUR_MS, MESSAGE, SECOND_MS, SHARD
 from logsilt.operators.event_time import time_from_json
 from logsilt.operators.messages import Step, per_message
@@ -99,4 +99,4 @@ def _with_leaving_tick(messages: DataFrame, counts: DataFrame, n_ticks: int) ->
     for bit in reversed(range(n_ticks.bit_length())):
         ahead = f"passed + {1 << bit}"
         found = found.withColumn("passed", F.expr(f"if(get(counts, {ahead} - 1) <= msg_offset, {ahead}, passed)"))
-    return found.withColumn("leaves", F.coalesce(F.get("ticks", "passed"), F.lit(n_ticks)))
+    return found.withColumn("leaves", once(F.coalesce(F.get("ticks", "passed"), F.lit(n_ticks))))

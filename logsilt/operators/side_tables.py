@@ -27,7 +27,7 @@ class SideTable:
         max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))) // row_weight
         head = df.limit(max_rows + 1).toArrow()
         self.is_small = head.num_rows <= max_rows and head.nbytes <= _BROADCAST_BYTES
-        self.rows = spark.createDataFrame(head, df.schema) if self.is_small else checkpointed(df)
+        self.rows = spark.createDataFrame(head, df.schema).coalesce(1) if self.is_small else checkpointed(df)
 
     @property
     def is_empty(self) -> bool:

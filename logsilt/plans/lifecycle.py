@@ -63,7 +63,7 @@ def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.reset("web.visits")
     archive.reset("app.events", partition_no=0)
     ingest(archive, read_log(spark, data_dir), ArchiveSpec(json_by_day, generation=3), SNAPSHOT_MS)
-    return _offset_changes(archive, before)
+    return _offset_changes(archive, before).where("new_count IS NOT NULL")
 
 
 def generation_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch runs the same few hundred generated classes; these two keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -45,10 +48,15 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/logsilt/{name}-{uuid.uuid4().hex}"
 
 
+def write_table(df: DataFrame, location: str) -> None:
+    """Write Parquet to a new folder whose completeness the caller tracks, so it needs no marker."""
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(location)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor."""
     location = fresh_folder(df.sparkSession, "checkpoint")
-    df.write.parquet(location)
+    write_table(df, location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 

@@ -12,7 +12,10 @@ from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from logsilt.functions.json_types import declared_type
 from logsilt.functions.paths import DAYS, TimeLayout
@@ -24,7 +27,7 @@ from logsilt.operators.batching import BatchLimits
 from logsilt.operators.flush import FlushPolicy
 from logsilt.operators.messages import Step, Subscription, chain, parse_json
 from logsilt.operators.naming import Destinations, PathTemplate
-from logsilt.session import empty_frame
+from logsilt.session import empty_frame, union_all
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.catalog import Tables
 from logsilt.sinks.file_format import FileFormat
@@ -60,7 +63,7 @@ def load_groups(spark: SparkSession, settings: Mapping, names: Sequence[str] = (
         raise ValueError(f"the settings define these groups only: {', '.join(overrides) or 'none'}")
     try:
         return [_group(spark, name, **(shared | overrides[name])) for name in names or overrides]
-    except TypeError as error:
+    except (TypeError, PySparkException, Py4JJavaError) as error:
         raise ValueError(f"invalid settings: {error}") from error
 
 
@@ -77,9 +80,7 @@ def _group(spark: SparkSession, name: str, root: str, source: Mapping, **setting
         raise ValueError(f"{name!r} cannot name a group's folder")
     files, finalize = file_format(**settings.pop("format", {})), dict(settings.pop("finalize", {}))
     spec = ArchiveSpec(**{key: _SPEC_PARTS.get(key, _unchanged)(value) for key, value in settings.items()})
-    # Planning the route over no rows finds unknown columns, units and placeholders.
-    for table in spec.routed(empty_frame(spark, LOG_SCHEMA), clock_ms=0):
-        spec.named(table.withColumn("batch_offset", table.msg_offset), files.suffix, clock_ms=0)
+    _try_out(spark, spec)
 
     finalizer = None
     if layout := _time_layout(settings.get("route", [])):
@@ -88,9 +89,20 @@ def _group(spark: SparkSession, name: str, root: str, source: Mapping, **setting
     elif finalize:
         raise ValueError("only a group whose folders are event times alone can be finalized")
     reader = Broker(**source) if "servers" in source else StoredLog(**source)
+    spec.check_order(reader.in_order)
     return Group(reader, spec, Archive(spark, f"{root.rstrip('/')}/{name}", files, name), finalizer)
 
 
+def _try_out(spark: SparkSession, spec: ArchiveSpec) -> None:
+    """Send an empty object through each route, which finds unknown columns, zones, patterns and placeholders."""
+    topics = list(spec.route) if isinstance(spec.route, Mapping) else [decoding.ANY_TOPIC]
+    trial = spark.range(1).selectExpr("id AS partition_no", "id AS msg_offset", "binary('{}') AS payload")
+    messages = union_all([empty_frame(spark, LOG_SCHEMA), trial.withColumn("topic", F.explode(F.lit(topics)))])
+    files = union_all(table.drop("record") for table in spec.routed(messages, clock_ms=0))
+    named = spec.named(files.withColumnRenamed("msg_offset", "batch_offset"), extension="", clock_ms=0)
+    named.select("path", spec.subscription.keeps()).collect()
+
+
 def _time_layout(route: Sequence | Mapping) -> TimeLayout | None:
     """The layout of a route whose only folders are those of one ``partition_by_time``."""
     routes = route.values() if isinstance(route, Mapping) else [route]

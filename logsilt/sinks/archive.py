@@ -62,6 +62,10 @@ class Archive:
         """Files that no longer count. They stay in the store until its owner removes them."""
         return _unless_later(self.ledger(), "retired", "files", ["path"])
 
+    def set_aside_files(self) -> DataFrame:
+        """The older files that a migration into this archive could not read."""
+        return self.ledger().history("set_aside").select("path").distinct()
+
     def quarantine(self) -> DataFrame:
         """The rejected messages that no replay has recovered, each with its ``error``."""
         return _unless_later(self.ledger(), "quarantine", "released", MESSAGE)

@@ -1,14 +1,14 @@
 """Committing several Parquet tables at once."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logsilt.session import empty_frame, in_parallel
+from logsilt.session import empty_frame, in_parallel, write_table
 from logsilt.storage import Folder
 
 
@@ -55,13 +55,17 @@ class Ledger:
         def write(table: str) -> None:
             columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self._schemas[table])]
             rows = tables[table].select(*columns, F.lit(self.next_entry_no).cast("bigint").alias("entry_no"))
-            rows.write.parquet(self._folder.uri_of(f"{table}/{name}"))
+            write_table(rows, self._folder.uri_of(f"{table}/{name}"))
 
         in_parallel(self._spark, write, tables)
+        self.check_current(*tables)
+        self._seal(name, tables)
+
+    def check_current(self, *tables: str) -> None:
+        """Fail if another job has replaced one of ``tables`` whose ``latest`` state this one has read."""
         for entry in set(self._read_entries()) - set(self._entries):
             if clash := self._read_latest & set(tables) & entry.tables:
                 raise ConcurrentCommit(f"another job has committed {', '.join(clash)} in {self._folder.uri}")
-        self._folder.touch(f"committed/{'.'.join([name, *tables])}")
 
     def write_note(self, name: str, text: str) -> None:
         """Keep a small value outside any commit, for the attempt that follows a crash."""
@@ -74,6 +78,9 @@ class Ledger:
         with self._folder.open(f"notes/{name}") as stream:
             return stream.read().decode()
 
+    def _seal(self, name: str, tables: Iterable[str]) -> None:
+        self._folder.touch(f"committed/{'.'.join([name, *tables])}")
+
     def _read_entries(self) -> list[_Entry]:
         markers = sorted(info.base_name.split(".") for _, info in self._folder.entries("committed"))
         return [_Entry(int(name.partition("-")[0]), name, frozenset(tables)) for name, *tables in markers]

@@ -7,13 +7,15 @@ the fields of each ``record`` next to ``_partition``, ``_offset`` and ``_element
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from logsilt.functions.basics import or_empty
+from logsilt.functions.basics import or_empty, quoted
 from logsilt.model import CONTENT_SCHEMA, HEADERS_TYPE
 from logsilt.operators.side_tables import SideTable
 from logsilt.session import for_each_row, spread
@@ -21,24 +23,22 @@ from logsilt.sinks.file_format import in_file_order
 from logsilt.storage import Folder, Scratch
 
 MESSAGE_COLUMNS = f"partition_no bigint, {CONTENT_SCHEMA}, headers {HEADERS_TYPE}"
-ORIGIN_COLUMNS = "_partition bigint, _offset bigint, _element bigint"
 
 
 class _SparkFiles:
     source: str
     extension: str
+    own_columns = "_partition bigint, _offset bigint, _element bigint"
 
     @property
     def suffix(self) -> str:
         return self.extension
 
-    def options(self) -> dict[str, object]:
-        raise NotImplementedError
-
     def write(self, rows: DataFrame, files: DataFrame, root: Folder, order: Sequence[str]) -> None:
-        ordered = in_file_order(rows, order, _stored(rows).alias("_row")).selectExpr("file_no AS _file", "_row.*")
+        stored = F.struct(*(self._typed_columns(rows) if "record" in rows.columns else _message_columns(rows)))
+        ordered = in_file_order(rows, order, stored.alias("_row")).selectExpr("file_no AS _file", "_row.*")
         with Scratch(root, "_staging") as staging:
-            writer = ordered.write.format(self.source).options(**self.options(), maxRecordsPerFile=0)
+            writer = ordered.write.format(self.source).options(**self._options(), maxRecordsPerFile=0)
             writer.partitionBy("_file").mode("append").save(staging.uri)
             staged = staging.path
 
@@ -52,30 +52,44 @@ class _SparkFiles:
 
             for_each_row(spread(files.select("file_no", "path"), "file_no"), publish)
 
-    def read(self, files: DataFrame, root: Folder, record_type: StructType | None = None) -> DataFrame:
-        reader = files.sparkSession.read.format(self.source).option("recursiveFileLookup", True)
+    def read(self, files: DataFrame, root: Folder, record_type: T.StructType | None = None) -> DataFrame:
         if record_type is None:
-            schema = StructType.fromDDL(MESSAGE_COLUMNS)
+            schema = T.StructType.fromDDL(MESSAGE_COLUMNS)
             content = [name for name in schema.names if name != "partition_no"]
         else:
-            schema = StructType([*StructType.fromDDL(ORIGIN_COLUMNS), *record_type])
-            record = F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in record_type.names))
-            content = [F.col("_offset").alias("msg_offset"), F.col("_element").alias("element_no"), record.alias("record")]
+            schema = T.StructType([*T.StructType.fromDDL(self.own_columns), *record_type])
+            content = ["_offset", "_element", self._row_number().alias("_row"), self._record(record_type).alias("record")]
         wanted = SideTable(files)
         # The first level of a path is a topic or a destination, so there are few of them.
         tops = [row[0] for row in wanted.rows.select(F.substring_index("path", "/", 1)).distinct().collect()]
-        stored = reader.schema(schema).load([root.uri_of(top) for top in tops])
-        return wanted.join_to(stored.select(_path_below(root).alias("path"), *content), ["path"], "inner")
+        reader = files.sparkSession.read.format(self.source).schema(schema).option("recursiveFileLookup", True)
+        scanned = reader.load([root.uri_of(top) for top in tops]).select(_path_below(root).alias("path"), *content)
+        records = wanted.join_to(scanned, ["path"], "inner")
+        if record_type is None:
+            return records
+        # Files of other tools keep no offsets, so theirs are counted up from the name where that is possible.
+        origin = {"msg_offset": F.expr("coalesce(_offset, batch_offset + _row)"), "element_no": F.expr("ifnull(_element, 0)")}
+        return records.withColumns(origin).drop("_offset", "_element", "_row")
+
+    def _options(self) -> dict[str, object]:
+        raise NotImplementedError
+
+    def _typed_columns(self, rows: DataFrame) -> list[Column]:
+        element = F.col("element_no") if "element_no" in rows.columns else F.lit(0).cast("bigint")
+        origin = (F.col("partition_no").alias("_partition"), F.col("msg_offset").alias("_offset"), element.alias("_element"))
+        return [*origin, F.col("record.*")]
 
-    def stored_record_type(self, spark: SparkSession, location: str) -> StructType | None:
-        """The type of the records in the files below ``location``; none if they hold whole messages."""
-        schema = spark.read.format(self.source).option("recursiveFileLookup", True).load(location).schema
-        origin = StructType.fromDDL(ORIGIN_COLUMNS).names
-        return StructType([f for f in schema if f.name not in origin]) if "msg_offset" not in schema.names else None
+    def _record(self, record_type: T.StructType) -> Column:
+        return F.struct(*map(quoted, record_type.names))
+
+    def _row_number(self) -> Column:
+        return F.lit(None).cast("bigint")
 
 
 @dataclass(frozen=True)
 class ParquetFiles(_SparkFiles):
+    """Parquet files, with the writer's usual tuning settings."""
+
     compression: str | None = "snappy"
     row_group_bytes: int = 128 * 2**20
     page_bytes: int = 2**20
@@ -85,7 +99,7 @@ class ParquetFiles(_SparkFiles):
 
     source = "parquet"
 
-    def options(self) -> dict[str, object]:
+    def _options(self) -> dict[str, object]:
         return {
             "compression": self.compression or "none",
             "parquet.block.size": self.row_group_bytes,
@@ -94,20 +108,36 @@ class ParquetFiles(_SparkFiles):
             "parquet.validation": self.validation,
         }
 
+    def _row_number(self) -> Column:
+        return F.col("_metadata.row_index")
+
 
 @dataclass(frozen=True)
 class OrcFiles(_SparkFiles):
-    """ORC files. Gzip means ORC's zlib, and a codec that ORC lacks means none."""
+    """ORC files. Gzip means ORC's zlib, and a codec that ORC lacks means none.
+
+    ORC stores a time in the last second of 1969 one second late, and producers do send -1 for an
+    unknown time. The rare record that has such a time is therefore also kept as JSON in ``_exact``.
+    """
 
     compression: str | None = "zlib"
     extension: str = ".orc"
 
     source = "orc"
+    own_columns = f"{_SparkFiles.own_columns}, _exact string"
 
-    def options(self) -> dict[str, object]:
+    def _options(self) -> dict[str, object]:
         codec = "zlib" if self.compression == "gzip" else self.compression
         return {"compression": codec if codec in ("zlib", "snappy", "lz4", "zstd") else "none"}
 
+    def _typed_columns(self, rows: DataFrame) -> list[Column]:
+        as_json = F.to_json("record", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})
+        exact = F.when(_just_before_1970(F.col("record"), rows.schema["record"].dataType), as_json)
+        return [*super()._typed_columns(rows), exact.alias("_exact")]
+
+    def _record(self, record_type: T.StructType) -> Column:
+        return F.coalesce(F.from_json("_exact", record_type), super()._record(record_type))
+
 
 @dataclass(frozen=True)
 class AvroFiles(_SparkFiles):
@@ -119,23 +149,32 @@ class AvroFiles(_SparkFiles):
     # The class ships with Spark; only its short name needs the Avro connector.
     source = "org.apache.spark.sql.avro.AvroFileFormat"
 
-    def options(self) -> dict[str, object]:
+    def _options(self) -> dict[str, object]:
         known = self.compression in ("deflate", "snappy", "bzip2", "xz", "zstandard")
         return {"compression": self.compression if known else "uncompressed"}
 
 
-def _stored(rows: DataFrame) -> Column:
-    if "record" in rows.columns:
-        element = F.col("element_no") if "element_no" in rows.columns else F.lit(0)
-        origin = (F.col("partition_no"), F.col("msg_offset"), element.cast("bigint"))
-        return F.struct(*(c.alias(name) for c, name in zip(origin, ("_partition", "_offset", "_element"))), "record.*")
+def _message_columns(rows: DataFrame) -> list[Column | str]:
     headers = F.coalesce("headers", F.array()) if "headers" in rows.columns else F.array().cast(HEADERS_TYPE)
     content = (or_empty("msg_key").alias("msg_key"), or_empty("payload").alias("payload"), "broker_ts")
-    return F.struct("partition_no", "msg_offset", *content, headers.alias("headers"))
+    return ["partition_no", "msg_offset", *content, headers.alias("headers")]
 
 
 def _path_below(root: Folder) -> Column:
     """The path of a scanned row's file, which Spark reports as a percent-encoded URI."""
     prefix = "".join(quote(c, safe="/:@&=+$,;!*'()") if c.isascii() else c for c in f"{root.path}/")
     uri = F.col("_metadata.file_path")
-    return F.url_decode(F.replace(F.substr(uri, F.instr(uri, prefix) + len(prefix)), F.lit("+"), F.lit("%2B")))
+    path = F.substr(uri, F.instr(uri, prefix) + len(prefix))
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+
+
+def _just_before_1970(value: Column, kind: T.DataType) -> Column:
+    if "timestamp" not in kind.simpleString():
+        return F.lit(False)
+    if isinstance(kind, T.StructType):
+        return reduce(or_, (_just_before_1970(value[field.name], field.dataType) for field in kind))
+    if isinstance(kind, T.MapType):
+        return _just_before_1970(F.map_values(value), T.ArrayType(kind.valueType))
+    if isinstance(kind, T.ArrayType):
+        return F.exists(value, lambda element: _just_before_1970(element, kind.elementType))
+    return F.unix_millis(value).between(-999, -1) if isinstance(kind, T.TimestampType) else F.lit(False)

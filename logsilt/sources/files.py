@@ -24,6 +24,11 @@ _RECORD_OVERHEAD_BYTES = 200
 _CHUNKS_HELD = 8
 # Failures of the store itself are not among these: they fail the task, which Spark then runs again.
 _DAMAGE = (ValueError, EOFError, RecursionError, zlib.error, gzip.BadGzipFile)
+_BZIP2_DAMAGE = "Invalid data stream"
+
+
+class DamagedFile(Exception):
+    """A file that cannot be read to its end."""
 
 
 def read_in_tasks(
@@ -44,14 +49,19 @@ def read_in_tasks(
     def chunks(path: str) -> Iterator[tuple[list, int]]:
         with root.open(path) as stream:
             numbered = ((number, *record) for number, record in enumerate(records_of(stream)))
-            yield from _by_size((record, len(record[-1]) + _RECORD_OVERHEAD_BYTES) for record in numbered)
+            try:
+                yield from _by_size((record, len(record[-1]) + _RECORD_OVERHEAD_BYTES) for record in numbered)
+            except (*_DAMAGE, OSError) as error:
+                if isinstance(error, _DAMAGE) or str(error) == _BZIP2_DAMAGE:
+                    raise DamagedFile(f"{path}: {error}") from error
+                raise
 
     def all_or_nothing(path: str) -> Iterable[tuple[list, int]]:
         reading = chunks(path)
         try:
             held = list(islice(reading, _CHUNKS_HELD))
             deque(reading, maxlen=0)
-        except _DAMAGE:
+        except DamagedFile:
             return [([damage_row], _RECORD_OVERHEAD_BYTES)]
         return held if len(held) < _CHUNKS_HELD else chunks(path)
 

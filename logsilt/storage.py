@@ -92,6 +92,8 @@ class Folder:
         self._files.move(self._at(source), self._at(target))
 
     def _at(self, path: str) -> str:
+        if ".." in path.split("/"):
+            raise ValueError(f"{path!r} could lead outside {self.uri}")
         return f"{self._base}/{path}" if path else self._base
 
 

@@ -4,7 +4,9 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from logsilt.functions.basics import payload_size
 from logsilt.jobs.ingest import ingest
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.session import cached, wall_clock_ms
@@ -18,23 +20,24 @@ class StreamArchiver:
     """Archives a stream exactly once, however it is cut into micro-batches or restarted.
 
     Each micro-batch is published at once, unless the spec has a flush policy or batch limits. Brokers
-    deliver ``in_order``; say otherwise for a folder of files that is read a part at a time.
+    deliver ``in_order``; say otherwise for a folder of files that is read a part at a time. Streaming
+    listeners find each micro-batch's rows and bytes in the observed metrics ``intake``.
     """
 
     def __init__(
         self, archive: Archive, spec: ArchiveSpec, in_order: bool = True, clock: Callable[[], int] = wall_clock_ms
     ):
+        spec.check_order(in_order)
         self._archive, self._spec, self._in_order, self._clock = archive, spec, in_order, clock
         self._spool = Spool(archive, spec) if spec.flush or spec.limits else None
         self._busy, self._stopping = threading.Lock(), threading.Event()
-        if self._spool and not in_order:
-            raise ValueError("holding messages back for a flush policy or batch limits needs them in offset order")
 
     def run(self, stream: DataFrame, trigger_seconds: float | None = None) -> None:
         """Archive until ``stop`` is called; without ``trigger_seconds``, until all that is available is taken."""
         # A new generation reads the source afresh; the archive's own offsets keep it from repeating anything.
         progress_uri = self._archive.root.uri_of(f"_progress/{self._spec.generation}")
-        query = start_query(stream, self._take, progress_uri, trigger_seconds)
+        observed = stream.observe("intake", F.count("*").alias("n_rows"), F.sum(payload_size()).alias("n_bytes"))
+        query = start_query(observed, self._take, progress_uri, trigger_seconds)
         try:
             if trigger_seconds is None:
                 query.awaitTermination()

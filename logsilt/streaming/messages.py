@@ -9,7 +9,7 @@ from logsilt.operators.messages import Step
 from logsilt.operators.offsets import offset_sets, skip_seen
 from logsilt.operators.traffic import hourly_counters
 from logsilt.sinks.ledger import Ledger
-from logsilt.sources.tables import nulls_as_empty
+from logsilt.sources.tables import nulls_as_empty, on_all_cores
 from logsilt.streaming.tables import StreamTable
 
 # One bit per message, where a streaming dropDuplicates without a watermark would keep a row.
@@ -51,7 +51,7 @@ class TrafficTable(StreamTable):
 
     def merge(self, batch: DataFrame, ledger: Ledger) -> dict[str, DataFrame]:
         fresh = _first_deliveries(batch, ledger)
-        both = hourly_counters(self._parse(fresh)).unionByName(ledger.latest("hours").drop("entry_no"))
+        both = hourly_counters(self._parse(on_all_cores(fresh))).unionByName(ledger.latest("hours").drop("entry_no"))
         hours = both.groupBy("topic", "hour_ms").agg(
             *(F.sum(name).alias(name) for name in ("n_messages", "n_errors", "n_bytes")),
             F.max("max_size").alias("max_size"),

@@ -17,7 +17,7 @@ from logsilt.operators.flush import due_for_flush
 from logsilt.operators.messages import select_topics, split_rejects
 from logsilt.operators.offsets import offset_sets, skip_committed
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import in_parallel, union_all
+from logsilt.session import in_parallel, union_all, write_table
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.ledger import Ledger
 from logsilt.storage import Folder, Scratch
@@ -45,7 +45,7 @@ class Spool:
         delivery = Scratch(self._folder, "deliveries")
         self._own_deliveries[delivery.path] = delivery
         parts = [offset_sets(fresh), *self._spec.routed(fresh, now_ms)]
-        in_parallel(self._spark, lambda at: parts[at].write.parquet(f"{delivery.uri}/{at}"), range(len(parts)))
+        in_parallel(self._spark, lambda at: write_table(parts[at], f"{delivery.uri}/{at}"), range(len(parts)))
 
         consumed, *tables = self._read([delivery.path])
         sizes = (split_rejects(t)[0].select(*SHARD, "segments", "msg_offset", payload_size().alias("size")) for t in tables)

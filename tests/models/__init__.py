@@ -2,3 +2,9 @@
 
 Each function named like a plan takes the tables as lists of rows and yields that plan's rows as tuples.
 """
+
+from tests.models import archives, progress, tables, upkeep
+
+
+def model_of(plan_name):
+    return next(vars(module)[plan_name] for module in (archives, tables, upkeep, progress) if plan_name in vars(module))
