@@ -10,6 +10,7 @@ from logsilt.functions.paths import file_name
 from logsilt.jobs.ingest import ingest
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.model import GROUP_SHARD, HOUR_MS, SHARD
+from logsilt.operators.audits import audit_ledger
 from logsilt.operators.batching import BatchLimits
 from logsilt.operators.event_time import time_from_iso
 from logsilt.operators.flush import FlushPolicy
@@ -18,6 +19,7 @@ from logsilt.operators.routing import partition_by_time
 from logsilt.operators.traffic import offset_summary
 from logsilt.plans import SNAPSHOT_MS
 from logsilt.plans.common import archived, consumed_by, json_by_day, new_archive
+from logsilt.plans.routed import drop_heartbeats_and_hash_keys
 from logsilt.session import fresh_folder, union_all
 from logsilt.settings import load_groups
 from logsilt.sinks.archive import Archive
@@ -102,6 +104,18 @@ def two_group_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(summary(group.archive) for group in groups)
 
 
+def archive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive through a filtering transform, and prove per shard that the files hold what the commits say."""
+    archive = archived(read_log(spark, data_dir), route=json_by_day, transform=drop_heartbeats_and_hash_keys)
+    totals = ("n_written", "n_quarantined", "n_filtered", "n_records")
+    both = union_all([archive.commits(), audit_ledger(archive.read(), archive.files())])
+    return both.groupBy(*SHARD).agg(
+        F.max("next_offset").alias("committed_count"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals),
+        (F.count_if(~F.col("passed")) == 0).alias("passed"),
+    )
+
+
 def _offset_changes(archive: Archive, before: DataFrame) -> DataFrame:
     counts = [before.withColumnRenamed("committed_count", "old_count"), archive.offsets(), archive.commits()]
     return union_all(counts).groupBy(*GROUP_SHARD).agg(

@@ -8,7 +8,8 @@ from logsilt.functions.paths import DAYS, TimeLayout
 from logsilt.model import HOUR_MS, MESSAGE, SHARD
 from logsilt.operators import batching, event_time, routing
 from logsilt.operators.batching import BatchLimits
-from logsilt.operators.messages import Subscription, parse_json, per_message
+from logsilt.operators.messages import Subscription, parse_json, per_message, split_rejects
+from logsilt.operators.traffic import offset_summary
 from logsilt.plans import SNAPSHOT_MS
 from logsilt.plans.routed import LOCAL_TIME_FIELDS
 from logsilt.session import in_parallel
@@ -30,6 +31,12 @@ def select_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(F.explode(F.array_compact(takers)).alias("subscription"), "*")
 
 
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each shard's messages would be quarantined, and over which offsets: where to look before a replay."""
+    rejected = split_rejects(event_time.time_from_json(read_log(spark, data_dir)))[1]
+    return offset_summary(per_message(rejected, reason=F.col("error")), [*SHARD, "reason"])
+
+
 def nested_json_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time in ``meta.created``, read once as a nested path and once as a plain name."""
     log = parse_json(read_log(spark, data_dir), ["meta", "meta.created"])

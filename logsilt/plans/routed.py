@@ -1,5 +1,6 @@
 """Archives that store messages unchanged, in folders chosen by their content."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from logsilt.functions.paths import TimeLayout, offset_folder
 from logsilt.model import MESSAGE, SHARD
 from logsilt.operators import event_time, routing
 from logsilt.operators.messages import chain, parse_json
+from logsilt.operators.naming import Destinations, PathTemplate
 from logsilt.operators.routing import partition_by_time
-from logsilt.operators.traffic import folder_summary
+from logsilt.operators.traffic import folder_summary, offset_summary
 from logsilt.plans.common import archived, json_by_day, json_by_hour, stored_and_quarantined, stored_payloads, streamed
 from logsilt.session import union_all
 from logsilt.sinks.raw_formats import SequenceFiles, TextFiles
@@ -106,6 +108,14 @@ def channel_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived(read_log(spark, data_dir), route=route).read().select(*MESSAGE, "folder")
 
 
+def templated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive by day under a caller's file names, in a store that moves to a new root at a cutover date."""
+    template = PathTemplate("{topic}/{partition}/{currentDate}-{kafkaPartition}-{fmOffset}")
+    lakes = Destinations("lake1", cutover=date(2024, 11, 1), after_cutover="lake2", spread=True)
+    archive = archived(read_log(spark, data_dir), route=json_by_day, template=template, destinations=lakes)
+    return offset_summary(archive.read(), ["path"])
+
+
 def by_status_class(log: DataFrame) -> DataFrame:
     """A caller's router: access lines by the class of their HTTP status, then by offset."""
     digit = F.regexp_extract(F.col("payload").cast("string"), r'\A[^"]*"[^"]*" (\d)\d\d ', 1)

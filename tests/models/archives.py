@@ -182,12 +182,35 @@ def deterministic_archive(t):
             start = batch[-1].msg_offset + 1
 
 
-def size_age_rolling_archive(t):
+def daily_files(t):
+    """Each file as (topic and day folder, partition number, batch offset, messages)."""
     for batch in grouped(t.messages(), lambda m: (m.shard, m.msg_offset // 400_000)).values():
-        start = batch[0].msg_offset
         for (topic, partition_no, folder), rows in by_folder(batch, event_day):
-            path = f"{re.sub('^_', '%5F', topic)}/{folder}/1_{partition_no}_{start:020d}"
-            yield path, topic, partition_no, folder, start, *span(rows), size(rows)
+            yield f"{re.sub('^_', '%5F', topic)}/{folder}", partition_no, batch[0].msg_offset, rows
+
+
+def size_age_rolling_archive(t):
+    for place, partition_no, start, rows in daily_files(t):
+        path = f"{place}/1_{partition_no}_{start:020d}"
+        yield path, *rows[0].shard, event_day(rows[0]), start, *span(rows), size(rows)
+
+
+def templated_archive(t):
+    for place, partition_no, start, rows in daily_files(t):
+        lake = "lake2" if event_day(rows[0]) >= "dt=2024-11-01" else "lake1"
+        yield f"{md5(place.encode())[:4]}/{lake}/{place}/20241105-{partition_no}-{start:020d}", *span(rows)
+
+
+def archive_accounts(t):
+    for shard, rows in grouped(transformed_archive(t), lambda row: row[:2]).items():
+        counts = [sum(row[3] == outcome for row in rows) for outcome in ("written", "quarantined", "filtered")]
+        yield *shard, rows[-1][2] + 1, *counts, counts[0], True
+
+
+def reject_reasons(t):
+    reasons = "the time is missing, malformed or outside the years 1 to 9999", "payload is no JSON object"
+    rejected = (m for m in t.messages() if not event_day(m))
+    return [(*key, *span(rows)) for key, rows in by_folder(rejected, lambda m: reasons[json_object(m.payload) is None])]
 
 
 def consumed_from(messages, start, old_count):
