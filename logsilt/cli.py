@@ -82,7 +82,7 @@ def show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
     def as_text(records: DataFrame) -> DataFrame:
         typed = "record" in records.columns
-        content = render(F.col("record"), records.schema["record"].dataType) if typed else F.col("payload").cast("string")
+        content = render(records.record, records.schema["record"].dataType) if typed else records.payload.cast("string")
         return records.select("path", *MESSAGE, F.make_valid_utf8(content).alias("content"))
 
     return union_all(map(as_text, _stored(group, options.topic)))
@@ -135,8 +135,9 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         if groups:
             own.add_argument("settings", type=Path, help="a TOML file")
-            own.add_argument("--group", **({"required": True} if groups == "one" else {"action": "append", "default": []}))
-            own.add_argument("--now", type=_instant_ms, default=wall_clock_ms(), help="an ISO time to take for the present")
+            how_many = {"required": True} if groups == "one" else {"action": "append", "default": []}
+            own.add_argument("--group", **how_many)
+            own.add_argument("--now", type=_instant_ms, default=wall_clock_ms(), help="the present, as an ISO time")
         own.add_argument("--output", help="append the result to this Parquet folder instead of printing it")
         own.add_argument("--rows", type=int, default=100, help="how many rows to print")
         return own.add_argument

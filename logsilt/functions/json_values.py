@@ -55,7 +55,9 @@ def whole(parsed: Column, payload: Column, in_array: bool = False) -> Column:
     return F.when(complete, value)
 
 
-def as_written(value: Column, payload: Column, names: Sequence[str], spelled: Sequence[str], in_array: bool = False) -> Column:
+def as_written(
+    value: Column, payload: Column, names: Sequence[str], spelled: Sequence[str], in_array: bool = False
+) -> Column:
     """A ``whole`` value in which the members ``spelled`` keep their numbers exactly as written.
 
     The parser passes fractions through a double. Where one occurs, the payload is parsed once more with
@@ -63,7 +65,8 @@ def as_written(value: Column, payload: Column, names: Sequence[str], spelled: Se
     """
 
     def respelled(found: Column) -> Column:
-        return F.concat_ws(",", F.lit(""), *(field(found, name) for name in spelled)).rlike(_RESPELLED_NUMBER)
+        no_strings = (F.when(~is_string(field(found, name)), field(found, name)) for name in spelled)
+        return F.concat_ws(",", F.lit(""), *no_strings).rlike(_RESPELLED_NUMBER)
 
     quoted = F.regexp_replace(_marked(payload), _FRAGILE_NUMBER, '$1"$2"')
     if in_array:
@@ -176,6 +179,7 @@ def _parse(payload: Column, json: Column, value_type: DataType) -> Column:
     The mark holds the payload's hash, so that no payload can imitate it.
     """
     opening, closing = "[]" if isinstance(value_type, ArrayType) else "  "
-    framed = F.concat(F.lit('{"values":['), json, F.lit(f',{opening}{{"{_END}":"'), _seal(payload), F.lit(f'"}}{closing}]}}'))
+    end_mark = (F.lit(f',{opening}{{"{_END}":"'), _seal(payload), F.lit(f'"}}{closing}'))
+    framed = F.concat(F.lit('{"values":['), json, *end_mark, F.lit("]}"))
     frame = StructType([StructField("values", ArrayType(value_type)), StructField("broken", StringType())])
     return F.from_json(framed, frame, _STRICT)

@@ -18,6 +18,7 @@ from logsilt.sinks.archive import Archive
 
 _BATCH = (*SHARD, "batch")
 _FILE = (*_BATCH, "segments")
+_IS_FILE = "part = 'written'"
 _COPIES_PER_FILE = 1_000_000
 
 
@@ -25,7 +26,7 @@ class FilePlan:
     """The batches and files that routed ``tables`` make, found in one aggregation.
 
     ``consumed`` holds the ``offset_sets`` of all messages read, those that the route dropped included.
-    A batch is named for its least offset, except that a shard's first takes its count from ``counts``.
+    A batch is named for the committed count at which it starts, or else for its least offset.
     The tables are evaluated several times, so cache them.
     """
 
@@ -51,12 +52,12 @@ class FilePlan:
             F.min("first_offset").alias("first_offset"),
             F.max("last_offset").alias("last_offset"),
         )
-        named = spec.named(self._with_batch_offset(parts, counts), archive.format.suffix, clock_ms)
+        named = spec.named(_with_batch_offset(parts, spec, counts), archive.format.suffix, clock_ms)
         self._parts = SideTable(named.withColumn("file_no", F.monotonically_increasing_id()))
-        self._files = self._parts.where("part = 'written'")
 
     def files(self) -> DataFrame:
-        return self._files.rows.select("path", *SHARD, "segments", "generation", "batch_offset", "n_messages")
+        files = self._parts.rows.where(_IS_FILE)
+        return files.select("path", *SHARD, "segments", "generation", "batch_offset", "n_messages")
 
     def batches(self) -> DataFrame:
         """Each batch's ``next_offset``, and how many of its messages are written, quarantined and filtered."""
@@ -77,7 +78,8 @@ class FilePlan:
 
     def placed(self, table: DataFrame) -> DataFrame:
         """The good rows of one of ``tables``, each with the ``path`` of its file."""
-        return self._files.select(*_FILE, "path").join_to(split_rejects(table)[0], _FILE, "inner", salt_by="msg_offset")
+        paths = self._parts.where(_IS_FILE).select(*_FILE, "path")
+        return paths.join_to(split_rejects(table)[0], _FILE, "inner", salt_by="msg_offset")
 
     def check_names(self) -> None:
         """Fail if a planned file would overwrite another, planned or committed."""
@@ -90,7 +92,8 @@ class FilePlan:
             self.check_names()
 
         def publish_route(route_no: int) -> None:
-            rows, files = split_rejects(self.tables[route_no])[0], self._files.where(F.col("route_no") == route_no)
+            rows = split_rejects(self.tables[route_no])[0]
+            files = self._parts.where(f"{_IS_FILE} AND route_no = {route_no}")
             if not files.where(F.col("n_rows") - F.col("n_messages") > _COPIES_PER_FILE).is_empty:
                 # So many copies would swamp the task that writes their file, so drop them on the map side.
                 rows = rows.dropDuplicates([name for name in (*MESSAGE, "element_no") if name in rows.columns])
@@ -99,15 +102,17 @@ class FilePlan:
 
         in_parallel(self._archive.spark, publish_route, range(len(self.tables)))
 
-    def _with_batch_offset(self, parts: DataFrame, counts: SideTable | None) -> DataFrame:
-        in_shard = Window.partitionBy(*(_BATCH if self._spec.limits else SHARD)).orderBy("batch")
-        least_offset, batch = F.min("first_offset").over(in_shard.rangeBetween(0, 0)), F.col("batch")
-        is_first = batch < 0 if self._spec.limits else batch == F.min(batch).over(in_shard)
-        own_start = F.when(~is_first, batch).otherwise(least_offset) if self._spec.limits else least_offset
-        if counts is None or counts.is_empty:
-            return parts.withColumn("batch_offset", own_start)
-        resumed = counts.join_to(parts, SHARD, salt_by="batch")
-        return resumed.withColumn("batch_offset", F.coalesce(F.when(is_first, F.col("committed_count")), own_start))
+
+def _with_batch_offset(parts: DataFrame, spec: ArchiveSpec, counts: SideTable | None) -> DataFrame:
+    batch, count = F.col("batch"), F.lit(None).cast("bigint")
+    if counts is not None and not counts.is_empty:
+        parts, count = counts.join_to(parts, SHARD, salt_by="batch"), F.col("committed_count")
+    if spec.limits:
+        start = F.when(batch >= 0, batch).otherwise(count)
+    else:
+        start = F.when(batch == _window(count, spec), count)
+    least_offset = F.min("first_offset").over(Window.partitionBy(*_BATCH))
+    return parts.withColumn("batch_offset", F.coalesce(start, least_offset))
 
 
 def _in_parts(table: DataFrame, route_no: int) -> DataFrame:
@@ -116,13 +121,16 @@ def _in_parts(table: DataFrame, route_no: int) -> DataFrame:
     return table.withColumns({"segments": F.when(good, F.col("segments")), "part": part, "route_no": F.lit(route_no)})
 
 
-def _in_windows(consumed: DataFrame, tables: Sequence[DataFrame], spec: ArchiveSpec) -> tuple[DataFrame, list[DataFrame]]:
-    """``batch`` numbers the windows of ``batch_offsets``."""
+def _window(offset: Column, spec: ArchiveSpec) -> Column:
+    return div(offset, spec.batch_offsets) if spec.batch_offsets else F.lit(0)
 
-    def window(offset: str) -> Column:
-        return div(F.col(offset), spec.batch_offsets) if spec.batch_offsets else F.lit(0)
 
-    return consumed.withColumn("batch", window("first_offset")), [t.withColumn("batch", window("msg_offset")) for t in tables]
+def _in_windows(
+    consumed: DataFrame, tables: Sequence[DataFrame], spec: ArchiveSpec
+) -> tuple[DataFrame, list[DataFrame]]:
+    """``batch`` numbers the windows of ``batch_offsets``."""
+    batched = [table.withColumn("batch", _window(F.col("msg_offset"), spec)) for table in tables]
+    return consumed.withColumn("batch", _window(F.col("first_offset"), spec)), batched
 
 
 def _in_closed_batches(
@@ -135,7 +143,8 @@ def _in_closed_batches(
     offsets = F.expr("filter(sequence(first_offset, last_offset), o -> getbit(bits, int(o % 64)) = 1)")
     measures = (payload_size().alias("size"), F.unix_millis("broker_ts").alias("ms"))
     written = (split_rejects(table)[0].select(*MESSAGE, *measures) for table in tables)
-    items = union_all([consumed.select(*SHARD, F.explode(offsets).alias("msg_offset")), *written]).groupBy(*MESSAGE).agg(
+    everything = union_all([consumed.select(*SHARD, F.explode(offsets).alias("msg_offset")), *written])
+    items = everything.groupBy(*MESSAGE).agg(
         F.coalesce(F.max("size"), F.lit(0)).alias("n_bytes"), F.min("ms").alias("min_ms"), F.max("ms").alias("max_ms")
     )
     closed = assign_batches(items, spec.limits).where("closed")

@@ -1,21 +1,24 @@
 """Declaring time folders complete, so that downstream jobs may read them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logsilt.functions.basics import mapped
-from logsilt.functions.paths import DAYS, MARKER, TimeLayout, escape_level, unescape_level
+from logsilt.functions.paths import DAYS, MARKER, TimeLayout, escape_level, escaped_path
 from logsilt.model import HOUR_MS
-from logsilt.operators.completion import completed_partitions, completion_watermark
+from logsilt.operators.completion import completed_partitions, completion_watermark, ended_periods
 from logsilt.operators.event_time import time_from_json
 from logsilt.operators.listing import folder_states
 from logsilt.operators.messages import Step
+from logsilt.operators.naming import Destinations
 from logsilt.operators.progress import shard_progress
-from logsilt.session import checkpointed, for_each_row
+from logsilt.session import checkpointed, for_each_row, spread
 from logsilt.sinks.catalog import Tables, add_partitions
-from logsilt.sources.objects import list_objects
 from logsilt.storage import Folder
 
 
@@ -23,30 +26,39 @@ from logsilt.storage import Folder
 class Finalizer:
     """Registers and marks the completed folders of one group's root.
 
-    ``layout`` and ``timed`` must be those that the group archives by. A folder is complete ``delay_ms``
-    after every shard has passed its end, and only the last ``lookback`` periods are looked at.
+    ``layout``, ``timed`` and ``destinations`` must be those that the group archives by. A folder is
+    complete ``delay_ms`` after every shard has passed its end. Only the last ``lookback`` periods are
+    looked at, so the work does not grow with the archive.
     """
 
     layout: TimeLayout = DAYS
     timed: Step = time_from_json
     tables: Tables | None = None
+    destinations: Destinations | None = None
     lookback: int = 10
     delay_ms: int = HOUR_MS
 
     def run(
-        self, log: DataFrame, commits: DataFrame, group: str, root: Folder, now_ms: int, listing: DataFrame | None = None
+        self,
+        log: DataFrame,
+        commits: DataFrame,
+        group: str,
+        root: Folder,
+        now_ms: int,
+        listing: DataFrame | None = None,
     ) -> DataFrame:
-        """Finalize, and return each folder that was marked, with its ``mark_order`` and if it was ``registered``.
+        """Finalize, and return each folder that was marked, its ``mark_order`` and if it was ``registered``.
 
-        An inventory ``listing`` of the store counts in addition to what is found below ``root``.
+        The folders and markers in an inventory ``listing`` count in addition to those below ``root``.
         """
-        found = list_objects(log.sparkSession, root, fan_out_levels=2)
-        objects = found.withColumn("path", F.concat(F.lit(f"{group}/"), "path"))
-        folders = folder_states(objects if listing is None else objects.unionByName(listing), group)
         progress = shard_progress(log, commits.where(F.col("consumer_group") == group), self.timed)
-        watermarks = completion_watermark(progress, now_ms, self.delay_ms)
-        named = folders.withColumn("topic", unescape_level(F.col("topic")))
-        return self.mark(checkpointed(completed_partitions(watermarks, named, self.layout, self.lookback)), root)
+        periods = ended_periods(completion_watermark(progress, now_ms, self.delay_ms), self.layout, self.lookback)
+        walk = _probed(self._with_path(periods), root)
+        if listing is not None:
+            listed = folder_states(listing, group).withColumnRenamed("marked", "listed_marker")
+            either = {"present": "present OR listed_marker IS NOT NULL", "marked": "marked OR listed_marker IS TRUE"}
+            walk = walk.join(listed, ["topic", "folder"], "left").withColumns({k: F.expr(v) for k, v in either.items()})
+        return self.mark(checkpointed(completed_partitions(walk)), root)
 
     def mark(self, completed: DataFrame, root: Folder) -> DataFrame:
         """Register the leaves, then write the markers, oldest first.
@@ -58,6 +70,25 @@ class Finalizer:
             stop_at = mapped(F.col("topic"), failures)
             completed = completed.where(stop_at.isNull() | (F.col("mark_order") < stop_at))
         ordered = completed.repartition("topic").sortWithinPartitions("topic", "mark_order")
-        for_each_row(ordered.select(F.concat_ws("/", escape_level(F.col("topic")), "folder", F.lit(MARKER))), root.touch)
+        for_each_row(ordered.select(F.concat("path", F.lit(f"/{MARKER}"))), root.touch)
         registered = F.col("is_leaf") & F.lit(self.tables is not None)
         return completed.select("topic", "folder", "mark_order", registered.alias("registered"))
+
+    def _with_path(self, folders: DataFrame) -> DataFrame:
+        topic, folder = escape_level(F.col("topic")), escaped_path(F.split("folder", "/"))
+        above = [self.destinations.root(topic, folder)] if self.destinations else []
+        return folders.withColumn("path", F.concat_ws("/", *above, topic, folder))
+
+
+def _probed(folders: DataFrame, root: Folder) -> DataFrame:
+    """Add whether each ``path`` is ``present`` in the store, and whether it is ``marked``."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch["path"].to_pylist()
+            present = [root.exists(path) for path in paths]
+            marked = [found and root.exists(f"{path}/{MARKER}") for path, found in zip(paths, present)]
+            yield batch.append_column("present", pa.array(present)).append_column("marked", pa.array(marked))
+
+    schema = StructType([*folders.schema, *StructType.fromDDL("present boolean, marked boolean")])
+    return spread(folders, "path").mapInArrow(probe, schema)

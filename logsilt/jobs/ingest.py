@@ -17,7 +17,7 @@ from logsilt.operators.error_budget import error_budget, error_scores
 from logsilt.operators.messages import select_topics, split_rejects
 from logsilt.operators.offsets import offset_sets, skip_committed, skip_seen
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import cached, union_all, wall_clock_ms
+from logsilt.session import cached, temporary_checkpoints, union_all, wall_clock_ms
 from logsilt.sinks.archive import Archive, advanced_offsets
 
 
@@ -61,7 +61,7 @@ class Run:
 
     def store(self, consumed: DataFrame, tables: Sequence[DataFrame]) -> None:
         """Publish routed ``tables``, then commit the ``offset_sets`` that were ``consumed`` for them."""
-        with cached(*tables):
+        with temporary_checkpoints(), cached(*tables):
             plan = FilePlan(self._archive, self._spec, tables, self.clock_ms, consumed, self.counts)
             if plan.is_empty:
                 return
@@ -69,6 +69,8 @@ class Run:
             state = {} if self._in_order else {"seen": consumed}
             if self._spec.error_limit is not None:
                 state["scores"] = self._scores_within_budget(outcomes)
+            if self._ledger.last_entry_no("resets") > self._ledger.last_entry_no("commits"):
+                plan.check_names()
 
             self._ledger.check_current("offsets")
             self._ledger.write_note(self._clock_note, str(self.clock_ms))

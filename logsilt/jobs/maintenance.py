@@ -94,9 +94,11 @@ def compact(archive: Archive, records: DataFrame, generation: int) -> DataFrame:
             F.count("msg_offset").alias("n_messages"),
             F.expr("sum(n_copies - 1)").alias("n_dropped"),
         )
-        files = SideTable(with_file_path(_numbered(merged.withColumn("place", F.struct(*place))), archive.format.suffix))
+        numbered = _numbered(merged.withColumn("place", F.struct(*place)))
+        files = SideTable(with_file_path(numbered, archive.format.suffix))
         archive.publish(kept.withColumn("place", F.struct(*place)), files, on=["place"])
-    successors = files.join_to(old_files.select(F.struct(*place).alias("place"), "old_path"), ["place"], salt_by="old_path")
+    old_places = old_files.select(F.struct(*place).alias("place"), "old_path")
+    successors = files.join_to(old_places, ["place"], salt_by="old_path")
     retired = successors.where("old_path != path").selectExpr("old_path AS path", "path AS replaced_by")
     ledger.commit(files=files.rows, retired=retired)
     return files.rows.select("path", "n_old_files", "n_dropped")

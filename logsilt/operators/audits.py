@@ -15,7 +15,6 @@ from logsilt.model import ROOT_SHARD, SHARD
 from logsilt.operators.listing import data_files
 from logsilt.operators.messages import Step
 from logsilt.operators.scans import carry_forward
-from logsilt.operators.side_tables import SideTable
 
 _ROOT_OFFSET = (*ROOT_SHARD, "msg_offset")
 
@@ -78,12 +77,12 @@ def audit_offset_range(records: DataFrame, start: int, end: int) -> DataFrame:
 
 def audit_duplicates(records: DataFrame) -> DataFrame:
     """Offsets that a root holds more than once, the files involved, and whether the copies agree."""
-    stored = data_files(records)
-    doubled = stored.groupBy(*_ROOT_OFFSET).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
-    copies = SideTable(doubled).join_to(stored, _ROOT_OFFSET, "inner").withColumn("digest", payload_digest())
-    return copies.groupBy(*_ROOT_OFFSET, "n_copies").agg(
-        F.sort_array(F.collect_set("path")).alias("paths"), (F.min("digest") == F.max("digest")).alias("payloads_agree")
-    )
+    copies = data_files(records).withColumn("digest", payload_digest()).groupBy(*_ROOT_OFFSET)
+    return copies.agg(
+        F.count("*").alias("n_copies"),
+        F.sort_array(F.collect_set("path")).alias("paths"),
+        (F.min("digest") == F.max("digest")).alias("payloads_agree"),
+    ).where("n_copies > 1")
 
 
 def audit_gaps(records: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def assign_batches(items: DataFrame, limits: BatchLimits) -> DataFrame:
         return _Block(rows, limits).labelled(*(states[name][0].values.to_numpy() for name in ("before", "final")))
 
     measures = blocked.select(*MESSAGE, "block", "n_bytes", "min_ms", "max_ms").groupBy(*BLOCK)
-    summaries = measures.applyInArrow(summarize, "topic string, partition_no bigint, block bigint, summary array<bigint>")
+    summaries = measures.applyInArrow(summarize, f"{SHARD_SCHEMA}, block bigint, summary array<bigint>")
     states = fold_blocks(summaries, Fold(_NO_MESSAGES, partial(_advance, limits), partial(_combine, limits)))
     both = blocked.groupBy(*BLOCK).cogroup(states.groupBy(*BLOCK))
     return both.applyInArrow(label, StructType(blocked.schema.fields + labels.fields)).drop("block")
@@ -88,7 +88,9 @@ class _Block:
 
         closer = np.searchsorted(self.totals, self.totals - sizes + (limits.max_bytes or _UNREACHED))
         if span := limits.max_span_ms:
-            too_far = np.minimum(_first_reaching(self.high, self.low + span), _first_reaching(-self.low, span - self.high))
+            much_later = _first_reaching(self.high, self.low + span)
+            much_earlier = _first_reaching(-self.low, span - self.high)
+            too_far = np.minimum(much_later, much_earlier)
             closer = np.minimum(closer, _from_each_on(np.minimum, too_far))
         self.closer = np.append(closer, len(closer))
 

@@ -29,21 +29,19 @@ def completion_watermark(progress: DataFrame, now_ms: int, delay_ms: int = HOUR_
     )
 
 
-def completed_partitions(watermarks: DataFrame, folders: DataFrame, layout: TimeLayout, lookback: int = 10) -> DataFrame:
-    """The folders to finalize, with their ``mark_order`` in the topic and whether each ``is_leaf``.
+def ended_periods(watermarks: DataFrame, layout: TimeLayout, lookback: int = 10) -> DataFrame:
+    """The walk back from each topic's watermark: the ``folder`` at each of ``lookback`` numbered ``step``s.
 
-    Of the ``lookback`` latest periods that ended by a topic's watermark, the days and hours above the
-    leaves included, these are the existing ``folders`` newer than any that is already marked. Oldest
-    come first, and children before their parents.
+    It passes every period that has ended, the days and hours above the leaves too, latest first and
+    parents before their children.
     """
     if lookback < 1:
         raise ValueError("the lookback is at least one period")
     watermark = F.col("watermark_ms")
     # When clocks are about to go back, the folders of the hour that comes twice are not complete yet.
     ahead_ms = F.least(zone_offset_ms(watermark, layout.zone), zone_offset_ms(watermark + HOUR_MS, layout.zone))
-    steps = watermarks.select(
-        "topic", (watermark + ahead_ms).alias("local_ms"), F.explode(F.sequence(F.lit(0), F.lit(lookback - 1))).alias("back")
-    )
+    back = F.explode(F.sequence(F.lit(0), F.lit(lookback - 1)))
+    steps = watermarks.select("topic", (watermark + ahead_ms).alias("local_ms"), back.alias("back"))
 
     def period(granularity: str) -> Column:
         length = F.lit(PERIOD_MS[granularity]).cast("bigint")
@@ -52,12 +50,18 @@ def completed_partitions(watermarks: DataFrame, folders: DataFrame, layout: Time
         return F.struct(end.alias("end"), length.alias("length"), folder.alias("folder"))
 
     periods = steps.select("topic", F.inline(F.array(*map(period, list(PERIOD_MS)[: layout.depth]))))
-    backwards = Window.partitionBy("topic").orderBy(F.desc("end"), F.desc("length"))
-    walk = periods.withColumn("step", F.row_number().over(backwards)).where(F.col("step") <= lookback)
-    existing = walk.join(folders, ["topic", "folder"]).withColumn("stopped", F.bool_or("marked").over(backwards))
-    return existing.where("NOT stopped").select(
-        "topic",
-        "folder",
-        F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("step"))).cast("bigint").alias("mark_order"),
-        (F.col("length") == PERIOD_MS[layout.granularity]).alias("is_leaf"),
-    )
+    step = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("end"), F.desc("length")))
+    is_leaf = F.col("length") == PERIOD_MS[layout.granularity]
+    walk = periods.select("topic", "folder", step.alias("step"), is_leaf.alias("is_leaf"))
+    return walk.where(F.col("step") <= lookback)
+
+
+def completed_partitions(walk: DataFrame) -> DataFrame:
+    """The folders of a walk that are ``present`` and come before the first that is ``marked``.
+
+    ``mark_order`` numbers them within their topic: oldest first, and children before their parents.
+    """
+    topic = Window.partitionBy("topic")
+    passed = walk.where("present").withColumn("marked", F.bool_or("marked").over(topic.orderBy("step")))
+    mark_order = F.row_number().over(topic.orderBy(F.desc("step"))).cast("bigint")
+    return passed.where("NOT marked").withColumn("mark_order", mark_order).drop("step", "present", "marked")

@@ -158,7 +158,8 @@ def attempt(argument: Column, value_type: T.DataType, make_function: Callable[[]
 def _decode(log: DataFrame, record_type: T.StructType, make_decoder: Callable[[], Decoder]) -> DataFrame:
     decoded = log.withColumn("_decoded", once(attempt(or_empty("payload"), record_type, make_decoder)))
     reason = F.coalesce("_decoded.error", F.lit("the decoder gave no record"))
-    return flag(decoded, F.isnull("_decoded.value"), reason).withColumn("record", F.col("_decoded.value")).drop("_decoded")
+    checked = flag(decoded, F.isnull("_decoded.value"), reason)
+    return checked.withColumn("record", F.col("_decoded.value")).drop("_decoded")
 
 
 def _conformer(kind: T.DataType) -> Callable:

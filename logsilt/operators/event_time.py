@@ -14,7 +14,15 @@ from pyspark.sql import types as T
 from logsilt.functions import json_values as J
 from logsilt.functions.basics import once, or_empty
 from logsilt.functions.binary import big_endian, second_varint
-from logsilt.functions.times import TEXT_TIME, epoch_ms, iso_ms, pattern_ms, signed_digits, whole_double, within_calendar
+from logsilt.functions.times import (
+    TEXT_TIME,
+    epoch_ms,
+    iso_ms,
+    pattern_ms,
+    signed_digits,
+    whole_double,
+    within_calendar,
+)
 from logsilt.operators.decoding import attempt
 from logsilt.operators.messages import flag, parse_json, parsed_fields
 from logsilt.wire.messagepack import unpack_map

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsilt.functions.basics import div, whole_match
 from logsilt.model import GROUP_SHARD, MINUTE_MS, SECOND_MS
+from logsilt.operators.side_tables import SideTable
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,9 @@ def due_for_flush(open_files: DataFrame, policy: FlushPolicy, now_ms: int) -> Da
     )
     by_files = by_mark = F.lit(False)
     if policy.max_open_files is not None:
-        by_files = F.sum("n_files").over(Window.partitionBy("consumer_group")) > policy.max_open_files
+        shards = SideTable(shards).rows
+        totals = shards.groupBy("consumer_group").agg(F.sum("n_files").alias("_group_files"))
+        shards, by_files = shards.join(totals, "consumer_group"), F.col("_group_files") > policy.max_open_files
     if policy.mark_topics and now_ms // MINUTE_MS % 60 == policy.minute_mark:
         by_mark = whole_match(F.col("topic"), policy.mark_topics)
     conditions = {
@@ -52,4 +55,4 @@ def due_for_flush(open_files: DataFrame, policy: FlushPolicy, now_ms: int) -> Da
         "by_files": by_files,
         "by_mark": by_mark,
     }
-    return shards.withColumns(conditions).withColumn("due", F.expr(" OR ".join(conditions)))
+    return shards.withColumns(conditions).withColumn("due", F.expr(" OR ".join(conditions))).drop("_group_files")

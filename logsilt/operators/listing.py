@@ -32,7 +32,7 @@ def with_file_columns(df: DataFrame) -> DataFrame:
     parts = (*_folder_parts(parent_of(path)), *numbers, F.substr(name, F.length(stem) + 1))
     named = df.withColumn("_name", F.when(whole_match(path, _DATA_PATH), F.substring_index(path, "/", -1)))
     parsed = named.withColumn("_file", once(F.struct(*(part.alias(n) for part, n in zip(parts, FILE_COLUMNS)))))
-    is_data = F.expr("_file.generation IS NOT NULL AND _file.partition_no IS NOT NULL AND _file.batch_offset IS NOT NULL")
+    is_data = F.isnotnull("_file.generation") & F.isnotnull("_file.partition_no") & F.isnotnull("_file.batch_offset")
     return parsed.select(
         *df.columns, is_data.alias("is_data"), *(F.when(is_data, F.col(f"_file.{n}")).alias(n) for n in FILE_COLUMNS)
     )

@@ -51,7 +51,10 @@ def per_message(log: DataFrame, **values: Column) -> DataFrame:
 
 
 def transform_log(log: DataFrame, transform: Step | None) -> DataFrame:
-    """Let a caller rewrite or drop messages. It must leave each one's shard and offset alone."""
+    """Let a caller rewrite or drop messages. It must leave each one's shard and offset alone.
+
+    A ``json`` column that it leaves behind is reused by the route, so it must match the final payload.
+    """
     if transform is None:
         return log
     changed = log.transform(transform)

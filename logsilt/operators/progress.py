@@ -13,6 +13,7 @@ from logsilt.operators.offsets import committed_offsets
 from logsilt.operators.side_tables import SideTable
 
 _GROUP_TOPIC = ("consumer_group", "topic")
+_MOST_PUSHED_OFFSETS = 10_000
 
 
 def shard_progress(log: DataFrame, commits: DataFrame, timed: Step = time_from_json) -> DataFrame:
@@ -24,7 +25,12 @@ def shard_progress(log: DataFrame, commits: DataFrame, timed: Step = time_from_j
     newest = log.groupBy(*SHARD).agg(F.max("msg_offset").alias("newest"))
     ends = committed_offsets(commits).join(newest, list(SHARD))
     wanted = ends.select(*GROUP_SHARD, F.expr("stack(2, 'committed', committed_count - 1, 'newest', newest)"))
-    found = SideTable(wanted.toDF(*GROUP_SHARD, "role", "msg_offset")).join_to(log, MESSAGE, "inner")
+    wanted = SideTable(wanted.toDF(*GROUP_SHARD, "role", "msg_offset"))
+    offsets = [str(row[0]) for row in wanted.rows.select("msg_offset").take(_MOST_PUSHED_OFFSETS + 1)]
+    if 0 < len(offsets) <= _MOST_PUSHED_OFFSETS:
+        # Unlike the join, a list of values reaches the scan, which can then skip row groups.
+        log = log.where(f"msg_offset IN ({', '.join(offsets)})")
+    found = wanted.join_to(log, MESSAGE, "inner")
     values = {"offset": F.col("msg_offset"), "ms": F.when(F.isnull("error"), F.col("event_ms"))}
     pairs = [
         F.max(F.when(F.col("role") == role, value)).alias(f"{role}_{name}")
@@ -41,7 +47,8 @@ def lag_metrics(progress: DataFrame, now_ms: int, untimed_groups: Sequence[str]
     """
     untimed = F.col("consumer_group").isin(list(untimed_groups))
     seconds = F.when(untimed, 0).otherwise(div(F.col("newest_ms") - F.col("committed_ms"), SECOND_MS))
-    metrics = F.create_map(F.lit("lag.offsets"), F.expr("newest_offset - committed_offset"), F.lit("lag.seconds"), seconds)
+    offsets = F.col("newest_offset") - F.col("committed_offset")
+    metrics = F.create_map(F.lit("lag.offsets"), offsets, F.lit("lag.seconds"), seconds)
     return progress.where(seconds.isNotNull()).select(
         *GROUP_SHARD,
         F.explode(metrics).alias("metric", "metric_value"),
@@ -64,7 +71,8 @@ def lag_history(log: DataFrame, commits: DataFrame, now_ms: int, n_ticks: int, t
     subscriptions = SideTable(commits.select(*_GROUP_TOPIC).distinct())
     arrived = per_message(log, arrives=next_tick("broker_ts"), size=payload_size()).where(F.col("arrives") < n_ticks)
     counts = commits.withColumn("tick", next_tick("committed_at")).where(F.col("tick") < n_ticks)
-    stays = _with_leaving_tick(subscriptions.join_to(arrived, ["topic"], "inner", salt_by="msg_offset"), counts, n_ticks)
+    per_group = subscriptions.join_to(arrived, ["topic"], "inner", salt_by="msg_offset")
+    stays = _with_leaving_tick(per_group, counts, n_ticks)
 
     changes = stays.where("arrives < leaves").selectExpr(
         *GROUP_SHARD, "stack(2, arrives, 1, size, leaves, -1, -size) AS (tick, n, bytes)"

@@ -48,7 +48,9 @@ def reconcile_log(log: DataFrame, backup_records: DataFrame, counts: DataFrame)
     messages = with_committed(_backed_up_topics(log, backup_records), SideTable(counts))
     sent = per_message(messages, is_committed=F.col("is_committed"), digest=payload_digest())
     copies = backup_records.withColumn("digest", payload_digest()).groupBy(*MESSAGE)
-    stored = copies.agg(F.count("*").alias("n_copies"), F.min("digest").alias("least"), F.max("digest").alias("greatest"))
+    stored = copies.agg(
+        F.count("*").alias("n_copies"), F.min("digest").alias("least"), F.max("digest").alias("greatest")
+    )
     state = F.expr(
         """CASE WHEN NOT is_committed THEN 'pending'
                 WHEN n_copies IS NULL THEN 'lost'
@@ -72,14 +74,15 @@ def merge_log(log: DataFrame, backup_records: DataFrame, counts: DataFrame) -> D
     source = only_committed(_backed_up_topics(log, backup_records), SideTable(counts))
     content = [or_empty(name).alias(name) if name == "payload" else name for name in _CONTENT]
     both = source.select(*MESSAGE, F.struct(*content).alias("sent")).unionByName(
-        backup_records.select(*MESSAGE, F.struct("path", "record_no", *content).alias("stored")), allowMissingColumns=True
+        backup_records.select(*MESSAGE, F.struct("path", "record_no", *content).alias("stored")),
+        allowMissingColumns=True,
     )
     merged = both.groupBy(*MESSAGE).agg(
         F.first("sent", ignorenulls=True).alias("sent"),
         F.min("stored").alias("stored"),
         F.greatest(F.count("stored") - 1, F.lit(0)).alias("dropped_copies"),
     )
-    action = "CASE WHEN stored IS NULL THEN 'inserted' WHEN sent.payload != stored.payload THEN 'replaced' ELSE 'kept' END"
+    action = "if(stored IS NULL, 'inserted', if(sent.payload != stored.payload, 'replaced', 'kept'))"
     return merged.withColumn("action", F.expr(action)).selectExpr(
         *MESSAGE,
         *(f"if(action = 'kept', stored.{name}, sent.{name}) AS {name}" for name in _CONTENT),

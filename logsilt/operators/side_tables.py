@@ -26,18 +26,17 @@ class SideTable:
         spark = df.sparkSession
         max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))) // row_weight
         head = df.limit(max_rows + 1).toArrow()
+        self.is_empty = head.num_rows == 0
         self.is_small = head.num_rows <= max_rows and head.nbytes <= _BROADCAST_BYTES
         self.rows = spark.createDataFrame(head, df.schema).coalesce(1) if self.is_small else checkpointed(df)
 
-    @property
-    def is_empty(self) -> bool:
-        return self.rows.isEmpty()
-
     def where(self, condition: Column | str) -> "SideTable":
-        return self._part(self.rows.where(condition))
+        part = self._with_rows(self.rows.where(condition))
+        part.is_empty = part.rows.isEmpty()
+        return part
 
     def select(self, *columns: str) -> "SideTable":
-        return self._part(self.rows.select(*columns))
+        return self._with_rows(self.rows.select(*columns))
 
     def join_to(self, big: DataFrame, on: Sequence[str], how: str = "left", salt_by: str | None = None) -> DataFrame:
         """``big`` joined to this table. Name a ``salt_by`` column of ``big`` if one key can be hot."""
@@ -49,7 +48,7 @@ class SideTable:
         salted = big.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
-    def _part(self, rows: DataFrame) -> "SideTable":
+    def _with_rows(self, rows: DataFrame) -> "SideTable":
         part = copy(self)
         part.rows = rows
         return part

@@ -75,13 +75,16 @@ def schema_usage(framed_log: DataFrame, schemas: DataFrame) -> DataFrame:
     versions = schemas.where("schema_format = 'avro'").selectExpr(
         "subject", "schema_id", "version", "version = max(version) OVER (PARTITION BY subject) AS is_latest"
     )
-    named = usage.withColumn("subject", F.concat("topic", F.lit("-value"))).join(versions, ["subject", "schema_id"], "left")
+    subjects = usage.withColumn("subject", F.concat("topic", F.lit("-value")))
+    named = subjects.join(versions, ["subject", "schema_id"], "left")
     return named.fillna(False, ["is_latest"]).select(
         "topic", "schema_id", "version", "is_latest", "n_messages", "n_shards", "last_seen_ms"
     )
 
 
-def offset_summary(records: DataFrame, keys: Sequence[str], count_as: str = "n_messages", **extras: Column) -> DataFrame:
+def offset_summary(
+    records: DataFrame, keys: Sequence[str], count_as: str = "n_messages", **extras: Column
+) -> DataFrame:
     """Per key: how many records there are, their least and greatest offset, and any further aggregates."""
     return records.groupBy(*keys).agg(
         F.count("*").alias(count_as),

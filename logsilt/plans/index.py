@@ -17,11 +17,12 @@ from logsilt.plans import (
     typed,
 )
 
-_MODULES = (backups, routed, typed, lifecycle, completion, audits, inventory, repairs, legacy, monitoring, previews, streams)
+_WRITING = (backups, routed, typed, lifecycle, completion, repairs, legacy, streams)
+_REPORTING = (audits, inventory, monitoring, previews)
 
 PLANS = {
     name: function
-    for module in _MODULES
+    for module in _WRITING + _REPORTING
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -38,14 +38,15 @@ def unmarked_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncommitted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were published without a commit, and that readers should not trust yet."""
-    return listing.uncommitted_files(_listing(spark, data_dir), read_table(spark, data_dir, "offset_commits"), SNAPSHOT_MS)
+    commits = read_table(spark, data_dir, "offset_commits")
+    return listing.uncommitted_files(_listing(spark, data_dir), commits, SNAPSHOT_MS)
 
 
 def locate_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which file of the backup, and of the hourly archive, should hold each message."""
     timed = per_message(time_from_json(read_log(spark, data_dir)), event_ms=F.col("event_ms"))
     folders = F.create_map(F.lit("backup"), offset_folder(), F.lit("hourly"), HOURS.folder(F.col("event_ms")))
-    lookups = checkpointed(timed).select(*MESSAGE, F.explode(folders).alias("root", "folder")).where("folder IS NOT NULL")
+    lookups = checkpointed(timed).select(*MESSAGE, F.explode(folders).alias("root", "folder")).dropna(subset="folder")
     return locate.locate_offsets(lookups, data_files(_listing(spark, data_dir), "backup", "hourly"))
 
 
@@ -60,7 +61,8 @@ def path_template(spark: SparkSession, data_dir: str, template: str = DATED_NAME
     """The name that a template would give each file, and whether another file would get it too."""
     topic, folder = F.col("topic"), F.col("folder")
     filled = PathTemplate(template).fill(topic, folder, F.lit(SNAPSHOT_MS))
-    renamed = data_files(_listing(spark, data_dir)).withColumn("new_path", F.concat("root", F.lit("/"), filled, "extension"))
+    new_path = F.concat("root", F.lit("/"), filled, "extension")
+    renamed = data_files(_listing(spark, data_dir)).withColumn("new_path", new_path)
     shared = SideTable(collisions(renamed, "new_path").withColumn("shared", F.lit(True)))
     return shared.join_to(renamed, ["new_path"], salt_by="path").select(
         "path", "new_path", F.isnotnull("shared").alias("collides"), stable_hex(topic, folder).alias("random_hex")

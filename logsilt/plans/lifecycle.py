@@ -54,7 +54,8 @@ def resume_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     before = archive.offsets()
     ingest(archive, read_log(spark, data_dir), ArchiveSpec(json_by_day, batch_offsets=None), SNAPSHOT_MS)
     files = archive.files().groupBy(*SHARD).agg(F.count("*").alias("n_files"))
-    return _offset_changes(archive, before).join(files, list(SHARD), "left").fillna(0, ["n_files"]).drop("consumer_group")
+    changes = _offset_changes(archive, before).drop("consumer_group")
+    return changes.join(files, list(SHARD), "left").fillna(0, ["n_files"])
 
 
 def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:

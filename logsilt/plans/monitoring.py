@@ -25,7 +25,8 @@ def progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's lag per shard in offsets and seconds, written as a table of metrics for export."""
     log = select_topics(read_table(spark, data_dir, "json_log"), Subscription(exclude=r".*\.retry"))
     shards = progress.shard_progress(log, read_table(spark, data_dir, "offset_commits"))
-    metrics, location = progress.lag_metrics(shards, SNAPSHOT_MS, untimed_groups=["backup"]), fresh_folder(spark, "metrics")
+    metrics = progress.lag_metrics(shards, SNAPSHOT_MS, untimed_groups=["backup"])
+    location = fresh_folder(spark, "metrics")
     metrics.write.parquet(location)
     return spark.read.schema(metrics.schema).parquet(location)
 
@@ -38,7 +39,8 @@ def lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each group would start reading, and where retention has overtaken it."""
-    return offsets.start_positions(read_table(spark, data_dir, "json_log"), read_table(spark, data_dir, "offset_commits"))
+    log, commits = read_table(spark, data_dir, "json_log"), read_table(spark, data_dir, "offset_commits")
+    return offsets.start_positions(log, commits)
 
 
 def due_for_flush(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def due_for_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = ["daily", "reload"]
     counts = SideTable(offsets.committed_offsets(read_table(spark, data_dir, "offset_commits")))
     log = read_log(spark, data_dir).withColumn("consumer_group", F.explode(F.lit(groups)))
-    uncommitted = counts.join_to(log, GROUP_SHARD, salt_by="msg_offset").where("msg_offset >= coalesce(committed_count, 0)")
+    counted = counts.join_to(log, GROUP_SHARD, salt_by="msg_offset")
+    uncommitted = counted.where("msg_offset >= coalesce(committed_count, 0)")
     pending = per_message(
         time_from_json(uncommitted).where("error IS NULL"),
         consumer_group=F.col("consumer_group"),
@@ -96,4 +99,5 @@ def lateness_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which Avro schema versions producers still write, and which ids nobody has registered."""
     schemas = read_table(spark, data_dir, "payload_schemas")
-    return traffic.schema_usage(Registry(schemas, "avro").framed_topics(read_table(spark, data_dir, "avro_log")), schemas)
+    framed = Registry(schemas, "avro").framed_topics(read_table(spark, data_dir, "avro_log"))
+    return traffic.schema_usage(framed, schemas)

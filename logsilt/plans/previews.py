@@ -61,7 +61,8 @@ def zoned_minute_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute folders on New York's clock with custom prefixes. The hour that comes twice shares its folders."""
     layout = TimeLayout("minute", "America/New_York", ["day=", "h=", "m="], ["yyyy/MM/dd", "HH", "mm"])
     timed = event_time.time_from_json(read_log(spark, data_dir)).where("error IS NULL")
-    folders = per_message(timed, event_ms=F.col("event_ms")).groupBy("topic", layout.folder(F.col("event_ms")).alias("folder"))
+    event_ms = F.col("event_ms")
+    folders = per_message(timed, event_ms=event_ms).groupBy("topic", layout.folder(event_ms).alias("folder"))
     return folders.agg(
         F.count("*").alias("n_messages"), F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms")
     )

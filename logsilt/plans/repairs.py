@@ -72,7 +72,8 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_time(log: DataFrame) -> DataFrame:
     """A corrected parser: it takes an ISO time in the time field, or the epoch of a form-encoded payload."""
     as_iso = time_from_iso(log, TIME_FIELD).withColumnRenamed("event_ms", "iso_ms")
-    return time_from_regex(as_iso, FORM_TIMESTAMP).withColumn("event_ms", F.coalesce("iso_ms", "event_ms")).drop("error")
+    as_form = time_from_regex(as_iso, FORM_TIMESTAMP)
+    return as_form.withColumn("event_ms", F.coalesce("iso_ms", "event_ms")).drop("error")
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:

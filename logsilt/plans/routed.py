@@ -71,7 +71,8 @@ def access_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive access lines as gzipped text, by the day of the epoch in their third word."""
     route = chain(partial(event_time.time_from_regex, pattern=ACCESS_LINE), partition_by_time)
     lines = archived(read_table(spark, data_dir, "text_log"), TextFiles(compression="gzip"), route=route).read()
-    return lines.groupBy(*SHARD, "folder").agg(F.sum(payload_size() + 1).alias("n_bytes"), F.count("*").alias("n_lines"))
+    folders = lines.groupBy(*SHARD, "folder")
+    return folders.agg(F.sum(payload_size() + 1).alias("n_bytes"), F.count("*").alias("n_lines"))
 
 
 def split_by_type_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def by_status_class(log: DataFrame) -> DataFrame:
     """A caller's router: access lines by the class of their HTTP status, then by offset."""
     digit = F.regexp_extract(F.col("payload").cast("string"), r'\A[^"]*"[^"]*" (\d)\d\d ', 1)
     status = F.concat(F.lit("status="), F.nullif(digit, F.lit("")), F.lit("xx"))
-    return routing.partition_by_levels(log, F.array(status, offset_folder()), "the line has no status after its request")
+    return routing.partition_by_levels(log, F.array(status, offset_folder()), "no status follows the request")
 
 
 def custom_router_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +140,7 @@ def transformed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive through a caller's transform, and tell for each message what became of it."""
     log = read_log(spark, data_dir)
     archive = archived(log, SequenceFiles(keep_keys=True), route=json_by_day, transform=drop_heartbeats_and_hash_keys)
-    written = archive.read().select(*MESSAGE, F.lit("written").alias("outcome"), "folder", lower_hex("msg_key").alias("key_hex"))
+    key_hex = lower_hex("msg_key").alias("key_hex")
+    written = archive.read().select(*MESSAGE, F.lit("written").alias("outcome"), "folder", key_hex)
     kept = union_all([written, archive.quarantine().select(*MESSAGE, F.lit("quarantined").alias("outcome"))])
     return log.select(*MESSAGE).distinct().join(kept, list(MESSAGE), "left").fillna("filtered", ["outcome"])

@@ -58,7 +58,8 @@ records AS (
 batches AS (
     SELECT
         root, topic, partition_no, batch_offset, count(DISTINCT path) AS n_files, count(*) AS n_records,
-        lead(batch_offset) OVER (PARTITION BY root, topic, partition_no ORDER BY batch_offset) - batch_offset AS expected
+        lead(batch_offset) OVER (PARTITION BY root, topic, partition_no ORDER BY batch_offset)
+            - batch_offset AS expected
     FROM records
     GROUP BY root, topic, partition_no, batch_offset
 ),

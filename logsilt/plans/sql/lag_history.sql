@@ -10,7 +10,9 @@ counts_then AS (
 ),
 waiting AS (
     SELECT consumer_group, topic, partition_no, tick_ms, count(*) AS n, sum(size) AS size
-    FROM ticks JOIN json_messages USING (topic) LEFT JOIN counts_then USING (consumer_group, topic, partition_no, tick_ms)
+    FROM ticks
+    JOIN json_messages USING (topic)
+    LEFT JOIN counts_then USING (consumer_group, topic, partition_no, tick_ms)
     WHERE broker_ms <= tick_ms AND msg_offset >= coalesce(committed_count, 0)
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logsilt.storage import Folder, Scratch
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_checkpoint_scope: ContextVar[ExitStack | None] = ContextVar("checkpoint_scope", default=None)
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Results are the same in any other session."""
@@ -55,9 +60,20 @@ def write_table(df: DataFrame, location: str) -> None:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor."""
-    location = fresh_folder(df.sparkSession, "checkpoint")
-    write_table(df, location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    spark = df.sparkSession
+    scratch = Scratch(Folder.of(spark, shared_folder(spark)), "logsilt/checkpoints")
+    if scope := _checkpoint_scope.get():
+        scope.enter_context(scratch)
+    write_table(df, f"{scratch.uri}/table")
+    return spark.read.schema(df.schema).parquet(f"{scratch.uri}/table")
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints that this block makes when it ends, so that a stream piles up none."""
+    with ExitStack() as scope:
+        scope.callback(_checkpoint_scope.reset, _checkpoint_scope.set(scope))
+        yield
 
 
 @contextmanager

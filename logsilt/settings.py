@@ -83,9 +83,9 @@ def _group(spark: SparkSession, name: str, root: str, source: Mapping, **setting
     _try_out(spark, spec)
 
     finalizer = None
-    if layout := _time_layout(settings.get("route", [])):
+    if not spec.template and (layout := _time_layout(settings.get("route", []))):
         tables = Tables(**finalize.pop("tables")) if "tables" in finalize else None
-        finalizer = Finalizer(layout, spec.timed, tables, **finalize)
+        finalizer = Finalizer(layout, spec.timed, tables, spec.destinations, **finalize)
     elif finalize:
         raise ValueError("only a group whose folders are event times alone can be finalized")
     reader = Broker(**source) if "servers" in source else StoredLog(**source)

@@ -117,4 +117,5 @@ def _unless_later(ledger: Ledger, table: str, cancelled_by: str, keys: Sequence[
         rows = rows.groupBy(*keys).agg(F.max_by(F.struct("entry_no", *values), "entry_no").alias("newest"))
         rows = rows.select(*keys, "newest.*")
     cancelled = ledger.history(cancelled_by).groupBy(*keys).agg(F.max("entry_no").alias("cancelled_no"))
-    return rows.join(cancelled, list(keys), "left").where("entry_no > coalesce(cancelled_no, -1)").select(*keys, *values)
+    standing = rows.join(cancelled, list(keys), "left").where("entry_no > coalesce(cancelled_no, -1)")
+    return standing.select(*keys, *values)

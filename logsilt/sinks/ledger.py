@@ -39,6 +39,10 @@ class Ledger:
     def n_commits(self, table: str) -> int:
         return len(self._holding(table))
 
+    def last_entry_no(self, table: str) -> int:
+        """The number of the last commit that wrote a table; -1 if none has."""
+        return max((entry.number for entry in self._holding(table)), default=-1)
+
     def latest(self, table: str) -> DataFrame:
         """A table that each commit replaces."""
         self._read_latest.add(table)

@@ -24,6 +24,8 @@ from logsilt.storage import Folder, Scratch
 
 MESSAGE_COLUMNS = f"partition_no bigint, {CONTENT_SCHEMA}, headers {HEADERS_TYPE}"
 
+_MOST_PLACES = 2_000
+
 
 class _SparkFiles:
     source: str
@@ -58,25 +60,33 @@ class _SparkFiles:
             content = [name for name in schema.names if name != "partition_no"]
         else:
             schema = T.StructType([*T.StructType.fromDDL(self.own_columns), *record_type])
-            content = ["_offset", "_element", self._row_number().alias("_row"), self._record(record_type).alias("record")]
+            record, row_number = self._record(record_type).alias("record"), self._row_number().alias("_row")
+            content = ["_offset", "_element", row_number, record]
         wanted = SideTable(files)
-        # The first level of a path is a topic or a destination, so there are few of them.
-        tops = [row[0] for row in wanted.rows.select(F.substring_index("path", "/", 1)).distinct().collect()]
-        reader = files.sparkSession.read.format(self.source).schema(schema).option("recursiveFileLookup", True)
-        scanned = reader.load([root.uri_of(top) for top in tops]).select(_path_below(root).alias("path"), *content)
+        scanned = self._scan(wanted.rows, root, schema).select(_path_below(root).alias("path"), *content)
         records = wanted.join_to(scanned, ["path"], "inner")
         if record_type is None:
             return records
         # Files of other tools keep no offsets, so theirs are counted up from the name where that is possible.
-        origin = {"msg_offset": F.expr("coalesce(_offset, batch_offset + _row)"), "element_no": F.expr("ifnull(_element, 0)")}
+        offset, element = F.expr("coalesce(_offset, batch_offset + _row)"), F.expr("coalesce(_element, 0)")
+        origin = {"msg_offset": offset, "element_no": element}
         return records.withColumns(origin).drop("_offset", "_element", "_row")
 
+    def _scan(self, files: DataFrame, root: Folder, schema: T.StructType) -> DataFrame:
+        """Scan only the upper two levels (topic and day) that hold wanted files, unless there are very many."""
+        reader = files.sparkSession.read.format(self.source).schema(schema).option("recursiveFileLookup", True)
+        places = [row[0] for row in files.select(F.substring_index("path", "/", 2)).distinct().take(_MOST_PLACES + 1)]
+        if len(places) > _MOST_PLACES:
+            return reader.load(root.uri)
+        scan = reader.load(sorted({root.uri_of(place.partition("/")[0]) for place in places}))
+        return scan.where(F.substring_index(_path_below(root), "/", 2).isin(places))
+
     def _options(self) -> dict[str, object]:
         raise NotImplementedError
 
     def _typed_columns(self, rows: DataFrame) -> list[Column]:
         element = F.col("element_no") if "element_no" in rows.columns else F.lit(0).cast("bigint")
-        origin = (F.col("partition_no").alias("_partition"), F.col("msg_offset").alias("_offset"), element.alias("_element"))
+        origin = (rows.partition_no.alias("_partition"), rows.msg_offset.alias("_offset"), element.alias("_element"))
         return [*origin, F.col("record.*")]
 
     def _record(self, record_type: T.StructType) -> Column:

@@ -64,7 +64,8 @@ class Broker:
         for topic, partition_no, count in shards:
             starts[topic][partition_no] = max(count - 1, 0)
         assigned = json.dumps({topic: sorted(partitions) for topic, partitions in starts.items()})
-        return self._connection() | {"assign": assigned, "startingOffsets": json.dumps(starts), "failOnDataLoss": "false"}
+        tails = {"assign": assigned, "startingOffsets": json.dumps(starts), "failOnDataLoss": "false"}
+        return self._connection() | tails
 
     def _connection(self) -> dict[str, str]:
         return {f"kafka.{name}": str(value) for name, value in self.client.items()} | {

@@ -1,5 +1,6 @@
 """File operations that tasks can run, on local disks, HDFS and object stores alike."""
 
+import io
 import posixpath
 import re
 import uuid
@@ -63,7 +64,7 @@ class Folder:
             yield info.path[len(self._base) + 1 :], info
 
     def open(self, path: str) -> BinaryIO:
-        return self._files.open_input_stream(self._at(path), compression=None, buffer_size=1 << 16)
+        return io.BufferedReader(self._files.open_input_stream(self._at(path), compression=None), 1 << 20)
 
     @contextmanager
     def create(self, path: str) -> Iterator[BinaryIO]:

@@ -50,8 +50,8 @@ class TrafficTable(StreamTable):
         return log.select(*MESSAGE, "payload", "broker_ts")
 
     def merge(self, batch: DataFrame, ledger: Ledger) -> dict[str, DataFrame]:
-        fresh = _first_deliveries(batch, ledger)
-        both = hourly_counters(self._parse(on_all_cores(fresh))).unionByName(ledger.latest("hours").drop("entry_no"))
+        fresh = _first_deliveries(on_all_cores(batch), ledger)
+        both = hourly_counters(self._parse(fresh)).unionByName(ledger.latest("hours").drop("entry_no"))
         hours = both.groupBy("topic", "hour_ms").agg(
             *(F.sum(name).alias(name) for name in ("n_messages", "n_errors", "n_bytes")),
             F.max("max_size").alias("max_size"),

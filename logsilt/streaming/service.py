@@ -1,11 +1,14 @@
 """Several consumer groups in one application."""
 
+import logging
 from collections.abc import Sequence
 
 from logsilt.session import in_parallel
 from logsilt.settings import Group
 from logsilt.streaming.archiver import StreamArchiver
 
+_log = logging.getLogger(__name__)
+
 
 class Service:
     """Runs groups side by side. Each has its own stream, root and offsets, so none waits for another."""
@@ -13,7 +16,8 @@ class Service:
     def __init__(self, groups: Sequence[Group]):
         self._groups = {group.archive.group: group for group in groups}
         self._archivers = {
-            name: StreamArchiver(group.archive, group.spec, group.source.in_order) for name, group in self._groups.items()
+            name: StreamArchiver(group.archive, group.spec, group.source.in_order)
+            for name, group in self._groups.items()
         }
 
     def run(self, trigger_seconds: float | None = None) -> None:
@@ -23,7 +27,11 @@ class Service:
             group = self._groups[name]
             resuming = group.archive.ledger().n_commits("offsets") > 0
             stream = group.source.stream(group.archive.spark, group.spec.subscription, resuming)
-            self._archivers[name].run(stream, trigger_seconds)
+            try:
+                self._archivers[name].run(stream, trigger_seconds)
+            except Exception:
+                _log.exception("group %s has failed; the others go on", name)
+                raise
 
         in_parallel(next(iter(self._groups.values())).archive.spark, run_group, self._groups)
 

@@ -52,7 +52,8 @@ class BatchTable(StreamTable):
         )
         newest = batches.unionByName(before).groupBy(*SHARD).agg(F.max_by(F.struct("*"), "last_offset").alias("batch"))
         closed_by = F.when(F.col("n_bytes") >= F.lit(self._limits.max_bytes), "size").otherwise("span")
-        return {"batches": batches.where("closed").withColumn("closed_by", closed_by), "last_batches": newest.select("batch.*")}
+        closed = batches.where("closed").withColumn("closed_by", closed_by)
+        return {"batches": closed, "last_batches": newest.select("batch.*")}
 
     def read(self) -> DataFrame:
         return self.ledger().history("batches")

@@ -23,7 +23,9 @@ from logsilt.sinks.ledger import Ledger
 from logsilt.storage import Folder, Scratch
 
 # A row per delivery and pending file. One without segments stands for the delivery's consumed offsets.
-_PENDING = f"delivery string, {SHARD_SCHEMA}, segments array<string>, n_bytes bigint, created_ms bigint, msg_offset bigint"
+_PENDING = (
+    f"delivery string, {SHARD_SCHEMA}, segments array<string>, n_bytes bigint, created_ms bigint, msg_offset bigint"
+)
 
 
 class Spool:
@@ -48,7 +50,8 @@ class Spool:
         in_parallel(self._spark, lambda at: write_table(parts[at], f"{delivery.uri}/{at}"), range(len(parts)))
 
         consumed, *tables = self._read([delivery.path])
-        sizes = (split_rejects(t)[0].select(*SHARD, "segments", "msg_offset", payload_size().alias("size")) for t in tables)
+        good = (split_rejects(table)[0] for table in tables)
+        sizes = (table.select(*SHARD, "segments", "msg_offset", payload_size().alias("size")) for table in good)
         rows = union_all([consumed.select(*SHARD, F.col("last_offset").alias("msg_offset")), *sizes])
         added = rows.groupBy(*SHARD, "segments").agg(
             F.lit(delivery.path).alias("delivery"),

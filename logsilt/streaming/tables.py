@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logsilt.session import cached
+from logsilt.session import cached, temporary_checkpoints
 from logsilt.sinks.ledger import Ledger
 from logsilt.storage import Folder
 from logsilt.streaming.queries import start_query
@@ -31,7 +31,7 @@ class StreamTable:
 
         def handle(batch: DataFrame) -> None:
             ledger = self.ledger()
-            with cached(batch) if self.rereads_batch else nullcontext():
+            with temporary_checkpoints(), cached(batch) if self.rereads_batch else nullcontext():
                 ledger.commit(**self.merge(batch, ledger))
 
         progress_uri = self._folder.uri_of("progress")

@@ -81,20 +81,24 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[int | bytes, bytes]]:
         _read_text(cursor)
     sync = cursor.take(16)
 
-    def record(keys: Cursor, values: Cursor) -> tuple[int | bytes, bytes]:
-        key = keys.number(">q") if key_class == _LONG else keys.take(keys.number(">i"))
-        return key, values.take(values.number(">i"))
+    def key_of(data: bytes) -> int | bytes:
+        if key_class == _LONG and len(data) != 8:
+            raise ValueError("a key of the wrong length")
+        return int.from_bytes(data, signed=True) if key_class == _LONG else _unsized(data)
 
     while length := cursor.take_or_end(4):
         if length != _SYNC_FOLLOWS and not in_blocks:
-            key = cursor.take(cursor.number(">i"))
-            yield record(Cursor(key), Cursor.unpacking(cursor.take(int.from_bytes(length) - len(key)), decompress))
+            record = cursor.take(4 + int.from_bytes(length))
+            key_end = 4 + int.from_bytes(record[:4])
+            value = Cursor.unpacking(record[key_end:], decompress).read() if compressed else record[key_end:]
+            yield key_of(record[4:key_end]), _unsized(value)
         elif length + cursor.take(16) != _SYNC_FOLLOWS + sync:
             raise ValueError("wrong sync marker")
         elif in_blocks:
             count = _read_vint(cursor)
-            _, keys, _, values = (Cursor.unpacking(_read_text(cursor), decompress) for _ in range(4))
-            yield from (record(keys, values) for _ in range(count))
+            key_sizes, keys, sizes, values = (Cursor.unpacking(_read_text(cursor), decompress) for _ in range(4))
+            for _ in range(count):
+                yield key_of(keys.take(_read_vint(key_sizes))), _unsized(values.take(_read_vint(sizes)))
 
 
 def _blocks(records: Iterable[tuple[bytes, bytes]]) -> Iterator[tuple[list[bytes], list[bytes]]]:
@@ -114,6 +118,12 @@ def _sized(data: bytes) -> bytes:
     return len(data).to_bytes(4) + data
 
 
+def _unsized(data: bytes) -> bytes:
+    if int.from_bytes(data[:4]) != len(data) - 4:
+        raise ValueError("a value of the wrong length")
+    return data[4:]
+
+
 def _vint(number: int) -> bytes:
     """A length as Hadoop writes it: one byte up to 127, else a byte that tells how many follow."""
     if number < 0x80:

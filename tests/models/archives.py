@@ -9,7 +9,6 @@ from tests.models.terms import (
     BINARY_LOGS,
     HOUR,
     LOGS,
-    NOW,
     at,
     channel_name,
     clock,

@@ -1,7 +1,6 @@
 """Declared schemas and binary encodings beyond those of the sample tables."""
 
 import json
-import struct
 from datetime import date
 from decimal import Decimal
 

@@ -2,9 +2,11 @@
 
 import uuid
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsilt.functions.paths import HOURS, TimeLayout
 from logsilt.jobs import maintenance
@@ -13,10 +15,11 @@ from logsilt.jobs.ingest import ingest
 from logsilt.jobs.migrate import TEXT_EXTENSIONS, migrate, read_by_extension, unpack_files
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.operators.audits import as_records
-from logsilt.operators.completion import completed_partitions
+from logsilt.operators.completion import completed_partitions, ended_periods
 from logsilt.operators.event_time import time_from_broker, time_from_json
 from logsilt.operators.listing import data_files
 from logsilt.operators.messages import chain
+from logsilt.operators.naming import Destinations
 from logsilt.operators.reconcile import merge_log
 from logsilt.operators.routing import partition_by_time
 from logsilt.plans.common import json_by_day
@@ -44,8 +47,9 @@ def tables(spark, tmp_path):
 
 def completed(spark, watermark, folders, layout, lookback):
     watermarks = table_of(spark, [("t", iso_time(watermark))], "topic string, watermark_ms bigint")
-    states = table_of(spark, [("t", folder, False) for folder in folders], "topic string, folder string, marked boolean")
-    return [row.folder for row in completed_partitions(watermarks, states, layout, lookback).orderBy("mark_order").collect()]
+    states = {"present": F.col("folder").isin(folders), "marked": F.lit(False)}
+    walk = ended_periods(watermarks, layout, lookback).withColumns(states)
+    return [row.folder for row in completed_partitions(walk).orderBy("mark_order").collect()]
 
 
 def test_the_walk_back_puts_a_day_after_its_hours(spark):
@@ -63,11 +67,14 @@ def test_minutes_that_will_come_again_are_not_complete(spark):
 
 def test_finalized_days_are_marked_once_and_can_be_queried(spark, tmp_path, tables):
     archive, log = Archive(spark, str(tmp_path / "it's"), ParquetFiles()), table_of(spark, events(range(30)))
-    ingest(archive, log.where("msg_offset < 20"), DAILY)
-    finalize = partial(Finalizer(tables=tables).run, log, archive.commits(), archive.group, archive.root, NOW)
+    places = Destinations("old", cutover=date(2024, 11, 1), after_cutover="new")
+    ingest(archive, log.where("msg_offset < 20"), replace(DAILY, destinations=places))
+    finalizer = Finalizer(tables=tables, destinations=places)
+    finalize = partial(finalizer.run, log, archive.commits(), archive.group, archive.root, NOW)
 
     assert sorted(finalize().collect()) == [("t", "dt=2024-10-31", 1, True), ("t", "dt=2024-11-01", 2, True)]
-    assert sorted(path.parent.name for path in tmp_path.glob("it's/t/*/_SUCCESS")) == SPOILED
+    marked = {"/".join(path.parts[-4:-1]) for path in tmp_path.rglob("_SUCCESS")}
+    assert marked == {"old/t/dt=2024-10-31", "new/t/dt=2024-11-01"}
     assert in_order(spark.table(tables.qualified("logs_t")), "msg_offset") == parsable(range(14))
     assert finalize().isEmpty()
 
@@ -76,6 +83,7 @@ def test_a_topic_stops_at_its_first_failed_registration(spark, tmp_path, tables)
     folders = {"a": ["dt=1", "wrong=2", "dt=3"], "b": ["dt=1"]}
     rows = [(topic, folder, n + 1, True) for topic in folders for n, folder in enumerate(folders[topic])]
     plan = table_of(spark, rows, "topic string, folder string, mark_order bigint, is_leaf boolean")
+    plan = plan.withColumn("path", F.concat_ws("/", "topic", "folder"))
     marked = Finalizer(tables=tables).mark(plan, Folder.of(spark, str(tmp_path)))
 
     assert sorted(marked.select("topic", "folder").collect()) == [("a", "dt=1"), ("b", "dt=1")]
