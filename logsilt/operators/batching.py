@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsilt.functions.basics import payload_size
-from logsilt.model import MESSAGE
+from logsilt.model import MESSAGE, SHARD_SCHEMA
 from logsilt.operators.scans import BLOCK, Fold, block_bits, fold_blocks
 from logsilt.session import checkpointed
 

@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             # Tests are short jobs, for which the optimizing compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             # A zone with a clock change and an odd offset: no result may depend on it.

@@ -40,7 +40,8 @@ def parsable(offsets):
 def table_of(spark, rows, schema=LOG_SCHEMA):
     """Rows are dictionaries or tuples."""
     names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(_arrow([row if isinstance(row, dict) else dict(zip(names, row)) for row in rows], schema))
+    named = [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows]
+    return spark.createDataFrame(_arrow(named, schema))
 
 
 def log_of(spark, *payloads):

@@ -238,8 +238,10 @@ def reset_and_reload(t):
 
 def generation_upgrade(t):
     counts = t.counts("reload")
-    for generation, messages in grouped(t.messages(), lambda m: 1 if m.msg_offset < counts.get(m.shard, 0) else 2).items():
-        yield from ((generation, *key, *span(rows)) for key, rows in by_folder(messages, {1: event_day, 2: iso_day}[generation]))
+    generations = grouped(t.messages(), lambda m: 1 if m.msg_offset < counts.get(m.shard, 0) else 2)
+    for generation, messages in generations.items():
+        folders = by_folder(messages, event_day if generation == 1 else iso_day)
+        yield from ((generation, *key, *span(rows)) for key, rows in folders)
 
 
 def two_group_archive(t):
@@ -257,5 +259,6 @@ def quarantine_replay(t):
             return day_folder(epoch(int(digits)))
         return day_folder(iso_time(at(json_object(m.payload), "@timestamp")))
 
-    for key, rows in grouped(t.messages(), lambda m: (m.topic, event_day(m) or recovered_day(m) or "quarantine")).items():
+    folders = grouped(t.messages(), lambda m: (m.topic, event_day(m) or recovered_day(m) or "quarantine"))
+    for key, rows in folders.items():
         yield *key, len(rows), 0 if key[1] == "quarantine" else sum(not event_day(m) for m in rows)

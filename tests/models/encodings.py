@@ -87,9 +87,11 @@ def msgpack_value(data):
         count = code - 0x80 if code <= 0x8F else pop_int(data, 2 ** (code - 0xDD), False)
         return dict((msgpack_value(data), msgpack_value(data)) for _ in range(count))
     if code <= 0x9F or code in (0xDC, 0xDD):
-        return [msgpack_value(data) for _ in range(code - 0x90 if code <= 0x9F else pop_int(data, 2 ** (code - 0xDB), False))]
+        count = code - 0x90 if code <= 0x9F else pop_int(data, 2 ** (code - 0xDB), False)
+        return [msgpack_value(data) for _ in range(count)]
     if code <= 0xBF or code >= 0xD9:
-        return pop(data, code - 0xA0 if code <= 0xBF else pop_int(data, 2 ** (code - 0xD9), False)).decode(errors="replace")
+        length = code - 0xA0 if code <= 0xBF else pop_int(data, 2 ** (code - 0xD9), False)
+        return pop(data, length).decode(errors="replace")
     if 0xC4 <= code <= 0xC6:
         return pop(data, pop_int(data, 2 ** (code - 0xC4), False))
     if code in (0xCA, 0xCB):

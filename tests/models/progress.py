@@ -70,7 +70,8 @@ def finalized(t, root, depth, lookback):
             end -= 60_000
         passed = takewhile(lambda key: key not in marked, ((root, topic, folder) for folder in walk[:lookback]))
         folders = [key[2] for key in passed if "/".join(key) in existing]
-        yield from ((topic, folder, n + 1, folder.count("/") == depth - 1) for n, folder in enumerate(reversed(folders)))
+        for order, folder in enumerate(reversed(folders), start=1):
+            yield topic, folder, order, folder.count("/") == depth - 1
 
 
 def finalize_daily(t):
@@ -87,7 +88,8 @@ def finalize_minutely(t):
 
 def archive_finalize_query(t):
     times = shard_times((messages[-1], messages[-1]) for messages in t.shards().values())
-    for (topic, day), rows in grouped(filter(event_day, t.messages()), lambda m: (m.topic, event_time(m) // DAY)).items():
+    days = grouped(filter(event_day, t.messages()), lambda m: (m.topic, event_time(m) // DAY))
+    for (topic, day), rows in days.items():
         if topic in times and 1 <= (min(times[topic])[0] - HOUR) // DAY - day <= 10:
             yield topic, clock(day * DAY, "%Y-%m-%d"), len(rows), len({m.shard for m in rows}), size(rows)
 
@@ -95,7 +97,8 @@ def archive_finalize_query(t):
 def progress_monitor(t):
     for group in t.groups():
         for committed, newest in committed_and_newest(t, group):
-            if not committed.topic.endswith(".retry") and (group == "backup" or (event_day(committed) and event_day(newest))):
+            timed = group == "backup" or (event_day(committed) and event_day(newest))
+            if timed and not committed.topic.endswith(".retry"):
                 seconds = 0 if group == "backup" else int((event_time(newest) - event_time(committed)) / 1000)
                 yield group, *newest.shard, "lag.offsets", newest.msg_offset - committed.msg_offset, NOW // 1000
                 yield group, *newest.shard, "lag.seconds", seconds, NOW // 1000
@@ -109,7 +112,8 @@ def lag_history(t):
             waiting = []
             for shard, messages in topics.get(topic, []):
                 count = max((offset for owner, ms, offset in history if owner == shard and ms <= tick), default=0)
-                waiting.append([m for m in messages if m.msg_offset >= count and m.broker_ms is not None and m.broker_ms <= tick])
+                arrived = (m for m in messages if m.broker_ms is not None and m.broker_ms <= tick)
+                waiting.append([m for m in arrived if m.msg_offset >= count])
             yield group, topic, tick, sum(map(len, waiting)), sum(map(size, waiting)), max(map(len, waiting), default=0)
 
 
@@ -131,7 +135,8 @@ def due_for_flush(t):
         pending = [m for m in t.messages() if m.msg_offset >= counts.get(m.shard, 0) and event_day(m)]
         crowded = len({(m.shard, event_day(m)) for m in pending}) > 100
         for shard, rows in grouped(pending, shard_of).items():
-            created = [NOW if first.broker_ms is None else first.broker_ms for first, *_ in grouped(rows, event_day).values()]
+            firsts = (first for first, *_ in grouped(rows, event_day).values())
+            created = [NOW if first.broker_ms is None else first.broker_ms for first in firsts]
             age = NOW // 1000 - int(max(created) / 1000)
             reasons = size(rows) >= 10_000, age >= 3600, crowded, shard[0].startswith("billing.")
             yield group, *shard, size(rows), len(created), age, *reasons, any(reasons)
@@ -142,7 +147,8 @@ def error_budget(t):
         steps = list(scored(messages))
         for limit in (50, 1000):
             over = [m.msg_offset for m, _, score in steps if score > limit]
-            yield *shard, limit, steps[-1][1], max(step[2] for step in steps), steps[-1][2], min(over, default=None), len(over)
+            peak, (_, failures, final) = max(step[2] for step in steps), steps[-1]
+            yield *shard, limit, failures, peak, final, min(over, default=None), len(over)
 
 
 def stream_error_budget(t):
@@ -182,7 +188,7 @@ def lateness_percentiles(t):
 def read_log_stream(t):
     for log in LOGS:
         for m in t.messages(log):
-            headers = [f"{(h or {}).get('header_key') or ''}={((h or {}).get('header_value') or b'').hex()}" for h in m.headers or []]
+            headers = [f"{h['header_key'] or ''}={(h['header_value'] or b'').hex()}" for h in m.headers or []]
             yield log, *m.id, m.msg_key.hex(), len(m.payload), md5(m.payload), m.broker_ms, headers
 
 
@@ -212,4 +218,5 @@ def stream_consumer_lag(t):
     for group, topic, partition_no, count, reached_ms, _ in stream_offset_upsert(t):
         if messages := shards.get((topic, partition_no)):
             lag = messages[-1].msg_offset + 1 - count
-            yield group, topic, partition_no, messages[-1].msg_offset, count, lag, lag > 0 and NOW - reached_ms > 2 * HOUR
+            stalled = lag > 0 and NOW - reached_ms > 2 * HOUR
+            yield group, topic, partition_no, messages[-1].msg_offset, count, lag, stalled

@@ -42,7 +42,8 @@ def json_orc_archive(t):
         "tags:array<string>,context:struct<channel:string>>"
     )
     for key, row in elements(t, definition):
-        shown = {"digest": None if row["digest"] is None else row["digest"].hex(), "context": at(row, "context", "channel")}
+        digest = None if row["digest"] is None else row["digest"].hex()
+        shown = {"digest": digest, "context": at(row, "context", "channel")}
         yield *key, *(row | shown).values()
 
 
@@ -53,7 +54,8 @@ def json_tables_by_topic(t):
         typed = [typed_rows(m, schema.definition) for m in messages]
         rows = [row for found in typed for row in found or []]
         for name in (part.partition(":")[0] for part in split_type(schema.definition)[1]):
-            yield topic, name, schema.schema_id, len(rows), sum(row[name] is not None for row in rows), typed.count(None)
+            filled = sum(row[name] is not None for row in rows)
+            yield topic, name, schema.schema_id, len(rows), filled, typed.count(None)
 
 
 def orc_rows_as_json(t):
@@ -99,7 +101,8 @@ def avro_pinned_schema(t):
     pinned = {schema.subject: schema for schema in t.schemas("avro") if schema.version == 2}
     for m in framed(t):
         order = encodings.framed_avro(m.payload, t.schemas("avro"), pinned.get(f"{m.topic}-value"))
-        yield *m.id, bool(order), *map((order or {}).get, ("order_id", "timestamp", "status", "quantity", "coupon", "currency"))
+        fields = ("order_id", "timestamp", "status", "quantity", "coupon", "currency")
+        yield *m.id, bool(order), *map((order or {}).get, fields)
 
 
 def schema_version_usage(t):
@@ -207,7 +210,8 @@ def assign_batches(t):
         return {m.id: (batch[0].msg_offset, closed) for batch, closed in batches for m in batch}
 
     for messages in t.shards().values():
-        by_size, by_span = labels(cut(messages, max_bytes=10_000)), labels(cut(with_broker_time(messages), max_span=HOUR))
+        by_size = labels(cut(messages, max_bytes=10_000))
+        by_span = labels(cut(with_broker_time(messages), max_span=HOUR))
         yield from ((*m.id, *by_size[m.id], *by_span.get(m.id, (None, None))) for m in messages)
 
 
@@ -241,7 +245,8 @@ def read_avro_files(t):
     for file in t.files(table="legacy_files"):
         if file.extension == ".avro":
             start = file.batch_offset
-            yield from numbered(file, encodings.avro_file(file.content), 5, lambda n, r, start=start: (start + n, *r.values()))
+            readings = encodings.avro_file(file.content)
+            yield from numbered(file, readings, 5, lambda n, reading, start=start: (start + n, *reading.values()))
 
 
 def migrate_legacy_archive(t):

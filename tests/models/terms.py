@@ -65,10 +65,12 @@ class Tables:
 
     def markers(self):
         found = ((row.path.split("/"), row) for row in self.rows("archive_listing"))
-        return {(p[0], p[1], "/".join(p[2:-1])): row for p, row in found if p[-1] == "_SUCCESS" and len(p) > 3 and all(p)}
+        marking = ((p, row) for p, row in found if p[-1] == "_SUCCESS" and len(p) > 3 and all(p))
+        return {(p[0], p[1], "/".join(p[2:-1])): row for p, row in marking}
 
     def schemas(self, schema_format):
-        return sorted((s for s in self.rows("payload_schemas") if s.schema_format == schema_format), key=lambda s: s.version)
+        found = (schema for schema in self.rows("payload_schemas") if schema.schema_format == schema_format)
+        return sorted(found, key=lambda schema: schema.version)
 
     def latest(self, schema_format):
         return {schema.subject: schema for schema in self.schemas(schema_format)}

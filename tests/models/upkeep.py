@@ -44,7 +44,9 @@ def n_miscounted(found):
 def audit_counts(t):
     for key, records in by_root_shard(t.records()).items():
         for start, rows, expected in batches(records):
-            verdict = "last" if expected is None else "short" if len(rows) < expected else "surplus" if len(rows) > expected else "ok"
+            verdict = "last"
+            if expected is not None:
+                verdict = "short" if len(rows) < expected else "surplus" if len(rows) > expected else "ok"
             yield *key, start, len({r.path for r in rows}), len(rows), expected, verdict
 
 
@@ -79,7 +81,8 @@ def misrouted_records(t):
     for path, rows in grouped(t.records("daily"), lambda r: r.path).items():
         if bad := [r for r in rows if event_day(r) != r.folder]:
             days = [event_day(r) for r in bad]
-            yield path, len(rows), len(bad) - days.count(None), days.count(None), span(bad)[1], sorted(set(days) - {None})
+            unparsable = days.count(None)
+            yield path, len(rows), len(bad) - unparsable, unparsable, span(bad)[1], sorted(set(days) - {None})
 
 
 def reconcile_groups(t):
@@ -100,7 +103,8 @@ def reconcile_log_with_backup(t):
 
     def state(m):
         copies = stored.get(m.id, [])
-        tests = m.msg_offset >= counts.get(m.shard, 0), not copies, any(c.payload != m.payload for c in copies), len(copies) > 1
+        altered = any(copy.payload != m.payload for copy in copies)
+        tests = m.msg_offset >= counts.get(m.shard, 0), not copies, altered, len(copies) > 1
         return [*tests, True].index(True)
 
     for shard, messages in t.shards().items():
@@ -127,7 +131,8 @@ def backfill_from_backup(t):
     for first, *_ in by_offset(t.records("backup")).values():
         if first.msg_offset < counts.get(first.shard, 0) and event_day(first) in days:
             kept.append(((*first.shard, event_day(first), 3), first.msg_offset))
-    return [(*key, len(rows), len(set(rows)), min(rows)[1], max(rows)[1]) for key, rows in grouped(kept, lambda r: r[0]).items()]
+    for key, rows in grouped(kept, lambda row: row[0]).items():
+        yield *key, len(rows), len(set(rows)), min(rows)[1], max(rows)[1]
 
 
 def compact_archive(t):
@@ -169,7 +174,8 @@ def unmarked_folders(t):
 
 def register_partitions(t):
     for root, topic, folder in marked_leaves(t):
-        name = "charges" if (root, topic) == ("daily", "billing.charges") else re.sub("[^a-z0-9]", "_", f"{root}_{topic}".lower())
+        derived = re.sub("[^a-z0-9]", "_", f"{root}_{topic}".lower())
+        name = "charges" if (root, topic) == ("daily", "billing.charges") else derived
         if root != "minutely":
             yield f"{root}/{topic}/{folder}", name, folder[3:13], folder[17:] or None
 
@@ -179,7 +185,8 @@ def uncommitted_files(t):
         counts = t.counts(root)
         for f in files:
             if f.batch_offset >= counts.get(f.shard, 0):
-                yield f.path, f.batch_offset, counts.get(f.shard), f.size_bytes, int((NOW - millis(f.modified_at)) / 1000)
+                age = int((NOW - millis(f.modified_at)) / 1000)
+                yield f.path, f.batch_offset, counts.get(f.shard), f.size_bytes, age
 
 
 def locate_offsets(t):
@@ -208,9 +215,13 @@ def path_template(t):
     def name(f):
         return f"{f.generation}_{f.partition_no}_{f.batch_offset:020d}"
 
-    renamed = grouped(t.files(), lambda f: f"{f.root}/{f.topic}/{f.folder.split('/')[0]}/20241105_06-00_{name(f)}{f.extension}")
+    def templated(f):
+        return f"{f.root}/{f.topic}/{f.folder.split('/')[0]}/20241105_06-00_{name(f)}{f.extension}"
+
+    renamed = grouped(t.files(), templated)
     for new_path, files in renamed.items():
-        yield from ((f.path, new_path, len(files) > 1, md5(f"{f.topic}/{f.folder}/{name(f)}".encode())[:4]) for f in files)
+        for f in files:
+            yield f.path, new_path, len(files) > 1, md5(f"{f.topic}/{f.folder}/{name(f)}".encode())[:4]
 
 
 def destination_roots(t):

@@ -31,12 +31,15 @@ ODD_VALUES = {
         "2024-11-01T23:59:59.999999999999-01:00" "1969-12-31T23:59:59.9995Z" "2024-11-01T10:11" "0000-01-01"
         "2024-11-01T10:11:12Z\\n" "0099-03-04" "2024-10-06T02:15:00"''',
     "text_time": '''null true {} 0 -1.5 1e30 "1730500000000" "2024-02-30\\u002010:00:00" "2024-11-01\\u002023:59:599"
-        "2024-10-06\\u002002:15:00\\n+09" "2024-11-01\\u002024:00:00" "2024-11-1\\u002001:02:03" "0000-01-01\\u002000:00:00"''',
-    "type": f'''null {{}} [] true 1.50 -0 2E3 "" "." ".." "..." "_x" ".x" "a/b" "a%2Fb" "a+b" "a\\u0020b" "k=v" "*" "{{a}}"
-        "heartbeat" "purchase" "Purchase" "day_summary" "x._COPYING_" "検索" "{"長" * 90}" "{"長" * 91}" "a\\"b\\\\" "\\u0000"
+        "2024-10-06\\u002002:15:00\\n+09" "2024-11-01\\u002024:00:00" "2024-11-1\\u002001:02:03"
+        "0000-01-01\\u002000:00:00"''',
+    "type": f'''null {{}} [] true 1.50 -0 2E3 "" "." ".." "..." "_x" ".x" "a/b" "a%2Fb" "a+b" "a\\u0020b" "k=v" "*"
+        "{{a}}" "heartbeat" "purchase" "Purchase" "day_summary" "x._COPYING_" "検索"
+        "{"長" * 90}" "{"長" * 91}" "a\\"b\\\\" "\\u0000"
         "a:b" "~"''',
     "context": '''null "web" [] {} {"channel":null} {"channel":1.10} {"channel":"_a"} {"channel":".b"} {"channel":"é.."}
-        {"channel":"a","channel":"b"} {"channel":{}} "{\\"channel\\":\\"x\\"}" {"channel":"\\u001f\\\\u001F\\t\\u007f"} ""''',
+        {"channel":"a","channel":"b"} {"channel":{}} "{\\"channel\\":\\"x\\"}"
+        {"channel":"\\u001f\\\\u001F\\t\\u007f"} ""''',
     "meta": '''null 1 "" [] {} {"created":null} {"created":"1730500000"} {"created":[]} "{\\"created\\":1}"''',
     "meta.created": '''null 1730500000 "soon"''',
     "data": '''null {"tenant":1.0} {"tenant":".."} {"tenant":"a/b"} {"tenant":false}''',
@@ -47,24 +50,30 @@ ODD_VALUES = {
         -9223372036854775808.9 9223372036854775808 "1.0" "+1"''',
     "ok": '''null "tRuE" "yes" 1 [] "true\\u0020"''',
     "score": '''null 1e-320 "2.5E3" 3 "1.5f" true''',
-    "amount": '''null 0.005 -0.005 "1.004999999999999999999" 1.004999999999999999999 9999999999.994 9999999999.995 1e2 1e-99''',
+    "amount": '''null 0.005 -0.005 "1.004999999999999999999" 1.004999999999999999999 9999999999.994 9999999999.995
+        1e2 1e-99''',
     "digest": '''null "" "aBcD" "abc" 12''',
-    "seen": '''null true 0 1730500000123.9 "2024-10-06\\u002002:15:00" "2024-11-01T10:11:12.123456789Z" "2024-11-01" 1e30
+    "seen": '''null true 0 1730500000123.9 "2024-10-06\\u002002:15:00" "2024-11-01T10:11:12.123456789Z"
+        "2024-11-01" 1e30
         "1960-01-02T03:04:05.678" -1 -1500 "2024-02-30T00:00:00"''',
     "tags": '''null [] [null,1.50,true,"","a\\"b"] [[]] "x" ""''',
     "counts": '''null {} {"b":1,"B":"2","é":null,"b":3,"":4.9} {"a":"x","a":1} {"a":2147483648} [] ""''',
     "ref": '''null 12 "12" 1.9 "" true 1e30 {}''',
 }
 ODD_PAYLOADS = [
-    *(None, b"", b" ", b"null", b"7", b'"x"', b"{}", b"[]", b"[null]", b"[{},1]", b'[{},""]', b"[[{}]]", b"{},{}", b"{}{}"),
+    *(None, b"", b" ", b"null", b"7", b'"x"', b"{}", b"{},{}", b"{}{}"),
+    *(b"[]", b"[null]", b"[{},1]", b'[{},""]', b"[[{}]]"),
     *(b"{} x", b"{}]", b"[{}],[{}]", b"{'a':1}", b'{"a":NaN}', b'{"a":01}', b'{"a":1,}', b"{1.5:2}", b'{"a":"\t"}'),
-    *(b'{"a":"\\q"}', b'{"id":"x\\q,"b":1}', b'{"a":"\xff"}', b"\xef\xbb\xbf{}", b'{"a":"b\\1.5}', b'{"a":[1', b"\x1e\r\n"),
+    *(b'{"a":"\\q"}', b'{"id":"x\\q,"b":1}', b'{"a":"b\\1.5}', b'{"a":[1'),
+    *(b'{"a":"\xff"}', b"\xef\xbb\xbf{}", b"\x1e\r\n"),
     *(b'\n {"@timestamp":"x",\r\n"@timestamp":1730500000}\n', b'{"\\u0040timestamp":1730500000}', b'{"@Timestamp":1}'),
     *(b'{},{"end of payload":"1"}]}', b' [{"id":"a"}, {"id":"b","user":2}]', b"id=1&timestamp=1730500000"),
-    *(b"id=\n&timestamp=1730500000000&x", b"id=1&timestamp=x&timestamp=1", b"id=1&timestamp=1\n", b"id=&timestamp=" + b"9" * 19),
+    *(b"id=\n&timestamp=1730500000000&x", b"id=1&timestamp=x&timestamp=1"),
+    *(b"id=1&timestamp=1\n", b"id=&timestamp=" + b"9" * 19),
 ]
 ODD_LINES = [
-    *(None, b"", b"a b 1730500000 c\n", b"a b 1730500000 c\n\n", b"a\nb c +1730500000 \r\xc2\x85\xe2\x80\xa8", b"a  b 1 c"),
+    *(None, b"", b"a b 1730500000 c\n", b"a b 1730500000 c\n\n"),
+    *(b"a\nb c +1730500000 \r\xc2\x85\xe2\x80\xa8", b"a  b 1 c"),
     *(b'\xef\xbb\xbfa \xe9 -1 "\xf0\n" 503 ', b"a b 1730500000", b"a b \xd9\xa1 c", b'a b 99999999999999999999 "" 20 '),
 ]
 ODD_PATHS = """_SUCCESS daily/_SUCCESS daily/app.events/_SUCCESS daily/app.events/1_0_0 daily//dt=2024-10-31/1_0_0
@@ -153,13 +162,14 @@ def _mangled(chance, rows):
 
 def _commits(chance, log):
     for group in ("backup", "daily", "hourly", "minutely", "reload"):
-        counts = [(("deleted.topic", 0), 9, START - DAY), (("web.visits", 2), 1, START), (("web.visits", 9), 4, NOW + 1)]
+        counts = [(("gone", 0), 9, START - DAY), (("web.visits", 2), 1, START), (("web.visits", 9), 4, NOW + 1)]
         for shard in [*list(SHARDS)[:4], *list(SHARDS)[5:]]:
             messages = [m for m in log if (m["topic"], m["partition_no"]) == shard]
             done = messages[: len(messages) // 2 if group == "reload" else len(messages) - chance.randrange(3)]
             for m in [done[-1], *chance.choices(done, k=6)]:
                 beyond = 99 * (shard[0] == "test.scratch")
-                counts.append((shard, m["msg_offset"] + 1 + beyond, chance.choice([m["ms"], m["ms"] // HOUR * HOUR, NOW])))
+                ms = chance.choice([m["ms"], m["ms"] // HOUR * HOUR, NOW])
+                counts.append((shard, m["msg_offset"] + 1 + beyond, ms))
         for (topic, partition_no), count, ms in counts:
             yield {"consumer_group": group, "topic": topic, "partition_no": partition_no, "next_offset": count} | {
                 "committed_at": _moment(ms)
@@ -191,16 +201,20 @@ def _listing(chance, log, records):
         for depth, (root, layout) in enumerate(layouts.items(), start=1):
             times[_file(chance, root, m, clock(m["ms"], layout))] = m["ms"]
             if m["ms"] < NOW - 4 * DAY // depth**2 and chance.random() < 0.04 * depth:
-                times[f"{root}/{m['topic']}/{clock(m['ms'], chance.choice(list(layouts.values())[:depth]))}/_SUCCESS"] = m["ms"]
+                folder = clock(m["ms"], chance.choice(list(layouts.values())[:depth]))
+                times[f"{root}/{m['topic']}/{folder}/_SUCCESS"] = m["ms"]
     times[f"daily/_private/{clock(START + DAY, 'dt=%Y-%m-%d')}/_SUCCESS"] = START
     for path, ms in times.items():
-        yield {"path": path, "size_bytes": chance.randrange(500), "modified_at": _moment(ms + chance.choice([0, 1, 1999]))}
+        modified_at = _moment(ms + chance.choice([0, 1, 1999]))
+        yield {"path": path, "size_bytes": chance.randrange(500), "modified_at": modified_at}
 
 
 def _legacy_files(chance, files):
     for file in chance.sample(files, 40):
         content = file["content"]
-        yield file | {"content": chance.choice([content] * 4 + [content[:-1], content[: len(content) // 2], content + b"x"])}
-    contents = {".log": b"\n\r\n\xff\n{}\n", ".gz": gzip.compress(b"{}\n") * 2, "_e.gz": gzip.compress(b""), ".txt": b"x\n"}
+        damaged = [content[:-1], content[: len(content) // 2], content + b"x"]
+        yield file | {"content": chance.choice([content] * 4 + damaged)}
+    zipped = {".gz": gzip.compress(b"{}\n") * 2, "_e.gz": gzip.compress(b"")}
+    contents = zipped | {".log": b"\n\r\n\xff\n{}\n", ".txt": b"x\n"}
     yield from ({"path": f"legacy/_old/a b/%41/1_0_7{end}", "content": content} for end, content in contents.items())
     yield {"path": "legacy/stray.seq", "content": b""}

@@ -69,7 +69,8 @@ def test_a_parsed_group_is_audited_finalized_and_rebuilt(run, tmp_path):
     assert (run("verify", *daily)[0], run("audit", *daily)[0]) == (1, 0)
     assert run("finalize", *daily, *now) == (0, [("t", "dt=2024-10-31", 1, False)])
     assert run("compact", *daily, "--generation", "2")[1] == [(f"t/dt=2024-10-31/2_0_{0:020d}.parquet", 1, 0)]
-    assert len(run("backfill", *daily, "--backup-group", "backup", "--folder", "dt=2024-11-01", "--generation", "3")[1]) == 2
+    rebuild = ("--backup-group", "backup", "--folder", "dt=2024-11-01", "--generation", "3")
+    assert len(run("backfill", *daily, *rebuild)[1]) == 2
     assert run("replay", *daily, "--generation", "4")[1] == [("t", "payload is no JSON object", 1)]
     assert [json.loads(row.content)["n"] for row in run("show", *daily)[1]] == parsable(range(9))
     assert run("audit", *daily)[0] == 0
@@ -112,13 +113,15 @@ def test_invalid_settings_are_refused_before_anything_is_read(spark, tmp_path, g
 def test_broker_options(spark):
     broker = Broker("broker.invalid:9093", "latest", 500, {"security.protocol": "SSL"})
     options = broker.stream_options(Subscription(exclude="a|b"))
-    assert options.items() >= {"kafka.security.protocol": "SSL", "startingOffsets": "latest", "maxOffsetsPerTrigger": "500"}.items()
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("latest", "500")
+    assert options["kafka.security.protocol"] == "SSL"
     assert options["subscribePattern"] == "(?!(?:a|b)$).*"
     assert broker.stream_options(Subscription(topics=["a", "b"]), resuming=True).items() >= {
         ("subscribe", "a,b"),
         ("startingOffsets", "earliest"),
     }
-    tail = broker.tail_options(table_of(spark, [("t", 2, 7)], "topic string, partition_no bigint, committed_count bigint"))
+    counts = table_of(spark, [("t", 2, 7)], "topic string, partition_no bigint, committed_count bigint")
+    tail = broker.tail_options(counts)
     assert (tail["assign"], tail["startingOffsets"]) == ('{"t": [2]}', '{"t": {"2": 6}}')
 
 

@@ -42,7 +42,7 @@ OUTER_BYTES = {
 
 
 def record(name, **fields):
-    declared = [{"name": field, **(kind if isinstance(kind, dict) else {"type": kind})} for field, kind in fields.items()]
+    declared = [{"name": key, **(kind if isinstance(kind, dict) else {"type": kind})} for key, kind in fields.items()]
     return json.dumps({"type": "record", "name": name, "fields": declared})
 
 
@@ -50,7 +50,9 @@ def resolved(payload, writer, reader):
     return avro.resolve(avro.parse_schema(writer), avro.parse_schema(reader))(Cursor(payload))
 
 
-@pytest.mark.parametrize("definition", ["struct<m:map<int,int>>", "struct<u:uniontype<int,struct<a:int>>>", "array<int>"])
+@pytest.mark.parametrize(
+    "definition", ["struct<m:map<int,int>>", "struct<u:uniontype<int,struct<a:int>>>", "array<int>"]
+)
 def test_types_without_a_json_form_are_refused(spark, definition):
     with pytest.raises(ValueError):
         declared_type(definition)
@@ -106,7 +108,8 @@ def test_avro_resolution_promotes_renames_drops_and_defaults():
         new={"type": ["null", "string", "double"], "aliases": ["old"]},
         added={"type": {"type": "map", "values": "bytes"}, "default": {"k": "\u00ff"}},
     )
-    assert resolved(b"\x05\x02x\x02", writer, reader) == {"color": "OTHER", "new": {"member1": -3.0}, "added": [("k", b"\xff")]}
+    expected = {"color": "OTHER", "new": {"member1": -3.0}, "added": [("k", b"\xff")]}
+    assert resolved(b"\x05\x02x\x02", writer, reader) == expected
 
 
 @pytest.mark.parametrize("reader", [record("Other", a="long"), record("R", a="int"), record("R", a="long", b="long")])
@@ -120,7 +123,10 @@ def test_avro_logical_types(spark):
         return {"type": {"type": kind, "logicalType": name, **more}}
 
     schema = record(
-        "R", d=logical("int", "date"), t=logical("long", "timestamp-millis"), n=logical("bytes", "decimal", precision=3, scale=2)
+        "R",
+        d=logical("int", "date"),
+        t=logical("long", "timestamp-millis"),
+        n=logical("bytes", "decimal", precision=3, scale=2),
     )
     too_late, too_long = b"\x02" + b"\xfe" * 8 + b"\x7f\x02\x00", b"\x02\x02\x04\x7f\xff"
     typed = decoding.avro_to_table(log_of(spark, b"\x02\x0a\x02\xff", too_late, too_long), schema)

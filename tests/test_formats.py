@@ -58,11 +58,14 @@ def test_hadoop_reads_our_sequence_files(spark, tmp_path, codec):
     assert by_hadoop == in_order(archive.read(), "msg_offset", "payload") == list(enumerate(PAYLOADS))
 
 
-@pytest.mark.parametrize(("codec", "unit"), [("Default", "NONE"), ("Default", "RECORD"), ("Gzip", "BLOCK"), ("Snappy", "BLOCK")])
+@pytest.mark.parametrize(
+    ("codec", "unit"), [("Default", "NONE"), ("Default", "RECORD"), ("Gzip", "BLOCK"), ("Snappy", "BLOCK")]
+)
 def test_we_read_hadoops_sequence_files(spark, tmp_path, codec, unit):
     records = [(bytes([n]), payload) for n, payload in enumerate(PAYLOADS)]
     setting = "mapreduce.output.fileoutputformat.compress"
-    options = {setting: "true", f"{setting}.type": unit, f"{setting}.codec": f"org.apache.hadoop.io.compress.{codec}Codec"}
+    codec_class = f"org.apache.hadoop.io.compress.{codec}Codec"
+    options = {setting: "true", f"{setting}.type": unit, f"{setting}.codec": codec_class}
     pairs = spark.sparkContext.parallelize([tuple(map(bytearray, record)) for record in records], 1)
     pairs.saveAsHadoopFile(str(tmp_path / "out"), "org.apache.hadoop.mapred.SequenceFileOutputFormat", conf=options)
     with (tmp_path / "out/part-00000").open("rb") as stream:
@@ -121,11 +124,15 @@ def test_parquet_settings_are_honoured(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", [ParquetFiles(), OrcFiles("gzip"), AvroFiles()], ids=["parquet", "orc", "avro"])
 def test_typed_records_come_back_unchanged(spark, tmp_path, file_format):
-    kind = declared_type("struct<topic:string,at:timestamp,m:map<string,array<timestamp>>,u:uniontype<int,string>,b:binary>")
-    log = log_of(spark, [{"topic": "own", "at": -1, "b": "ff"}, {"m": {"k": [5, -999]}, "u": "7"}], {"at": -1001, "u": 7})
+    kind = declared_type(
+        "struct<topic:string,at:timestamp,m:map<string,array<timestamp>>,u:uniontype<int,string>,b:binary>"
+    )
+    elements = [{"topic": "own", "at": -1, "b": "ff"}, {"m": {"k": [5, -999]}, "u": "7"}]
+    log = log_of(spark, elements, {"at": -1001, "u": 7})
     typed = partial(json_to_table, record_type=kind)
     archive = written(spark, tmp_path / "a b+é%20", file_format, log, route=chain(typed, partition_by_offset))
-    expected, found = (df.select("msg_offset", "element_no", "record").collect() for df in (typed(log), archive.read(kind)))
+    columns = ("msg_offset", "element_no", "record")
+    expected, found = (df.select(*columns).collect() for df in (typed(log), archive.read(kind)))
     assert sorted(found) == sorted(expected)
     if isinstance(file_format, OrcFiles):
         assert pyarrow.orc.ORCFile(Path(archive.root.path, f"{NAME}.orc")).compression == "ZLIB"
@@ -142,7 +149,8 @@ def test_a_listing_has_markers_and_empty_files_at_every_depth(spark, tmp_path):
     for path, size in paths.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(bytes(size))
-    assert sorted(list_objects(spark, Folder.of(spark, str(tmp_path))).drop("modified_at").collect()) == sorted(paths.items())
+    listing = list_objects(spark, Folder.of(spark, str(tmp_path)))
+    assert sorted(listing.drop("modified_at").collect()) == sorted(paths.items())
 
 
 def test_a_failed_write_leaves_nothing_behind(tmp_path):

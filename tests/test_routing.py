@@ -39,7 +39,8 @@ def test_time_folders(spark, layout, expected):
 
 @pytest.mark.parametrize(("default", "unmapped"), [("raw", "raw/2014-07-31"), (None, "2014-07-31")])
 def test_mapped_prefixes(spark, default, unmapped):
-    timed = late_evening(spark, {"kind": "total"}, {"kind": "view"}, {}, {"kind": "total", "t": "?"}, {"kind": "total", "t": None})
+    total = {"kind": "total"}
+    timed = late_evening(spark, total, {"kind": "view"}, {}, total | {"t": "?"}, total | {"t": None})
     routed = routing.partition_by_mapping(timed, "kind", {"total": "summary"}, default)
     expected = ["summary/2014-07-31", unmapped, "raw/1970-01-01", "raw/1970-01-01", "summary/2024-11-05"]
     assert folders(routing.partition_by_time(routed, INDIAN_DATES, undated="raw/1970-01-01")) == expected
@@ -52,13 +53,14 @@ def test_steps_give_folders_in_their_order(spark):
 
 
 def test_a_python_router_fails_one_message_at_a_time(spark):
-    routed = routing.partition_by_function(log_of(spark, "4", "0", None), lambda m: [m["topic"], 8 // int(m["payload"])])
+    log = log_of(spark, "4", "0", None)
+    routed = routing.partition_by_function(log, lambda m: [m["topic"], 8 // int(m["payload"])])
     assert folders(routed) == ["t/2", None, None]
     assert "zero" in in_order(routed, "error")[1]
 
 
 def test_any_text_becomes_one_visible_and_distinct_level(spark):
-    texts = ["a", "A", "a/b", "a%2Fb", "a b", "a+b", "_a", ".a", "a_", ".", "..", "é", "\n", "a\n", "*", "{a}", "dt=1", "~"]
+    texts = [*"a A a/b a%2Fb a+b _a .a a_ . .. é * {a} dt=1 ~".split(), "a b", "\n", "a\n"]
     shortened = ["", "長" * 100, "長" * 101, "x" * 201]
     table = table_of(spark, list(enumerate(texts + shortened)), "msg_offset bigint, text string")
     escaped = table.withColumn("name", escape_level(F.col("text")))
@@ -69,7 +71,7 @@ def test_any_text_becomes_one_visible_and_distinct_level(spark):
 
 
 def named(spark, segments, topic="t", **options):
-    schema = "topic string, partition_no bigint, segments array<string>, generation int, batch_offset bigint, clock_ms bigint"
+    schema = "topic string, partition_no long, segments array<string>, generation int, batch_offset long, clock_ms long"
     return with_file_path(table_of(spark, [(topic, 0, segments, 10, 100, NOW)], schema), ".gz", **options).first().path
 
 
@@ -91,7 +93,8 @@ def test_destinations(spark):
     assert named(spark, ["dt=2024-10-31"], "own", destinations=places).startswith("special/own/")
     assert named(spark, ["x", "dt=2024-11-01"], "own", destinations=places).startswith("new/own/")
     assert named(spark, ["offset=0"], destinations=places) is None
-    assert named(spark, ["a"], destinations=Destinations("lake", spread=True)).startswith(f"{md5(b't/a')[:4]}/lake/t/a/")
+    spread = Destinations("lake", spread=True)
+    assert named(spark, ["a"], destinations=spread).startswith(f"{md5(b't/a')[:4]}/lake/t/a/")
 
 
 @pytest.mark.parametrize(

@@ -116,7 +116,8 @@ def test_nothing_is_retired_if_the_rebuilt_files_are_wrong(spark, archive):
     log = table_of(spark, events(range(5)))
     ingest(archive, log, WRONG_ZONE)
     with pytest.raises(maintenance.VerificationFailed):
-        maintenance.backfill(Archive(spark, archive.root.uri, LosingARecord()), log, replace(DAILY, generation=2), SPOILED, NOW)
+        faulty = Archive(spark, archive.root.uri, LosingARecord())
+        maintenance.backfill(faulty, log, replace(DAILY, generation=2), SPOILED, NOW)
     assert archive.retired_files().isEmpty()
 
 
@@ -155,7 +156,8 @@ def test_merging_a_log_into_its_sound_backup_changes_nothing(spark, archive):
 
 
 def test_a_migration_lists_the_files_it_sets_aside(spark, archive, tmp_path):
-    store, contents = Folder.of(spark, str(tmp_path / "old")), {"r/t/f/1_0_5.log": b"{}\n\n", "r/t/f/1_0_7.log": b"{}\n{"}
+    store = Folder.of(spark, str(tmp_path / "old"))
+    contents = {"r/t/f/1_0_5.log": b"{}\n\n", "r/t/f/1_0_7.log": b"{}\n{"}
     unpack_files(table_of(spark, contents.items(), "path string, content binary"), store)
     migrate(archive, read_by_extension(data_files(list_objects(spark, store)), store, TEXT_EXTENSIONS), DAILY)
     assert (stored_offsets(archive), in_order(archive.quarantine(), "msg_offset")) == ([5], [6])
