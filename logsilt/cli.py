@@ -17,6 +17,7 @@ from logsilt.model import MESSAGE
 from logsilt.operators import audits
 from logsilt.operators.decoding import topics_of
 from logsilt.operators.listing import FOLDER, data_files, markers
+from logsilt.operators.messages import Subscription, select_topics
 from logsilt.operators.progress import lag_metrics, shard_progress
 from logsilt.operators.side_tables import SideTable
 from logsilt.plans.index import PLANS
@@ -61,12 +62,16 @@ def finalize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def lag(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Report how far groups are behind the producers."""
     groups = _groups(spark, options, options.group)
-    return lag_metrics(union_all(shard_progress(*_log_and_commits(g), g.spec.timed) for g in groups), options.now)
+    progress = union_all(shard_progress(*_log_and_commits(group), group.spec.timed) for group in groups)
+    return lag_metrics(select_topics(progress, Subscription(exclude=options.exclude)), options.now)
 
 
 def verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check a group's files for miscounted batches and for doubled or missing offsets."""
-    return audits.verify(_records(_group(spark, options)), options.topic, options.expected_total)
+    records = _records(_group(spark, options), options.topic)
+    if options.offsets:
+        return audits.audit_offset_range(records, *options.offsets).withColumn("passed", F.col("bad_batches") == 0)
+    return audits.verify(records, expected_total=options.expected_total)
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -144,10 +149,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add(archive, groups="any")("--trigger-seconds", type=float, help="keep running, and look for messages this often")
     add(finalize)
-    add(lag, groups="any")
+    add(lag, groups="any")("--exclude", help="leave out topics that match this pattern")
     option = add(verify)
     option("--topic")
     option("--expected-total", type=int, help="fail unless this many records are found")
+    option("--offsets", type=int, nargs=2, metavar=("START", "END"), help="only count the batches covering these")
     add(audit)
     add(show)("--topic")
     option = add(reset)
@@ -188,8 +194,8 @@ def _stored(group: Group, topic: str | None = None) -> list[DataFrame]:
     return [group.archive.read(kind, topics_of(entry, types) & chosen) for entry, kind in types.items()]
 
 
-def _records(group: Group) -> DataFrame:
-    return union_all(audits.as_records(stored, group.archive.root.name) for stored in _stored(group))
+def _records(group: Group, topic: str | None = None) -> DataFrame:
+    return union_all(audits.as_records(stored, group.archive.root.name) for stored in _stored(group, topic))
 
 
 def _message_records(group: Group) -> DataFrame:

@@ -11,7 +11,7 @@ from logsilt.model import MESSAGE, SHARD
 from logsilt.operators.batching import assign_batches
 from logsilt.operators.messages import split_rejects
 from logsilt.operators.naming import collisions
-from logsilt.operators.offsets import n_offsets, offset_sets
+from logsilt.operators.offsets import n_offsets, offset_sets, offset_word
 from logsilt.operators.side_tables import SideTable
 from logsilt.session import checkpointed, in_parallel, union_all
 from logsilt.sinks.archive import Archive
@@ -148,5 +148,11 @@ def _in_closed_batches(
         F.coalesce(F.max("size"), F.lit(0)).alias("n_bytes"), F.min("ms").alias("min_ms"), F.max("ms").alias("max_ms")
     )
     closed = assign_batches(items, spec.limits).where("closed")
-    labels = checkpointed(closed.selectExpr(*MESSAGE, "coalesce(previous_close + 1, -1) AS batch"))
-    return offset_sets(labels, _BATCH), [table.join(labels, list(MESSAGE)) for table in tables]
+    labels = closed.withColumn("batch", F.expr("coalesce(previous_close + 1, -1)"))
+    sets = SideTable(checkpointed(offset_sets(labels, _BATCH)))
+
+    def labelled(table: DataFrame) -> DataFrame:
+        nearby = sets.join_to(table.withColumn("word", offset_word()), [*SHARD, "word"], "inner")
+        return nearby.where("msg_offset BETWEEN first_offset AND last_offset").select(*table.columns, "batch")
+
+    return sets.rows, list(map(labelled, tables))

@@ -91,4 +91,4 @@ def _probed(folders: DataFrame, root: Folder) -> DataFrame:
             yield batch.append_column("present", pa.array(present)).append_column("marked", pa.array(marked))
 
     schema = StructType([*folders.schema, *StructType.fromDDL("present boolean, marked boolean")])
-    return spread(folders, "path").mapInArrow(probe, schema)
+    return spread(folders).mapInArrow(probe, schema)

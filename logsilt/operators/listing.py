@@ -26,16 +26,15 @@ _TIME_FOLDERS = {
 
 def with_file_columns(df: DataFrame) -> DataFrame:
     """Add ``is_data``, and the parts of each data file's ``path``; for other objects they are null."""
-    path, name = F.col("path"), F.col("_name")
+    path, name, numbers = F.col("path"), F.col("_name"), F.col("_numbers")
     stem = F.substring_index(name, ".", 1)
-    numbers = [F.split_part(stem, F.lit("_"), F.lit(place)).try_cast("bigint") for place in (1, 2, 3)]
-    parts = (*_folder_parts(parent_of(path)), *numbers, F.substr(name, F.length(stem) + 1))
+    digits = (F.substring_index(F.substring_index(stem, "_", place), "_", -1) for place in (1, 2, 3))
     named = df.withColumn("_name", F.when(whole_match(path, _DATA_PATH), F.substring_index(path, "/", -1)))
-    parsed = named.withColumn("_file", once(F.struct(*(part.alias(n) for part, n in zip(parts, FILE_COLUMNS)))))
-    is_data = F.isnotnull("_file.generation") & F.isnotnull("_file.partition_no") & F.isnotnull("_file.batch_offset")
-    return parsed.select(
-        *df.columns, is_data.alias("is_data"), *(F.when(is_data, F.col(f"_file.{n}")).alias(n) for n in FILE_COLUMNS)
-    )
+    parsed = named.withColumn("_numbers", once(F.array(*(number.try_cast("bigint") for number in digits))))
+    is_data = numbers[0].isNotNull() & numbers[1].isNotNull() & numbers[2].isNotNull()
+    parts = (*_folder_parts(path), numbers[0], numbers[1], numbers[2], F.substr(name, F.length(stem) + 1))
+    known = (F.when(is_data, part).alias(column) for part, column in zip(parts, FILE_COLUMNS))
+    return parsed.select(*df.columns, is_data.alias("is_data"), *known)
 
 
 def data_files(df: DataFrame, *roots: str) -> DataFrame:
@@ -48,18 +47,16 @@ def data_files(df: DataFrame, *roots: str) -> DataFrame:
 def markers(listing: DataFrame) -> DataFrame:
     """The folders that are marked complete, with the time they were ``marked_at``."""
     found = listing.where(F.col("path").endswith(f"/{MARKER}") & F.col("path").rlike(r"\A(?:[^/]+/){3,}[^/]+\z"))
-    return found.select(*_folder_parts(parent_of(F.col("path"))), F.col("modified_at").alias("marked_at"))
+    return found.select(*_folder_parts(F.col("path")), F.col("modified_at").alias("marked_at"))
 
 
 def folder_states(listing: DataFrame, root: str) -> DataFrame:
     """Every folder of a root that has any object below it, and whether it is ``marked``."""
     path = F.col("path")
-    parents = listing.where(_in_roots([root])).groupBy(parent_of(path).alias("parent"))
+    _, topic, own = _folder_parts(path)
+    parents = listing.where(_in_roots([root])).groupBy(topic, own.alias("own"))
     holders = parents.agg(F.bool_or(path.endswith(f"/{MARKER}")).alias("holds_marker"))
-    _, topic, own = _folder_parts(F.col("parent"))
-    folders = holders.select(topic, own.alias("own"), "holds_marker").withColumn(
-        "folder", F.explode(with_ancestors(F.col("own")))
-    )
+    folders = holders.withColumn("folder", F.explode(with_ancestors(F.col("own"))))
     return folders.groupBy("topic", "folder").agg(F.expr("bool_or(holds_marker AND folder = own)").alias("marked"))
 
 
@@ -117,9 +114,9 @@ def _in_roots(roots: Iterable[str]) -> Column:
     return reduce(or_, (F.col("path").startswith(f"{root}/") for root in roots))
 
 
-def _folder_parts(location: Column) -> tuple[Column, Column, Column]:
+def _folder_parts(path: Column) -> tuple[Column, Column, Column]:
     return (
-        F.substring_index(location, "/", 1).alias("root"),
-        F.split_part(location, F.lit("/"), F.lit(2)).alias("topic"),
-        below(location, 2).alias("folder"),
+        F.substring_index(path, "/", 1).alias("root"),
+        F.substring_index(F.substring_index(path, "/", 2), "/", -1).alias("topic"),
+        below(parent_of(path), 2).alias("folder"),
     )

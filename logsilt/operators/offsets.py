@@ -44,12 +44,17 @@ def only_committed(log: DataFrame, counts: SideTable) -> DataFrame:
     return with_committed(log, counts).where("is_committed").drop("is_committed")
 
 
+def offset_word() -> Column:
+    """The number of the run of 64 offsets that a message falls in."""
+    return F.shiftright("msg_offset", 6)
+
+
 def offset_sets(df: DataFrame, keys: Sequence[str] = SHARD) -> DataFrame:
     """The offsets of ``df`` as bitmaps: per ``word`` of 64 offsets, the ``bits`` that occur.
 
     Distinct offsets can be counted and remembered this way while shuffling one row in 64.
     """
-    return df.groupBy(*keys, _word().alias("word")).agg(
+    return df.groupBy(*keys, offset_word().alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(msg_offset % 64))")).alias("bits"),
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
@@ -64,10 +69,11 @@ def n_offsets() -> Column:
 
 def skip_seen(log: DataFrame, seen: DataFrame) -> DataFrame:
     """The rows whose offsets are not in the ``offset_sets`` seen before, whatever order they came in."""
-    spans = SideTable(log.groupBy(*SHARD).agg(F.min(_word()).alias("low"), F.max(_word()).alias("high")))
+    keyed = log.withColumn("word", offset_word())
+    spans = SideTable(keyed.groupBy(*SHARD).agg(F.min("word").alias("low"), F.max("word").alias("high")))
     nearby = spans.join_to(seen, SHARD, "inner", salt_by="word").where("word BETWEEN low AND high")
     words = SideTable(nearby.groupBy(*SHARD, "word").agg(F.bit_or("bits").alias("bits")))
-    joined = words.join_to(log.withColumn("word", _word()), [*SHARD, "word"])
+    joined = words.join_to(keyed, [*SHARD, "word"])
     return joined.where("bits IS NULL OR getbit(bits, int(msg_offset % 64)) = 0").select(*log.columns)
 
 
@@ -104,7 +110,3 @@ def start_positions(log: DataFrame, commits: DataFrame) -> DataFrame:
         F.when(resumes, F.col("n_uncommitted")).when(earliest, F.col("n_messages")).otherwise(0).alias("n_pending"),
         F.when(count < low, low - count).otherwise(0).alias("lost_offsets"),
     )
-
-
-def _word() -> Column:
-    return F.shiftright("msg_offset", 6)

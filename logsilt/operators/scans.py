@@ -40,7 +40,7 @@ def carry_forward(
     Negate the position to look ahead instead.
     """
     block = [*keys, "_block"]
-    blocked = df.withColumn("_block", F.shiftright(position, block_bits(df)))
+    blocked = checkpointed(df).withColumn("_block", F.shiftright(position, block_bits(df)))
     edges = blocked.groupBy(*block).agg(
         *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in values.items())
     )

@@ -14,7 +14,6 @@ from logsilt.operators.messages import per_message
 from logsilt.operators.naming import Destinations, PathTemplate, collisions, hash_prefix, stable_hex
 from logsilt.operators.side_tables import SideTable
 from logsilt.plans import SNAPSHOT_MS
-from logsilt.session import checkpointed
 from logsilt.sources.tables import read_log, read_table
 
 DATED_NAMES = "{topic}/{partition}/{currentDate}_{currentTime}_{generation}_{kafkaPartition}_{fmOffset}"
@@ -46,7 +45,7 @@ def locate_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which file of the backup, and of the hourly archive, should hold each message."""
     timed = per_message(time_from_json(read_log(spark, data_dir)), event_ms=F.col("event_ms"))
     folders = F.create_map(F.lit("backup"), offset_folder(), F.lit("hourly"), HOURS.folder(F.col("event_ms")))
-    lookups = checkpointed(timed).select(*MESSAGE, F.explode(folders).alias("root", "folder")).dropna(subset="folder")
+    lookups = timed.select(*MESSAGE, F.explode(folders).alias("root", "folder")).dropna(subset="folder")
     return locate.locate_offsets(lookups, data_files(_listing(spark, data_dir), "backup", "hourly"))
 
 

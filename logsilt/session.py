@@ -107,7 +107,7 @@ def in_parallel(spark: SparkSession, action: Callable, items: Collection) -> lis
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores. For file work, whose cost the rows' own size does not show."""
+    """Deal rows out over all cores, evenly or by ``keys``. For file work, whose cost their size does not show."""
     spark = df.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(tasks, *keys)

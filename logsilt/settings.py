@@ -153,6 +153,7 @@ _STEP_ARGUMENTS = {
     "layout": _from_table(TimeLayout),
     "record_type": declared_type,
     "descriptors": lambda path: Path(path).read_bytes(),
+    "schemas": lambda by_id: {int(schema_id): definition for schema_id, definition in by_id.items()},
     "decoder": _imported,
     "router": _imported,
 }

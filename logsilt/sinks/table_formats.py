@@ -52,7 +52,7 @@ class _SparkFiles:
                 elif written or not root.exists(path):
                     raise OSError(f"expected one staged file for {path}, found {len(written)}")
 
-            for_each_row(spread(files.select("file_no", "path"), "file_no"), publish)
+            for_each_row(spread(files.select("file_no", "path")), publish)
 
     def read(self, files: DataFrame, root: Folder, record_type: T.StructType | None = None) -> DataFrame:
         if record_type is None:

@@ -1,7 +1,5 @@
 """Reading archive files inside tasks, for formats or checks that Spark's file sources lack."""
 
-import gzip
-import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
@@ -22,13 +20,10 @@ DAMAGED = -1
 _CHUNK_BYTES = 8 * 2**20
 _RECORD_OVERHEAD_BYTES = 200
 _CHUNKS_HELD = 8
-# Failures of the store itself are not among these: they fail the task, which Spark then runs again.
-_DAMAGE = (ValueError, EOFError, RecursionError, zlib.error, gzip.BadGzipFile)
-_BZIP2_DAMAGE = "Invalid data stream"
 
 
 class DamagedFile(Exception):
-    """A file that cannot be read to its end."""
+    """A file's content cannot be read to its end. A failure of the store is not damage: Spark retries that."""
 
 
 def read_in_tasks(
@@ -51,10 +46,8 @@ def read_in_tasks(
             numbered = ((number, *record) for number, record in enumerate(records_of(stream)))
             try:
                 yield from _by_size((record, len(record[-1]) + _RECORD_OVERHEAD_BYTES) for record in numbered)
-            except (*_DAMAGE, OSError) as error:
-                if isinstance(error, _DAMAGE) or str(error) == _BZIP2_DAMAGE:
-                    raise DamagedFile(f"{path}: {error}") from error
-                raise
+            except (ValueError, RecursionError) as error:
+                raise DamagedFile(f"{path}: {error}") from error
 
     def all_or_nothing(path: str) -> Iterable[tuple[list, int]]:
         reading = chunks(path)
@@ -73,7 +66,11 @@ def read_in_tasks(
                 owners, records = zip(*group)
                 yield batch.take(list(owners)).append_column("records", pa.array(records, arrow_type))
 
-    chunked = spread(files, "path").mapInArrow(read, StructType([*files.schema, StructField("records", chunk_type)]))
+    # Spark would take the records to be as small as the list of files, and broadcast them in a join.
+    # An empty relation of unknown size makes the estimate unknown too.
+    spark = files.sparkSession
+    unsized = files.unionByName(spark.createDataFrame(spark.sparkContext.emptyRDD(), files.schema))
+    chunked = spread(unsized).mapInArrow(read, StructType([*files.schema, StructField("records", chunk_type)]))
     return chunked.select(*files.columns, F.inline("records"))
 
 

@@ -42,5 +42,5 @@ def list_objects(spark: SparkSession, store: Folder, below: str = "", fan_out_le
 
     nothing = F.lit(None).cast("bigint")
     start = spark.range(1, numPartitions=1).select(F.lit(below), nothing, nothing).toDF(*_ENTRY.names)
-    files = expanded(spread(expanded(start, upper_levels), "path"), lower_levels)
+    files = expanded(spread(expanded(start, upper_levels)), lower_levels)
     return files.select("path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"))

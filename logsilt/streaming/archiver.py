@@ -45,6 +45,7 @@ class StreamArchiver:
                 # Spark runs no micro-batch while the source is idle, but pending files still age.
                 self._flush()
         finally:
+            self._await_micro_batch()
             query.stop()
         if failure := query.exception():
             raise failure
@@ -54,6 +55,10 @@ class StreamArchiver:
         """Ask ``run`` to end in good order. Any thread or signal handler may call this."""
         self._stopping.set()
 
+    def _await_micro_batch(self) -> None:
+        with self._busy:
+            return
+
     def _take(self, batch: DataFrame) -> None:
         batch = on_all_cores(batch)
         with self._busy, cached(batch):

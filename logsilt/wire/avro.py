@@ -15,6 +15,7 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import types as T
 
+from logsilt.wire.compression import unpacked, unsnappy
 from logsilt.wire.cursor import Cursor
 
 Reader = Callable[[Cursor], object]
@@ -47,7 +48,7 @@ _BLOCK_CODECS = {
     b"deflate": lambda data: zlib.decompress(data, wbits=-15),
     b"bzip2": bz2.decompress,
     b"xz": lzma.decompress,
-    b"snappy": lambda data: pa.decompress(data[:-4], Cursor(data).varint(), "snappy", asbytes=True),
+    b"snappy": lambda data: unsnappy(data[:-4]),
     b"zstandard": lambda data: pa.input_stream(pa.py_buffer(data), compression="zstd").read(),
 }
 
@@ -118,7 +119,7 @@ def read_container(stream: BinaryIO, reader: dict) -> Iterator[dict]:
         count, packed = _below(cursor.zigzag(first), 2**31), cursor.take(cursor.zigzag())
         if cursor.take(16) != sync:
             raise ValueError("block without its sync marker")
-        block = Cursor.unpacking(packed, decompress)
+        block = Cursor(unpacked(decompress, packed))
         yield from (record(block) for _ in range(count))
 
 

@@ -2,7 +2,6 @@
 
 import io
 import struct
-from collections.abc import Callable
 from typing import BinaryIO
 
 _CHUNK_BYTES = 1 << 24
@@ -14,16 +13,6 @@ class Cursor:
     def __init__(self, source: bytes | BinaryIO):
         self.read = (io.BytesIO(source) if isinstance(source, bytes) else source).read
 
-    @classmethod
-    def unpacking(cls, packed: bytes, decompress: Callable[[bytes], bytes]) -> "Cursor":
-        """The start of a compressed block. Each codec has its own exception for damage."""
-        try:
-            return cls(decompress(packed))
-        except MemoryError:
-            raise
-        except Exception as error:
-            raise ValueError(f"damaged block: {error}") from error
-
     def take(self, count: int) -> bytes:
         """Exactly ``count`` bytes."""
         if count > _CHUNK_BYTES:

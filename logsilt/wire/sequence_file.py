@@ -3,47 +3,17 @@
 Spark's own SequenceFile calls can neither name a file nor tell which file a record came from.
 """
 
-import bz2
-import gzip
 import struct
-import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import BinaryIO
 
-import pyarrow as pa
-
+from logsilt.wire.compression import CODECS
 from logsilt.wire.cursor import Cursor
 
 _LONG, _BYTES = b"org.apache.hadoop.io.LongWritable", b"org.apache.hadoop.io.BytesWritable"
-_CODEC_PACKAGE = b"org.apache.hadoop.io.compress."
+_CODEC_PACKAGE = "org.apache.hadoop.io.compress."
 _SYNC_FOLLOWS = struct.pack(">i", -1)
 _BLOCK_BYTES = 1_000_000
-_SNAPPY_CHUNK_BYTES = 1 << 17
-
-
-def _snappy(data: bytes) -> bytes:
-    chunks = (data[at : at + _SNAPPY_CHUNK_BYTES] for at in range(0, len(data), _SNAPPY_CHUNK_BYTES))
-    return b"".join(struct.pack(">i", len(c)) + _sized(pa.compress(c, "snappy", asbytes=True)) for c in chunks)
-
-
-def _unsnappy(data: bytes) -> bytes:
-    cursor, plain = Cursor(data), bytearray()
-    while length := cursor.take_or_end(4):
-        end = len(plain) + int.from_bytes(length)
-        while len(plain) < end:
-            packed = cursor.take(cursor.number(">i"))
-            plain += pa.decompress(packed, Cursor(packed).varint(), "snappy", asbytes=True)
-    return bytes(plain)
-
-
-# Codecs by name: Hadoop's class, and the way there and back.
-CODECS = {
-    "deflate": (b"DefaultCodec", zlib.compress, zlib.decompress),
-    "gzip": (b"GzipCodec", partial(gzip.compress, compresslevel=6, mtime=0), gzip.decompress),
-    "bzip2": (b"BZip2Codec", bz2.compress, bz2.decompress),
-    "snappy": (b"SnappyCodec", _snappy, _unsnappy),
-}
 
 
 def write_records(
@@ -51,7 +21,7 @@ def write_records(
 ) -> None:
     """Write (key, value) records, block-compressed if there is a codec. ``sync`` is any 16 bytes."""
     stream.write(b"SEQ\x06" + _text(_LONG if long_keys else _BYTES) + _text(_BYTES))
-    stream.write(b"\x01\x01" + _text(_CODEC_PACKAGE + CODECS[codec][0]) if codec else b"\x00\x00")
+    stream.write(b"\x01\x01" + _text((_CODEC_PACKAGE + CODECS[codec].hadoop_class).encode()) if codec else b"\x00\x00")
     stream.write(struct.pack(">i", 0) + sync)
     serialize_key = struct.Struct(">q").pack if long_keys else _sized
     for number, (keys, values) in enumerate(_blocks((serialize_key(key), _sized(value)) for key, value in records)):
@@ -60,7 +30,7 @@ def write_records(
             parts.append(_vint(len(keys)))
             for column in (keys, values):
                 lengths = b"".join(_vint(len(item)) for item in column)
-                parts += [_text(CODECS[codec][1](data)) for data in (lengths, b"".join(column))]
+                parts += [_text(b"".join(CODECS[codec].compress([data]))) for data in (lengths, b"".join(column))]
         else:
             for key, value in zip(keys, values):
                 parts += (struct.pack(">ii", len(key) + len(value), len(key)), key, value)
@@ -73,30 +43,27 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[int | bytes, bytes]]:
     if cursor.take(4) != b"SEQ\x06":
         raise ValueError("not a SequenceFile")
     key_class, value_class, (compressed, in_blocks) = _read_text(cursor), _read_text(cursor), cursor.take(2)
-    known = {_CODEC_PACKAGE + name: decompress for name, _, decompress in CODECS.values()}
-    decompress = known.get(_read_text(cursor)) if compressed else bytes
-    if key_class not in (_LONG, _BYTES) or value_class != _BYTES or decompress is None:
+    codec_class = _read_text(cursor).decode().removeprefix(_CODEC_PACKAGE) if compressed else ""
+    codec = next((codec for codec in CODECS.values() if codec.hadoop_class == codec_class), None)
+    if key_class not in (_LONG, _BYTES) or value_class != _BYTES or codec is None:
         raise ValueError("unsupported key, value or codec class")
     for _ in range(2 * cursor.number(">i")):
         _read_text(cursor)
-    sync = cursor.take(16)
+    sync, key_of = cursor.take(16), _long if key_class == _LONG else _unsized
 
-    def key_of(data: bytes) -> int | bytes:
-        if key_class == _LONG and len(data) != 8:
-            raise ValueError("a key of the wrong length")
-        return int.from_bytes(data, signed=True) if key_class == _LONG else _unsized(data)
+    def plain(packed: bytes) -> bytes:
+        return b"".join(codec.decompress(Cursor(packed)))
 
     while length := cursor.take_or_end(4):
         if length != _SYNC_FOLLOWS and not in_blocks:
             record = cursor.take(4 + int.from_bytes(length))
             key_end = 4 + int.from_bytes(record[:4])
-            value = Cursor.unpacking(record[key_end:], decompress).read() if compressed else record[key_end:]
-            yield key_of(record[4:key_end]), _unsized(value)
+            yield key_of(record[4:key_end]), _unsized(plain(record[key_end:]) if compressed else record[key_end:])
         elif length + cursor.take(16) != _SYNC_FOLLOWS + sync:
             raise ValueError("wrong sync marker")
         elif in_blocks:
             count = _read_vint(cursor)
-            key_sizes, keys, sizes, values = (Cursor.unpacking(_read_text(cursor), decompress) for _ in range(4))
+            key_sizes, keys, sizes, values = (Cursor(plain(_read_text(cursor))) for _ in range(4))
             for _ in range(count):
                 yield key_of(keys.take(_read_vint(key_sizes))), _unsized(values.take(_read_vint(sizes)))
 
@@ -114,6 +81,12 @@ def _blocks(records: Iterable[tuple[bytes, bytes]]) -> Iterator[tuple[list[bytes
         yield keys, values
 
 
+def _long(data: bytes) -> int:
+    if len(data) != 8:
+        raise ValueError("a key of the wrong length")
+    return int.from_bytes(data, signed=True)
+
+
 def _sized(data: bytes) -> bytes:
     return len(data).to_bytes(4) + data
 

@@ -11,7 +11,8 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # Tests are short jobs, for which the optimizing compiler costs more than it gains.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",

@@ -1,17 +1,42 @@
 """Making jobs die at chosen moments."""
 
+import sys
+from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.ledger import Ledger
+from logsilt.storage import Folder
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Crash(Exception):
     pass
 
 
+class FlakyFolder(Folder):
+    """A store on which every task dies once, right after it has put its first file in place."""
+
+    @contextmanager
+    def create(self, path):
+        with super().create(path) as stream:
+            yield stream
+        self._die_on_first_attempt()
+
+    def move(self, source, target):
+        super().move(source, target)
+        self._die_on_first_attempt()
+
+    def _die_on_first_attempt(self):
+        if TaskContext.get().attemptNumber() == 0:
+            self.touch("_died")
+            raise OSError("executor lost")
+
+
 def crashing(moment):
     """A context in which jobs die before or while ``publishing``, or before or after ``committing``."""
     publish, seal = Archive.publish, Ledger._seal

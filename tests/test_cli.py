@@ -55,6 +55,7 @@ def test_groups_run_on_their_own_and_report_their_lag(spark, run, tmp_path):
     assert [row.content for row in run("show", "--group", "typed")[1]] == [f'{{"n":{n}}}' for n in range(3)]
     assert [run("verify", "--group", "backup", "--expected-total", total)[0] for total in ("6", "7")] == [0, 1]
     assert run("verify", "--group", "backup", "--topic", "other", "--expected-total", "6")[0] == 1
+    assert run("verify", "--group", "backup", "--offsets", "4", "9") == (0, [("backup", "t", 0, 3, 3, 1, 3, 0, True)])
 
     assert run("reset", "--group", "backup", "--topic", "t", "--partition", "0") == (0, [])
     groups = load_groups(spark, tomllib.loads((tmp_path / "settings.toml").read_text()))

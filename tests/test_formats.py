@@ -83,8 +83,8 @@ def test_keys_and_broker_times_survive_in_any_combination(spark, tmp_path):
     ("file_format", "ending", "unpack"),
     [
         (TextFiles(b""), "", bytes),
-        (TextFiles(b"\x1e", "gzip"), ".gz", gzip.decompress),
-        (TextFiles(b"\n", "bzip2", extension=".log"), ".log", bz2.decompress),
+        (TextFiles(b"\x1e", compression="gzip"), ".gz", gzip.decompress),
+        (TextFiles(compression="bzip2", extension=".log"), ".log", bz2.decompress),
     ],
 )
 def test_text_files_hold_payloads_byte_for_byte_in_offset_order(strained, tmp_path, file_format, ending, unpack):
@@ -95,6 +95,14 @@ def test_text_files_hold_payloads_byte_for_byte_in_offset_order(strained, tmp_pa
     assert b"".join(piece + file_format.delimiter for piece in in_order(archive.read(), "payload")) == expected
 
 
+@pytest.mark.parametrize("codec", ["deflate", "snappy"])
+def test_hadoop_reads_our_compressed_text(spark, tmp_path, codec):
+    lines = ["short", "long" * 100_000]
+    archive = written(spark, tmp_path, TextFiles(compression=codec), log_of(spark, *lines))
+    assert [row.value for row in spark.read.text(archive.root.uri_of("t/offset=0")).collect()] == lines
+    assert in_order(archive.read(), "string(payload)") == lines
+
+
 def test_damage_at_the_end_of_a_long_file_withholds_all_of_it(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(file_source, "_CHUNK_BYTES", 1_000)
     put(tmp_path, "1_0_100", b"line\n" * 500)
@@ -105,7 +113,7 @@ def test_damage_at_the_end_of_a_long_file_withholds_all_of_it(spark, tmp_path, m
         found_in(spark, tmp_path, TextFiles()).collect()
 
 
-@pytest.mark.parametrize("codec", ["gzip", "bzip2"])
+@pytest.mark.parametrize("codec", ["deflate", "gzip", "bzip2", "snappy"])
 def test_foreign_content_counts_as_damage_under_any_codec(spark, tmp_path, codec):
     put(tmp_path, "1_0_0", b"<error/>")
     assert in_order(found_in(spark, tmp_path, TextFiles(compression=codec, report_damage=True)), "record_no") == [-1]
