@@ -103,6 +103,7 @@ def reset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild folders of a group from a backup group, and list the files that are retired."""
     group, backup = _groups(spark, options, [options.group, options.backup_group])
+    maintenance.check_backup_covers(group.archive, backup.archive)
     messages = maintenance.as_messages(data_files(_message_records(backup)))
     spec = replace(group.spec, generation=options.generation)
     maintenance.backfill(group.archive, messages, spec, options.folder, options.now)
@@ -184,7 +185,7 @@ def _group(spark: SparkSession, options: argparse.Namespace) -> Group:
 
 
 def _log_and_commits(group: Group) -> tuple[DataFrame, DataFrame]:
-    counts = group.archive.offsets().where(F.col("consumer_group") == group.archive.group)
+    counts = group.archive.counts()
     return group.source.read_from(counts), counts.withColumnRenamed("committed_count", "next_offset")
 
 

@@ -32,6 +32,8 @@ def ingest(
 
     ``in_order`` promises that later runs bring no offsets below those of earlier ones, except as
     redeliveries. Without it the archive remembers each consumed offset, at one bit apiece.
+
+    ``log`` is read twice, so it must not grow in between. Files and micro-batches do not.
     """
     run = Run(archive, spec, wall_clock_ms() if now_ms is None else now_ms, in_order)
     fresh = run.unconsumed(select_topics(log, spec.subscription))

@@ -50,8 +50,7 @@ def backfill(archive: Archive, backup: DataFrame, spec: ArchiveSpec, folders: Se
     Give ``spec`` a new generation, so that the old files stay whole until the new ones are checked.
     """
     ledger, before = archive.ledger(), archive.files().where(F.col("folder").isin(*folders))
-    counts = SideTable(archive.offsets().where(F.col("consumer_group") == archive.group))
-    routed = spec.routed(only_committed(backup, counts), now_ms)
+    routed = spec.routed(only_committed(backup, SideTable(archive.counts())), now_ms)
     tables = [split_rejects(table)[0].where(F.array_join("segments", "/").isin(*folders)) for table in routed]
     with cached(*tables):
         plan = FilePlan(archive, replace(spec, limits=None), tables, now_ms)
@@ -62,6 +61,14 @@ def backfill(archive: Archive, backup: DataFrame, spec: ArchiveSpec, folders: Se
     ledger.commit(files=plan.files(), retired=retired)
 
 
+def check_backup_covers(archive: Archive, backup: Archive) -> None:
+    """Fail if the backup's group is behind the archive's in any shard: a backfill would then lose messages."""
+    backed_up = backup.counts().withColumnRenamed("committed_count", "backed_up")
+    both = archive.counts().join(backed_up, list(SHARD), "left")
+    if behind := both.where("committed_count > coalesce(backed_up, 0)").first():
+        raise ValueError(f"the backup has not caught up in partition {behind.partition_no} of {behind.topic}")
+
+
 def replay_quarantine(archive: Archive, spec: ArchiveSpec, now_ms: int) -> None:
     """Run the quarantine through a corrected route, and move what it recovers into the archive."""
     ledger = archive.ledger()

@@ -61,11 +61,12 @@ def write_table(df: DataFrame, location: str) -> None:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor."""
     spark = df.sparkSession
-    scratch = Scratch(Folder.of(spark, shared_folder(spark)), "logsilt/checkpoints")
+    location = fresh_folder(spark, "checkpoint")
     if scope := _checkpoint_scope.get():
-        scope.enter_context(scratch)
-    write_table(df, f"{scratch.uri}/table")
-    return spark.read.schema(df.schema).parquet(f"{scratch.uri}/table")
+        scratch = scope.enter_context(Scratch(Folder.of(spark, shared_folder(spark)), "logsilt"))
+        location = f"{scratch.uri}/checkpoint"
+    write_table(df, location)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 @contextmanager

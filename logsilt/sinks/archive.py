@@ -10,6 +10,7 @@ from logsilt.model import GROUP_SHARD, LOG_SCHEMA, MESSAGE, SHARD_SCHEMA
 from logsilt.operators.error_budget import TALLY_SCHEMA
 from logsilt.operators.offsets import committed_offsets, without_offsets
 from logsilt.operators.side_tables import SideTable
+from logsilt.session import spread
 from logsilt.sinks.file_format import FileFormat
 from logsilt.sinks.ledger import Ledger
 from logsilt.sinks.raw_formats import SequenceFiles
@@ -43,12 +44,16 @@ class Archive:
         self.format = file_format or SequenceFiles()
 
     def ledger(self) -> Ledger:
-        return Ledger(self.spark, Folder(self.root.uri_of("_ledger")), _TABLES)
+        return Ledger(self.spark, self.root.child("_ledger"), _TABLES)
 
     def offsets(self) -> DataFrame:
         """The offset table: ``committed_count`` per group and shard."""
         return self.ledger().latest("offsets").select(*GROUP_SHARD, "committed_count")
 
+    def counts(self) -> DataFrame:
+        """This group's rows of the offset table."""
+        return self.offsets().where(F.col("consumer_group") == self.group)
+
     def commits(self) -> DataFrame:
         """A row per committed batch: its offsets, and how many were written, quarantined and filtered."""
         return self.ledger().history("commits").drop("entry_no")
@@ -85,9 +90,10 @@ class Archive:
 
         Files need distinct ``file_no``s. They count only once a commit lists them.
         """
-        placed = files.select(*dict.fromkeys([*on, "file_no", "path"])).join_to(rows, on, "inner", salt_by="msg_offset")
+        # This is the only shuffle of the payloads: the join, the sort and the dropping of copies all reuse it.
+        placed = files.select(*dict.fromkeys([*on, "file_no", "path"])).join_to(spread(rows, *on), on, "inner")
         order = order or [name for name in ("msg_offset", "element_no") if name in rows.columns]
-        self.format.write(placed, files.rows, self.root, order)
+        self.format.write(placed, files.rows, self.root, [*order, *on])
 
     def import_offsets(self, commits: DataFrame) -> None:
         """Take over the commits of another archiver. No count goes back."""

@@ -6,7 +6,6 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from logsilt.session import spread
 from logsilt.storage import Folder
 
 
@@ -16,16 +15,16 @@ class FileFormat(Protocol):
         """What file names end in: the configured extension, or else the format's or codec's own."""
 
     def write(self, rows: DataFrame, files: DataFrame, root: Folder, order: Sequence[str]) -> None:
-        """Write each of ``files``, replacing any of its name. Rows and files have a ``file_no`` and a ``path``."""
+        """Write each of ``files``, replacing any of its name.
+
+        Rows and files have a ``file_no`` and a ``path``, and all rows of a file are in one partition.
+        """
 
     def read(self, files: DataFrame, root: Folder, record_type: StructType | None = None) -> DataFrame:
         """A row per record of ``files``: their columns, and the stored message or typed ``record``."""
 
 
-def in_file_order(rows: DataFrame, order: Sequence[str], *content: Column | str) -> DataFrame:
-    """Bring each file's rows together, sorted by ``order``; rows that are equal in it are kept once.
-
-    This is the only shuffle that payloads go through: dropping copies reuses its partitioning and sort.
-    """
+def in_file_order(rows: DataFrame, order: Sequence[str], *content: Column) -> DataFrame:
+    """The ``content`` of each file's rows in ``order``, keeping one of the rows that are equal in it."""
     keys = ["file_no", *order]
-    return spread(rows.select(*keys, *content), "file_no").dropDuplicates(keys).sortWithinPartitions(*keys)
+    return rows.select(*dict.fromkeys([*keys, "path"]), *content).dropDuplicates(keys).sortWithinPartitions(*keys)

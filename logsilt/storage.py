@@ -4,8 +4,9 @@ import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from copy import copy
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -48,8 +49,11 @@ class Folder:
     def name(self) -> str:
         return posixpath.basename(self.path)
 
+    def child(self, path: str) -> "Folder":
+        return self._with_paths(lambda own: f"{own}/{path}")
+
     def parent(self) -> "Folder":
-        return Folder(posixpath.dirname(self.uri))
+        return self._with_paths(lambda own: own.rpartition("/")[0])
 
     def uri_of(self, path: str) -> str:
         return f"{self.uri}/{path}"
@@ -92,6 +96,11 @@ class Folder:
         self.make(posixpath.dirname(target))
         self._files.move(self._at(source), self._at(target))
 
+    def _with_paths(self, change: Callable[[str], str]) -> "Folder":
+        other = copy(self)
+        other.uri, other.path, other._base = map(change, (self.uri, self.path, self._base))
+        return other
+
     def _at(self, path: str) -> str:
         if ".." in path.split("/"):
             raise ValueError(f"{path!r} could lead outside {self.uri}")

@@ -20,7 +20,7 @@ from logsilt.operators.side_tables import SideTable
 from logsilt.session import in_parallel, union_all, write_table
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.ledger import Ledger
-from logsilt.storage import Folder, Scratch
+from logsilt.storage import Scratch
 
 # A row per delivery and pending file. One without segments stands for the delivery's consumed offsets.
 _PENDING = (
@@ -33,7 +33,7 @@ class Spool:
 
     def __init__(self, archive: Archive, spec: ArchiveSpec):
         self._archive, self._spec, self._spark = archive, spec, archive.spark
-        self._folder = Folder(archive.root.uri_of(f"_spool/{spec.generation}"))
+        self._folder = archive.root.child(f"_spool/{spec.generation}")
         self._own_deliveries: dict[str, Scratch] = {}
 
     def add(self, log: DataFrame, now_ms: int) -> None:

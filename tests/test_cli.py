@@ -58,6 +58,8 @@ def test_groups_run_on_their_own_and_report_their_lag(spark, run, tmp_path):
     assert run("verify", "--group", "backup", "--offsets", "4", "9") == (0, [("backup", "t", 0, 3, 3, 1, 3, 0, True)])
 
     assert run("reset", "--group", "backup", "--topic", "t", "--partition", "0") == (0, [])
+    with pytest.raises(ValueError, match="has not caught up"):
+        run("backfill", "--group", "daily", "--backup-group", "backup", "--folder", "any", "--generation", "2")
     groups = load_groups(spark, tomllib.loads((tmp_path / "settings.toml").read_text()))
     assert [counts_of(group.archive) for group in groups] == [{}, {("t", 0): 3}, {("t", 0): 3}]
 

@@ -11,10 +11,12 @@ from logsilt.operators.listing import data_files
 from logsilt.operators.messages import split_rejects
 from logsilt.plans.common import json_by_day
 from logsilt.session import checkpointed, temporary_checkpoints
+from logsilt.sinks.archive import Archive
 from logsilt.sinks.file_format import in_file_order
+from logsilt.sinks.raw_formats import SequenceFiles
 from logsilt.sources.tables import read_table
 from logsilt.storage import Folder
-from tests.logs import message, table_of
+from tests.logs import events, message, table_of
 
 
 @pytest.fixture
@@ -31,9 +33,16 @@ def test_filters_on_a_route_do_not_parse_payloads_again(spark, odd_dir, explaine
     assert explained(good.where("event_ms > 0 AND segments[0] > 'dt=2024'")).count("from_json(") == 1
 
 
-def test_sorting_files_and_dropping_copies_share_one_shuffle(spark, odd_dir, explained):
-    rows = read_table(spark, odd_dir, "json_log").withColumn("file_no", F.hash("topic"))
-    assert len(re.findall(r"\(\d+\) Exchange", explained(in_file_order(rows, ["msg_offset"], "payload")))) == 1
+@pytest.mark.parametrize("session_name", ["spark", "strained"])
+def test_publishing_shuffles_payloads_once_however_many_files_there_are(request, session_name, tmp_path, explained):
+    class Explaining(SequenceFiles):
+        def write(self, rows, files, root, order):
+            plans.append(explained(in_file_order(rows, order, F.col("payload"))))
+
+    session, plans = request.getfixturevalue(session_name), []
+    archive = Archive(session, str(tmp_path), Explaining())
+    ingest(archive, table_of(session, events(range(30))), ArchiveSpec(json_by_day))
+    assert len(re.findall(r"\) Exchange\nInput .*payload", plans[0])) == 1
 
 
 def test_choosing_a_root_reaches_the_scan(spark, odd_dir, explained):
