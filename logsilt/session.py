@@ -107,11 +107,9 @@ def in_parallel(spark: SparkSession, action: Callable, items: Collection) -> lis
         return [future.result() for future in running]
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all cores, evenly or by ``keys``. For file work, whose cost their size does not show."""
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys)
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out over all cores. For rows that stand for file operations, whose cost their size does not show."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def for_each_partition(df: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:

@@ -10,10 +10,10 @@ from logsilt.model import GROUP_SHARD, LOG_SCHEMA, MESSAGE, SHARD_SCHEMA
 from logsilt.operators.error_budget import TALLY_SCHEMA
 from logsilt.operators.offsets import committed_offsets, without_offsets
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import spread
 from logsilt.sinks.file_format import FileFormat
 from logsilt.sinks.ledger import Ledger
 from logsilt.sinks.raw_formats import SequenceFiles
+from logsilt.sources.files import tasks_for
 from logsilt.sources.objects import list_objects
 from logsilt.storage import Folder
 
@@ -83,7 +83,7 @@ class Archive:
     def read(self, record_type: StructType | None = None, where: Column | None = None) -> DataFrame:
         """The records of the committed files, or of those ``where`` a condition on ``files`` holds."""
         files = self.files() if where is None else self.files().where(where)
-        return self.format.read(files.drop("n_messages"), self.root, record_type)
+        return self.format.read(files, self.root, record_type)
 
     def publish(self, rows: DataFrame, files: SideTable, on: Sequence[str], order: Sequence[str] = ()) -> None:
         """Write the rows that match each of ``files`` on some columns to its ``path``, in offset order.
@@ -91,7 +91,8 @@ class Archive:
         Files need distinct ``file_no``s. They count only once a commit lists them.
         """
         # This is the only shuffle of the payloads: the join, the sort and the dropping of copies all reuse it.
-        placed = files.select(*dict.fromkeys([*on, "file_no", "path"])).join_to(spread(rows, *on), on, "inner")
+        by_file = rows.repartition(tasks_for(files.rows), *on)
+        placed = files.select(*dict.fromkeys([*on, "file_no", "path"])).join_to(by_file, on, "inner")
         order = order or [name for name in ("msg_offset", "element_no") if name in rows.columns]
         self.format.write(placed, files.rows, self.root, [*order, *on])
 

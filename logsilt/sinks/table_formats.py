@@ -62,7 +62,7 @@ class _SparkFiles:
             schema = T.StructType([*T.StructType.fromDDL(self.own_columns), *record_type])
             record, row_number = self._record(record_type).alias("record"), self._row_number().alias("_row")
             content = ["_offset", "_element", row_number, record]
-        wanted = SideTable(files)
+        wanted = SideTable(files.drop("n_messages"))
         scanned = self._scan(wanted.rows, root, schema).select(_path_below(root).alias("path"), *content)
         records = wanted.join_to(scanned, ["path"], "inner")
         if record_type is None:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from logsilt.session import spread
 from logsilt.storage import Folder
 from logsilt.wire import avro
 
@@ -20,12 +19,24 @@ DAMAGED = -1
 _CHUNK_BYTES = 8 * 2**20
 _RECORD_OVERHEAD_BYTES = 200
 _CHUNKS_HELD = 8
+_PER_TASK = {"n_messages": 400_000, "size_bytes": 128 * 2**20}
 
 
 class DamagedFile(Exception):
     """A file's content cannot be read to its end. A failure of the store is not damage: Spark retries that."""
 
 
+def tasks_for(files: DataFrame) -> int:
+    """How many tasks read or write these files: one per core, or up to the shuffle partitions if they are large."""
+    spark = files.sparkSession
+    cores, most = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if most <= cores:
+        return cores
+    measure = "n_messages" if "n_messages" in files.columns else "size_bytes"
+    total = files.agg(F.sum(measure)).first()[0] or 0
+    return max(cores, min(most, total // _PER_TASK[measure]))
+
+
 def read_in_tasks(
     files: DataFrame,
     root: Folder,
@@ -63,15 +74,15 @@ def read_in_tasks(
         for batch in batches:
             paths = enumerate(batch["path"].to_pylist())
             for group, _ in _by_size(((at, chunk), size) for at, path in paths for chunk, size in chunks_of(path)):
-                owners, records = zip(*group)
-                yield batch.take(list(owners)).append_column("records", pa.array(records, arrow_type))
+                rows, records = zip(*group)
+                yield batch.take(list(rows)).append_column("records", pa.array(records, arrow_type))
 
     # Spark would take the records to be as small as the list of files, and broadcast them in a join.
     # An empty relation of unknown size makes the estimate unknown too.
-    spark = files.sparkSession
-    unsized = files.unionByName(spark.createDataFrame(spark.sparkContext.emptyRDD(), files.schema))
-    chunked = spread(unsized).mapInArrow(read, StructType([*files.schema, StructField("records", chunk_type)]))
-    return chunked.select(*files.columns, F.inline("records"))
+    spark, owners = files.sparkSession, files.drop("n_messages")
+    unsized = owners.unionByName(spark.createDataFrame(spark.sparkContext.emptyRDD(), owners.schema))
+    schema = StructType([*owners.schema, StructField("records", chunk_type)])
+    return unsized.repartition(tasks_for(files)).mapInArrow(read, schema).select(*owners.columns, F.inline("records"))
 
 
 def with_rebuilt_offsets(records: DataFrame) -> DataFrame:

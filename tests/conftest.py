@@ -35,6 +35,7 @@ def strained(spark):
     session.conf.set("spark.logsilt.broadcastRows", "2")
     session.conf.set("spark.logsilt.blockBits", "2")
     session.conf.set("spark.logsilt.foldValues", "30")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     return session
