@@ -4,8 +4,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from logsilt.operators.decoding import ANY_TOPIC
-
 _MOST_SCHEMAS = 20_000
 
 
@@ -45,10 +43,3 @@ class Registry:
     def framed_topics(self, log: DataFrame) -> DataFrame:
         """The rows of all other topics, whose payloads name their schema."""
         return log.where(~log.topic.isin(list(self.by_subject())))
-
-    def for_topic(self, topic: str) -> Schema:
-        """The latest schema of a topic's own subject, or else of ``*``."""
-        subjects = self.by_subject()
-        if topic not in subjects and ANY_TOPIC not in subjects:
-            raise ValueError(f"topic {topic} has no schema")
-        return subjects.get(topic) or subjects[ANY_TOPIC]

@@ -81,7 +81,8 @@ def stream_checked(
     Files come in no promised order. A job that needs each shard in offset order sets no limit, so
     that all files already there arrive together.
     """
-    reader = spark.readStream.schema(_checked_schema(spark, location, schema))
+    # By default Spark would pass over a new file whose modification time is a week old.
+    reader = spark.readStream.schema(_checked_schema(spark, location, schema)).option("maxFileAge", "36500d")
     if max_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     # A file stream takes a single file only if a pattern names it.

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logsilt.functions.basics import payload_size
 from logsilt.jobs.ingest import ingest
@@ -43,13 +44,13 @@ class StreamArchiver:
                 query.awaitTermination()
             while query.isActive and not self._stopping.wait(trigger_seconds):
                 # Spark runs no micro-batch while the source is idle, but pending files still age.
-                self._flush()
+                self._flush(query)
         finally:
             self._await_micro_batch()
             query.stop()
         if failure := query.exception():
             raise failure
-        self._flush(force=self._spec.publish_on_stop)
+        self._flush(query, force=self._spec.publish_on_stop)
 
     def stop(self) -> None:
         """Ask ``run`` to end in good order. Any thread or signal handler may call this."""
@@ -65,10 +66,10 @@ class StreamArchiver:
             if self._spool is None:
                 ingest(self._archive, batch, self._spec, self._clock(), self._in_order)
             else:
-                self._spool.add(batch, self._clock())
-                self._spool.flush(self._clock())
+                self._spool.take(batch, self._clock())
 
-    def _flush(self, force: bool = False) -> None:
-        if self._spec.flush:
+    def _flush(self, query: StreamingQuery, force: bool = False) -> None:
+        # The micro-batch of a crashed run must come first, so that it overwrites all that the crash left.
+        if self._spec.flush and query.lastProgress is not None:
             with self._busy:
                 self._spool.flush(self._clock(), force)

@@ -4,7 +4,7 @@ A stream's micro-batches are acknowledged long before such messages are publishe
 as Parquet beside the archive rather than on any executor.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,14 @@ from logsilt.operators.flush import due_for_flush
 from logsilt.operators.messages import select_topics, split_rejects
 from logsilt.operators.offsets import offset_sets, skip_committed
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import in_parallel, union_all, write_table
+from logsilt.session import cached, in_parallel, temporary_checkpoints, union_all, write_table
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.ledger import Ledger
 from logsilt.storage import Scratch
 
+# The offset sets of all messages that a delivery brought, followed by its routed tables.
+Parts = list[DataFrame]
+
 # A row per delivery and pending file. One without segments stands for the delivery's consumed offsets.
 _PENDING = (
     f"delivery string, {SHARD_SCHEMA}, segments array<string>, n_bytes bigint, created_ms bigint, msg_offset bigint"
@@ -36,47 +39,50 @@ class Spool:
         self._folder = archive.root.child(f"_spool/{spec.generation}")
         self._own_deliveries: dict[str, Scratch] = {}
 
-    def add(self, log: DataFrame, now_ms: int) -> None:
-        """Route and keep the messages that are neither committed nor waiting already."""
-        ledger, run = self._ledger(), Run(self._archive, self._spec, now_ms)
-        pending = run.unconsumed(ledger.latest("pending"))
-        waiting = pending.groupBy(*SHARD).agg((F.max("msg_offset") + 1).alias("committed_count"))
-        fresh = skip_committed(run.unconsumed(select_topics(log, self._spec.subscription)), SideTable(waiting))
+    def take(self, log: DataFrame, now_ms: int) -> None:
+        """Route a delivery, publish the shards that are due with it, and keep only what is left."""
+        ledger, run = self._ledger(), self._run(now_ms)
+        waiting = run.unconsumed(ledger.latest("pending"))
+        ends = waiting.groupBy(*SHARD).agg((F.max("msg_offset") + 1).alias("committed_count"))
+        fresh = skip_committed(run.unconsumed(select_topics(log, self._spec.subscription)), SideTable(ends))
         if fresh.isEmpty():
             return
         delivery = Scratch(self._folder, "deliveries")
         self._own_deliveries[delivery.path] = delivery
-        parts = [offset_sets(fresh), *self._spec.routed(fresh, now_ms)]
-        in_parallel(self._spark, lambda at: write_table(parts[at], f"{delivery.uri}/{at}"), range(len(parts)))
-
-        consumed, *tables = self._read([delivery.path])
-        good = (split_rejects(table)[0] for table in tables)
-        sizes = (table.select(*SHARD, "segments", "msg_offset", payload_size().alias("size")) for table in good)
-        rows = union_all([consumed.select(*SHARD, F.col("last_offset").alias("msg_offset")), *sizes])
-        added = rows.groupBy(*SHARD, "segments").agg(
-            F.lit(delivery.path).alias("delivery"),
-            F.coalesce(F.sum("size"), F.lit(0)).alias("n_bytes"),
-            F.lit(now_ms).alias("created_ms"),
-            F.max("msg_offset").alias("msg_offset"),
-        )
-        ledger.commit(pending=union_all([pending, added]))
+        parts = [offset_sets(fresh), *self._spec.routed(fresh, run.clock_ms)]
+        with temporary_checkpoints(), cached(*parts):
+            pending = SideTable(union_all([waiting, _as_pending(parts, delivery.path, now_ms)])).rows
+            self._publish(run, self._due(pending, now_ms), {delivery.path: parts})
+            run = self._run(now_ms)
+            left = _uncommitted(parts, run)
+            in_parallel(self._spark, lambda at: write_table(left[at], f"{delivery.uri}/{at}"), range(len(left)))
+            ledger.commit(pending=run.unconsumed(pending))
+        self._remove_published_deliveries(run)
 
     def flush(self, now_ms: int, force: bool = False) -> None:
-        """Publish the shards that are due, or with ``force`` all that have anything pending."""
-        run = Run(self._archive, self._spec, now_ms)
-        pending = SideTable(run.unconsumed(self._ledger().latest("pending"))).rows
-        if self._spec.flush and not force:
-            pending = pending.join(self._due(pending, now_ms), list(SHARD), "semi")
-        if not (deliveries := _deliveries(pending)):
-            return
-        due = SideTable(pending.select(*SHARD).distinct())
-        sets, *tables = self._read(deliveries)
-        consumed = _uncommitted_part(due.join_to(sets, SHARD, "semi", salt_by="word"), run.counts)
-        routed = [run.unconsumed(due.join_to(table, SHARD, "semi", salt_by="msg_offset")) for table in tables]
-        run.store(consumed, routed)
-        self._remove_published_deliveries(now_ms)
+        """Publish the shards that have become due, or with ``force`` all that have anything pending."""
+        run = self._run(now_ms)
+        with temporary_checkpoints():
+            pending = SideTable(run.unconsumed(self._ledger().latest("pending")))
+            if not pending.is_empty:
+                self._publish(run, pending.rows if force else self._due(pending.rows, now_ms), {})
+                self._remove_published_deliveries(self._run(now_ms))
+
+    def _publish(self, run: Run, due: DataFrame, unwritten: Mapping[str, Parts]) -> None:
+        deliveries = _deliveries(due)
+        sources = [unwritten[name] for name in deliveries if name in unwritten]
+        if stored := [name for name in deliveries if name not in unwritten]:
+            sources.append(self._read(stored))
+        if sources:
+            shards = SideTable(due.select(*SHARD).distinct())
+            sets, *tables = _uncommitted([union_all(same_part) for same_part in zip(*sources)], run)
+            routed = [shards.join_to(table, SHARD, "semi", salt_by="msg_offset") for table in tables]
+            run.store(shards.join_to(sets, SHARD, "semi", salt_by="word"), routed)
 
     def _due(self, pending: DataFrame, now_ms: int) -> DataFrame:
+        """The pending rows of the shards that are due. Under batch limits any shard may have closed a batch."""
+        if self._spec.flush is None:
+            return pending
         opened = pending.groupBy(*SHARD, "segments").agg(
             F.lit(self._archive.group).alias("consumer_group"),
             F.sum("n_bytes").alias("n_bytes"),
@@ -85,18 +91,20 @@ class Spool:
         # A shard whose messages were all rejected or dropped has no file, but its offsets still age.
         files = opened.where("segments IS NOT NULL")
         ageing = files.unionByName(opened.join(files, list(SHARD), "anti"))
-        return due_for_flush(ageing, self._spec.flush, now_ms).where("due")
+        return pending.join(due_for_flush(ageing, self._spec.flush, now_ms).where("due"), list(SHARD), "semi")
 
-    def _remove_published_deliveries(self, now_ms: int) -> None:
-        needed = _deliveries(Run(self._archive, self._spec, now_ms).unconsumed(self._ledger().latest("pending")))
+    def _remove_published_deliveries(self, run: Run) -> None:
+        needed = _deliveries(run.unconsumed(self._ledger().latest("pending")))
         for path in set(self._own_deliveries) - set(needed):
             self._own_deliveries.pop(path).remove()
 
+    def _run(self, now_ms: int) -> Run:
+        return Run(self._archive, self._spec, now_ms)
+
     def _ledger(self) -> Ledger:
         return Ledger(self._spark, self._folder, {"pending": _PENDING})
 
-    def _read(self, deliveries: Sequence[str]) -> list[DataFrame]:
-        """The consumed offsets of some deliveries, followed by their routed tables."""
+    def _read(self, deliveries: Sequence[str]) -> Parts:
         parts = range(len(list(self._folder.entries(deliveries[0]))))
         return [self._spark.read.parquet(*(self._folder.uri_of(f"{d}/{at}") for d in deliveries)) for at in parts]
 
@@ -106,8 +114,22 @@ def _deliveries(pending: DataFrame) -> list[str]:
     return [row.delivery for row in pending.select("delivery").distinct().collect()]
 
 
-def _uncommitted_part(sets: DataFrame, counts: SideTable) -> DataFrame:
-    counted = counts.join_to(sets, SHARD, salt_by="word").where("last_offset >= coalesce(committed_count, 0)")
+def _as_pending(parts: Parts, delivery: str, now_ms: int) -> DataFrame:
+    sets, *tables = parts
+    good = (split_rejects(table)[0] for table in tables)
+    sizes = (table.select(*SHARD, "segments", "msg_offset", payload_size().alias("size")) for table in good)
+    rows = union_all([sets.select(*SHARD, F.col("last_offset").alias("msg_offset")), *sizes])
+    return rows.groupBy(*SHARD, "segments").agg(
+        F.lit(delivery).alias("delivery"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("n_bytes"),
+        F.lit(now_ms).alias("created_ms"),
+        F.max("msg_offset").alias("msg_offset"),
+    )
+
+
+def _uncommitted(parts: Parts, run: Run) -> Parts:
+    sets, *tables = parts
+    counted = run.counts.join_to(sets, SHARD, salt_by="word").where("last_offset >= coalesce(committed_count, 0)")
     start = "greatest(first_offset, committed_count)"
-    kept = {"bits": F.expr(f"bits & shiftleft(-1L, int({start} % 64))"), "first_offset": F.expr(start)}
-    return counted.withColumns(kept).drop("committed_count")
+    trimmed = {"bits": F.expr(f"bits & shiftleft(-1L, int({start} % 64))"), "first_offset": F.expr(start)}
+    return [counted.withColumns(trimmed).drop("committed_count"), *map(run.unconsumed, tables)]

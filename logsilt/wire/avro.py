@@ -104,14 +104,15 @@ def resolve(writer: dict, reader: dict) -> Reader:
 
 
 def read_container(stream: BinaryIO, reader: dict) -> Iterator[dict]:
-    """The records of a container file, by the schema and codec in its header."""
+    """The records of a container file, by the schema and codec in its header, whatever they are named."""
     cursor = Cursor(stream)
     if cursor.take(4) != b"Obj\x01":
         raise ValueError("not an Avro container file")
     header = {cursor.take(cursor.zigzag()): cursor.take(cursor.zigzag()) for _ in _items(cursor)}
     sync = cursor.take(16)
     try:
-        record = resolve(parse_schema(header[b"avro.schema"].decode()), reader)
+        writer = parse_schema(header[b"avro.schema"].decode())
+        record = resolve(writer, reader | {"name": writer["name"]})
         decompress = _BLOCK_CODECS[header.get(b"avro.codec", b"null")]
     except (KeyError, TypeError, AttributeError) as error:
         raise ValueError(f"unusable header: {error}") from error

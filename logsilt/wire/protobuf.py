@@ -144,5 +144,5 @@ def _single(field) -> tuple[T.DataType, Callable]:
 
 def _microseconds(timestamp) -> int:
     if not (0 <= timestamp.nanos < 10**9 and EARLIEST_MS <= timestamp.seconds * 1_000 <= LATEST_MS):
-        raise ValueError("timestamp outside the years 1 to 9999")
+        raise ValueError("a timestamp is malformed or outside the years 1 to 9999")
     return timestamp.seconds * 1_000_000 + timestamp.nanos // 1_000

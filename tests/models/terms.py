@@ -183,6 +183,12 @@ def text(value):
     return value.text if isinstance(value, Number) else value if isinstance(value, str) else None
 
 
+def exact(written):
+    """A JSON number's exact value, except that absurdly large or small ones are not spelled out."""
+    magnitude = abs(float(written))
+    return Decimal(written) if 1e-50 < magnitude < 1e50 else Decimal(10**50 if magnitude > 1 else 0)
+
+
 def json_epoch(value):
     if value is None:
         return 0
@@ -216,7 +222,7 @@ def time_with_fallback(found):
     if found is None:
         return None
     value = next((found[name] for name in ("text_time", "synced") if found.get(name) is not None), Number(str(NOW)))
-    return in_calendar(int(Decimal(value.text))) if isinstance(value, Number) else text_time(value)
+    return in_calendar(int(exact(value.text))) if isinstance(value, Number) else text_time(value)
 
 
 def channel_name(value):
@@ -269,7 +275,7 @@ def fit_simple(value, kind):
         return written if kind == "string" else written.lower() == "true"
     if kind in ("int", "bigint"):
         require(isinstance(value, Number) or re.fullmatch("-?[0-9]+", written))
-        number, limit = int(Decimal(written)), 2 ** (31 if kind == "int" else 63)
+        number, limit = int(exact(written)), 2 ** (31 if kind == "int" else 63)
         require(-limit <= number < limit)
         return number
     if kind == "binary":
@@ -279,15 +285,15 @@ def fit_simple(value, kind):
         if isinstance(value, bool):
             return None
         require(isinstance(value, Number) or re.fullmatch(r".{10}[ T][0-9:.]+Z?", value))
-        ms = in_calendar(int(Decimal(written))) if isinstance(value, Number) else iso_time(value.replace(" ", "T"))
+        ms = in_calendar(int(exact(written))) if isinstance(value, Number) else iso_time(value.replace(" ", "T"))
         require(ms is not None)
         return ms
     require(re.fullmatch(JSON_NUMBER, written))
     if kind == "double":
         return float(written)
     precision, scale = map(int, re.findall(r"\d+", kind))
-    require(abs(Decimal(written)) < 10 ** (precision - scale) - Decimal("0.5").scaleb(-scale))
-    return Decimal(written).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP)
+    require(abs(exact(written)) < 10 ** (precision - scale) - Decimal("0.5").scaleb(-scale))
+    return exact(written).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP)
 
 
 def typed_rows(message, definition):

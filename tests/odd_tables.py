@@ -47,9 +47,9 @@ ODD_VALUES = {
     "dimensions": '''{"channel":"kiosk\\u00202"} {"channel":""}''',
     "id": '''null 1.0 1e2 false "" "\\"" "\\\\" "\\u0022\\u0020" "🛰"''',
     "user": '''null "007" "-0" -0.5 1.5e3 1e-999 9007199254740993 9007199254740993.9 9223372036854775807
-        -9223372036854775808.9 9223372036854775808 "1.0" "+1"''',
+        -9223372036854775808.9 9223372036854775808 "1.0" "+1" 1e999999999 1e-999999999''',
     "ok": '''null "tRuE" "yes" 1 [] "true\\u0020"''',
-    "score": '''null 1e-320 "2.5E3" 3 "1.5f" true''',
+    "score": '''null 1e-320 "2.5E3" 3 -1e999 "Infinity" "1.5f" true''',
     "amount": '''null 0.005 -0.005 "1.004999999999999999999" 1.004999999999999999999 9999999999.994 9999999999.995
         1e2 1e-99''',
     "digest": '''null "" "aBcD" "abc" 12''',

@@ -82,6 +82,11 @@ def test_thrift_structs_decode_whole_or_not_at_all(protocol):
             decode(OUTER_BYTES[protocol][:length])
 
 
+def test_a_thrift_field_of_another_type_does_not_hide_the_declared_one():
+    _, decode = struct_decoder(IDL, "Inner")
+    assert decode(bytes.fromhex("02000101 03000107 00")) == {"flag": True}
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.binary(max_size=40))
 def test_noise_is_reported_as_damage_and_nothing_else(noise):
