@@ -47,7 +47,7 @@ class Run:
         spec.check_order(in_order)
         self._archive, self._spec, self._in_order = archive, spec, in_order
         self._ledger = archive.ledger()
-        self._clock_note = f"clock-{self._ledger.n_commits('commits'):010d}"
+        self._clock_note = f"clock-{self._ledger.last_commit('commits').number + 1:010d}"
         self.clock_ms = int(self._ledger.read_note(self._clock_note) or now_ms)
         own = self._ledger.latest("offsets").where(F.col("consumer_group") == archive.group)
         count = F.col("committed_count" if in_order else "settled_count")
@@ -55,7 +55,7 @@ class Run:
 
     def unconsumed(self, log: DataFrame) -> DataFrame:
         fresh = skip_committed(log, self.counts)
-        if self._in_order or not self._ledger.n_commits("seen"):
+        if self._in_order or not self._ledger.has("seen"):
             return fresh
         resets = self._ledger.history("resets").groupBy(*SHARD).agg(F.max("entry_no").alias("reset_no"))
         seen = self._ledger.history("seen").join(resets, list(SHARD), "left")
@@ -71,7 +71,7 @@ class Run:
             state = {} if self._in_order else {"seen": consumed}
             if self._spec.error_limit is not None:
                 state["scores"] = self._scores_within_budget(outcomes)
-            if self._ledger.last_entry_no("resets") > self._ledger.last_entry_no("commits"):
+            if "resets" in self._ledger.last_commit("offsets").tables:
                 plan.check_names()
 
             self._ledger.check_current("offsets")

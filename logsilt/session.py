@@ -95,6 +95,12 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.range(0).limit(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
+def of_unknown_size(df: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting rows that tasks load, which it takes to be as few as the paths they came from."""
+    spark = df.sparkSession
+    return df.unionByName(spark.createDataFrame(spark.sparkContext.emptyRDD(), df.schema))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

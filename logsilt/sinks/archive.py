@@ -120,7 +120,7 @@ def _unless_later(ledger: Ledger, table: str, cancelled_by: str, keys: Sequence[
     """The newest row per key of one table, unless a later commit has put that key in another."""
     rows = ledger.history(table)
     values = [name for name in rows.columns if name not in (*keys, "entry_no")]
-    if ledger.n_commits(table) > 1:
+    if ledger.has(table, commits=2):
         rows = rows.groupBy(*keys).agg(F.max_by(F.struct("entry_no", *values), "entry_no").alias("newest"))
         rows = rows.select(*keys, "newest.*")
     cancelled = ledger.history(cancelled_by).groupBy(*keys).agg(F.max("entry_no").alias("cancelled_no"))

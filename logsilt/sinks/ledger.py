@@ -1,7 +1,8 @@
 """Committing several Parquet tables at once."""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,42 +12,49 @@ from pyspark.sql.types import StructType
 from logsilt.session import empty_frame, in_parallel, write_table
 from logsilt.storage import Folder
 
+# Markers are filed in subfolders, so that a job finds the latest without listing years of them.
+_MARKERS_PER_SHELF = 1_000
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job has replaced a table since this one read it."""
 
 
-class _Entry(NamedTuple):
+class Entry(NamedTuple):
     number: int
     name: str
-    tables: frozenset[str]
+    tables: list[str]
+
+
+_NO_ENTRY = Entry(-1, "", [])
 
 
 class Ledger:
     """A job's bookkeeping tables, as they stood when this object was made.
 
     A commit writes its tables into folders of their own and then one empty marker file that names them.
-    Readers follow the markers only, so a job that dies midway has committed nothing. No file is ever
-    renamed or rewritten, which keeps this safe on object stores. Rows carry their commit's ``entry_no``.
+    Readers follow the markers only, so a job that dies midway has committed nothing. This needs no
+    atomic rename, which object stores lack. Rows carry their commit's ``entry_no``.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, schemas: Mapping[str, str]):
         self._spark, self._folder, self._schemas = spark, folder, schemas
-        self._entries = self._read_entries()
+        self._shelves = dict.fromkeys(sorted((path for path, _ in folder.entries("committed")), reverse=True))
+        self._next_number = next(self._newest_first(), _NO_ENTRY).number + 1
         self._read_latest = set()
-        self.next_entry_no = self._entries[-1].number + 1 if self._entries else 0
 
-    def n_commits(self, table: str) -> int:
-        return len(self._holding(table))
+    def last_commit(self, table: str) -> Entry:
+        """The last commit that wrote a table; its number is -1 if none has."""
+        return next(self._holding(table), _NO_ENTRY)
 
-    def last_entry_no(self, table: str) -> int:
-        """The number of the last commit that wrote a table; -1 if none has."""
-        return max((entry.number for entry in self._holding(table)), default=-1)
+    def has(self, table: str, commits: int = 1) -> bool:
+        """Whether at least so many commits have written a table."""
+        return len(list(islice(self._holding(table), commits))) == commits
 
     def latest(self, table: str) -> DataFrame:
         """A table that each commit replaces."""
         self._read_latest.add(table)
-        return self._read(table, self._holding(table)[-1:])
+        return self._read(table, islice(self._holding(table), 1))
 
     def history(self, table: str) -> DataFrame:
         """A table that each commit adds to."""
@@ -54,11 +62,11 @@ class Ledger:
 
     def commit(self, **tables: DataFrame) -> None:
         """Write all ``tables`` and make them visible together."""
-        name = f"{self.next_entry_no:010d}-{uuid.uuid4().hex[:12]}"
+        name = f"{self._next_number:010d}-{uuid.uuid4().hex[:12]}"
 
         def write(table: str) -> None:
             columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self._schemas[table])]
-            rows = tables[table].select(*columns, F.lit(self.next_entry_no).cast("bigint").alias("entry_no"))
+            rows = tables[table].select(*columns, F.lit(self._next_number).cast("bigint").alias("entry_no"))
             write_table(rows, self._folder.uri_of(f"{table}/{name}"))
 
         in_parallel(self._spark, write, tables)
@@ -67,9 +75,10 @@ class Ledger:
 
     def check_current(self, *tables: str) -> None:
         """Fail if another job has replaced one of ``tables`` whose ``latest`` state this one has read."""
-        for entry in set(self._read_entries()) - set(self._entries):
-            if clash := self._read_latest & set(tables) & entry.tables:
-                raise ConcurrentCommit(f"another job has committed {', '.join(clash)} in {self._folder.uri}")
+        current = Ledger(self._spark, self._folder, self._schemas)
+        for table in self._read_latest.intersection(tables):
+            if current.last_commit(table) != self.last_commit(table):
+                raise ConcurrentCommit(f"another job has committed {table} in {self._folder.uri}")
 
     def write_note(self, name: str, text: str) -> None:
         """Keep a small value outside any commit, for the attempt that follows a crash."""
@@ -83,17 +92,19 @@ class Ledger:
             return stream.read().decode()
 
     def _seal(self, name: str, tables: Iterable[str]) -> None:
-        self._folder.touch(f"committed/{'.'.join([name, *tables])}")
+        self._folder.touch(f"committed/{self._next_number // _MARKERS_PER_SHELF:010d}/{'.'.join([name, *tables])}")
 
-    def _read_entries(self) -> list[_Entry]:
-        markers = sorted(info.base_name.split(".") for _, info in self._folder.entries("committed"))
-        return [_Entry(int(name.partition("-")[0]), name, frozenset(tables)) for name, *tables in markers]
+    def _newest_first(self) -> Iterator[Entry]:
+        for shelf in self._shelves:
+            if self._shelves[shelf] is None:
+                markers = sorted((info.base_name.split(".") for _, info in self._folder.entries(shelf)), reverse=True)
+                self._shelves[shelf] = [Entry(int(name.partition("-")[0]), name, tables) for name, *tables in markers]
+            yield from self._shelves[shelf]
 
-    def _holding(self, table: str) -> list[_Entry]:
-        return [entry for entry in self._entries if table in entry.tables]
+    def _holding(self, table: str) -> Iterator[Entry]:
+        return (entry for entry in self._newest_first() if table in entry.tables)
 
-    def _read(self, table: str, entries: list[_Entry]) -> DataFrame:
+    def _read(self, table: str, entries: Iterable[Entry]) -> DataFrame:
         schema = f"{self._schemas[table]}, entry_no bigint"
-        if not entries:
-            return empty_frame(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*(self._folder.uri_of(f"{table}/{e.name}") for e in entries))
+        folders = [self._folder.uri_of(f"{table}/{entry.name}") for entry in entries]
+        return self._spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self._spark, schema)

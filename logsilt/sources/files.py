@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from logsilt.session import of_unknown_size
 from logsilt.storage import Folder
 from logsilt.wire import avro
 
@@ -77,12 +78,9 @@ def read_in_tasks(
                 rows, records = zip(*group)
                 yield batch.take(list(rows)).append_column("records", pa.array(records, arrow_type))
 
-    # Spark would take the records to be as small as the list of files, and broadcast them in a join.
-    # An empty relation of unknown size makes the estimate unknown too.
-    spark, owners = files.sparkSession, files.drop("n_messages")
-    unsized = owners.unionByName(spark.createDataFrame(spark.sparkContext.emptyRDD(), owners.schema))
-    schema = StructType([*owners.schema, StructField("records", chunk_type)])
-    return unsized.repartition(tasks_for(files)).mapInArrow(read, schema).select(*owners.columns, F.inline("records"))
+    owners = files.drop("n_messages").repartition(tasks_for(files))
+    chunked = owners.mapInArrow(read, StructType([*owners.schema, StructField("records", chunk_type)]))
+    return of_unknown_size(chunked.select(*owners.columns, F.inline("records")))
 
 
 def with_rebuilt_offsets(records: DataFrame) -> DataFrame:

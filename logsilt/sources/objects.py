@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsilt.session import spread
+from logsilt.session import of_unknown_size, spread
 from logsilt.storage import Folder
 
 _ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
@@ -43,4 +43,4 @@ def list_objects(spark: SparkSession, store: Folder, below: str = "", fan_out_le
     nothing = F.lit(None).cast("bigint")
     start = spark.range(1, numPartitions=1).select(F.lit(below), nothing, nothing).toDF(*_ENTRY.names)
     files = expanded(spread(expanded(start, upper_levels)), lower_levels)
-    return files.select("path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"))
+    return of_unknown_size(files.select("path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at")))

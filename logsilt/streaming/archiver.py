@@ -66,7 +66,7 @@ class StreamArchiver:
             if self._spool is None:
                 ingest(self._archive, batch, self._spec, self._clock(), self._in_order)
             else:
-                self._spool.take(batch, self._clock())
+                self._spool.receive(batch, self._clock())
 
     def _flush(self, query: StreamingQuery, force: bool = False) -> None:
         # The micro-batch of a crashed run must come first, so that it overwrites all that the crash left.

@@ -63,4 +63,4 @@ class TrafficTable(StreamTable):
 
 
 def _first_deliveries(batch: DataFrame, ledger: Ledger) -> DataFrame:
-    return skip_seen(batch, ledger.history("seen")) if ledger.n_commits("seen") else batch
+    return skip_seen(batch, ledger.history("seen")) if ledger.has("seen") else batch

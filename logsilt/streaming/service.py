@@ -25,7 +25,7 @@ class Service:
 
         def run_group(name: str) -> None:
             group = self._groups[name]
-            resuming = group.archive.ledger().n_commits("offsets") > 0
+            resuming = group.archive.ledger().has("offsets")
             stream = group.source.stream(group.archive.spark, group.spec.subscription, resuming)
             try:
                 self._archivers[name].run(stream, trigger_seconds)

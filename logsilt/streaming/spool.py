@@ -39,7 +39,7 @@ class Spool:
         self._folder = archive.root.child(f"_spool/{spec.generation}")
         self._own_deliveries: dict[str, Scratch] = {}
 
-    def take(self, log: DataFrame, now_ms: int) -> None:
+    def receive(self, log: DataFrame, now_ms: int) -> None:
         """Route a delivery, publish the shards that are due with it, and keep only what is left."""
         ledger, run = self._ledger(), self._run(now_ms)
         waiting = run.unconsumed(ledger.latest("pending"))

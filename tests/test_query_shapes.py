@@ -55,7 +55,11 @@ def test_archives_are_read_by_many_tasks_and_never_taken_for_small(spark, archiv
         ingest(archive, table_of(spark, [message(offset, partition_no=n) for n in range(8)]), ArchiveSpec())
     records = archive.read()
     assert records.select(F.spark_partition_id()).distinct().count() > 1
-    assert "Broadcast" not in explained(records.join(spark.range(10**12).toDF("msg_offset"), "msg_offset"))
+    joined = records.select("msg_offset").join(spark.range(2_000_000).toDF("msg_offset"), "msg_offset")
+    assert len(joined.collect()) == 16
+    # Once it has run, the plan may broadcast the records, but only after a shuffle has measured them.
+    above_the_read = explained(joined).partition("Generate")[0]
+    assert "ShuffleQueryStage" in above_the_read.rpartition("BroadcastExchange")[2]
 
 
 def test_temporary_checkpoints_are_removed_and_others_stay(spark):

@@ -131,7 +131,7 @@ def test_a_replay_moves_messages_out_of_the_quarantine_once(spark, archive):
         maintenance.replay_quarantine(archive, replace(lenient, generation=2), NOW)
     assert (stored_offsets(archive), archive.quarantine().count()) == (list(range(3, 12)), 0)
     assert old_files.items() <= files_on_disk(archive).items()
-    assert archive.ledger().n_commits("files") == 2
+    assert archive.ledger().last_commit("files").number == 1
 
 
 def test_compaction_records_which_files_it_replaces(spark, tmp_path):
