@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 
@@ -6,6 +7,11 @@ from logsilt.session import build_session
 from logsilt.sinks.archive import Archive
 from tests.odd_tables import write_odd_tables
 
+# Many short jobs spend their time growing the heap and starting chmod for Hadoop's local files.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=1g"
+if sys.platform == "linux":
+    JVM_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,12 +20,12 @@ def spark(tmp_path_factory):
             # A failed task gets a second attempt, as on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # Tests are short jobs, for which the optimizing compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             # A zone with a clock change and an odd offset: no result may depend on it.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         }

@@ -32,7 +32,8 @@ class FlakyFolder(Folder):
         self._die_on_first_attempt()
 
     def _die_on_first_attempt(self):
-        if TaskContext.get().attemptNumber() == 0:
+        task = TaskContext.get()
+        if task and task.attemptNumber() == 0:
             self.touch("_died")
             raise OSError("executor lost")
 
