@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsilt.functions.json_types import render
+from logsilt.functions.paths import OFFSETS_PER_FOLDER
 from logsilt.jobs import maintenance
 from logsilt.model import MESSAGE
 from logsilt.operators import audits
@@ -118,13 +119,13 @@ def replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge the files of each marked folder into one per shard."""
+    """Merge the files of each marked folder into one per shard and range of offsets."""
     group = _group(spark, options)
     if group.spec.template or group.spec.destinations:
         raise ValueError("only files with their usual names can be compacted")
     marked = SideTable(markers(group.archive.listing()))
     complete = marked.join_to(data_files(_message_records(group)), FOLDER, "semi", salt_by="msg_offset")
-    return maintenance.compact(group.archive, complete, options.generation)
+    return maintenance.compact(group.archive, complete, options.generation, options.offsets_per_file)
 
 
 def plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -160,10 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     option = add(reset)
     option("--topic", required=True)
     option("--partition", type=int)
-    option = add(backfill)
-    option("--backup-group", required=True)
-    option("--folder", action="append", required=True, help="such as dt=2024-10-31; may be repeated")
-    for option in (option, add(replay), add(compact)):
+    rebuilding = add(backfill)
+    rebuilding("--backup-group", required=True)
+    rebuilding("--folder", action="append", required=True, help="such as dt=2024-10-31; may be repeated")
+    merging = add(compact)
+    merging("--offsets-per-file", type=int, default=OFFSETS_PER_FOLDER, help="0 for one file however large")
+    for option in (rebuilding, merging, add(replay)):
         option("--generation", type=int, required=True, help="a generation that the archive does not have yet")
     option = add(plan, groups=None)
     option("name", choices=PLANS, metavar="NAME", help=", ".join(PLANS))

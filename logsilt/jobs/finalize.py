@@ -22,6 +22,10 @@ from logsilt.sinks.catalog import Tables, add_partitions
 from logsilt.storage import Folder
 
 
+class RegistrationFailed(RuntimeError):
+    """The catalog refused a folder. Its topic was finalized up to there, and all others fully."""
+
+
 @dataclass(frozen=True)
 class Finalizer:
     """Registers and marks the completed folders of one group's root.
@@ -66,11 +70,14 @@ class Finalizer:
         The next run stops at the newest marker. So that this never strands an unfinished folder, markers
         are written in order, and a topic gets none from its first failed registration on.
         """
-        if self.tables and (failures := add_partitions(completed.where("is_leaf"), root.uri, self.tables)):
+        failures = add_partitions(completed.where("is_leaf"), root.uri, self.tables) if self.tables else {}
+        if failures:
             stop_at = mapped(F.col("topic"), failures)
             completed = completed.where(stop_at.isNull() | (F.col("mark_order") < stop_at))
         ordered = completed.repartition("topic").sortWithinPartitions("topic", "mark_order")
         for_each_row(ordered.select(F.concat("path", F.lit(f"/{MARKER}"))), root.touch)
+        if failures:
+            raise RegistrationFailed(f"the catalog refused a folder of {', '.join(sorted(failures))}")
         registered = F.col("is_leaf") & F.lit(self.tables is not None)
         return completed.select("topic", "folder", "mark_order", registered.alias("registered"))
 

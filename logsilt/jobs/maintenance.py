@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsilt.functions.basics import or_empty
+from logsilt.functions.basics import div, or_empty
 from logsilt.functions.paths import below, folder_levels, unescape_level
 from logsilt.jobs.file_plan import FilePlan
 from logsilt.jobs.spec import ArchiveSpec
@@ -84,13 +84,17 @@ def replay_quarantine(archive: Archive, spec: ArchiveSpec, now_ms: int) -> None:
         ledger.commit(files=plan.files(), released=union_all(table.select(*MESSAGE) for table in tables))
 
 
-def compact(archive: Archive, records: DataFrame, generation: int) -> DataFrame:
+def compact(archive: Archive, records: DataFrame, generation: int, offsets_per_file: int | None = None) -> DataFrame:
     """Rewrite one root's ``records`` as one file per shard and folder, with one record per offset.
 
     Each file takes the least batch offset of those it replaces, so that offsets can still be found by
-    name. Returns each new ``path`` with its ``n_old_files`` and the ``n_dropped`` extra copies.
+    name. With ``offsets_per_file`` only batches that start in the same such range are merged, which
+    spreads a hot shard over files and tasks. Returns each new ``path`` with its ``n_old_files`` and the
+    ``n_dropped`` extra copies.
     """
-    ledger, place = archive.ledger(), [*SHARD, "folder"]
+    ledger, place = archive.ledger(), [*SHARD, "folder", "offset_range"]
+    offset_range = div(F.col("batch_offset"), offsets_per_file) if offsets_per_file else F.lit(0)
+    records = records.withColumn("offset_range", offset_range)
     kept = first_copies(records, [*place, "msg_offset"], *_content(records))
     old_files = records.select(*place, "batch_offset", below(F.col("path"), 1).alias("old_path")).distinct()
     with cached(kept):

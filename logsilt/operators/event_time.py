@@ -24,7 +24,7 @@ from logsilt.functions.times import (
     within_calendar,
 )
 from logsilt.operators.decoding import attempt
-from logsilt.operators.messages import flag, parse_json, parsed_fields
+from logsilt.operators.messages import NO_JSON_OBJECT, flag, parse_json, parsed_fields
 from logsilt.wire.messagepack import unpack_map
 from logsilt.wire.thrift import I32, I64, PROTOCOLS, first_field
 
@@ -154,7 +154,7 @@ def _with_node(log: DataFrame, field: str, separator: str | None) -> DataFrame:
         member = J.from_string(members[first])
     # Below anything but an object the time is not absent but unusable, as an array would be.
     unusable = F.lit("[]")
-    checked = flag(parsed, members.isNull(), "payload is no JSON object")
+    checked = flag(parsed, members.isNull(), NO_JSON_OBJECT)
     found = checked.withColumn("_node", F.when(members.isNull(), unusable).otherwise(member))
     for name in rest:
         found = found.withColumn("_node", F.when(~J.is_object(node), unusable).otherwise(J.descend(node, [name])))

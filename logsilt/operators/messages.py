@@ -13,6 +13,8 @@ from logsilt.model import LOG_COLUMNS, MESSAGE
 
 Step = Callable[[DataFrame], DataFrame]
 
+NO_JSON_OBJECT = "payload is no JSON object"
+
 
 def chain(*steps: Step) -> Step:
     """The steps one after another, as one step."""

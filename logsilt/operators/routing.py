@@ -15,7 +15,7 @@ from logsilt.functions.basics import mapped, once
 from logsilt.functions.paths import DAYS, OFFSETS_PER_FOLDER, TimeLayout, offset_folder
 from logsilt.model import LOG_COLUMNS
 from logsilt.operators.decoding import attempt
-from logsilt.operators.messages import flag, parse_json
+from logsilt.operators.messages import NO_JSON_OBJECT, flag, parse_json
 
 _NO_NAMES = ("", ".", "..")
 
@@ -61,7 +61,8 @@ def partition_by_arrival(log: DataFrame, layout: TimeLayout = DAYS) -> DataFrame
 
 def partition_by_field(log: DataFrame, field: str, prefix: str = "") -> DataFrame:
     """Append the text of a top-level JSON field. Reject if there is none, or it can name no folder."""
-    return _by_name(parse_json(log, [field]), F.concat(F.lit(prefix), _text_of(field)), field)
+    parsed = flag(parse_json(log, [field]), F.isnull("json"), NO_JSON_OBJECT)
+    return _by_name(parsed, F.concat(F.lit(prefix), _text_of(field)), field)
 
 
 def partition_by_column(df: DataFrame, column: str, prefix: str | None = None) -> DataFrame:

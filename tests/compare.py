@@ -17,5 +17,6 @@ def _order(row):
 
 def _same(found, wanted):
     if isinstance(found, float) and wanted is not None:
-        return math.isclose(found, wanted, rel_tol=1e-11) or (math.isnan(found) and math.isnan(wanted))
+        # Comparing spellings tells 0.0 from -0.0, and finds NaN equal to itself.
+        return repr(found) == repr(float(wanted)) or (found != 0 and math.isclose(found, wanted, rel_tol=1e-11))
     return wanted == found and isinstance(found, bool) == isinstance(wanted, bool)

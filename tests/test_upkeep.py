@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logsilt.functions.paths import HOURS, TimeLayout
 from logsilt.jobs import maintenance
-from logsilt.jobs.finalize import Finalizer
+from logsilt.jobs.finalize import Finalizer, RegistrationFailed
 from logsilt.jobs.ingest import ingest
 from logsilt.jobs.migrate import TEXT_EXTENSIONS, migrate, read_by_extension, unpack_files
 from logsilt.jobs.spec import ArchiveSpec
@@ -30,7 +30,7 @@ from logsilt.sinks.table_formats import ParquetFiles
 from logsilt.sources.objects import list_objects
 from logsilt.storage import Folder
 from tests.crashes import Crash, crashing
-from tests.logs import counts_of, events, files_on_disk, in_order, parsable, stored_offsets, table_of
+from tests.logs import counts_of, events, files_on_disk, in_order, message, parsable, stored_offsets, table_of
 from tests.models.terms import NOW, iso_time
 
 DAILY = ArchiveSpec(json_by_day)
@@ -84,9 +84,9 @@ def test_a_topic_stops_at_its_first_failed_registration(spark, tmp_path, tables)
     rows = [(topic, folder, n + 1, True) for topic in folders for n, folder in enumerate(folders[topic])]
     plan = table_of(spark, rows, "topic string, folder string, mark_order bigint, is_leaf boolean")
     plan = plan.withColumn("path", F.concat_ws("/", "topic", "folder"))
-    marked = Finalizer(tables=tables).mark(plan, Folder.of(spark, str(tmp_path)))
+    with pytest.raises(RegistrationFailed, match="of a$"):
+        Finalizer(tables=tables).mark(plan, Folder.of(spark, str(tmp_path)))
 
-    assert sorted(marked.select("topic", "folder").collect()) == [("a", "dt=1"), ("b", "dt=1")]
     assert sorted(path.parts[-3:-1] for path in tmp_path.rglob("_SUCCESS")) == [("a", "dt=1"), ("b", "dt=1")]
     assert sorted(listed_partitions(spark, tables).collect()) == [("dt=1", "logs_a"), ("dt=1", "logs_b")]
 
@@ -148,6 +148,12 @@ def test_compaction_records_which_files_it_replaces(spark, tmp_path):
     assert in_order(archive.read(), "msg_offset", "headers") == [(n, [("k", b"v")]) for n in (0, 1, 2, 4)]
 
 
+def test_compaction_can_keep_a_long_shard_in_several_files(spark, archive):
+    ingest(archive, table_of(spark, map(message, range(300))), ArchiveSpec(batch_offsets=64))
+    maintenance.compact(archive, data_files(as_records(archive.read(), "root")), generation=2, offsets_per_file=128)
+    assert in_order(archive.read(), "generation", "batch_offset") == [(2, n // 128 * 128) for n in range(300)]
+
+
 def test_merging_a_log_into_its_sound_backup_changes_nothing(spark, archive):
     log = table_of(spark, events(range(9)))
     ingest(archive, log, ArchiveSpec())
