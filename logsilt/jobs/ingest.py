@@ -63,8 +63,10 @@ class Run:
 
     def store(self, consumed: DataFrame, tables: Sequence[DataFrame]) -> None:
         """Publish routed ``tables``, then commit the ``offset_sets`` that were ``consumed`` for them."""
+        # Runs out of order all start from the same settled count, so it cannot name their batches.
+        starts = self.counts if self._in_order else None
         with temporary_checkpoints(), cached(*tables):
-            plan = FilePlan(self._archive, self._spec, tables, self.clock_ms, consumed, self.counts)
+            plan = FilePlan(self._archive, self._spec, tables, self.clock_ms, consumed, starts)
             if plan.is_empty:
                 return
             outcomes = union_all(table.select(*LOG_COLUMNS, "error") for table in plan.tables)
