@@ -48,6 +48,7 @@ def backfill(archive: Archive, backup: DataFrame, spec: ArchiveSpec, folders: Se
 
     Only offsets that the archive's group has committed are taken; later ones belong to its live job.
     Give ``spec`` a new generation, so that the old files stay whole until the new ones are checked.
+    Quarantined messages that the route now accepts leave the quarantine, so that no replay doubles them.
     """
     ledger, before = archive.ledger(), archive.files().where(F.col("folder").isin(*folders))
     routed = spec.routed(only_committed(backup, SideTable(archive.counts())), now_ms)
@@ -57,8 +58,12 @@ def backfill(archive: Archive, backup: DataFrame, spec: ArchiveSpec, folders: Se
         plan.publish()
         for table in plan.tables:
             _check_stored(archive, plan.placed(table), plan.files())
-    retired = before.join(plan.files(), "path", "anti").withColumn("replaced_by", F.lit(None))
-    ledger.commit(files=plan.files(), retired=retired)
+        rebuilt = union_all(table.select(*MESSAGE) for table in tables)
+        ledger.commit(
+            files=plan.files(),
+            retired=before.join(plan.files(), "path", "anti").withColumn("replaced_by", F.lit(None)),
+            released=archive.quarantine().join(rebuilt, list(MESSAGE), "semi"),
+        )
 
 
 def check_backup_covers(archive: Archive, backup: Archive) -> None:

@@ -108,6 +108,14 @@ def test_a_backfill_survives_a_crash_and_a_repeat(spark, archive):
     assert counts_of(archive) == {("t", 0): 10}
 
 
+def test_what_a_backfill_recovers_is_not_replayed_again(spark, archive):
+    log, lenient = table_of(spark, events(range(5))), chain(time_from_broker, partition_by_time)
+    ingest(archive, log, DAILY)
+    maintenance.backfill(archive, log, ArchiveSpec(lenient, generation=2), SPOILED, NOW)
+    maintenance.replay_quarantine(archive, ArchiveSpec(lenient, generation=3), NOW)
+    assert stored_offsets(archive) == list(range(5))
+
+
 def test_nothing_is_retired_if_the_rebuilt_files_are_wrong(spark, archive):
     class LosingARecord(SequenceFiles):
         def write(self, rows, *arguments):
