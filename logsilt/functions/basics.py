@@ -58,4 +58,5 @@ def payload_digest() -> Column:
 
 
 def lower_hex(data: Column | str) -> Column:
+    """Bytes as lower-case hex digits."""
     return F.lower(F.hex(data))

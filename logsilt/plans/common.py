@@ -28,6 +28,7 @@ json_by_hour = chain(time_from_json, by_hour)
 
 
 def new_archive(spark: SparkSession, file_format: FileFormat | None = None, group: str = "default") -> Archive:
+    """An empty archive in a fresh folder."""
     return Archive(spark, f"{fresh_folder(spark, 'archive')}/{group}", file_format, group)
 
 
@@ -62,6 +63,7 @@ def stored_and_quarantined(archive: Archive) -> DataFrame:
 
 
 def payload_md5() -> Column:
+    """A digest that shows whether a stored payload is unchanged."""
     return F.md5("payload").alias("payload_md5")
 
 

@@ -12,5 +12,6 @@ STATED_PLANS = sorted(f.name.removesuffix(".sql") for f in _FOLDER.iterdir() if
 
 
 def statement(plan_name: str) -> str:
+    """The complete SQL statement for a plan."""
     terms, query = (_FOLDER.joinpath(f"{name}.sql").read_text() for name in ("_terms", plan_name))
     return f"{terms}SELECT * FROM (\n{query})"

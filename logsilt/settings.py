@@ -68,6 +68,7 @@ def load_groups(spark: SparkSession, settings: Mapping, names: Sequence[str] = (
 
 
 def file_format(name: str = "sequence", **options) -> FileFormat:
+    """A file format by its name in the settings."""
     if name not in FORMATS:
         raise ValueError(f"the format must be one of {', '.join(FORMATS)}")
     if "delimiter" in options:

@@ -10,6 +10,8 @@ from logsilt.storage import Folder
 
 
 class FileFormat(Protocol):
+    """Any object with these members can be the format of an ``Archive``."""
+
     @property
     def suffix(self) -> str:
         """What file names end in: the configured extension, or else the format's or codec's own."""

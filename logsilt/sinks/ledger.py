@@ -21,6 +21,8 @@ class ConcurrentCommit(RuntimeError):
 
 
 class Entry(NamedTuple):
+    """One commit, as its marker names it."""
+
     number: int
     name: str
     tables: list[str]

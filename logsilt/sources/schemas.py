@@ -8,6 +8,8 @@ _MOST_SCHEMAS = 20_000
 
 
 class Schema(NamedTuple):
+    """One version of a subject, with its source text."""
+
     schema_id: int
     subject: str
     version: int
