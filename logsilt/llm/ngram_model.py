@@ -114,7 +114,7 @@ class NgramModel:
             answers = work.store(questions.mapInArrow(shards.answer, "chunk bigint, shard bigint, codes binary"))
             paired = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
             schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-            return stored(paired.applyInArrow(shards.interpolate, schema))
+            return stored(paired.applyInArrow(lambda chunk, codes: shards.interpolate(chunk, codes), schema))
 
 
 @dataclass(frozen=True)
