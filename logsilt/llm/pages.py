@@ -91,7 +91,7 @@ def _unchunked(body: bytes) -> bytes:
         length = int(size[1], 16)
         at = size.end() + length
         chunks.append(body[size.end() : at])
-        if length == 0 or at + 2 >= len(body):
+        if length == 0 or 0 <= len(body) - at <= 2:
             return b"".join(chunks)
     return body
 
@@ -102,7 +102,7 @@ def _unpacked(payload: bytes, encoding: str) -> bytes:
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content encoding {encoding}")
     # Servers send "deflate" both with and without its zlib frame.
-    for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+    for framing in (zlib.MAX_WBITS, -zlib.MAX_WBITS) if encoding == "deflate" else (zlib.MAX_WBITS | 16,):
         try:
             content = zlib.decompressobj(framing).decompress(payload, _MAX_UNPACKED_BYTES + 1)
         except zlib.error:
