@@ -1,8 +1,9 @@
 """Quality selection by importance resampling (Xie et al., 2023).
 
 Two bag-of-n-grams models over hashed words and word pairs are fitted, one to target texts and one to the
-raw corpus. A document's importance weight is the ratio of its likelihoods. Adding Gumbel noise to the
-log weights and taking the top k draws k documents without replacement, in proportion to their weights.
+raw corpus. A passage's importance weight is the ratio of its likelihoods, and a longer document's is the
+geometric mean over all its passages. Adding Gumbel noise to the log weights and taking the top k draws k
+documents without replacement, in proportion to their weights.
 """
 
 import numpy as np
@@ -16,7 +17,10 @@ from logsilt.llm.tables import Workspace, document_key, numbered, stored
 from logsilt.llm.words import Words, shingle_hashes
 
 MAX_TARGET_IDS = 200_000
-_BUCKET_BITS = 20
+_BUCKET_BITS = 16
+
+# Weights compare passages of about 256 words. Sums over whole texts would rank them mostly by length.
+_PASSAGE_GRAMS = 512
 
 
 def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) -> DataFrame:
@@ -34,7 +38,9 @@ def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) ->
     def weigh(batches: Batches) -> Batches:
         for rows in slices(batches):
             features = word_grams(rows["text"])
-            log_weights = pa.array(total_weights(features, ratios.value), mask=feature_counts(features) == 0)
+            grams = feature_counts(features)
+            passages = np.maximum(grams / _PASSAGE_GRAMS, 1)
+            log_weights = pa.array(total_weights(features, ratios.value) / passages, mask=grams == 0)
             yield pa.record_batch({"doc_id": rows["doc_id"], "noise": rows["noise"], "log_weight": log_weights})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", _gumbel_noise(seed).alias("noise"))
@@ -53,7 +59,7 @@ def target_sample(docs: DataFrame, wanted: DataFrame, max_ids: int = MAX_TARGET_
 
 
 def log_ratios(target: DataFrame, raw: DataFrame) -> np.ndarray:
-    """For each bucket, the log of its probability in the target model over that in the raw model (4 MB).
+    """For each bucket, the log of its probability in the target model over that in the raw model (256 KB).
 
     The target model is smoothed toward the raw one, so that a small target says little about rare n-grams.
     """
