@@ -1,8 +1,8 @@
 """Quality selection by importance resampling (Xie et al., 2023).
 
 Two bag-of-n-grams models over hashed words and word pairs are fitted, one to target texts and one to the
-raw corpus. A passage's importance weight is the ratio of its likelihoods, and a longer document's is the
-geometric mean over all its passages. Adding Gumbel noise to the log weights and taking the top k draws k
+raw corpus. A document's importance weight is the ratio of its likelihoods, taken over its whole text and
+scaled to a passage of fixed length. Adding Gumbel noise to the log weights and taking the top k draws k
 documents without replacement, in proportion to their weights.
 """
 
@@ -39,7 +39,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) ->
         for rows in slices(batches):
             features = word_grams(rows["text"])
             grams = feature_counts(features)
-            passages = np.maximum(grams / _PASSAGE_GRAMS, 1)
+            passages = np.maximum(grams, 1) / _PASSAGE_GRAMS
             log_weights = pa.array(total_weights(features, ratios.value) / passages, mask=grams == 0)
             yield pa.record_batch({"doc_id": rows["doc_id"], "noise": rows["noise"], "log_weight": log_weights})
 

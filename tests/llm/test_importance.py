@@ -24,7 +24,7 @@ def test_weights_are_likelihood_ratios(spark):
 
     found = resample(frame(spark, list(enumerate(raw))), frame(spark, list(enumerate(target))), 0.5)
     weights = [row.log_weight for row in found.orderBy("doc_id").collect()]
-    expected = [sum(map(log_ratio, grams)) / max(len(grams) / 512, 1) for grams in map(features, raw)]
+    expected = [sum(map(log_ratio, grams)) / len(grams) * 512 for grams in map(features, raw)]
     assert weights == pytest.approx(expected, rel=1e-5)
 
 
@@ -53,7 +53,7 @@ def test_junk_whose_label_was_held_out_is_not_drawn(spark, sample_dir):
     target = target_sample(docs, known.where("quality = 1 AND doc_id % 2 = 0"))
     selected = dict(resample(docs, target, 0.85).select("doc_id", "selected").collect())
     assert np.mean([selected[doc_id] for doc_id, good in labels.items() if doc_id % 2 and good]) > 0.9
-    assert np.mean([selected[doc_id] for doc_id, good in labels.items() if not good]) < 0.4
+    assert np.mean([selected[doc_id] for doc_id, good in labels.items() if not good]) < 0.15
 
 
 def test_the_target_sample_is_bounded_and_empty_tables_pass(spark):
