@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logsilt.functions.json_types import render
 from logsilt.functions.paths import OFFSETS_PER_FOLDER
 from logsilt.jobs import maintenance
+from logsilt.jobs.spec import ArchiveSpec
 from logsilt.model import MESSAGE
 from logsilt.operators import audits
 from logsilt.operators.decoding import topics_of
@@ -22,25 +23,20 @@ from logsilt.operators.messages import Subscription, select_topics
 from logsilt.operators.progress import lag_metrics, shard_progress
 from logsilt.operators.side_tables import SideTable
 from logsilt.plans.index import PLANS
-from logsilt.session import build_session, checkpointed, union_all, wall_clock_ms
+from logsilt.session import build_session, checkpointed, temporary_checkpoints, union_all, wall_clock_ms
 from logsilt.settings import Group, load_groups
 from logsilt.sinks.raw_formats import TextFiles
+from logsilt.sources.tables import TABLE_SCHEMAS, read_checked
 from logsilt.streaming.service import Service
+from logsilt.streaming.spool import Spool
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a check finds faults, or nothing to check."""
     options = _parser().parse_args(argv)
-    result = options.command(SparkSession.getActiveSession() or build_session(), options)
-    if result is None:
-        return 0
-    is_check = "passed" in result.columns
-    result = checkpointed(result) if is_check else result
-    if options.output:
-        result.write.mode("append").parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
-    return int(is_check and not result.agg(F.bool_and("passed")).first()[0])
+    with temporary_checkpoints():
+        result = options.command(SparkSession.getActiveSession() or build_session(), options)
+        return 0 if result is None else _report(result, options)
 
 
 def archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,16 +65,19 @@ def lag(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check a group's files for miscounted batches and for doubled or missing offsets."""
-    records = _records(_group(spark, options), options.topic)
+    group = _group(spark, options)
+    files = _files(group, options.topic)
     if options.offsets:
+        records = _records(group, audits.covering_files(files, *options.offsets))
         return audits.audit_offset_range(records, *options.offsets).withColumn("passed", F.col("bad_batches") == 0)
-    return audits.verify(records, expected_total=options.expected_total)
+    offsets = checkpointed(_records(group, files).select("path", "msg_offset"))
+    return audits.verify(offsets, expected_total=options.expected_total)
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check a group's files against its ledger, which allows for filtered and quarantined messages."""
     group = _group(spark, options)
-    stored = union_all(records.drop("record") for records in _stored(group))
+    stored = union_all(records.drop("record") for records in _stored(group, _files(group)))
     return audits.audit_ledger(stored, group.archive.files())
 
 
@@ -91,7 +90,7 @@ def show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         content = render(records.record, records.schema["record"].dataType) if typed else records.payload.cast("string")
         return records.select("path", *MESSAGE, F.make_valid_utf8(content).alias("content"))
 
-    return union_all(map(as_text, _stored(group, options.topic)))
+    return union_all(map(as_text, _stored(group, _files(group, options.topic))))
 
 
 def reset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -106,15 +105,14 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     group, backup = _groups(spark, options, [options.group, options.backup_group])
     maintenance.check_backup_covers(group.archive, backup.archive)
     messages = maintenance.as_messages(data_files(_message_records(backup)))
-    spec = replace(group.spec, generation=options.generation)
-    maintenance.backfill(group.archive, messages, spec, options.folder, options.now)
+    maintenance.backfill(group.archive, messages, _rebuilding(group, options), options.folder, options.now)
     return group.archive.retired_files()
 
 
 def replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a group's quarantine through its present route, and count what remains."""
     group = _group(spark, options)
-    maintenance.replay_quarantine(group.archive, replace(group.spec, generation=options.generation), options.now)
+    maintenance.replay_quarantine(group.archive, _rebuilding(group, options), options.now)
     return group.archive.quarantine().groupBy("topic", "error").count()
 
 
@@ -125,7 +123,23 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         raise ValueError("only files with their usual names can be compacted")
     marked = SideTable(markers(group.archive.listing()))
     complete = marked.join_to(data_files(_message_records(group)), FOLDER, "semi", salt_by="msg_offset")
-    return maintenance.compact(group.archive, complete, options.generation, options.offsets_per_file)
+    generation = _rebuilding(group, options).generation
+    return maintenance.compact(group.archive, complete, generation, options.offsets_per_file)
+
+
+def adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take over the files and offsets that another archiver left, and list the uncommitted files that are retired."""
+    store = _group(spark, options).archive
+    maintenance.take_over(store, read_checked(spark, options.commits, TABLE_SCHEMAS["offset_commits"]))
+    return store.retired_files()
+
+
+def leftovers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List what a stopped group no longer needs: retired files, and held-back messages since published."""
+    group = _group(spark, options)
+    deliveries = F.lit(Spool(group.archive, group.spec).leftovers(options.now)).cast("array<string>")
+    spooled = spark.range(1).select(F.lit("delivery").alias("kind"), F.explode(deliveries).alias("location"))
+    return spooled.union(group.archive.retired_files().select(F.lit("retired file"), "kept_at"))
 
 
 def plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -133,6 +147,16 @@ def plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return PLANS[options.name](spark, options.data_dir)
 
 
+def _report(result: DataFrame, options: argparse.Namespace) -> int:
+    is_check = "passed" in result.columns
+    result = checkpointed(result) if is_check else result
+    if options.output:
+        result.write.mode("append").parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+    return int(is_check and not result.agg(F.bool_and("passed")).first()[0])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logsilt", description="Archive broker logs, and look after the archive.")
     commands = parser.add_subparsers(required=True)
@@ -168,6 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     merging("--offsets-per-file", type=int, default=OFFSETS_PER_FOLDER, help="0 for one file however large")
     for option in (rebuilding, merging, add(replay)):
         option("--generation", type=int, required=True, help="a generation that the archive does not have yet")
+    add(adopt)("--commits", required=True, help="a Parquet table of the other archiver's offset commits")
+    add(leftovers)
     option = add(plan, groups=None)
     option("name", choices=PLANS, metavar="NAME", help=", ".join(PLANS))
     option("data_dir")
@@ -192,17 +218,26 @@ def _log_and_commits(group: Group) -> tuple[DataFrame, DataFrame]:
     return group.source.read_from(counts), counts.withColumnRenamed("committed_count", "next_offset")
 
 
-def _stored(group: Group, topic: str | None = None) -> list[DataFrame]:
+def _rebuilding(group: Group, options: argparse.Namespace) -> ArchiveSpec:
+    if options.generation == group.spec.generation:
+        raise ValueError(f"the group itself archives under generation {options.generation}; choose another")
+    return replace(group.spec, generation=options.generation)
+
+
+def _files(group: Group, topic: str | None = None) -> DataFrame:
+    return group.archive.files().where(F.lit(True) if topic is None else F.col("topic") == topic)
+
+
+def _stored(group: Group, files: DataFrame) -> list[DataFrame]:
     types = group.spec.record_types(group.archive.spark)
-    chosen = F.lit(True) if topic is None else F.col("topic") == topic
-    return [group.archive.read(kind, topics_of(entry, types) & chosen) for entry, kind in types.items()]
+    return [group.archive.read_files(files.where(topics_of(entry, types)), kind) for entry, kind in types.items()]
 
 
-def _records(group: Group, topic: str | None = None) -> DataFrame:
-    return union_all(audits.as_records(stored, group.archive.root.name) for stored in _stored(group, topic))
+def _records(group: Group, files: DataFrame) -> DataFrame:
+    return union_all(audits.as_records(stored, group.archive.root.name) for stored in _stored(group, files))
 
 
 def _message_records(group: Group) -> DataFrame:
     if isinstance(group.archive.format, TextFiles) or any(group.spec.record_types(group.archive.spark).values()):
         raise ValueError(f"group {group.archive.group} does not store whole messages with their offsets")
-    return _records(group)
+    return _records(group, _files(group))

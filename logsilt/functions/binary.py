@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from logsilt.functions.basics import bind
 
+FRAME_BYTES = 5
+
 _HEX_VARINT = "(?:[89A-F].){0,9}[0-7]."
 
 
@@ -22,7 +24,7 @@ def to_big_endian(number: Column, width: int) -> Column:
 
 def framed_schema_id(payload: Column) -> Column:
     """The schema id of a registry-framed payload: a zero byte, then the id in four bytes."""
-    is_framed = (F.octet_length(payload) >= 5) & (F.substring(payload, 1, 1) == F.lit(b"\x00"))
+    is_framed = (F.octet_length(payload) >= FRAME_BYTES) & (F.substring(payload, 1, 1) == F.lit(b"\x00"))
     return F.when(is_framed, big_endian(payload, 2, 4))
 
 

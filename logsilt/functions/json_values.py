@@ -25,9 +25,11 @@ NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|"[^"]*+"|(?:0|-?[1-9]\d*+)(?![.eE]))*+)({NUMBER})'
 # What such a number can look like after parsing.
 _RESPELLED_NUMBER = r'[:,\[](?:0|-?\d++\.|"?-?Inf)'
+# A double keeps the value of any number that is shorter than this.
+_LONG_NUMBER = r"[\d.]{16}"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_END = "end of payload"
+_MARK = "payload mark"
 
 
 def parse_object(payload: Column, names: Sequence[str]) -> Column:
@@ -42,13 +44,14 @@ def parse_objects(payload: Column, names: Sequence[str]) -> Column:
 
 def parse_unmarked(payload: Column, name: str) -> Column:
     """Like ``parse_object`` at half the cost, for one member whose kind and spelling do not matter."""
-    return _parse(payload, payload.cast("string"), StructType([StructField(n, StringType()) for n in (name, _END)]))
+    return _parse(payload, payload.cast("string"), StructType([StructField(n, StringType()) for n in (name, _MARK)]))
 
 
 def whole(parsed: Column, payload: Column, in_array: bool = False) -> Column:
     """The value of a first pass; null unless the payload is exactly that one value in strict UTF-8 JSON."""
-    value, end = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
-    sealed = (F.get(end, 0) if in_array else end)[_END] == _seal(payload)
+    start, value, end = (F.get(parsed["values"], at) for at in range(3))
+    start, end = ((F.get(mark, 0) if in_array else mark)[_MARK] for mark in (start, end))
+    sealed = (start == end) & (end == _seal(payload)) & (F.size(parsed["values"]) == 3)
     complete = parsed["broken"].isNull() & sealed & F.is_valid_utf8(payload.cast("string"))
     if in_array:
         complete &= (_is_array(payload) | (F.size(value) == 1)) & F.forall(value, F.isnotnull)
@@ -56,18 +59,26 @@ def whole(parsed: Column, payload: Column, in_array: bool = False) -> Column:
 
 
 def as_written(
-    value: Column, payload: Column, names: Sequence[str], spelled: Sequence[str], in_array: bool = False
+    value: Column,
+    payload: Column,
+    names: Sequence[str],
+    spelled: Sequence[str],
+    exact: Sequence[str] = (),
+    in_array: bool = False,
 ) -> Column:
-    """A ``whole`` value in which the members ``spelled`` keep their numbers exactly as written.
+    """A ``whole`` value in which the members ``spelled`` keep their numbers as written, and ``exact`` their values.
 
     The parser passes fractions through a double. Where one occurs, the payload is parsed once more with
     those numbers in quotes, which without a mark still read as numbers.
     """
 
-    def respelled(found: Column) -> Column:
-        no_strings = (F.when(~is_string(field(found, name)), field(found, name)) for name in spelled)
+    def has_fraction(found: Column, chosen: Sequence[str]) -> Column:
+        no_strings = (F.when(~is_string(field(found, name)), field(found, name)) for name in chosen)
         return F.concat_ws(",", F.lit(""), *no_strings).rlike(_RESPELLED_NUMBER)
 
+    def respelled(found: Column) -> Column:
+        return has_fraction(found, spelled) | has_fraction(found, exact) & payload.cast("string").rlike(_LONG_NUMBER)
+
     quoted = F.regexp_replace(_marked(payload), _FRAGILE_NUMBER, '$1"$2"')
     if in_array:
         again = F.from_json(_in_array(payload, quoted), ArrayType(_members_type(names)))
@@ -105,10 +116,14 @@ def elements(node: Column) -> Column:
 def entries(node: Column) -> Column:
     """An object node as an array of (key node, value node); null for any other node."""
 
+    def last_places(by_key: Column) -> Column:
+        last_ones = F.filter(by_key, lambda one, n: ~F.get(by_key, n + 1)["key"].eqNullSafe(one["key"]))
+        return F.sort_array(last_ones["at"])
+
     def without_repeats(pairs: Column) -> Column:
-        keys, count = pairs["key"], F.size(pairs)
-        last_ones = F.filter(pairs, lambda pair, at: ~F.array_contains(F.slice(keys, at + 2, count), pair["key"]))
-        return F.when(F.size(F.array_distinct(keys)) == count, pairs).otherwise(last_ones)
+        by_key = F.sort_array(F.transform(pairs, lambda pair, at: F.struct(pair["key"].alias("key"), at.alias("at"))))
+        last_ones = F.transform(bind(by_key, last_places), lambda at: F.get(pairs, at))
+        return F.when(F.size(F.array_distinct(pairs["key"])) == F.size(pairs), pairs).otherwise(last_ones)
 
     return bind(F.map_entries(F.from_json(F.when(is_object(node), node), "map<string,string>")), without_repeats)
 
@@ -166,7 +181,7 @@ def _in_array(payload: Column, json: Column) -> Column:
 
 
 def _members_type(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in [*(f" {n}" for n in dict.fromkeys(names)), _END]])
+    return StructType([StructField(name, StringType()) for name in [*(f" {n}" for n in dict.fromkeys(names)), _MARK]])
 
 
 def _seal(payload: Column) -> Column:
@@ -174,12 +189,12 @@ def _seal(payload: Column) -> Column:
 
 
 def _parse(payload: Column, json: Column, value_type: DataType) -> Column:
-    """Parse with an end mark after the payload, which comes second only if the payload is one value.
+    """Parse between two marks, which come first and third only if the payload is exactly one value.
 
-    The mark holds the payload's hash, so that no payload can imitate it.
+    The marks hold the payload's hash, so that no payload can imitate them.
     """
     opening, closing = "[]" if isinstance(value_type, ArrayType) else "  "
-    end_mark = (F.lit(f',{opening}{{"{_END}":"'), _seal(payload), F.lit(f'"}}{closing}'))
-    framed = F.concat(F.lit('{"values":['), json, *end_mark, F.lit("]}"))
+    mark = (F.lit(f'{opening}{{"{_MARK}":"'), _seal(payload), F.lit(f'"}}{closing}'))
+    framed = F.concat(F.lit('{"values":['), *mark, F.lit(","), json, F.lit(","), *mark, F.lit("]}"))
     frame = StructType([StructField("values", ArrayType(value_type)), StructField("broken", StringType())])
     return F.from_json(framed, frame, _STRICT)

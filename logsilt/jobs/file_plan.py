@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsilt.functions.basics import div, payload_size
+from logsilt.functions.basics import div, once
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.model import MESSAGE, SHARD
 from logsilt.operators.batching import assign_batches
@@ -13,7 +13,7 @@ from logsilt.operators.messages import split_rejects
 from logsilt.operators.naming import collisions
 from logsilt.operators.offsets import n_offsets, offset_sets, offset_word
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import checkpointed, in_parallel, union_all
+from logsilt.session import in_parallel, union_all
 from logsilt.sinks.archive import Archive
 
 _BATCH = (*SHARD, "batch")
@@ -27,6 +27,7 @@ class FilePlan:
 
     ``consumed`` holds the ``offset_sets`` of all messages read, those that the route dropped included.
     A batch is named for the committed count at which it starts, or else for its least offset.
+    Only if a batch turns out too large are its messages measured one by one, and the files found again.
     The tables are evaluated several times, so cache them.
     """
 
@@ -42,22 +43,17 @@ class FilePlan:
         self._archive, self._spec = archive, spec
         consumed = union_all(map(offset_sets, tables)) if consumed is None else consumed
         consumed, self.tables = (_in_closed_batches if spec.limits else _in_windows)(consumed, tables, spec)
-
-        # A part is a file, a batch's rejected messages, or all that the batch has consumed.
-        keys = [*_FILE, "part", "route_no"]
-        routed = (offset_sets(_in_parts(table, route_no), keys) for route_no, table in enumerate(self.tables))
-        parts = union_all([consumed.withColumn("part", F.lit("consumed")), *routed]).groupBy(*keys).agg(
-            n_offsets().alias("n_messages"),
-            F.sum("n_rows").alias("n_rows"),
-            F.min("first_offset").alias("first_offset"),
-            F.max("last_offset").alias("last_offset"),
-        )
-        named = spec.named(_with_batch_offset(parts, spec, counts), archive.format.suffix, clock_ms)
-        self._parts = SideTable(named.withColumn("file_no", F.monotonically_increasing_id()))
-
-    def files(self) -> DataFrame:
-        files = self._parts.rows.where(_IS_FILE)
-        return files.select("path", *SHARD, "segments", "generation", "batch_offset", "n_messages")
+        self._parts = self._find_parts(consumed, counts, clock_ms)
+        if spec.byte_bound:
+            oversized = self._parts.where(f"part = 'consumed' AND batch_bytes > {spec.byte_bound}").select(*_BATCH)
+            if not oversized.is_empty:
+                consumed, self.tables = _cut_by_size(consumed, self.tables, oversized, spec.byte_bound)
+                self._parts = self._find_parts(consumed, counts, clock_ms)
+
+    def files(self, job: str = "ingest") -> DataFrame:
+        """The planned files as the ledger keeps them, with the kind of ``job`` that writes them."""
+        files = self._parts.rows.where(_IS_FILE).withColumn("job", F.lit(job))
+        return files.select("path", *SHARD, "segments", "generation", "batch_offset", "n_messages", "n_bytes", "job")
 
     def batches(self) -> DataFrame:
         """Each batch's ``next_offset``, and how many of its messages are written, quarantined and filtered."""
@@ -86,10 +82,8 @@ class FilePlan:
         if shared := collisions(union_all([self.files(), self._archive.files()])).first():
             raise ValueError(f"several files would be named {shared.path}; change the generation or the template")
 
-    def publish(self) -> None:
-        """Write all files."""
-        if self._spec.template:
-            self.check_names()
+    def publish(self, drafts: Column | None = None) -> None:
+        """Write all files: under their names, or under those that ``drafts`` derives from their ``path``."""
 
         def publish_route(route_no: int) -> None:
             rows = split_rejects(self.tables[route_no])[0]
@@ -98,10 +92,29 @@ class FilePlan:
                 # So many copies would swamp the task that writes their file, so drop them on the map side.
                 rows = rows.dropDuplicates([name for name in (*MESSAGE, "element_no") if name in rows.columns])
             if not files.is_empty:
-                self._archive.publish(rows, files, _FILE)
+                self._archive.publish(rows, files if drafts is None else files.with_column("path", drafts), _FILE)
 
         in_parallel(self._archive.spark, publish_route, range(len(self.tables)))
 
+    def _find_parts(self, consumed: DataFrame, counts: SideTable | None, clock_ms: int) -> SideTable:
+        """A part is a file, a batch's rejected messages, or all that the batch has consumed.
+
+        Its bytes include those of redelivered copies, so they are an upper bound.
+        """
+        keys = [*_FILE, "part", "route_no"]
+        routed = (offset_sets(_in_parts(t, n), keys, n_bytes=F.sum("n_bytes")) for n, t in enumerate(self.tables))
+        parts = union_all([consumed.withColumn("part", F.lit("consumed")), *routed]).groupBy(*keys).agg(
+            n_offsets().alias("n_messages"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+        )
+        parts = _with_batch_offset(parts, self._spec, counts)
+        batch_bytes = F.sum(F.when(F.expr(_IS_FILE), F.col("n_bytes"))).over(Window.partitionBy(*_BATCH))
+        named = self._spec.named(parts.withColumn("batch_bytes", batch_bytes), self._archive.format.suffix, clock_ms)
+        return SideTable(named.withColumn("file_no", F.monotonically_increasing_id()), costly=True)
+
 
 def _with_batch_offset(parts: DataFrame, spec: ArchiveSpec, counts: SideTable | None) -> DataFrame:
     batch, count = F.col("batch"), F.lit(None).cast("bigint")
@@ -133,6 +146,39 @@ def _in_windows(
     return consumed.withColumn("batch", _window(F.col("first_offset"), spec)), batched
 
 
+def _cut_by_size(
+    consumed: DataFrame, tables: Sequence[DataFrame], oversized: SideTable, max_bytes: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Cut windows where their bytes pass a multiple of ``max_bytes``. A later piece's ``batch`` is minus its offset.
+
+    A cut depends only on the distinct messages before it, so a retry with more of them cuts alike.
+    """
+    written = union_all(split_rejects(table)[0].select(*_BATCH, "msg_offset", "n_bytes") for table in tables)
+    sizes = oversized.join_to(written.distinct(), _BATCH, "semi")
+    before = F.sum("n_bytes").over(Window.partitionBy(*_BATCH).orderBy("msg_offset")) - F.col("n_bytes")
+    pieces = sizes.withColumn("piece", div(before, max_bytes)).where("piece > 0").groupBy(*_BATCH, "piece")
+    starts = pieces.agg(F.min("msg_offset").alias("cut")).groupBy(*_BATCH)
+    cuts = SideTable(starts.agg(F.sort_array(F.collect_list("cut")).alias("cuts")), costly=True)
+    most = cuts.rows.agg(F.max(F.size("cuts"))).first()[0] or 1
+    strides = F.lit([1 << power for power in reversed(range(most.bit_length()))])
+
+    def advanced(at: Column, stride: Column) -> Column:
+        return F.when(F.get("cuts", at + stride) <= F.col("msg_offset"), at + stride).otherwise(at)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        last_cut = F.get("cuts", F.aggregate(strides, F.lit(-1), advanced))
+        return cuts.join_to(rows, _BATCH).withColumn("batch", once(F.coalesce(-last_cut, "batch"))).drop("cuts")
+
+    offsets = consumed.select(*_BATCH, _each_offset())
+    return offset_sets(labelled(offsets), _BATCH), list(map(labelled, tables))
+
+
+def _each_offset() -> Column:
+    """A row for each ``msg_offset`` of a row of ``offset_sets``."""
+    offsets = F.expr("filter(sequence(first_offset, last_offset), o -> getbit(bits, int(o % 64)) = 1)")
+    return F.explode(offsets).alias("msg_offset")
+
+
 def _in_closed_batches(
     consumed: DataFrame, tables: Sequence[DataFrame], spec: ArchiveSpec
 ) -> tuple[DataFrame, list[DataFrame]]:
@@ -140,16 +186,15 @@ def _in_closed_batches(
 
     Only written messages count toward the limits, but every consumed offset belongs to a batch.
     """
-    offsets = F.expr("filter(sequence(first_offset, last_offset), o -> getbit(bits, int(o % 64)) = 1)")
-    measures = (payload_size().alias("size"), F.unix_millis("broker_ts").alias("ms"))
+    measures = (F.col("n_bytes").alias("size"), F.unix_millis("broker_ts").alias("ms"))
     written = (split_rejects(table)[0].select(*MESSAGE, *measures) for table in tables)
-    everything = union_all([consumed.select(*SHARD, F.explode(offsets).alias("msg_offset")), *written])
+    everything = union_all([consumed.select(*SHARD, _each_offset()), *written])
     items = everything.groupBy(*MESSAGE).agg(
         F.coalesce(F.max("size"), F.lit(0)).alias("n_bytes"), F.min("ms").alias("min_ms"), F.max("ms").alias("max_ms")
     )
     closed = assign_batches(items, spec.limits).where("closed")
     labels = closed.withColumn("batch", F.expr("coalesce(previous_close + 1, -1)"))
-    sets = SideTable(checkpointed(offset_sets(labels, _BATCH)))
+    sets = SideTable(offset_sets(labels, _BATCH), costly=True)
 
     def labelled(table: DataFrame) -> DataFrame:
         nearby = sets.join_to(table.withColumn("word", offset_word()), [*SHARD, "word"], "inner")

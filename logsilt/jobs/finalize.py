@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,10 +57,14 @@ class Finalizer:
         The folders and markers in an inventory ``listing`` count in addition to those below ``root``.
         """
         progress = shard_progress(log, commits.where(F.col("consumer_group") == group), self.timed)
-        periods = ended_periods(completion_watermark(progress, now_ms, self.delay_ms), self.layout, self.lookback)
-        walk = _probed(self._with_path(periods), root)
-        if listing is not None:
-            listed = folder_states(listing, group).withColumnRenamed("marked", "listed_marker")
+        states = None if listing is None else folder_states(listing, group)
+        return self.up_to(completion_watermark(progress, now_ms, self.delay_ms), root, states)
+
+    def up_to(self, watermarks: DataFrame, root: Folder, states: DataFrame | None = None) -> DataFrame:
+        """Like ``run``, for the periods that end by each ``topic``'s given ``watermark_ms``."""
+        walk = _probed(self._with_path(ended_periods(watermarks, self.layout, self.lookback)), root)
+        if states is not None:
+            listed = states.withColumnRenamed("marked", "listed_marker")
             either = {"present": "present OR listed_marker IS NOT NULL", "marked": "marked OR listed_marker IS TRUE"}
             walk = walk.join(listed, ["topic", "folder"], "left").withColumns({k: F.expr(v) for k, v in either.items()})
         return self.mark(checkpointed(completed_partitions(walk)), root)
@@ -75,7 +80,7 @@ class Finalizer:
             stop_at = mapped(F.col("topic"), failures)
             completed = completed.where(stop_at.isNull() | (F.col("mark_order") < stop_at))
         ordered = completed.repartition("topic").sortWithinPartitions("topic", "mark_order")
-        for_each_row(ordered.select(F.concat("path", F.lit(f"/{MARKER}"))), root.touch)
+        for_each_row(ordered.select(F.concat("path", F.lit(f"/{MARKER}"))), partial(_touch, root))
         if failures:
             raise RegistrationFailed(f"the catalog refused a folder of {', '.join(sorted(failures))}")
         registered = F.col("is_leaf") & F.lit(self.tables is not None)
@@ -87,14 +92,24 @@ class Finalizer:
         return folders.withColumn("path", F.concat_ws("/", *above, topic, folder))
 
 
+def _exists(root: Folder, path: str) -> bool:
+    store, name = root.locate(path)
+    return store.exists(name)
+
+
+def _touch(root: Folder, path: str) -> None:
+    store, name = root.locate(path)
+    store.touch(name)
+
+
 def _probed(folders: DataFrame, root: Folder) -> DataFrame:
     """Add whether each ``path`` is ``present`` in the store, and whether it is ``marked``."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = batch["path"].to_pylist()
-            present = [root.exists(path) for path in paths]
-            marked = [found and root.exists(f"{path}/{MARKER}") for path, found in zip(paths, present)]
+            present = [_exists(root, path) for path in paths]
+            marked = [found and _exists(root, f"{path}/{MARKER}") for path, found in zip(paths, present)]
             yield batch.append_column("present", pa.array(present)).append_column("marked", pa.array(marked))
 
     schema = StructType([*folders.schema, *StructType.fromDDL("present boolean, marked boolean")])

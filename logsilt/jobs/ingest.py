@@ -6,6 +6,7 @@ after a crash writes the same names again, with the same records or more.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from logsilt.jobs.spec import ArchiveSpec
 from logsilt.model import LOG_COLUMNS, MESSAGE, SHARD
 from logsilt.operators.error_budget import error_budget, error_scores
 from logsilt.operators.messages import select_topics, split_rejects
-from logsilt.operators.offsets import offset_sets, skip_committed, skip_seen
+from logsilt.operators.offsets import as_runs, offset_sets, skip_committed, skip_seen
 from logsilt.operators.side_tables import SideTable
 from logsilt.session import cached, temporary_checkpoints, union_all, wall_clock_ms
-from logsilt.sinks.archive import Archive, advanced_offsets
+from logsilt.sinks.archive import Archive, advanced_offsets, since_resets
 
 
 class ErrorBudgetExceeded(RuntimeError):
@@ -33,11 +34,9 @@ def ingest(
     ``in_order`` promises that later runs bring no offsets below those of earlier ones, except as
     redeliveries. Without it the archive remembers each consumed offset, at one bit apiece.
 
-    ``log`` is read twice, so it must not grow in between. Files and micro-batches do not.
+    ``log`` is read twice, so it must not grow in between. Files do not.
     """
-    run = Run(archive, spec, wall_clock_ms() if now_ms is None else now_ms, in_order)
-    fresh = run.unconsumed(select_topics(log, spec.subscription))
-    run.store(offset_sets(fresh), spec.routed(fresh, run.clock_ms))
+    Run(archive, spec, wall_clock_ms() if now_ms is None else now_ms, in_order).take(log)
 
 
 class Run:
@@ -53,13 +52,21 @@ class Run:
         count = F.col("committed_count" if in_order else "settled_count")
         self.counts = SideTable(own.where(count.isNotNull()).select(*SHARD, count.alias("committed_count")))
 
+    def take(self, log: DataFrame, read_once: bool = False) -> None:
+        """Route and store what is new in ``log``. Set ``read_once`` where a second read would fetch it all again.
+
+        Such a log is cached, unless the routed table, which is cached anyway, can stand in for it.
+        """
+        spec = self._spec
+        stands_in = read_once and not self._has_seen() and spec.only_labels(log.sparkSession)
+        with temporary_checkpoints(), cached(log) if read_once and not stands_in else nullcontext():
+            fresh = self.unconsumed(select_topics(log, spec.subscription))
+            tables = spec.routed(fresh, self.clock_ms)
+            self.store(offset_sets(tables[0] if stands_in else fresh), tables)
+
     def unconsumed(self, log: DataFrame) -> DataFrame:
         fresh = skip_committed(log, self.counts)
-        if self._in_order or not self._ledger.has("seen"):
-            return fresh
-        resets = self._ledger.history("resets").groupBy(*SHARD).agg(F.max("entry_no").alias("reset_no"))
-        seen = self._ledger.history("seen").join(resets, list(SHARD), "left")
-        return skip_seen(fresh, seen.where("entry_no > coalesce(reset_no, -1)"))
+        return skip_seen(fresh, since_resets(self._ledger, self._ledger.history("seen"))) if self._has_seen() else fresh
 
     def store(self, consumed: DataFrame, tables: Sequence[DataFrame]) -> None:
         """Publish routed ``tables``, then commit the ``offset_sets`` that were ``consumed`` for them."""
@@ -70,10 +77,10 @@ class Run:
             if plan.is_empty:
                 return
             outcomes = union_all(table.select(*LOG_COLUMNS, "error") for table in plan.tables)
-            state = {} if self._in_order else {"seen": consumed}
+            state = {} if self._in_order else {"seen": as_runs(consumed)}
             if self._spec.error_limit is not None:
                 state["scores"] = self._scores_within_budget(outcomes)
-            if "resets" in self._ledger.last_commit("offsets").tables:
+            if self._spec.template or "resets" in self._ledger.last_commit("offsets").tables:
                 plan.check_names()
 
             self._ledger.check_current("offsets")
@@ -81,6 +88,9 @@ class Run:
             plan.publish()
             self._commit(plan, split_rejects(outcomes)[1], state)
 
+    def _has_seen(self) -> bool:
+        return not self._in_order and self._ledger.has("seen")
+
     def _commit(self, plan: FilePlan, rejected: DataFrame, state: dict[str, DataFrame]) -> None:
         next_offset = F.col("next_offset")
         commits = plan.batches().withColumns(

@@ -1,27 +1,29 @@
 """Rebuilding parts of an archive while its group goes on. None of these jobs moves an offset.
 
-Replaced files are retired in the ledger, in the same commit that adds their successors. They are not
-removed from the store: ``Archive.retired_files`` lists them for its lifecycle rules.
+New files are drafted in a hidden folder, and enter the data folders only when all are whole. One commit
+then adds them and retires those they replace, which are moved to ``_retired`` and kept there. Readers
+without the ledger see both sets only between these steps. Repeating a job that died finishes it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsilt.functions.basics import div, or_empty
-from logsilt.functions.paths import below, folder_levels, unescape_level
+from logsilt.functions.paths import below, file_name, folder_levels, unescape_level
 from logsilt.jobs.file_plan import FilePlan
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.model import LOG_COLUMNS, LOG_SCHEMA, MESSAGE, SHARD
 from logsilt.operators.audits import first_copies
 from logsilt.operators.messages import split_rejects
-from logsilt.operators.naming import with_file_path
-from logsilt.operators.offsets import only_committed
+from logsilt.operators.offsets import committed_offsets, only_committed
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import cached, empty_frame, union_all
-from logsilt.sinks.archive import Archive
+from logsilt.session import cached, empty_frame, for_each_row, spread, temporary_checkpoints, union_all
+from logsilt.sinks.archive import Archive, as_retired
+from logsilt.storage import Scratch
 
 
 class VerificationFailed(RuntimeError):
@@ -30,40 +32,70 @@ class VerificationFailed(RuntimeError):
 
 def as_messages(records: DataFrame) -> DataFrame:
     """Stored records as a log again: the first copy of each offset. What was not stored is null."""
-    kept = first_copies(records.withColumn("topic", unescape_level(F.col("topic"))), MESSAGE, *_content(records))
+    records = _with_origin(records).withColumn("topic", F.col("origin.topic"))
+    kept = first_copies(records, MESSAGE, *_content(records))
     return union_all([empty_frame(records.sparkSession, LOG_SCHEMA), kept]).select(*LOG_COLUMNS)
 
 
-def restore(archive: Archive, records: DataFrame) -> None:
-    """Write one root's records to the files that they came from, exactly as they are, faults included."""
-    rows = records.withColumn("path", below(F.col("path"), 1))
-    listed = rows.groupBy("path", *SHARD, "folder", "generation", "batch_offset").agg(F.count("*").alias("n_messages"))
-    files = SideTable(_numbered(listed))
+def lay_out(archive: Archive, records: DataFrame) -> DataFrame:
+    """Write one root's records to the files that they came from, faults included, and list these. Commits nothing."""
+    rows = _with_origin(records).withColumn("path", below(F.col("path"), 1))
+    by_file = rows.groupBy("path", "origin", "partition_no", "generation", "batch_offset")
+    files = _planned(by_file.agg(F.count("*").alias("n_messages"), _total_bytes()), "restore")
     archive.publish(rows, files, on=["path"], order=["record_no"])
-    archive.ledger().commit(files=files.rows)
+    return files.rows
+
+
+def restore(archive: Archive, records: DataFrame) -> None:
+    """``lay_out`` a root's records, and commit their files."""
+    with temporary_checkpoints():
+        archive.ledger().commit(files=lay_out(archive, records))
+
+
+def take_over(archive: Archive, commits: DataFrame) -> None:
+    """Adopt the files that another archiver left below the root, and go on from its ``commits``.
+
+    A file that begins at or above its shard's committed count, or whose shard has none, was never
+    committed. It is retired, and its messages will be consumed again. No file is opened or rewritten.
+    """
+    if not archive.ledger().has("offsets"):
+        own = commits.where(F.col("consumer_group") == archive.group)
+        with temporary_checkpoints():
+            counts = SideTable(committed_offsets(own, archive.group))
+            found = SideTable(counts.join_to(archive.found_files(), SHARD, salt_by="path"), costly=True).rows
+            is_committed = F.expr("batch_offset < coalesce(committed_count, 0)")
+            known = {"n_messages": F.lit(None), "n_bytes": F.col("size_bytes"), "job": F.lit("adoption")}
+            adopted, uncommitted = found.where(is_committed).withColumns(known), found.where(~is_committed)
+            archive.import_offsets(own, files=adopted, retired=as_retired(uncommitted))
+    archive.move_retired()
 
 
 def backfill(archive: Archive, backup: DataFrame, spec: ArchiveSpec, folders: Sequence[str], now_ms: int) -> None:
     """Rebuild some ``folders`` of every topic from the messages of a verbatim ``backup``.
 
     Only offsets that the archive's group has committed are taken; later ones belong to its live job.
-    Give ``spec`` a new generation, so that the old files stay whole until the new ones are checked.
+    ``spec`` needs a generation of its own. The new files are checked before any old one is touched.
     Quarantined messages that the route now accepts leave the quarantine, so that no replay doubles them.
     """
+    _check_not_live(archive, spec.generation)
     ledger, before = archive.ledger(), archive.files().where(F.col("folder").isin(*folders))
-    routed = spec.routed(only_committed(backup, SideTable(archive.counts())), now_ms)
-    tables = [split_rejects(table)[0].where(F.array_join("segments", "/").isin(*folders)) for table in routed]
-    with cached(*tables):
-        plan = FilePlan(archive, replace(spec, limits=None), tables, now_ms)
-        plan.publish()
-        for table in plan.tables:
-            _check_stored(archive, plan.placed(table), plan.files())
-        rebuilt = union_all(table.select(*MESSAGE) for table in tables)
-        ledger.commit(
-            files=plan.files(),
-            retired=before.join(plan.files(), "path", "anti").withColumn("replaced_by", F.lit(None)),
-            released=archive.quarantine().join(rebuilt, list(MESSAGE), "semi"),
-        )
+    with temporary_checkpoints():
+        routed = spec.routed(only_committed(backup, SideTable(archive.counts())), now_ms)
+        tables = [split_rejects(table)[0].where(F.array_join("segments", "/").isin(*folders)) for table in routed]
+        with cached(*tables):
+            plan = FilePlan(archive, replace(spec, limits=None), tables, now_ms)
+            files = plan.files("backfill")
+            with _drafted(archive, files) as draft:
+                plan.publish(draft)
+                for table in plan.tables:
+                    _check_stored(archive, *(part.withColumn("path", draft) for part in (plan.placed(table), files)))
+            rebuilt = union_all(table.select(*MESSAGE) for table in tables)
+            ledger.commit(
+                files=files,
+                retired=as_retired(before.join(files, "path", "anti")),
+                released=archive.quarantine().join(rebuilt, list(MESSAGE), "semi"),
+            )
+    archive.move_retired()
 
 
 def check_backup_covers(archive: Archive, backup: Archive) -> None:
@@ -77,16 +109,17 @@ def check_backup_covers(archive: Archive, backup: Archive) -> None:
 def replay_quarantine(archive: Archive, spec: ArchiveSpec, now_ms: int) -> None:
     """Run the quarantine through a corrected route, and move what it recovers into the archive."""
     ledger = archive.ledger()
-    # Quarantined messages have been through the transform already.
-    routed = replace(spec, transform=None).routed(archive.quarantine().select(*LOG_COLUMNS), now_ms)
-    tables = [split_rejects(table)[0] for table in routed]
-    with cached(*tables):
-        plan = FilePlan(archive, replace(spec, limits=None), tables, now_ms)
-        if plan.is_empty:
-            return
-        plan.check_names()
-        plan.publish()
-        ledger.commit(files=plan.files(), released=union_all(table.select(*MESSAGE) for table in tables))
+    with temporary_checkpoints():
+        # Quarantined messages have been through the transform already.
+        routed = replace(spec, transform=None).routed(archive.quarantine().select(*LOG_COLUMNS), now_ms)
+        tables = [split_rejects(table)[0] for table in routed]
+        with cached(*tables):
+            plan = FilePlan(archive, replace(spec, limits=None), tables, now_ms)
+            if plan.is_empty:
+                return
+            plan.check_names()
+            plan.publish()
+            ledger.commit(files=plan.files("replay"), released=union_all(table.select(*MESSAGE) for table in tables))
 
 
 def compact(archive: Archive, records: DataFrame, generation: int, offsets_per_file: int | None = None) -> DataFrame:
@@ -97,26 +130,33 @@ def compact(archive: Archive, records: DataFrame, generation: int, offsets_per_f
     spreads a hot shard over files and tasks. Returns each new ``path`` with its ``n_old_files`` and the
     ``n_dropped`` extra copies.
     """
+    _check_not_live(archive, generation)
     ledger, place = archive.ledger(), [*SHARD, "folder", "offset_range"]
     offset_range = div(F.col("batch_offset"), offsets_per_file) if offsets_per_file else F.lit(0)
-    records = records.withColumn("offset_range", offset_range)
+    records = _with_origin(records).withColumn("offset_range", offset_range)
     kept = first_copies(records, [*place, "msg_offset"], *_content(records))
-    old_files = records.select(*place, "batch_offset", below(F.col("path"), 1).alias("old_path")).distinct()
+    old_files = records.select(*place, "origin", "batch_offset", below(F.col("path"), 1).alias("old_path")).distinct()
+    old_files = SideTable(old_files, costly=True).rows
     with cached(kept):
         merged = union_all([kept, old_files]).groupBy(*place).agg(
             F.lit(generation).alias("generation"),
+            F.min("origin").alias("origin"),
             F.min("batch_offset").alias("batch_offset"),
             F.count("old_path").alias("n_old_files"),
             F.count("msg_offset").alias("n_messages"),
             F.expr("sum(n_copies - 1)").alias("n_dropped"),
+            _total_bytes(),
         )
-        numbered = _numbered(merged.withColumn("place", F.struct(*place)))
-        files = SideTable(with_file_path(numbered, archive.format.suffix))
-        archive.publish(kept.withColumn("place", F.struct(*place)), files, on=["place"])
+        # The folder's name is kept as it is: a shortened one could not be derived again from its own spelling.
+        path = F.concat(F.concat_ws("/", "topic", "folder", file_name()), F.lit(archive.format.suffix))
+        files = _planned(merged.withColumns({"place": F.struct(*place), "path": path}), "compaction")
+        with _drafted(archive, files.rows) as draft:
+            archive.publish(kept.withColumn("place", F.struct(*place)), files.with_column("path", draft), on=["place"])
     old_places = old_files.select(F.struct(*place).alias("place"), "old_path")
-    successors = files.join_to(old_places, ["place"], salt_by="old_path")
-    retired = successors.where("old_path != path").selectExpr("old_path AS path", "path AS replaced_by")
-    ledger.commit(files=files.rows, retired=retired)
+    successors = files.join_to(old_places, ["place"], salt_by="old_path").where("old_path != path")
+    replaced = successors.selectExpr("old_path AS path", "path AS new_path")
+    ledger.commit(files=files.rows, retired=as_retired(replaced, F.col("new_path")))
+    archive.move_retired()
     return files.rows.select("path", "n_old_files", "n_dropped")
 
 
@@ -124,10 +164,47 @@ def _content(records: DataFrame) -> list[str]:
     return [name for name in LOG_COLUMNS if name in records.columns and name not in MESSAGE]
 
 
-def _numbered(files: DataFrame) -> DataFrame:
-    """Files as a listing names them, in the form that the ledger keeps."""
-    plain = {"topic": unescape_level(F.col("topic")), "segments": folder_levels("folder")}
-    return files.withColumns(plain).withColumn("file_no", F.monotonically_increasing_id())
+def _total_bytes() -> Column:
+    return F.sum(F.octet_length("payload")).alias("n_bytes")
+
+
+def _with_origin(records: DataFrame) -> DataFrame:
+    """The ``origin`` of a record is its topic and folder levels before escaping. A listing knows only the names."""
+    from_names = F.struct(unescape_level(F.col("topic")).alias("topic"), folder_levels("folder").alias("segments"))
+    return records if "origin" in records.columns else records.withColumn("origin", from_names)
+
+
+def _planned(files: DataFrame, job: str) -> SideTable:
+    """Files with an ``origin``, in the form that the ledger keeps."""
+    plain = {"topic": F.col("origin.topic"), "segments": F.col("origin.segments"), "job": F.lit(job)}
+    return SideTable(files.withColumns(plain).withColumn("file_no", F.monotonically_increasing_id()), costly=True)
+
+
+def _check_not_live(archive: Archive, generation: int) -> None:
+    if not archive.commits().where(F.col("generation") == generation).isEmpty():
+        raise ValueError(f"the group itself archives under generation {generation}; choose another")
+
+
+@contextmanager
+def _drafted(archive: Archive, files: DataFrame) -> Iterator[Column]:
+    """Gives the hidden path to write for each ``path`` of ``files``, and moves them into place if all goes well.
+
+    They may replace only files of the same kind of ``job``, as a repeated one does.
+    """
+    root, path = archive.root, F.col("path")
+    committed = archive.files().select(path, F.col("job").alias("owner"))
+    if taken := files.join(committed, "path").where("NOT owner <=> job").first():
+        raise ValueError(f"another job has committed {taken.path}; choose another generation")
+
+    def release(draft: str, target: str) -> None:
+        store, name = root.locate(target)
+        if root.exists(draft) or not store.exists(name):
+            root.move(draft, target)
+
+    with Scratch(root, "_staging") as drafts:
+        draft = F.concat_ws("/", F.lit(drafts.path), F.md5(path), F.substring_index(path, "/", -1))
+        yield draft
+        for_each_row(spread(files.select(draft, path)), release)
 
 
 def _check_stored(archive: Archive, rows: DataFrame, files: DataFrame) -> None:

@@ -18,7 +18,7 @@ from logsilt.storage import Folder
 SEQUENCE_EXTENSIONS = {".seq": SequenceFiles(report_damage=True)}
 TEXT_EXTENSIONS = {
     ".log": TextFiles(report_damage=True),
-    ".gz": TextFiles(compression="gzip", report_damage=True),
+    ".gz": TextFiles(report_damage=True),
     ".rs": TextFiles(delimiter=b"\x1e", report_damage=True),
 }
 

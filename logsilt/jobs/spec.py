@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logsilt.functions.basics import payload_size
 from logsilt.model import LOG_COLUMNS, LOG_SCHEMA
 from logsilt.operators.batching import BatchLimits, has_broker_time
 from logsilt.operators.decoding import ANY_TOPIC, route_schemas
@@ -27,7 +28,9 @@ class ArchiveSpec:
     subscription: the topics to consume.
     generation: leads every file name, so that the files of incompatible releases stay apart.
     batch_offsets: a run starts a new batch at each multiple of this, which splits a hot shard over
-        tasks and bounds file sizes. With none, all of a shard's messages in a run are one batch.
+        tasks. With none, and no ``batch_bytes``, all of a shard's messages in a run are one batch.
+    batch_bytes: a batch is cut after each multiple of this many payload bytes, which bounds its files.
+        A flush policy with a lower size limit cuts by that.
     limits: close batches by the log alone instead, and leave each shard's unclosed tail for later.
     flush: on a stream, hold messages back until this policy says that their shard is due.
     publish_on_stop: publish what ``flush`` still holds back when a stream is stopped in good order.
@@ -40,6 +43,7 @@ class ArchiveSpec:
     subscription: Subscription = Subscription()
     generation: int = 1
     batch_offsets: int | None = 400_000
+    batch_bytes: int | None = 256 * 2**20
     limits: BatchLimits | None = None
     flush: FlushPolicy | None = None
     publish_on_stop: bool = False
@@ -52,9 +56,17 @@ class ArchiveSpec:
             raise ValueError("the generation cannot be negative")
         if self.batch_offsets is not None and (self.batch_offsets < 1 or self.batch_offsets % 64):
             raise ValueError("batch_offsets must be a positive multiple of 64")
+        if self.batch_bytes is not None and self.batch_bytes < 1:
+            raise ValueError("batch_bytes must be positive")
         if self.limits and (self.flush or self.publish_on_stop):
             raise ValueError("batches that depend only on the log cannot be published by age or on stopping")
 
+    @property
+    def byte_bound(self) -> int | None:
+        """The payload bytes at which batches are cut, unless ``limits`` close them."""
+        bounds = [] if self.limits else [self.batch_bytes, self.flush and self.flush.max_bytes]
+        return min(filter(None, bounds), default=None)
+
     def check_order(self, in_order: bool) -> None:
         """Refuse a source that is not ``in_order`` if messages are to be held back."""
         if (self.flush or self.limits) and not in_order:
@@ -75,7 +87,13 @@ class ArchiveSpec:
         tables = self._by_route(empty_frame(spark, LOG_SCHEMA), clock_ms=0)
         return {topic: t.schema["record"].dataType if "record" in t.columns else None for topic, t in tables.items()}
 
-    def named(self, files: DataFrame, extension: str, clock_ms: int) -> DataFrame:
+    def only_labels(self, spark: SparkSession) -> bool:
+        """Whether routing gives back the log itself, with folders and errors: nothing decodes or drops."""
+        if self.transform or isinstance(self.route, Mapping):
+            return False
+        return self.record_types(spark)[ANY_TOPIC] is None
+
+    def named(self, files: DataFrame, extension: Column | str, clock_ms: int) -> DataFrame:
         """Add the ``generation`` and ``path`` of files that are given by shard, ``segments`` and batch offset."""
         numbered = files.withColumns({"generation": F.lit(self.generation), "clock_ms": F.lit(clock_ms)})
         return with_file_path(numbered, extension, self.template, self.destinations)
@@ -94,4 +112,6 @@ class ArchiveSpec:
             undecided = self.destinations.moved(F.array_join("segments", "/")).isNull()
             table = flag(table, undecided, "the folder has no date to compare with the cutover")
         typed = [name for name in ("element_no", "record") if name in table.columns]
-        return table.select(*LOG_COLUMNS, *typed, "segments", "error")
+        sized = table.select(*LOG_COLUMNS, *typed, "segments", "error", payload_size().alias("n_bytes"))
+        # Once it is decoded, only the quarantine needs a payload.
+        return sized.withColumn("payload", F.when(F.isnotnull("error"), sized.payload)) if "record" in typed else sized

@@ -15,6 +15,7 @@ from logsilt.model import ROOT_SHARD, SHARD
 from logsilt.operators.listing import data_files
 from logsilt.operators.messages import Step
 from logsilt.operators.scans import carry_forward
+from logsilt.operators.side_tables import SideTable
 
 _ROOT_OFFSET = (*ROOT_SHARD, "msg_offset")
 
@@ -26,7 +27,8 @@ def as_records(stored: DataFrame, root: str) -> DataFrame:
     path = F.concat(F.lit(f"{root}/"), folder, F.lit("/"), file_name(), extension_of(F.col("path")))
     record_no = F.col("record_no" if "record_no" in stored.columns else "msg_offset")
     content = [name for name in ("msg_offset", "msg_key", "payload", "broker_ts", "headers") if name in stored.columns]
-    return messages.select(path.alias("path"), record_no.alias("record_no"), *content)
+    origin = F.struct("topic", "segments").alias("origin")
+    return messages.select(path.alias("path"), record_no.alias("record_no"), origin, *content)
 
 
 def first_copies(records: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
@@ -58,7 +60,17 @@ def audit_ledger(stored: DataFrame, files: DataFrame) -> DataFrame:
     messages = stored.where("ifnull(element_no, 0) = 0") if "element_no" in stored.columns else stored
     found = messages.groupBy("path").agg(F.count("*").alias("n_records"))
     compared = files.join(found, "path", "left").fillna(0, ["n_records"])
-    return compared.select("path", *SHARD, "n_messages", "n_records", F.expr("n_records = n_messages").alias("passed"))
+    # How many records an adopted file was written with is not known.
+    passed = F.expr("n_records = coalesce(n_messages, n_records)")
+    return compared.select("path", *SHARD, "n_messages", "n_records", passed.alias("passed"))
+
+
+def covering_files(files: DataFrame, start: int, end: int) -> DataFrame:
+    """Of one archive's files, those that by their names may hold offsets from ``start`` up to ``end``."""
+    offset = F.col("batch_offset")
+    first = SideTable(files.where(offset <= start).groupBy(*SHARD).agg(F.max(offset).alias("first_batch")))
+    bounded = first.join_to(files.where(offset < end), SHARD, salt_by="path")
+    return bounded.where("batch_offset >= coalesce(first_batch, 0)").drop("first_batch")
 
 
 def audit_offset_range(records: DataFrame, start: int, end: int) -> DataFrame:
@@ -120,9 +132,12 @@ def verify(records: DataFrame, topic: str | None = None, expected_total: int | N
         F.expr("count_if(count > 1)").alias("doubled_offsets"),
         F.expr("max(msg_offset) - min(msg_offset) - (count(*) - 1)").alias("missing_offsets"),
     )
-    total_agrees = expected_total is None or stored.count() == expected_total
+    shards, total_agrees = counts.join(sequences, list(ROOT_SHARD)), True
+    if expected_total is not None:
+        shards = SideTable(shards, costly=True).rows
+        total_agrees = shards.agg(F.sum("n_records")).first()[0] == expected_total
     faultless = F.expr("greatest(bad_batches, doubled_offsets, missing_offsets) = 0")
-    return counts.join(sequences, list(ROOT_SHARD)).withColumn("passed", faultless & F.lit(total_agrees))
+    return shards.withColumn("passed", faultless & F.lit(total_agrees))
 
 
 def misrouted_records(records: DataFrame, root: str, route: Step) -> DataFrame:

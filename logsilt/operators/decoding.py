@@ -14,17 +14,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from logsilt.functions import json_values as J
 from logsilt.functions.basics import once, or_empty, payload_size
-from logsilt.functions.json_types import fit_members
+from logsilt.functions.binary import FRAME_BYTES, framed_schema_id
+from logsilt.functions.json_types import assembled, converted_members, fit_members
 from logsilt.operators.messages import Step, flag
-from logsilt.wire import avro
-from logsilt.wire.cursor import Cursor
+from logsilt.sources.avro import decode_avro
+from logsilt.sources.schemas import ANY_TOPIC, Registry
+from logsilt.sources.tables import TABLE_SCHEMAS, read_checked
 from logsilt.wire.protobuf import message_decoder
 from logsilt.wire.thrift import struct_decoder
 
 Decoder = Callable[[bytes], object]
 
-ANY_TOPIC = "*"
-
 _CONVERSION_ERRORS = (ValueError, TypeError, OverflowError)
 
 
@@ -34,12 +34,22 @@ def json_to_table(log: DataFrame, record_type: T.StructType) -> DataFrame:
     Any other payload, or one value that does not fit its declared type, gives a single error row.
     """
     payload, objects, names = F.col("payload"), F.col("_fitted"), record_type.names
-    spelled = [field.name for field in record_type if field.dataType != T.DoubleType()]
-    exact = J.as_written(objects, payload, names, spelled, in_array=True)
+    valued = [field.name for field in record_type if isinstance(field.dataType, (T.NumericType, T.TimestampType))]
+    spelled = [name for name in names if name not in valued]
+    exact = [name for name in valued if record_type[name].dataType != T.DoubleType()]
+    # Nearly every payload is one object. Plain columns type it in generated code, which lambdas never get.
+    single = F.col("_single")
+    of_single = F.array(assembled(single, F.col("_converted"), record_type))
+    of_several = F.transform(objects, lambda members: fit_members(members, record_type))
     fitted = (
         log.withColumn("_fitted", once(J.parse_objects(payload, names)))
         .withColumn("_fitted", J.whole(objects, payload, in_array=True))
-        .withColumn("_fitted", once(F.transform(exact, lambda members: fit_members(members, record_type))))
+        .withColumn("_fitted", J.as_written(objects, payload, names, spelled, exact, in_array=True))
+        .withColumn("_single", once(F.when(F.size(objects) == 1, objects[0])))
+        .withColumn("_converted", converted_members(single, record_type))
+        .withColumn("_fitted", F.when(single.isNotNull(), of_single).otherwise(of_several))
+        .withColumn("_fitted", once(objects))
+        .drop("_single", "_converted")
     )
     checked = flag(fitted, F.isnull("_fitted"), "payload is no JSON object or array of objects")
     checked = flag(checked, F.array_contains("_fitted.fits", False), "a value does not fit its declared type")
@@ -50,34 +60,29 @@ def json_to_table(log: DataFrame, record_type: T.StructType) -> DataFrame:
 
 def avro_to_table(log: DataFrame, schema: str) -> DataFrame:
     """Decode bare Avro records that all have one schema."""
-    parsed = avro.parse_schema(schema)
-    read = avro.resolve(parsed, parsed)
-    return _decode(log, avro.spark_type(parsed), lambda: lambda payload: read(Cursor(payload)))
-
-
-def versioned_avro_to_table(log: DataFrame, schemas: Mapping[int, str], reader_schema: str) -> DataFrame:
-    """Decode registry-framed Avro, resolving each record from the schema it names to ``reader_schema``.
-
-    Null and empty payloads are tombstones and give no row.
+    return _flag_failures(decode_avro(log, F.lit(0), 0, {0: schema}, schema))
+
+
+def versioned_avro_to_table(
+    log: DataFrame,
+    schemas: Mapping[int, str] | str,
+    reader_schema: str | None = None,
+    subjects: str | None = None,
+    id_field: str | None = None,
+) -> DataFrame:
+    """Decode registry-framed Avro. Null and empty payloads are tombstones and give no row.
+
+    ``schemas`` are definitions by id, or the location of a schema table, of which ``subjects`` is a
+    pattern for those to use. The table is read anew for every micro-batch, so that a producer's upgrade
+    needs no restart. Records are resolved to ``reader_schema``; without one, each keeps the fields of
+    the schema it names, and those of the others are null. ``id_field`` adds that schema's id to it.
     """
-    reader = avro.parse_schema(reader_schema)
-
-    def make_decoder() -> Decoder:
-        readers = {}
-
-        def decode(payload: bytes) -> dict:
-            schema_id = int.from_bytes(payload[1:5])
-            if len(payload) < 5 or payload[0] != 0:
-                raise ValueError("wrong framing")
-            if schema_id not in schemas:
-                raise ValueError(f"unknown schema id {schema_id}")
-            if schema_id not in readers:
-                readers[schema_id] = avro.resolve(avro.parse_schema(schemas[schema_id]), reader)
-            return readers[schema_id](Cursor(payload[5:]))
-
-        return decode
-
-    return _decode(log.where(payload_size() > 0), avro.spark_type(reader), make_decoder)
+    log, writer_id = log.where(payload_size() > 0), framed_schema_id(F.col("payload"))
+    if isinstance(schemas, str):
+        registry = Registry(read_checked(log.sparkSession, schemas, TABLE_SCHEMAS["payload_schemas"]), "avro", subjects)
+        schemas = registry.definitions(log.select(writer_id.alias("schema_id")) if reader_schema else None)
+    decoded = _flag_failures(decode_avro(log, writer_id, FRAME_BYTES, schemas, reader_schema))
+    return decoded.withColumn("record", F.col("record").withField(id_field, writer_id)) if id_field else decoded
 
 
 def protobuf_to_table(log: DataFrame, descriptors: bytes, message: str, accept_json: bool = False) -> DataFrame:
@@ -155,6 +160,10 @@ def attempt(argument: Column, value_type: T.DataType, make_function: Callable[[]
     return attempted(argument)
 
 
+def _flag_failures(decoded: DataFrame) -> DataFrame:
+    return flag(decoded, F.isnotnull("_failure"), F.col("_failure")).drop("_failure")
+
+
 def _decode(log: DataFrame, record_type: T.StructType, make_decoder: Callable[[], Decoder]) -> DataFrame:
     decoded = log.withColumn("_decoded", once(attempt(or_empty("payload"), record_type, make_decoder)))
     reason = F.coalesce("_decoded.error", F.lit("the decoder gave no record"))

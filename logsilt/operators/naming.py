@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logsilt.functions.basics import mapped, whole_match
 from logsilt.functions.paths import escape_level, escaped_path, file_name, padded_offset
 from logsilt.functions.times import DATE_SHAPE, format_ms
+from logsilt.storage import full_uri
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,12 @@ class PathTemplate:
 
 @dataclass(frozen=True)
 class Destinations:
-    """Which folder of a store takes a file: its topic's own or the ``default``.
+    """Which place takes a file: its topic's own or the ``default``.
 
-    Files dated ``cutover`` or later go to ``after_cutover`` instead. With ``spread``, a hash of topic
-    and folder comes first, which spreads keys over an object store's partitions.
+    A place is a folder below the archive's root or the URI of any other store, and ``{topic}`` in it
+    stands for the topic. Files dated ``cutover`` or later go to ``after_cutover`` instead. With
+    ``spread``, a hash of topic and folder comes first below the root or the URI, which spreads keys
+    over an object store's partitions.
     """
 
     default: str
@@ -73,9 +76,14 @@ class Destinations:
 
     def root(self, topic: Column, folder: Column) -> Column:
         """The destination for a topic's folder; null where ``moved`` is."""
-        usual = F.coalesce(mapped(topic, self.by_topic), F.lit(self.default))
-        chosen = F.get(F.array(usual, F.lit(self.after_cutover)), self.moved(folder).cast("int"))
-        return F.concat(hash_prefix(topic, folder), F.lit("/"), chosen) if self.spread else chosen
+        own = mapped(topic, {name: full_uri(place) for name, place in self.by_topic.items()})
+        places = F.array(F.coalesce(own, F.lit(full_uri(self.default))), F.lit(full_uri(self.after_cutover or "")))
+        chosen = F.replace(F.get(places, self.moved(folder).cast("int")), F.lit("{topic}"), topic)
+        if not self.spread:
+            return chosen
+        prefix, slash = hash_prefix(topic, folder), F.lit("/")
+        in_other_store = F.when(chosen.contains("://"), F.concat(chosen, slash, prefix))
+        return in_other_store.otherwise(F.concat(prefix, slash, chosen))
 
 
 def hash_prefix(topic: Column, folder: Column) -> Column:
@@ -89,9 +97,12 @@ def stable_hex(topic: Column, folder: Column) -> Column:
 
 
 def with_file_path(
-    df: DataFrame, extension: str, template: PathTemplate | None = None, destinations: Destinations | None = None
+    df: DataFrame,
+    extension: Column | str,
+    template: PathTemplate | None = None,
+    destinations: Destinations | None = None,
 ) -> DataFrame:
-    """Add each file's ``path`` below the root, from its shard, ``segments``, generation and batch offset."""
+    """Add each file's ``path`` below the root, or its URI, from its shard, ``segments``, generation and batch."""
     named = df.withColumns({"_topic": escape_level(F.col("topic")), "_folder": escaped_path(F.col("segments"))})
     topic, folder = F.col("_topic"), F.col("_folder")
     stem = template.fill(topic, folder, F.col("clock_ms")) if template else F.concat_ws("/", topic, folder, file_name())

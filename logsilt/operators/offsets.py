@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsilt.model import GROUP_SHARD, SHARD
+from logsilt.model import GROUP_SHARD, SHARD, SHARD_SCHEMA
 from logsilt.operators.side_tables import SideTable
+from logsilt.session import checkpointed, union_all
 
-_MOST_GROUPS = 1_000
+# Remembered offsets: ``n_words`` consecutive words of 64 offsets, each with the same ``bits``.
+RUNS_SCHEMA = f"{SHARD_SCHEMA}, word bigint, n_words bigint, bits bigint"
+
+_BLOCK = (*SHARD, "block")
+_BLOCK_BITS = 14
 
 
 def committed_offsets(commits: DataFrame, group: str | None = None) -> DataFrame:
@@ -49,7 +54,7 @@ def offset_word() -> Column:
     return F.shiftright("msg_offset", 6)
 
 
-def offset_sets(df: DataFrame, keys: Sequence[str] = SHARD) -> DataFrame:
+def offset_sets(df: DataFrame, keys: Sequence[str] = SHARD, **more: Column) -> DataFrame:
     """The offsets of ``df`` as bitmaps: per ``word`` of 64 offsets, the ``bits`` that occur.
 
     Distinct offsets can be counted and remembered this way while shuffling one row in 64.
@@ -59,6 +64,7 @@ def offset_sets(df: DataFrame, keys: Sequence[str] = SHARD) -> DataFrame:
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
         F.count("*").alias("n_rows"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
 
 
@@ -67,12 +73,32 @@ def n_offsets() -> Column:
     return F.sum(F.bit_count("bits"))
 
 
+def as_runs(sets: DataFrame) -> DataFrame:
+    """``offset_sets`` in the form in which they are remembered."""
+    return sets.select(*SHARD, "word", F.lit(1).cast("bigint").alias("n_words"), "bits")
+
+
+def merged_runs(seen: DataFrame) -> DataFrame:
+    """The same remembered offsets in fewer rows: a shard without gaps needs one for every million."""
+    is_full, newest = F.col("bits") == -1, F.max("entry_no").alias("entry_no")
+    joined = seen.where(~is_full).groupBy(*SHARD, "word").agg(F.bit_or("bits").alias("bits"), newest)
+    words = _with_block(joined.withColumn("n_words", F.lit(1)).unionByName(_with_length(seen.where(is_full))))
+    in_order = Window.partitionBy(*_BLOCK).orderBy("word")
+    full_until = F.lag(F.when(is_full, F.col("word") + F.col("n_words"))).over(in_order)
+    marked = words.withColumn("begins", ~(is_full & full_until.eqNullSafe(F.col("word"))))
+    run = F.count_if("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    runs = marked.withColumn("run", run).groupBy(*_BLOCK, "run", "bits")
+    return runs.agg(F.min("word").alias("word"), F.sum("n_words").alias("n_words"), newest)
+
+
 def skip_seen(log: DataFrame, seen: DataFrame) -> DataFrame:
-    """The rows whose offsets are not in the ``offset_sets`` seen before, whatever order they came in."""
+    """The rows whose offsets are not in the runs ``seen`` before, whatever order they came in."""
     keyed = log.withColumn("word", offset_word())
-    spans = SideTable(keyed.groupBy(*SHARD).agg(F.min("word").alias("low"), F.max("word").alias("high")))
-    nearby = spans.join_to(seen, SHARD, "inner", salt_by="word").where("word BETWEEN low AND high")
-    words = SideTable(nearby.groupBy(*SHARD, "word").agg(F.bit_or("bits").alias("bits")))
+    spans = SideTable(_with_block(keyed).groupBy(*_BLOCK).agg(F.min("word").alias("low"), F.max("word").alias("high")))
+    first, last = F.greatest("word", "low"), F.least(F.col("word") + F.col("n_words") - 1, "high")
+    nearby = spans.join_to(_with_block(_with_length(seen)), _BLOCK, "inner").where(first <= last)
+    spelled = nearby.select(*SHARD, "bits", F.explode(F.sequence(first, last)).alias("word"))
+    words = SideTable(spelled.groupBy(*SHARD, "word").agg(F.bit_or("bits").alias("bits")))
     joined = words.join_to(keyed, [*SHARD, "word"])
     return joined.where("bits IS NULL OR getbit(bits, int(msg_offset % 64)) = 0").select(*log.columns)
 
@@ -83,22 +109,13 @@ def start_positions(log: DataFrame, commits: DataFrame) -> DataFrame:
     A group resumes at its count if the log still covers it. If it is ``new``, ``expired`` (retention
     has passed it) or ``ahead`` of the log, the policy decides.
     """
-    groups = [row[0] for row in commits.select("consumer_group").distinct().take(_MOST_GROUPS + 1)]
-    if len(groups) > _MOST_GROUPS:
-        raise ValueError(f"choose at most {_MOST_GROUPS} consumer groups for this report")
-    words = offset_sets(log).withColumn("consumer_group", F.explode(F.lit(groups).cast("array<string>")))
-    counted = SideTable(committed_offsets(commits)).join_to(words, GROUP_SHARD, salt_by="word")
-    uncommitted_bits = F.expr(
-        """CASE WHEN committed_count <= first_offset THEN bits
-                WHEN committed_count <= last_offset THEN shiftrightunsigned(bits, int(committed_count % 64))
-                ELSE 0 END"""
-    )
-    shards = counted.groupBy(*GROUP_SHARD, "committed_count").agg(
-        F.min("first_offset").alias("low"),
-        (F.max("last_offset") + 1).alias("end"),
-        n_offsets().alias("n_messages"),
-        F.sum(F.bit_count(uncommitted_bits)).alias("n_uncommitted"),
+    words = checkpointed(offset_sets(log))
+    extents = words.groupBy(*SHARD).agg(
+        F.min("first_offset").alias("low"), (F.max("last_offset") + 1).alias("end"), n_offsets().alias("n_messages")
     )
+    # Every group gets a row for every shard, so this pairing is no larger than the result.
+    pairs = extents.crossJoin(commits.select("consumer_group").distinct())
+    shards = pairs.join(_with_uncommitted(committed_offsets(commits), words), list(GROUP_SHARD), "left")
     count, low, end = F.col("committed_count"), F.col("low"), F.col("end")
     resumes, earliest = count.between(low, end), F.col("policy") == "earliest"
     state = F.when(resumes, "resume").when(count < low, "expired").when(count > end, "ahead").otherwise("new")
@@ -110,3 +127,27 @@ def start_positions(log: DataFrame, commits: DataFrame) -> DataFrame:
         F.when(resumes, F.col("n_uncommitted")).when(earliest, F.col("n_messages")).otherwise(0).alias("n_pending"),
         F.when(count < low, low - count).otherwise(0).alias("lost_offsets"),
     )
+
+
+def _with_uncommitted(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """Add how many offsets of ``words`` lie at or above each count, from running totals within and over blocks."""
+    marks = counts.withColumn("word", F.shiftright("committed_count", 6))
+    rows = _with_block(union_all([words.select(*SHARD, "word", "bits"), marks]))
+    downward = Window.partitionBy(*_BLOCK).orderBy(F.desc("word"))
+    own_bits = F.max("bits").over(downward.rangeBetween(0, 0))
+    committed_bits = own_bits.bitwiseAND(F.expr("~shiftleft(-1L, int(committed_count & 63))"))
+    in_block = F.coalesce(n_offsets().over(downward), F.lit(0)) - F.coalesce(F.bit_count(committed_bits), F.lit(0))
+    higher = Window.partitionBy(*SHARD).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*_BLOCK).agg(n_offsets().alias("n")).withColumn("beyond", F.sum("n").over(higher))
+    placed = rows.withColumn("in_block", in_block).where("bits IS NULL").join(blocks, list(_BLOCK))
+    return placed.selectExpr(*GROUP_SHARD, "committed_count", "in_block + coalesce(beyond, 0) AS n_uncommitted")
+
+
+def _with_block(words: DataFrame) -> DataFrame:
+    """Blocks bound what one task sorts, and no run reaches beyond its own."""
+    return words.withColumn("block", F.shiftright("word", _BLOCK_BITS))
+
+
+def _with_length(seen: DataFrame) -> DataFrame:
+    """Ledgers from before runs were merged hold single words, without a length."""
+    return seen.fillna(1, ["n_words"])

@@ -19,16 +19,26 @@ class SideTable:
 
     It is broadcast only if its rows and bytes are found to be within a bound. A larger one is stored
     in the shared folder and joined by shuffle, salted so that one hot shard does not meet in one task.
-    ``row_weight`` lowers the row bound for tables with wide rows.
+    ``row_weight`` lowers the row bound for tables with wide rows. A table that is ``costly`` to compute,
+    or whose rows can be of any width, is always stored first and measured by the executors.
     """
 
-    def __init__(self, df: DataFrame, row_weight: int = 1):
+    def __init__(self, df: DataFrame, row_weight: int = 1, costly: bool = False):
         spark = df.sparkSession
         max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))) // row_weight
+        if costly:
+            df = checkpointed(df)
+            n_rows, n_bytes = df.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+            if n_rows > max_rows or (n_bytes or 0) > _BROADCAST_BYTES:
+                self.is_empty, self.is_small, self.rows = False, False, df
+                return
         head = df.limit(max_rows + 1).toArrow()
         self.is_empty = head.num_rows == 0
         self.is_small = head.num_rows <= max_rows and head.nbytes <= _BROADCAST_BYTES
-        self.rows = spark.createDataFrame(head, df.schema).coalesce(1) if self.is_small else checkpointed(df)
+        if self.is_small:
+            self.rows = spark.createDataFrame(head, df.schema).coalesce(1)
+        else:
+            self.rows = df if costly else checkpointed(df)
 
     def where(self, condition: Column | str) -> "SideTable":
         part = self._with_rows(self.rows.where(condition))
@@ -38,6 +48,9 @@ class SideTable:
     def select(self, *columns: str) -> "SideTable":
         return self._with_rows(self.rows.select(*columns))
 
+    def with_column(self, name: str, value: Column) -> "SideTable":
+        return self._with_rows(self.rows.withColumn(name, value))
+
     def join_to(self, big: DataFrame, on: Sequence[str], how: str = "left", salt_by: str | None = None) -> DataFrame:
         """``big`` joined to this table. Name a ``salt_by`` column of ``big`` if one key can be hot."""
         if self.is_small:

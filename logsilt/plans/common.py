@@ -1,6 +1,6 @@
 """Pieces that several plans share."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +17,13 @@ from logsilt.operators.routing import partition_by_time
 from logsilt.operators.side_tables import SideTable
 from logsilt.plans import SNAPSHOT_MS
 from logsilt.session import fresh_folder, in_parallel, union_all
+from logsilt.settings import Group, load_groups
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.file_format import FileFormat
+from logsilt.sources.schemas import Registry
 from logsilt.sources.tables import read_table, stream_table
 from logsilt.streaming.archiver import StreamArchiver
+from logsilt.streaming.service import Service
 
 by_hour = partial(partition_by_time, layout=HOURS)
 json_by_day = chain(time_from_json, partition_by_time)
@@ -40,12 +43,29 @@ def archived(log: DataFrame, file_format: FileFormat | None = None, **spec) -> A
 
 
 def streamed(spark: SparkSession, data_dir: str, log: str, **spec) -> Archive:
-    """A new archive of SequenceFiles, fed by a stream of a log table until it has caught up."""
+    """A new archive, fed by a stream of a log table until it has caught up."""
     archive = new_archive(spark)
     StreamArchiver(archive, ArchiveSpec(**spec), in_order=False).run(stream_table(spark, data_dir, log))
     return archive
 
 
+def caught_up(spark: SparkSession, groups: Mapping[str, Mapping], **shared) -> list[Group]:
+    """Start groups from their settings in a fresh root, and run them until they have caught up."""
+    loaded = load_groups(spark, {"root": fresh_folder(spark, "archive"), "groups": groups, **shared})
+    Service(loaded).run()
+    return loaded
+
+
+def stored_log(data_dir: str, name: str = "json_log") -> dict[str, str]:
+    """The ``source`` setting for a log table."""
+    return {"location": f"{data_dir}/{name}.parquet"}
+
+
+def registry(spark: SparkSession, data_dir: str, schema_format: str) -> Registry:
+    """The declared schemas of one format."""
+    return Registry(read_table(spark, data_dir, "payload_schemas"), schema_format)
+
+
 def per_log(spark: SparkSession, logs: Collection[str], job: Callable[[str], DataFrame]) -> DataFrame:
     """Run a job on several logs side by side, and put each log's name in front of its rows as ``source``."""
     return union_all(in_parallel(spark, lambda log: job(log).select(F.lit(log).alias("source"), "*"), logs))

@@ -14,7 +14,7 @@ from logsilt.operators.traffic import folder_summary
 from logsilt.plans.common import json_by_day, new_archive, payload_md5, stored_and_quarantined
 from logsilt.session import checkpointed, fresh_folder
 from logsilt.sinks.table_formats import ParquetFiles
-from logsilt.sources.files import read_avro_containers
+from logsilt.sources.avro import read_avro_containers
 from logsilt.sources.objects import list_objects
 from logsilt.sources.tables import read_table
 from logsilt.storage import Folder

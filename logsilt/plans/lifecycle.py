@@ -18,14 +18,12 @@ from logsilt.operators.messages import chain
 from logsilt.operators.routing import partition_by_time
 from logsilt.operators.traffic import offset_summary
 from logsilt.plans import SNAPSHOT_MS
-from logsilt.plans.common import archived, consumed_by, json_by_day, new_archive
+from logsilt.plans.common import archived, caught_up, consumed_by, json_by_day, new_archive, stored_log
 from logsilt.plans.routed import drop_heartbeats_and_hash_keys
-from logsilt.session import fresh_folder, union_all
-from logsilt.settings import load_groups
+from logsilt.session import union_all
 from logsilt.sinks.archive import Archive
 from logsilt.sources.tables import read_log, read_table, stream_table
 from logsilt.streaming.archiver import StreamArchiver
-from logsilt.streaming.service import Service
 
 
 def deterministic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +50,8 @@ def resume_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = new_archive(spark, group="reload")
     archive.import_offsets(read_table(spark, data_dir, "offset_commits").where("consumer_group = 'reload'"))
     before = archive.offsets()
-    ingest(archive, read_log(spark, data_dir), ArchiveSpec(json_by_day, batch_offsets=None), SNAPSHOT_MS)
+    as_one_batch = ArchiveSpec(json_by_day, batch_offsets=None, batch_bytes=None)
+    ingest(archive, read_log(spark, data_dir), as_one_batch, SNAPSHOT_MS)
     files = archive.files().groupBy(*SHARD).agg(F.count("*").alias("n_files"))
     changes = _offset_changes(archive, before).drop("consumer_group")
     return changes.join(files, list(SHARD), "left").fillna(0, ["n_files"])
@@ -80,18 +79,12 @@ def generation_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_group_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a verbatim backup group and a parsed group from one set of settings, each with its own root."""
-    settings = {
-        "root": fresh_folder(spark, "archive"),
-        "source": {"location": f"{data_dir}/json_log.parquet"},
-        "subscription": {"exclude": r"test\..*"},
-        "publish_on_stop": True,
-        "groups": {
-            "backup": {"route": [{"step": "partition_by_offset"}]},
-            "partition": {"route": [{"step": "time_from_json"}, {"step": "partition_by_time"}]},
-        },
+    routes = {
+        "backup": {"route": [{"step": "partition_by_offset"}]},
+        "partition": {"route": [{"step": "time_from_json"}, {"step": "partition_by_time"}]},
     }
-    groups = load_groups(spark, settings)
-    Service(groups).run()
+    shared = {"source": stored_log(data_dir), "subscription": {"exclude": r"test\..*"}, "publish_on_stop": True}
+    groups = caught_up(spark, routes, **shared)
 
     def summary(archive: Archive) -> DataFrame:
         folders = archive.files().select(F.lit(archive.group).alias("consumer_group"), *SHARD, "folder").distinct()

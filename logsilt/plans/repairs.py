@@ -1,11 +1,12 @@
 """Jobs that mend or tidy an existing archive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsilt.functions.basics import payload_size
-from logsilt.functions.paths import file_name
+from logsilt.functions.paths import file_name, unescape_level
 from logsilt.jobs import maintenance
+from logsilt.jobs.ingest import ingest
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.model import HEADERS_TYPE, MESSAGE, SHARD
 from logsilt.operators.event_time import TIME_FIELD, time_from_iso, time_from_regex
@@ -18,7 +19,7 @@ from logsilt.operators.side_tables import SideTable
 from logsilt.plans import SNAPSHOT_MS
 from logsilt.plans.common import archived, json_by_day, new_archive, payload_md5, stored_and_quarantined
 from logsilt.session import cached, checkpointed
-from logsilt.sinks.raw_formats import SequenceFiles
+from logsilt.sinks.archive import Archive
 from logsilt.sinks.table_formats import ParquetFiles
 from logsilt.sources.tables import read_log, read_table
 
@@ -29,20 +30,26 @@ FORM_TIMESTAMP = r"(?s)\Aid=(?>.*?&timestamp=)(\d++)(?:&|\z)"
 def backfill_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """In a copy of the daily archive, rebuild the days that a parser bug spoiled from the verbatim backup."""
     records = read_table(spark, data_dir, "archive_records")
-    daily = new_archive(spark, SequenceFiles(keep_keys=True, compression="gzip"), group="daily")
+    daily = new_archive(spark, group="daily")
     maintenance.restore(daily, data_files(records, "daily"))
     daily.import_offsets(read_table(spark, data_dir, "offset_commits").where("consumer_group = 'daily'"))
 
     backup = maintenance.as_messages(data_files(records, "backup"))
     maintenance.backfill(daily, backup, ArchiveSpec(json_by_day, generation=3), SPOILED_DAYS, SNAPSHOT_MS)
+    return _found_records(daily)
 
-    keys = [*SHARD, "folder", "generation"]
-    return offset_sets(daily.read(), keys).groupBy(*keys).agg(
-        F.sum("n_rows").alias("n_records"),
-        n_offsets().alias("n_offsets"),
-        F.min("first_offset").alias("first_offset"),
-        F.max("last_offset").alias("last_offset"),
-    )
+
+def take_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the daily files of an archiver that crashed, and archive its topics from where it stopped."""
+    daily = new_archive(spark, group="daily")
+    maintenance.lay_out(daily, data_files(read_table(spark, data_dir, "archive_records"), "daily"))
+
+    maintenance.take_over(daily, read_table(spark, data_dir, "offset_commits"))
+    paths = daily.files().select("path").union(daily.retired_files().select("path"))
+    topics = SideTable(paths.select(unescape_level(F.substring_index("path", "/", 1)).alias("topic")).distinct())
+    log = topics.join_to(read_log(spark, data_dir), ["topic"], "semi", salt_by="msg_offset")
+    ingest(daily, log, ArchiveSpec(json_by_day, generation=3), SNAPSHOT_MS)
+    return _found_records(daily, n_bytes=payload_size())
 
 
 def repair_backup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +58,7 @@ def repair_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = committed_offsets(read_table(spark, data_dir, "offset_commits"), "backup")
     merged = merge_log(read_table(spark, data_dir, "json_log"), backup, counts)
     with cached(merged):
-        repaired = archived(merged.withColumn("headers", F.lit(None).cast(HEADERS_TYPE)), SequenceFiles(keep_keys=True))
+        repaired = archived(merged.withColumn("headers", F.lit(None).cast(HEADERS_TYPE)))
         actions = checkpointed(merged.select(*MESSAGE, "action", "dropped_copies"))
     return repaired.read().select(*MESSAGE, payload_md5()).join(actions, list(MESSAGE))
 
@@ -84,3 +91,16 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_and_quarantined(archive).groupBy("topic", "folder").agg(
         F.count("*").alias("n_messages"), F.count_if(F.col("generation") == corrected.generation).alias("n_recovered")
     )
+
+
+def _found_records(archive: Archive, **summed: Column) -> DataFrame:
+    """What a reader who lists the folders finds there, per shard, folder and generation."""
+    keys, sums = [*SHARD, "folder", "generation"], {name: F.sum(value) for name, value in summed.items()}
+    words = offset_sets(archive.read_files(archive.found_files()), keys, **sums)
+    return words.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_records"),
+        n_offsets().alias("n_offsets"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        *(F.sum(name).alias(name) for name in summed),
+    )

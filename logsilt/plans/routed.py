@@ -17,7 +17,7 @@ from logsilt.operators.routing import partition_by_time
 from logsilt.operators.traffic import folder_summary, offset_summary
 from logsilt.plans.common import archived, json_by_day, json_by_hour, stored_and_quarantined, stored_payloads, streamed
 from logsilt.session import union_all
-from logsilt.sinks.raw_formats import SequenceFiles, TextFiles
+from logsilt.sinks.raw_formats import TextFiles
 from logsilt.sinks.table_formats import ParquetFiles
 from logsilt.sources.tables import read_log, read_table
 
@@ -139,7 +139,7 @@ def drop_heartbeats_and_hash_keys(log: DataFrame) -> DataFrame:
 def transformed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive through a caller's transform, and tell for each message what became of it."""
     log = read_log(spark, data_dir)
-    archive = archived(log, SequenceFiles(keep_keys=True), route=json_by_day, transform=drop_heartbeats_and_hash_keys)
+    archive = archived(log, route=json_by_day, transform=drop_heartbeats_and_hash_keys)
     key_hex = lower_hex("msg_key").alias("key_hex")
     written = archive.read().select(*MESSAGE, F.lit("written").alias("outcome"), "folder", key_hex)
     kept = union_all([written, archive.quarantine().select(*MESSAGE, F.lit("quarantined").alias("outcome"))])

@@ -1,12 +1,13 @@
 """The Spark session, and its shared folder for checkpoints and scratch output."""
 
 import tempfile
+import threading
 import time
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import reduce
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ DEFAULT_SETTINGS = {
 }
 
 _checkpoint_scope: ContextVar[ExitStack | None] = ContextVar("checkpoint_scope", default=None)
+_overrides: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_overrides_lock = threading.Lock()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -53,6 +56,32 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/logsilt/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Like ``fresh_folder``, but removed when the enclosing ``temporary_checkpoints`` block ends."""
+    if scope := _checkpoint_scope.get():
+        scratch = scope.enter_context(Scratch(Folder.of(spark, shared_folder(spark)), "logsilt"))
+        return f"{scratch.uri}/{name}"
+    return fresh_folder(spark, name)
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a session setting another value inside the block. Of overlapping threads, the last one restores it."""
+    with _overrides_lock:
+        holders, usual = _overrides.get((spark, setting)) or (0, spark.conf.get(setting))
+        _overrides[spark, setting] = holders + 1, usual
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            holders, usual = _overrides.pop((spark, setting))
+            if holders > 1:
+                _overrides[spark, setting] = holders - 1, usual
+            else:
+                spark.conf.set(setting, usual)
+
+
 def write_table(df: DataFrame, location: str) -> None:
     """Write Parquet to a new folder whose completeness the caller tracks, so it needs no marker."""
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(location)
@@ -60,13 +89,9 @@ def write_table(df: DataFrame, location: str) -> None:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor."""
-    spark = df.sparkSession
-    location = fresh_folder(spark, "checkpoint")
-    if scope := _checkpoint_scope.get():
-        scratch = scope.enter_context(Scratch(Folder.of(spark, shared_folder(spark)), "logsilt"))
-        location = f"{scratch.uri}/checkpoint"
+    location = scratch_folder(df.sparkSession, "checkpoint")
     write_table(df, location)
-    return spark.read.schema(df.schema).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 @contextmanager
@@ -109,7 +134,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def in_parallel(spark: SparkSession, action: Callable, items: Collection) -> list:
     """Run one Spark action per item side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 

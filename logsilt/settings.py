@@ -27,7 +27,7 @@ from logsilt.operators.batching import BatchLimits
 from logsilt.operators.flush import FlushPolicy
 from logsilt.operators.messages import Step, Subscription, chain, parse_json
 from logsilt.operators.naming import Destinations, PathTemplate
-from logsilt.session import empty_frame, union_all
+from logsilt.session import empty_frame, temporary_checkpoints, union_all
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.catalog import Tables
 from logsilt.sinks.file_format import FileFormat
@@ -62,12 +62,13 @@ def load_groups(spark: SparkSession, settings: Mapping, names: Sequence[str] = (
     if not overrides or set(names) - set(overrides):
         raise ValueError(f"the settings define these groups only: {', '.join(overrides) or 'none'}")
     try:
-        return [_group(spark, name, **(shared | overrides[name])) for name in names or overrides]
+        with temporary_checkpoints():
+            return [_group(spark, name, **(shared | overrides[name])) for name in names or overrides]
     except (TypeError, PySparkException, Py4JJavaError) as error:
         raise ValueError(f"invalid settings: {error}") from error
 
 
-def file_format(name: str = "sequence", **options) -> FileFormat:
+def file_format(name: str = "parquet", **options) -> FileFormat:
     """A file format by its name in the settings."""
     if name not in FORMATS:
         raise ValueError(f"the format must be one of {', '.join(FORMATS)}")
@@ -85,8 +86,9 @@ def _group(spark: SparkSession, name: str, root: str, source: Mapping, **setting
 
     finalizer = None
     if not spec.template and (layout := _time_layout(settings.get("route", []))):
-        tables = Tables(**finalize.pop("tables")) if "tables" in finalize else None
-        finalizer = Finalizer(layout, spec.timed, tables, spec.destinations, **finalize)
+        if "tables" in finalize:
+            finalize["tables"] = Tables(**finalize["tables"]).over(files, spec.record_types(spark))
+        finalizer = Finalizer(layout, spec.timed, destinations=spec.destinations, **finalize)
     elif finalize:
         raise ValueError("only a group whose folders are event times alone can be finalized")
     reader = Broker(**source) if "servers" in source else StoredLog(**source)
@@ -133,6 +135,11 @@ def _imported(name: str) -> Callable:
     return getattr(importlib.import_module(module), function)
 
 
+def _schemas(given: str | Mapping) -> str | dict[int, str]:
+    """The location of a schema table, or definitions by id."""
+    return given if isinstance(given, str) else {int(schema_id): text for schema_id, text in given.items()}
+
+
 def _unchanged(value):
     return value
 
@@ -154,7 +161,7 @@ _STEP_ARGUMENTS = {
     "layout": _from_table(TimeLayout),
     "record_type": declared_type,
     "descriptors": lambda path: Path(path).read_bytes(),
-    "schemas": lambda by_id: {int(schema_id): definition for schema_id, definition in by_id.items()},
+    "schemas": _schemas,
     "decoder": _imported,
     "router": _imported,
 }

@@ -1,18 +1,22 @@
 """An archive: one consumer group's files below a root, and the ledger that says which of them count."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logsilt.model import GROUP_SHARD, LOG_SCHEMA, MESSAGE, SHARD_SCHEMA
+from logsilt.functions.paths import below, folder_levels, parent_of, unescape_level
+from logsilt.model import GROUP_SHARD, LOG_SCHEMA, MESSAGE, SHARD, SHARD_SCHEMA
 from logsilt.operators.error_budget import TALLY_SCHEMA
-from logsilt.operators.offsets import committed_offsets, without_offsets
+from logsilt.operators.listing import data_files
+from logsilt.operators.offsets import RUNS_SCHEMA, committed_offsets, merged_runs, without_offsets
 from logsilt.operators.side_tables import SideTable
+from logsilt.session import for_each_row, spread
 from logsilt.sinks.file_format import FileFormat
 from logsilt.sinks.ledger import Ledger
-from logsilt.sinks.raw_formats import SequenceFiles
+from logsilt.sinks.table_formats import ParquetFiles
 from logsilt.sources.files import tasks_for
 from logsilt.sources.objects import list_objects
 from logsilt.storage import Folder
@@ -21,18 +25,23 @@ _TABLES = {
     # Below its settled count a shard has no offset left to come. Only arrivals out of order leave the
     # settled count behind the committed one; the offsets that they brought are then in "seen".
     "offsets": f"consumer_group string, {SHARD_SCHEMA}, committed_count bigint, settled_count bigint",
-    "seen": f"{SHARD_SCHEMA}, word bigint, bits bigint",
+    "seen": RUNS_SCHEMA,
     "resets": SHARD_SCHEMA,
     "commits": f"consumer_group string, {SHARD_SCHEMA}, generation bigint, batch_offset bigint, next_offset bigint, "
     "n_written bigint, n_quarantined bigint, n_filtered bigint, committed_at timestamp",
     "files": f"path string, {SHARD_SCHEMA}, segments array<string>, generation bigint, batch_offset bigint, "
-    "n_messages bigint",
-    "retired": "path string, replaced_by string",
+    "n_messages bigint, n_bytes bigint, job string",
+    "retired": "path string, replaced_by string, kept_at string",
+    "moved": "kept_at string",
     "quarantine": f"{LOG_SCHEMA}, generation bigint, error string",
     "released": f"{SHARD_SCHEMA}, msg_offset bigint",
     "scores": f"{SHARD_SCHEMA}, {TALLY_SCHEMA}",
     "set_aside": "path string",
 }
+_GROWING_TABLES = ("resets", "commits", "files", "retired", "moved", "quarantine", "released", "set_aside")
+
+# The folders of a root that hold no topic.
+_OWN_FOLDERS = ("_ledger", "_progress", "_retired", "_spool", "_staging")
 
 
 class Archive:
@@ -41,10 +50,11 @@ class Archive:
     def __init__(self, spark: SparkSession, root: str, file_format: FileFormat | None = None, group: str = "default"):
         self.spark, self.group = spark, group
         self.root = Folder.of(spark, root)
-        self.format = file_format or SequenceFiles()
+        self.format = file_format or ParquetFiles()
 
     def ledger(self) -> Ledger:
-        return Ledger(self.spark, self.root.child("_ledger"), _TABLES)
+        merged = dict.fromkeys(_GROWING_TABLES) | {"seen": lambda ledger, seen: merged_runs(since_resets(ledger, seen))}
+        return Ledger(self.spark, self.root.child("_ledger"), _TABLES, merged)
 
     def offsets(self) -> DataFrame:
         """The offset table: ``committed_count`` per group and shard."""
@@ -64,7 +74,7 @@ class Archive:
         return live.withColumn("folder", F.array_join("segments", "/"))
 
     def retired_files(self) -> DataFrame:
-        """Files that no longer count. They stay in the store until its owner removes them."""
+        """Files that no longer count. Each is ``kept_at`` a hidden place until the store's owner removes it."""
         return _unless_later(self.ledger(), "retired", "files", ["path"])
 
     def set_aside_files(self) -> DataFrame:
@@ -78,11 +88,20 @@ class Archive:
     def listing(self) -> DataFrame:
         """What the store really holds, committed or not. Paths begin with the root's own name."""
         objects = list_objects(self.spark, self.root.parent(), below=self.root.name)
-        return objects.where(~F.col("path").startswith(f"{self.root.name}/_"))
+        path = F.col("path")
+        return objects.where(~F.split_part(path, F.lit("/"), F.lit(2)).isin(*_OWN_FOLDERS))
+
+    def found_files(self) -> DataFrame:
+        """The data files that a reader without the ledger finds below the root, in the form of ``files``."""
+        listed = data_files(self.listing()).withColumn("path", below(F.col("path"), 1))
+        return listed.withColumns({"topic": unescape_level(F.col("topic")), "segments": folder_levels("folder")})
 
     def read(self, record_type: StructType | None = None, where: Column | None = None) -> DataFrame:
         """The records of the committed files, or of those ``where`` a condition on ``files`` holds."""
-        files = self.files() if where is None else self.files().where(where)
+        return self.read_files(self.files() if where is None else self.files().where(where), record_type)
+
+    def read_files(self, files: DataFrame, record_type: StructType | None = None) -> DataFrame:
+        """The records of some rows of ``files`` or ``found_files``. No other file is opened."""
         return self.format.read(files, self.root, record_type)
 
     def publish(self, rows: DataFrame, files: SideTable, on: Sequence[str], order: Sequence[str] = ()) -> None:
@@ -96,11 +115,29 @@ class Archive:
         order = order or [name for name in ("msg_offset", "element_no") if name in rows.columns]
         self.format.write(placed, files.rows, self.root, [*order, *on])
 
-    def import_offsets(self, commits: DataFrame) -> None:
-        """Take over the commits of another archiver. No count goes back."""
+    def move_retired(self) -> None:
+        """Take the retired files out of their folders, so that tables and plain listings no longer see them.
+
+        Every job that retires files ends with this. Calling it again finishes the work of one that died.
+        """
+        ledger, root = self.ledger(), self.root
+
+        def put_away(path: str, kept_at: str) -> None:
+            (store, source), (_, target) = root.locate(path), root.locate(kept_at)
+            if store.exists(source) and not store.exists(target):
+                store.move(source, target)
+
+        waiting = self.retired_files().where("kept_at IS NOT NULL").join(ledger.history("moved"), "kept_at", "anti")
+        waiting = SideTable(waiting.select("path", "kept_at"))
+        if not waiting.is_empty:
+            for_each_row(spread(waiting.rows), put_away)
+            ledger.commit(moved=waiting.rows)
+
+    def import_offsets(self, commits: DataFrame, **other_tables: DataFrame) -> None:
+        """Take over the commits of another archiver, together with any other tables. No count goes back."""
         ledger = self.ledger()
         imported = committed_offsets(commits).withColumn("settled_count", F.col("committed_count"))
-        ledger.commit(offsets=advanced_offsets(ledger, imported))
+        ledger.commit(offsets=advanced_offsets(ledger, imported), **other_tables)
 
     def reset(self, topic: str, partition_no: int | None = None) -> None:
         """Forget this group's offsets of a topic or of one shard, so that the next run reads it again."""
@@ -116,6 +153,20 @@ def advanced_offsets(ledger: Ledger, counts: DataFrame) -> DataFrame:
     return both.groupBy(*GROUP_SHARD).agg(*(F.max(name).alias(name) for name in ("committed_count", "settled_count")))
 
 
+def since_resets(ledger: Ledger, seen: DataFrame) -> DataFrame:
+    """The remembered offsets that no later reset has forgotten."""
+    resets = ledger.history("resets").groupBy(*SHARD).agg(F.max("entry_no").alias("reset_no"))
+    return seen.join(resets, list(SHARD), "left").where("entry_no > coalesce(reset_no, -1)").drop("reset_no")
+
+
+def as_retired(files: DataFrame, replaced_by: Column | None = None) -> DataFrame:
+    """Rows that retire ``files`` when committed. A file in another store is kept beside its folder's files."""
+    path, hidden = F.col("path"), F.lit(f"_retired/{uuid.uuid4().hex[:12]}")
+    in_own_store = F.concat_ws("/", parent_of(path), hidden, F.substring_index(path, "/", -1))
+    kept_at = F.when(path.contains("://"), in_own_store).otherwise(F.concat_ws("/", hidden, path))
+    return files.select(path, F.lit(replaced_by).alias("replaced_by"), kept_at.alias("kept_at"))
+
+
 def _unless_later(ledger: Ledger, table: str, cancelled_by: str, keys: Sequence[str]) -> DataFrame:
     """The newest row per key of one table, unless a later commit has put that key in another."""
     rows = ledger.history(table)

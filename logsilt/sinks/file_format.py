@@ -13,8 +13,8 @@ class FileFormat(Protocol):
     """Any object with these members can be the format of an ``Archive``."""
 
     @property
-    def suffix(self) -> str:
-        """What file names end in: the configured extension, or else the format's or codec's own."""
+    def suffix(self) -> Column | str:
+        """What file names end in: the configured extension, or else that of the format or of the topic's codec."""
 
     def write(self, rows: DataFrame, files: DataFrame, root: Folder, order: Sequence[str]) -> None:
         """Write each of ``files``, replacing any of its name.

@@ -1,8 +1,10 @@
 """Committing several Parquet tables at once."""
 
+import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cached_property
+from itertools import accumulate, dropwhile, islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +17,36 @@ from logsilt.storage import Folder
 # Markers are filed in subfolders, so that a job finds the latest without listing years of them.
 _MARKERS_PER_SHELF = 1_000
 
+# A snapshot is taken after this many commits. It leaves out the very latest, beside which the commit
+# of another job may still appear.
+_COMMITS_PER_SNAPSHOT = 16
+_UNSETTLED_COMMITS = 4
+_SNAPSHOT = "snapshot"
+
+# Rows that a merge only copies are left alone once their folder stands for this many commits.
+_SETTLED_COMMITS = 4_096
+
+Fold = Callable[["Ledger", DataFrame], DataFrame]
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job has replaced a table since this one read it."""
 
 
 class Entry(NamedTuple):
-    """One commit, as its marker names it."""
+    """One commit as its marker names it, or several that a snapshot has merged into one folder."""
 
     number: int
     name: str
     tables: list[str]
+    n_commits: int = 1
+
+
+class _Snapshot(NamedTuple):
+    """The commits up to a ``number``: all folders of each merged table, newest first, and the last of any other."""
+
+    number: int
+    folders: dict[str, list[Entry]]
 
 
 _NO_ENTRY = Entry(-1, "", [])
@@ -37,10 +58,19 @@ class Ledger:
     A commit writes its tables into folders of their own and then one empty marker file that names them.
     Readers follow the markers only, so a job that dies midway has committed nothing. This needs no
     atomic rename, which object stores lack. Rows carry their commit's ``entry_no``.
+
+    Snapshots keep the cost of reading flat. They merge the folders of the tables named in ``merged``
+    whenever these are of like size, through that table's function if it has one to shorten its rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder, schemas: Mapping[str, str]):
-        self._spark, self._folder, self._schemas = spark, folder, schemas
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: Folder,
+        schemas: Mapping[str, str],
+        merged: Mapping[str, Fold | None] | None = None,
+    ):
+        self._spark, self._folder, self._schemas, self._merged = spark, folder, schemas, merged or {}
         self._shelves = dict.fromkeys(sorted((path for path, _ in folder.entries("committed")), reverse=True))
         self._next_number = next(self._newest_first(), _NO_ENTRY).number + 1
         self._read_latest = set()
@@ -51,7 +81,7 @@ class Ledger:
 
     def has(self, table: str, commits: int = 1) -> bool:
         """Whether at least so many commits have written a table."""
-        return len(list(islice(self._holding(table), commits))) == commits
+        return any(total >= commits for total in accumulate(entry.n_commits for entry in self._holding(table)))
 
     def latest(self, table: str) -> DataFrame:
         """A table that each commit replaces."""
@@ -64,23 +94,20 @@ class Ledger:
 
     def commit(self, **tables: DataFrame) -> None:
         """Write all ``tables`` and make them visible together."""
-        name = f"{self._next_number:010d}-{uuid.uuid4().hex[:12]}"
-
-        def write(table: str) -> None:
-            columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self._schemas[table])]
-            rows = tables[table].select(*columns, F.lit(self._next_number).cast("bigint").alias("entry_no"))
-            write_table(rows, self._folder.uri_of(f"{table}/{name}"))
-
-        in_parallel(self._spark, write, tables)
-        self.check_current(*tables)
-        self._seal(name, tables)
-
-    def check_current(self, *tables: str) -> None:
-        """Fail if another job has replaced one of ``tables`` whose ``latest`` state this one has read."""
-        current = Ledger(self._spark, self._folder, self._schemas)
+        name, entry_no = self._new_name(), F.lit(self._next_number)
+        in_parallel(self._spark, lambda t: self._write(t, name, tables[t].withColumn("entry_no", entry_no)), tables)
+        current = self.check_current(*tables)
+        current._seal(name, tables)
+        if len(current._since_snapshot) >= _COMMITS_PER_SNAPSHOT + _UNSETTLED_COMMITS:
+            self._reopened()._take_snapshot()
+
+    def check_current(self, *tables: str) -> "Ledger":
+        """The ledger as it is now. Fails if another job has replaced one of ``tables`` that this one has read."""
+        current = self._reopened()
         for table in self._read_latest.intersection(tables):
             if current.last_commit(table) != self.last_commit(table):
                 raise ConcurrentCommit(f"another job has committed {table} in {self._folder.uri}")
+        return current
 
     def write_note(self, name: str, text: str) -> None:
         """Keep a small value outside any commit, for the attempt that follows a crash."""
@@ -93,20 +120,80 @@ class Ledger:
         with self._folder.open(f"notes/{name}") as stream:
             return stream.read().decode()
 
+    def _reopened(self) -> "Ledger":
+        return type(self)(self._spark, self._folder, self._schemas, self._merged)
+
+    def _new_name(self) -> str:
+        return f"{self._next_number:010d}-{uuid.uuid4().hex[:12]}"
+
     def _seal(self, name: str, tables: Iterable[str]) -> None:
-        self._folder.touch(f"committed/{self._next_number // _MARKERS_PER_SHELF:010d}/{'.'.join([name, *tables])}")
+        """A marker is numbered when it is written, so that a slow job's commit comes after every snapshot."""
+        number = self._next_number
+        self._folder.touch(f"committed/{number // _MARKERS_PER_SHELF:010d}/{number:010d}-{'.'.join([name, *tables])}")
 
     def _newest_first(self) -> Iterator[Entry]:
         for shelf in self._shelves:
             if self._shelves[shelf] is None:
-                markers = sorted((info.base_name.split(".") for _, info in self._folder.entries(shelf)), reverse=True)
-                self._shelves[shelf] = [Entry(int(name.partition("-")[0]), name, tables) for name, *tables in markers]
+                markers = (info.base_name for _, info in self._folder.entries(shelf))
+                self._shelves[shelf] = sorted(map(_entry_of, markers), reverse=True)
             yield from self._shelves[shelf]
 
+    @cached_property
+    def _snapshot(self) -> _Snapshot:
+        entry = next((entry for entry in self._newest_first() if _SNAPSHOT in entry.tables), None)
+        if entry is None:
+            return _Snapshot(-1, {})
+        number, folders = json.loads(self.read_note(f"{_SNAPSHOT}-{entry.name}"))
+        return _Snapshot(number, {table: [Entry(*fields) for fields in own] for table, own in folders.items()})
+
+    @cached_property
+    def _since_snapshot(self) -> list[Entry]:
+        return list(takewhile(lambda entry: entry.number > self._snapshot.number, self._newest_first()))
+
     def _holding(self, table: str) -> Iterator[Entry]:
-        return (entry for entry in self._newest_first() if table in entry.tables)
+        """Newest first. Old markers are listed only for the whole history of a table that is not merged."""
+        yield from (entry for entry in self._since_snapshot if table in entry.tables)
+        noted = self._snapshot.folders.get(table, [])
+        yield from noted
+        if noted and table not in self._merged:
+            older = dropwhile(lambda entry: entry >= noted[-1], self._newest_first())
+            yield from (entry for entry in older if table in entry.tables)
+
+    def _take_snapshot(self) -> None:
+        name, number = self._new_name(), self._next_number - 1 - _UNSETTLED_COMMITS
+
+        def folders_of(table: str) -> list[Entry]:
+            new = [entry for entry in self._since_snapshot if table in entry.tables and entry.number <= number]
+            old = list(self._snapshot.folders.get(table, []))
+            if table not in self._merged:
+                return (new + old)[:1]
+            fold, n_commits = self._merged[table], len(new)
+            while old and old[0].n_commits < 2 * n_commits and (fold or old[0].n_commits < _SETTLED_COMMITS):
+                n_commits += old[0].n_commits
+                new.append(old.pop(0))
+            if len(new) < 2:
+                return new + old
+            rows = self._read(table, new)
+            self._write(table, name, fold(self, rows) if fold else rows.hint("rebalance"))
+            return [Entry(new[0].number, name, [table], n_commits), *old]
+
+        folders = dict(zip(self._schemas, in_parallel(self._spark, folders_of, self._schemas)))
+        self.write_note(f"{_SNAPSHOT}-{name}", json.dumps(_Snapshot(number, folders)))
+        self._reopened()._seal(name, [_SNAPSHOT])
+
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromDDL(f"{self._schemas[table]}, entry_no bigint")
+
+    def _write(self, table: str, name: str, rows: DataFrame) -> None:
+        columns = [F.col(field.name).cast(field.dataType) for field in self._schema(table)]
+        write_table(rows.select(*columns), self._folder.uri_of(f"{table}/{name}"))
 
     def _read(self, table: str, entries: Iterable[Entry]) -> DataFrame:
-        schema = f"{self._schemas[table]}, entry_no bigint"
-        folders = [self._folder.uri_of(f"{table}/{entry.name}") for entry in entries]
+        schema, folders = self._schema(table), [self._folder.uri_of(f"{table}/{entry.name}") for entry in entries]
         return self._spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self._spark, schema)
+
+
+def _entry_of(marker: str) -> Entry:
+    label, *tables = marker.split(".")
+    parts = label.split("-")
+    return Entry(int(parts[0]), "-".join(parts[-2:]), tables)

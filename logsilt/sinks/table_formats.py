@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +16,18 @@ from pyspark.sql import types as T
 
 from logsilt.functions.basics import or_empty, quoted
 from logsilt.model import CONTENT_SCHEMA, HEADERS_TYPE
-from logsilt.operators.side_tables import SideTable
 from logsilt.session import for_each_row, spread
 from logsilt.sinks.file_format import in_file_order
+from logsilt.sources.avro import AVRO_SOURCE
+from logsilt.sources.files import scan_files
 from logsilt.storage import Folder, Scratch
 
 MESSAGE_COLUMNS = f"partition_no bigint, {CONTENT_SCHEMA}, headers {HEADERS_TYPE}"
 
-_MOST_PLACES = 2_000
 
+class TableFiles:
+    """A format that Spark has a data ``source`` for, so that its folders can be partitions of a table."""
 
-class _SparkFiles:
     source: str
     extension: str
     own_columns = "_partition bigint, _offset bigint, _element bigint"
@@ -47,40 +47,32 @@ class _SparkFiles:
             def publish(file_no: int, path: str) -> None:
                 parts = root.entries(f"{staged}/_file={file_no}")
                 written = [found for found, info in parts if info.base_name.startswith("part-")]
+                store, target = root.locate(path)
                 if len(written) == 1:
                     root.move(written[0], path)
-                elif written or not root.exists(path):
+                elif written or not store.exists(target):
                     raise OSError(f"expected one staged file for {path}, found {len(written)}")
 
             for_each_row(spread(files.select("file_no", "path")), publish)
 
-    def read(self, files: DataFrame, root: Folder, record_type: T.StructType | None = None) -> DataFrame:
+    def stored_type(self, record_type: T.StructType | None = None) -> T.StructType:
+        """The columns of a file of such records, or of whole messages."""
         if record_type is None:
-            schema = T.StructType.fromDDL(MESSAGE_COLUMNS)
-            content = [name for name in schema.names if name != "partition_no"]
-        else:
-            schema = T.StructType([*T.StructType.fromDDL(self.own_columns), *record_type])
-            record, row_number = self._record(record_type).alias("record"), self._row_number().alias("_row")
-            content = ["_offset", "_element", row_number, record]
-        wanted = SideTable(files.drop("n_messages"))
-        scanned = self._scan(wanted.rows, root, schema).select(_path_below(root).alias("path"), *content)
-        records = wanted.join_to(scanned, ["path"], "inner")
+            return T.StructType.fromDDL(MESSAGE_COLUMNS)
+        return T.StructType([*T.StructType.fromDDL(self.own_columns), *record_type]).toNullable()
+
+    def read(self, files: DataFrame, root: Folder, record_type: T.StructType | None = None) -> DataFrame:
+        schema = self.stored_type(record_type)
+        reader = files.sparkSession.read.format(self.source).schema(schema)
         if record_type is None:
-            return records
+            return scan_files(files, root, reader, *(name for name in schema.names if name != "partition_no"))
+        record, row_number = self._record(record_type).alias("record"), self._row_number().alias("_row")
+        records = scan_files(files, root, reader, "_offset", "_element", row_number, record)
         # Files of other tools keep no offsets, so theirs are counted up from the name where that is possible.
         offset, element = F.expr("coalesce(_offset, batch_offset + _row)"), F.expr("coalesce(_element, 0)")
         origin = {"msg_offset": offset, "element_no": element}
         return records.withColumns(origin).drop("_offset", "_element", "_row")
 
-    def _scan(self, files: DataFrame, root: Folder, schema: T.StructType) -> DataFrame:
-        """Scan only the upper two levels (topic and day) that hold wanted files, unless there are very many."""
-        reader = files.sparkSession.read.format(self.source).schema(schema).option("recursiveFileLookup", True)
-        places = [row[0] for row in files.select(F.substring_index("path", "/", 2)).distinct().take(_MOST_PLACES + 1)]
-        if len(places) > _MOST_PLACES:
-            return reader.load(root.uri)
-        scan = reader.load(sorted({root.uri_of(place.partition("/")[0]) for place in places}))
-        return scan.where(F.substring_index(_path_below(root), "/", 2).isin(places))
-
     def _options(self) -> dict[str, object]:
         raise NotImplementedError
 
@@ -97,7 +89,7 @@ class _SparkFiles:
 
 
 @dataclass(frozen=True)
-class ParquetFiles(_SparkFiles):
+class ParquetFiles(TableFiles):
     """Parquet files, with the writer's usual tuning settings."""
 
     compression: str | None = "snappy"
@@ -123,7 +115,7 @@ class ParquetFiles(_SparkFiles):
 
 
 @dataclass(frozen=True)
-class OrcFiles(_SparkFiles):
+class OrcFiles(TableFiles):
     """ORC files. Gzip means ORC's zlib, and a codec that ORC lacks means none.
 
     ORC stores a time in the last second of 1969 one second late, and producers do send -1 for an
@@ -134,7 +126,7 @@ class OrcFiles(_SparkFiles):
     extension: str = ".orc"
 
     source = "orc"
-    own_columns = f"{_SparkFiles.own_columns}, _exact string"
+    own_columns = f"{TableFiles.own_columns}, _exact string"
 
     def _options(self) -> dict[str, object]:
         codec = "zlib" if self.compression == "gzip" else self.compression
@@ -150,14 +142,13 @@ class OrcFiles(_SparkFiles):
 
 
 @dataclass(frozen=True)
-class AvroFiles(_SparkFiles):
+class AvroFiles(TableFiles):
     """Avro container files. A codec that Avro lacks means none."""
 
     compression: str | None = "deflate"
     extension: str = ".avro"
 
-    # The class ships with Spark; only its short name needs the Avro connector.
-    source = "org.apache.spark.sql.avro.AvroFileFormat"
+    source = AVRO_SOURCE
 
     def _options(self) -> dict[str, object]:
         known = self.compression in ("deflate", "snappy", "bzip2", "xz", "zstandard")
@@ -170,14 +161,6 @@ def _message_columns(rows: DataFrame) -> list[Column | str]:
     return ["partition_no", "msg_offset", *content, headers.alias("headers")]
 
 
-def _path_below(root: Folder) -> Column:
-    """The path of a scanned row's file, which Spark reports as a percent-encoded URI."""
-    prefix = "".join(quote(c, safe="/:@&=+$,;!*'()") if c.isascii() else c for c in f"{root.path}/")
-    uri = F.col("_metadata.file_path")
-    path = F.substr(uri, F.instr(uri, prefix) + len(prefix))
-    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
-
-
 def _just_before_1970(value: Column, kind: T.DataType) -> Column:
     if "timestamp" not in kind.simpleString():
         return F.lit(False)

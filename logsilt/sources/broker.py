@@ -2,16 +2,18 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsilt.model import HEADERS_TYPE, SHARD
+from logsilt.model import HEADERS_TYPE, LOG_SCHEMA, SHARD
 from logsilt.operators.messages import Subscription
+from logsilt.session import empty_frame, union_all
 
-_MOST_SHARDS = 200_000
+_SHARDS_PER_READ = 50_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,9 @@ class Broker:
 
     def read_from(self, counts: DataFrame) -> DataFrame:
         """Each shard's last committed message and all after it: what lag and watermarks are taken from."""
-        return as_log(counts.sparkSession.read.format("kafka").options(**self.tail_options(counts)).load())
+        spark = counts.sparkSession
+        tails = (as_log(spark.read.format("kafka").options(**options).load()) for options in self.tail_options(counts))
+        return union_all([empty_frame(spark, LOG_SCHEMA), *tails])
 
     def stream_options(self, subscription: Subscription, resuming: bool = False) -> dict[str, str]:
         """Patterns are passed on, so that new topics are picked up while running.
@@ -55,17 +59,15 @@ class Broker:
         cap = {"maxOffsetsPerTrigger": str(self.max_offsets)} if self.max_offsets else {}
         return self._connection() | topics | cap | {"startingOffsets": "earliest" if resuming else self.start}
 
-    def tail_options(self, counts: DataFrame) -> dict[str, str]:
-        # The connector takes its shards as a JSON option, so their list has to be local.
-        shards = counts.select(*SHARD, "committed_count").take(_MOST_SHARDS + 1)
-        if len(shards) > _MOST_SHARDS:
-            raise ValueError(f"a group reads at most {_MOST_SHARDS} shards of one cluster")
-        starts = defaultdict(dict)
-        for topic, partition_no, count in shards:
-            starts[topic][partition_no] = max(count - 1, 0)
-        assigned = json.dumps({topic: sorted(partitions) for topic, partitions in starts.items()})
-        tails = {"assign": assigned, "startingOffsets": json.dumps(starts), "failOnDataLoss": "false"}
-        return self._connection() | tails
+    def tail_options(self, counts: DataFrame) -> Iterator[dict[str, str]]:
+        """The connector takes its shards as a JSON option, so they are named a chunk at a time."""
+        for shards in batched(counts.select(*SHARD, "committed_count").toLocalIterator(), _SHARDS_PER_READ):
+            starts = defaultdict(dict)
+            for topic, partition_no, count in shards:
+                starts[topic][partition_no] = max(count - 1, 0)
+            assigned = json.dumps({topic: sorted(partitions) for topic, partitions in starts.items()})
+            tails = {"assign": assigned, "startingOffsets": json.dumps(starts), "failOnDataLoss": "false"}
+            yield self._connection() | tails
 
     def _connection(self) -> dict[str, str]:
         return {f"kafka.{name}": str(value) for name, value in self.client.items()} | {

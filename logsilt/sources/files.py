@@ -1,26 +1,31 @@
-"""Reading archive files inside tasks, for formats or checks that Spark's file sources lack."""
+"""Reading a table of archive files: with Spark's file sources, or inside tasks for formats that they lack."""
 
+import math
+import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from logsilt.session import of_unknown_size
+from logsilt.operators.side_tables import SideTable
+from logsilt.session import of_unknown_size, overridden
 from logsilt.storage import Folder
-from logsilt.wire import avro
 
 DAMAGED = -1
 
 _CHUNK_BYTES = 8 * 2**20
 _RECORD_OVERHEAD_BYTES = 200
 _CHUNKS_HELD = 8
-_PER_TASK = {"n_messages": 400_000, "size_bytes": 128 * 2**20}
+_PER_TASK = {"n_messages": 400_000, "n_bytes": 128 * 2**20, "size_bytes": 128 * 2**20}
+
+# What the ledger knows about a whole file, and its records do not repeat.
+_FILE_TOTALS = ("n_messages", "n_bytes", "job")
 
 
 class DamagedFile(Exception):
@@ -28,21 +33,44 @@ class DamagedFile(Exception):
 
 
 def tasks_for(files: DataFrame) -> int:
-    """How many tasks read or write these files: one per core, or up to the shuffle partitions if they are large."""
-    spark = files.sparkSession
-    cores, most = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if most <= cores:
-        return cores
-    measure = "n_messages" if "n_messages" in files.columns else "size_bytes"
-    total = files.agg(F.sum(measure)).first()[0] or 0
-    return max(cores, min(most, total // _PER_TASK[measure]))
+    """How many tasks read or write these files: as many as their bytes or messages need, and one per core at least."""
+    shares = [F.sum(measure) / amount for measure, amount in _PER_TASK.items() if measure in files.columns]
+    n_files, *needed = files.agg(F.count("*"), *shares).first()
+    wanted = math.ceil(max(filter(None, needed), default=0))
+    return max(files.sparkSession.sparkContext.defaultParallelism, min(n_files, wanted))
+
+
+def load_exactly(spark: SparkSession, reader: DataFrameReader, uris: Iterable[str]) -> DataFrame:
+    """The rows of just these files, whatever else their folders hold."""
+    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", uri) for uri in uris]
+    # By default Spark would start a task for each file, only to find its size.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        return reader.option("recursiveFileLookup", True).load(patterns)
+
+
+def scan_files(files: DataFrame, root: Folder, reader: DataFrameReader, *content: Column | str) -> DataFrame:
+    """A row per record of each file: the file's columns and the ``content`` that ``reader`` gives.
+
+    Spark plans a scan from an index of its files on the application's side, so their names pass through it.
+    """
+    wanted, path = SideTable(files.drop(*_FILE_TOTALS)), F.col("path")
+    uris = (root.uri_of(name) for name in wanted.rows.select(path).toArrow()["path"].to_pylist())
+    # Spark reports a scanned file as a percent-encoded URI, with the store spelled in its own way.
+    reported = _without_store(F.col("_metadata.file_path"))
+    decoded = F.url_decode(F.replace(reported, F.lit("+"), F.lit("%2B")))
+    place = F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(reported)
+    scanned = load_exactly(files.sparkSession, reader, uris).select(F.coalesce(place, F.lit("")).alias("_at"), *content)
+    expected = F.when(path.contains("://"), _without_store(path)).otherwise(F.concat(F.lit(f"{root.path}/"), path))
+    placed = wanted.with_column("_at", F.regexp_replace(expected, "/+", "/"))
+    return placed.join_to(scanned, ["_at"], "inner").drop("_at")
 
 
 def read_in_tasks(
     files: DataFrame,
     root: Folder,
     record_type: StructType,
-    records_of: Callable[[BinaryIO], Iterable[tuple]],
+    records_of: Callable[[str, BinaryIO], Iterable[tuple]],
     report_damage: bool = False,
 ) -> DataFrame:
     """A row per record of each file: the file's columns, ``record_no`` and the record's fields.
@@ -54,8 +82,9 @@ def read_in_tasks(
     arrow_type, damage_row = to_arrow_type(chunk_type), (DAMAGED, *[None] * len(record_type))
 
     def chunks(path: str) -> Iterator[tuple[list, int]]:
-        with root.open(path) as stream:
-            numbered = ((number, *record) for number, record in enumerate(records_of(stream)))
+        store, name = root.locate(path)
+        with store.open(name) as stream:
+            numbered = ((number, *record) for number, record in enumerate(records_of(path, stream)))
             try:
                 yield from _by_size((record, len(record[-1]) + _RECORD_OVERHEAD_BYTES) for record in numbered)
             except (ValueError, RecursionError) as error:
@@ -78,7 +107,7 @@ def read_in_tasks(
                 rows, records = zip(*group)
                 yield batch.take(list(rows)).append_column("records", pa.array(records, arrow_type))
 
-    owners = files.drop("n_messages").repartition(tasks_for(files))
+    owners = files.drop(*_FILE_TOTALS).repartition(tasks_for(files))
     chunked = owners.mapInArrow(read, StructType([*owners.schema, StructField("records", chunk_type)]))
     return of_unknown_size(chunked.select(*owners.columns, F.inline("records")))
 
@@ -88,12 +117,8 @@ def with_rebuilt_offsets(records: DataFrame) -> DataFrame:
     return records.withColumn("msg_offset", F.when(F.col("record_no") != DAMAGED, F.expr("batch_offset + record_no")))
 
 
-def read_avro_containers(files: DataFrame, root: Folder, reader_schema: str) -> DataFrame:
-    """Avro container files of any origin as a ``record`` per row, with damaged files reported."""
-    reader = avro.parse_schema(reader_schema)
-    record_type = StructType([StructField("record", avro.spark_type(reader))])
-    records = read_in_tasks(files, root, record_type, lambda stream: zip(avro.read_container(stream, reader)), True)
-    return with_rebuilt_offsets(records)
+def _without_store(uri: Column) -> Column:
+    return F.regexp_replace(uri, r"\A[^:]*:(?://[^/]*)?", "")
 
 
 def _by_size(items: Iterable[tuple[object, int]]) -> Iterator[tuple[list, int]]:

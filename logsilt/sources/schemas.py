@@ -2,9 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_MOST_SCHEMAS = 20_000
+from logsilt.functions.basics import whole_match
+from logsilt.operators.side_tables import SideTable
+
+ANY_TOPIC = "*"
+
+_FRAMED = "-value"
 
 
 class Schema(NamedTuple):
@@ -17,31 +23,41 @@ class Schema(NamedTuple):
 
 
 class Registry:
-    """The schemas of one format in a schema table. They shape the query plan, so they are loaded once."""
+    """The schemas of one format in a schema table, or those whose subjects match a pattern.
 
-    def __init__(self, table: DataFrame, schema_format: str):
-        rows = table.where(table.schema_format == schema_format).select(*Schema._fields).take(_MOST_SCHEMAS + 1)
-        if len(rows) > _MOST_SCHEMAS:
-            raise ValueError(f"over {_MOST_SCHEMAS} {schema_format} schemas: pass only the subjects in use")
-        self._schemas = sorted((Schema(*row) for row in rows), key=lambda schema: (schema.version, schema.schema_id))
+    Schemas shape the query plan, so the application needs their text. It loads only those that a log uses.
+    """
 
-    def definitions(self) -> dict[int, str]:
-        return {schema.schema_id: schema.definition for schema in self._schemas}
+    def __init__(self, table: DataFrame, schema_format: str, subjects: str | None = None):
+        rows = table.where(F.col("schema_format") == schema_format).select(*Schema._fields)
+        self._rows = rows if subjects is None else rows.where(whole_match(F.col("subject"), subjects))
 
-    def by_subject(self, version: int | None = None) -> dict[str, Schema]:
-        """Each subject's schema of one version, or its latest."""
-        return {schema.subject: schema for schema in self._schemas if version in (None, schema.version)}
+    def definitions(self, ids: DataFrame | None = None) -> dict[int, str]:
+        """The text of every schema, or of those with a ``schema_id`` in ``ids``. Older versions come first."""
+        rows = self._rows if ids is None else self._rows.join(ids.distinct(), "schema_id", "semi")
+        found = sorted(rows.select("version", "schema_id", "definition").collect())
+        return {schema_id: definition for _, schema_id, definition in found}
 
-    def by_framed_topic(self, version: int | None = None) -> dict[str, Schema]:
-        """``by_subject`` for the topics with a subject ``<topic>-value`` and none of their own name."""
-        subjects = self.by_subject()
-        by_topic = {subject.removesuffix("-value"): schema for subject, schema in self.by_subject(version).items()}
-        return {topic: schema for topic, schema in by_topic.items() if topic not in subjects}
+    def by_topic(self, log: DataFrame) -> dict[str, Schema]:
+        """The latest schema of each topic of ``log`` that is itself a subject, and that of ``*``."""
+        fallback = self._rows.where(F.col("subject") == ANY_TOPIC)
+        return _latest(self._of_topics(log, F.col("topic")).unionByName(fallback))
 
-    def by_bare_topic(self) -> dict[str, Schema]:
-        """The latest schema of each topic that is itself a subject: its payloads have no frame."""
-        return {subject: schema for subject, schema in self.by_subject().items() if not subject.endswith("-value")}
+    def by_framed_topic(self, log: DataFrame, version: int | None = None) -> dict[str, Schema]:
+        """For each framed topic of ``log``, one version of its subject ``<topic>-value``, or the latest."""
+        rows = self._of_topics(self.framed_topics(log), F.concat("topic", F.lit(_FRAMED)))
+        chosen = _latest(rows if version is None else rows.where(F.col("version") == version))
+        return {subject.removesuffix(_FRAMED): schema for subject, schema in chosen.items()}
 
     def framed_topics(self, log: DataFrame) -> DataFrame:
-        """The rows of all other topics, whose payloads name their schema."""
-        return log.where(~log.topic.isin(list(self.by_subject())))
+        """The rows of the topics that are no subject themselves. Their payloads name their schema."""
+        subjects = SideTable(self._rows.select(F.col("subject").alias("topic")).distinct())
+        return subjects.join_to(log, ["topic"], "anti", salt_by="msg_offset")
+
+    def _of_topics(self, log: DataFrame, subject: Column) -> DataFrame:
+        return self._rows.join(log.select(subject.alias("subject")).distinct(), "subject", "semi")
+
+
+def _latest(rows: DataFrame) -> dict[str, Schema]:
+    newest = F.max_by(F.struct(*Schema._fields), F.struct("version", "schema_id"))
+    return {subject: Schema(*schema) for subject, schema in sorted(rows.groupBy("subject").agg(newest).collect())}

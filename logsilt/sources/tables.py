@@ -15,7 +15,7 @@ LOGS = ("json_log", "text_log", *BINARY_LOGS)
 
 # The tables of a data folder, each stored there as NAME.parquet.
 TABLE_SCHEMAS = {
-    **dict.fromkeys(LOGS, LOG_SCHEMA),
+    **dict.fromkeys([*LOGS, "thrift_compact_log"], LOG_SCHEMA),
     "payload_schemas": "schema_id bigint, subject string, version bigint, schema_format string, definition string",
     "offset_commits": f"consumer_group string, {SHARD_SCHEMA}, next_offset bigint, committed_at timestamp",
     "archive_listing": LISTING_SCHEMA,

@@ -1,8 +1,10 @@
 """File operations that tasks can run, on local disks, HDFS and object stores alike."""
 
+import errno
 import io
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,6 +20,17 @@ _URI = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def full_uri(location: str) -> str:
+    """A URI in the one spelling ``scheme://authority/path``. A location without a scheme stays as it is."""
+    scheme, authority, path = _URI.fullmatch(location).groups()
+    return f"{scheme}://{authority or ''}{path.rstrip('/')}" if scheme else location
+
+
+def path_of(uri: str) -> str:
+    """A URI without its scheme and authority."""
+    return _URI.fullmatch(uri)["path"]
+
+
 class Folder:
     """A folder that Spark addresses by ``uri`` and tasks reach through Arrow's file systems.
 
@@ -32,6 +45,7 @@ class Folder:
         else:
             self._files, bucket = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
             self._base = bucket.rstrip("/") + self.path
+        self._other_stores: dict[str, Folder] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, location: str) -> "Folder":
@@ -56,7 +70,16 @@ class Folder:
         return self._with_paths(lambda own: own.rpartition("/")[0])
 
     def uri_of(self, path: str) -> str:
-        return f"{self.uri}/{path}"
+        return path if "://" in path else f"{self.uri}/{path}"
+
+    def locate(self, path: str) -> tuple["Folder", str]:
+        """A folder and the path below it, for a path that is either below this one or a ``full_uri``."""
+        if "://" not in path:
+            return self, path
+        store = path.removesuffix(path_of(path))
+        if store not in self._other_stores:
+            self._other_stores[store] = Folder(store)
+        return self._other_stores[store], path_of(path)[1:]
 
     def exists(self, path: str = "") -> bool:
         return self._files.get_file_info(self._at(path)).type != fs.FileType.NotFound
@@ -68,7 +91,7 @@ class Folder:
             yield info.path[len(self._base) + 1 :], info
 
     def open(self, path: str) -> BinaryIO:
-        return io.BufferedReader(self._files.open_input_stream(self._at(path), compression=None), 1 << 20)
+        return io.BufferedReader(self._files.open_input_file(self._at(path)), 1 << 20)
 
     @contextmanager
     def create(self, path: str) -> Iterator[BinaryIO]:
@@ -93,8 +116,18 @@ class Folder:
         self._files.create_dir(self._at(path))
 
     def move(self, source: str, target: str) -> None:
-        self.make(posixpath.dirname(target))
-        self._files.move(self._at(source), self._at(target))
+        """Rename a file; either side may be a ``full_uri``. Between file systems it is copied, and stays."""
+        (origin, source), (store, target) = self.locate(source), self.locate(target)
+        store.make(posixpath.dirname(target))
+        try:
+            if origin._files.equals(store._files):
+                origin._files.move(origin._at(source), store._at(target))
+                return
+        except OSError as error:
+            if error.errno != errno.EXDEV:
+                raise
+        with origin.open(source) as content, store.create(target) as stream:
+            shutil.copyfileobj(content, stream)
 
     def _with_paths(self, change: Callable[[str], str]) -> "Folder":
         other = copy(self)

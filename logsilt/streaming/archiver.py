@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsilt.functions.basics import payload_size
-from logsilt.jobs.ingest import ingest
+from logsilt.jobs.ingest import Run
 from logsilt.jobs.spec import ArchiveSpec
-from logsilt.session import cached, wall_clock_ms
+from logsilt.session import wall_clock_ms
 from logsilt.sinks.archive import Archive
 from logsilt.sources.tables import on_all_cores
 from logsilt.streaming.queries import start_query
@@ -32,13 +32,14 @@ class StreamArchiver:
         self._archive, self._spec, self._in_order, self._clock = archive, spec, in_order, clock
         self._spool = Spool(archive, spec) if spec.flush or spec.limits else None
         self._busy, self._stopping = threading.Lock(), threading.Event()
+        self.query: StreamingQuery | None = None
 
     def run(self, stream: DataFrame, trigger_seconds: float | None = None) -> None:
         """Archive until ``stop`` is called; without ``trigger_seconds``, until all that is available is taken."""
         # A new generation reads the source afresh; the archive's own offsets keep it from repeating anything.
         progress_uri = self._archive.root.uri_of(f"_progress/{self._spec.generation}")
         observed = stream.observe("intake", F.count("*").alias("n_rows"), F.sum(payload_size()).alias("n_bytes"))
-        query = start_query(observed, self._take, progress_uri, trigger_seconds)
+        self.query = query = start_query(observed, self._take, progress_uri, trigger_seconds)
         try:
             if trigger_seconds is None:
                 query.awaitTermination()
@@ -62,9 +63,9 @@ class StreamArchiver:
 
     def _take(self, batch: DataFrame) -> None:
         batch = on_all_cores(batch)
-        with self._busy, cached(batch):
+        with self._busy:
             if self._spool is None:
-                ingest(self._archive, batch, self._spec, self._clock(), self._in_order)
+                Run(self._archive, self._spec, self._clock(), self._in_order).take(batch, read_once=True)
             else:
                 self._spool.receive(batch, self._clock())
 

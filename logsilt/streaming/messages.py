@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsilt.model import LOG_SCHEMA, MESSAGE, SHARD_SCHEMA
+from logsilt.model import LOG_SCHEMA, MESSAGE
 from logsilt.operators.event_time import time_from_json
 from logsilt.operators.messages import Step
-from logsilt.operators.offsets import offset_sets, skip_seen
+from logsilt.operators.offsets import RUNS_SCHEMA, as_runs, merged_runs, offset_sets, skip_seen
 from logsilt.operators.traffic import hourly_counters
 from logsilt.sinks.ledger import Ledger
 from logsilt.sources.tables import nulls_as_empty, on_all_cores
 from logsilt.streaming.tables import StreamTable
 
-# One bit per message, where a streaming dropDuplicates without a watermark would keep a row.
-_SEEN = f"{SHARD_SCHEMA}, word bigint, bits bigint"
+# Offsets are remembered as runs, where a streaming dropDuplicates without a watermark would keep a row for each.
+_MERGED = {"seen": lambda _, seen: merged_runs(seen)}
 
 
 class MessageTable(StreamTable):
     """A log's messages, each once, with missing keys, payloads and headers made empty."""
 
-    schemas = {"messages": LOG_SCHEMA, "seen": _SEEN}
+    schemas = {"messages": LOG_SCHEMA, "seen": RUNS_SCHEMA}
+    merged = _MERGED
     rereads_batch = True
 
     def prepare(self, log: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ class MessageTable(StreamTable):
 
     def merge(self, batch: DataFrame, ledger: Ledger) -> dict[str, DataFrame]:
         fresh = _first_deliveries(batch, ledger)
-        return {"messages": fresh.dropDuplicates(list(MESSAGE)), "seen": offset_sets(fresh)}
+        return {"messages": fresh.dropDuplicates(list(MESSAGE)), "seen": as_runs(offset_sets(fresh))}
 
     def read(self) -> DataFrame:
         return self.ledger().history("messages")
@@ -38,8 +39,9 @@ class TrafficTable(StreamTable):
 
     schemas = {
         "hours": "topic string, hour_ms bigint, n_messages bigint, n_errors bigint, n_bytes bigint, max_size bigint",
-        "seen": _SEEN,
+        "seen": RUNS_SCHEMA,
     }
+    merged = _MERGED
     rereads_batch = True
 
     def __init__(self, spark: SparkSession, location: str, parse: Step = time_from_json):
@@ -56,7 +58,7 @@ class TrafficTable(StreamTable):
             *(F.sum(name).alias(name) for name in ("n_messages", "n_errors", "n_bytes")),
             F.max("max_size").alias("max_size"),
         )
-        return {"hours": hours, "seen": offset_sets(fresh)}
+        return {"hours": hours, "seen": as_runs(offset_sets(fresh))}
 
     def read(self) -> DataFrame:
         return self.ledger().latest("hours")

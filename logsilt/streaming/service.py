@@ -1,6 +1,7 @@
 """Several consumer groups in one application."""
 
 import logging
+import threading
 from collections.abc import Sequence
 
 from logsilt.session import in_parallel
@@ -19,22 +20,33 @@ class Service:
             name: StreamArchiver(group.archive, group.spec, group.source.in_order)
             for name, group in self._groups.items()
         }
+        self._ended = {name: threading.Event() for name in self._groups}
 
     def run(self, trigger_seconds: float | None = None) -> None:
         """Run until every group has stopped; without ``trigger_seconds``, until each has caught up."""
 
         def run_group(name: str) -> None:
             group = self._groups[name]
-            resuming = group.archive.ledger().has("offsets")
-            stream = group.source.stream(group.archive.spark, group.spec.subscription, resuming)
             try:
+                resuming = group.archive.ledger().has("offsets")
+                stream = group.source.stream(group.archive.spark, group.spec.subscription, resuming)
                 self._archivers[name].run(stream, trigger_seconds)
             except Exception:
                 _log.exception("group %s has failed; the others go on", name)
                 raise
+            finally:
+                self._ended[name].set()
 
         in_parallel(next(iter(self._groups.values())).archive.spark, run_group, self._groups)
 
+    def catch_up(self) -> None:
+        """Wait, in another thread than ``run``, until every group has taken all that its source holds now."""
+        for name, archiver in self._archivers.items():
+            while archiver.query is None:
+                if self._ended[name].wait(0.1):
+                    raise RuntimeError(f"group {name} did not start")
+            archiver.query.processAllAvailable()
+
     def stop(self, *names: str) -> None:
         """Stop the named groups, or all, in good order."""
         for name in names or self._archivers:

@@ -26,6 +26,7 @@ class BatchTable(StreamTable):
         "batches": f"{_BATCH_SCHEMA}, closed_by string",
         "last_batches": f"{_BATCH_SCHEMA}, min_ms bigint, max_ms bigint, closed boolean",
     }
+    merged = {"batches": None}
 
     def __init__(self, spark: SparkSession, location: str, limits: BatchLimits):
         super().__init__(spark, location)

@@ -5,11 +5,11 @@ as Parquet beside the archive rather than on any executor.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsilt.functions.basics import payload_size
 from logsilt.jobs.ingest import Run
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.model import SHARD, SHARD_SCHEMA
@@ -30,6 +30,9 @@ _PENDING = (
     f"delivery string, {SHARD_SCHEMA}, segments array<string>, n_bytes bigint, created_ms bigint, msg_offset bigint"
 )
 
+# Under batch limits every delivery that is still needed is read each time, so this many are merged into one.
+_DELIVERIES_PER_MERGE = 8
+
 
 class Spool:
     """Takes deliveries in offset order, and publishes them by the spec's flush policy or batch limits."""
@@ -45,19 +48,14 @@ class Spool:
         waiting = run.unconsumed(ledger.latest("pending"))
         ends = waiting.groupBy(*SHARD).agg((F.max("msg_offset") + 1).alias("committed_count"))
         fresh = skip_committed(run.unconsumed(select_topics(log, self._spec.subscription)), SideTable(ends))
-        if fresh.isEmpty():
-            return
-        delivery = Scratch(self._folder, "deliveries")
-        self._own_deliveries[delivery.path] = delivery
-        parts = [offset_sets(fresh), *self._spec.routed(fresh, run.clock_ms)]
-        with temporary_checkpoints(), cached(*parts):
-            pending = SideTable(union_all([waiting, _as_pending(parts, delivery.path, now_ms)])).rows
-            self._publish(run, self._due(pending, now_ms), {delivery.path: parts})
-            run = self._run(now_ms)
-            left = _uncommitted(parts, run)
-            in_parallel(self._spark, lambda at: write_table(left[at], f"{delivery.uri}/{at}"), range(len(left)))
-            ledger.commit(pending=run.unconsumed(pending))
-        self._remove_published_deliveries(run)
+        stands_in = self._spec.only_labels(self._spark)
+        with temporary_checkpoints(), nullcontext() if stands_in else cached(log):
+            tables = self._spec.routed(fresh, run.clock_ms)
+            parts = [offset_sets(tables[0] if stands_in else fresh), *tables]
+            with cached(*reversed(parts)):
+                if parts[0].count():
+                    ledger.commit(pending=self._publish_or_keep(run, parts, waiting, now_ms))
+        self._remove_published_deliveries(self._run(now_ms))
 
     def flush(self, now_ms: int, force: bool = False) -> None:
         """Publish the shards that have become due, or with ``force`` all that have anything pending."""
@@ -68,17 +66,45 @@ class Spool:
                 self._publish(run, pending.rows if force else self._due(pending.rows, now_ms), {})
                 self._remove_published_deliveries(self._run(now_ms))
 
+    def leftovers(self, now_ms: int) -> list[str]:
+        """The URIs of deliveries that nothing waits for. Ask while the group is stopped.
+
+        An archiver removes only what it has written itself, so those of earlier runs are left to the store's owner.
+        """
+        needed = self._needed(self._run(now_ms))
+        return [self._folder.uri_of(path) for path, _ in self._folder.entries("deliveries") if path not in needed]
+
+    def _publish_or_keep(self, run: Run, parts: Parts, waiting: DataFrame, now_ms: int) -> DataFrame:
+        """Publish what is due, store the rest of ``parts`` as a new delivery, and return what is then pending."""
+        delivery = Scratch(self._folder, "deliveries")
+        self._own_deliveries[delivery.path] = delivery
+        pending = SideTable(union_all([waiting, _as_pending(parts, delivery.path, now_ms)])).rows
+        self._publish(run, self._due(pending, now_ms), {delivery.path: parts})
+        run = self._run(now_ms)
+        pending, left = run.unconsumed(pending), _uncommitted(parts, run)
+        if self._spec.limits and len(needed := _deliveries(pending)) >= _DELIVERIES_PER_MERGE:
+            left = self._gathered(run, needed, {delivery.path: parts})
+            pending = _as_pending(left, delivery.path, now_ms)
+        in_parallel(self._spark, lambda at: write_table(left[at], f"{delivery.uri}/{at}"), range(len(left)))
+        return pending
+
     def _publish(self, run: Run, due: DataFrame, unwritten: Mapping[str, Parts]) -> None:
-        deliveries = _deliveries(due)
-        sources = [unwritten[name] for name in deliveries if name in unwritten]
-        if stored := [name for name in deliveries if name not in unwritten]:
-            sources.append(self._read(stored))
-        if sources:
+        if deliveries := _deliveries(due):
             shards = SideTable(due.select(*SHARD).distinct())
-            sets, *tables = _uncommitted([union_all(same_part) for same_part in zip(*sources)], run)
+            sets, *tables = self._gathered(run, deliveries, unwritten)
             routed = [shards.join_to(table, SHARD, "semi", salt_by="msg_offset") for table in tables]
             run.store(shards.join_to(sets, SHARD, "semi", salt_by="word"), routed)
 
+    def _gathered(self, run: Run, deliveries: Sequence[str], unwritten: Mapping[str, Parts]) -> Parts:
+        """What is uncommitted of some deliveries, as one."""
+        sources = [unwritten[name] for name in deliveries if name in unwritten]
+        if stored := [name for name in deliveries if name not in unwritten]:
+            sources.append(self._read(stored))
+        return _uncommitted([union_all(same_part) for same_part in zip(*sources)], run)
+
+    def _needed(self, run: Run) -> set[str]:
+        return set(_deliveries(run.unconsumed(self._ledger().latest("pending"))))
+
     def _due(self, pending: DataFrame, now_ms: int) -> DataFrame:
         """The pending rows of the shards that are due. Under batch limits any shard may have closed a batch."""
         if self._spec.flush is None:
@@ -94,8 +120,7 @@ class Spool:
         return pending.join(due_for_flush(ageing, self._spec.flush, now_ms).where("due"), list(SHARD), "semi")
 
     def _remove_published_deliveries(self, run: Run) -> None:
-        needed = _deliveries(run.unconsumed(self._ledger().latest("pending")))
-        for path in set(self._own_deliveries) - set(needed):
+        for path in set(self._own_deliveries) - self._needed(run):
             self._own_deliveries.pop(path).remove()
 
     def _run(self, now_ms: int) -> Run:
@@ -117,7 +142,7 @@ def _deliveries(pending: DataFrame) -> list[str]:
 def _as_pending(parts: Parts, delivery: str, now_ms: int) -> DataFrame:
     sets, *tables = parts
     good = (split_rejects(table)[0] for table in tables)
-    sizes = (table.select(*SHARD, "segments", "msg_offset", payload_size().alias("size")) for table in good)
+    sizes = (table.select(*SHARD, "segments", "msg_offset", F.col("n_bytes").alias("size")) for table in good)
     rows = union_all([sets.select(*SHARD, F.col("last_offset").alias("msg_offset")), *sizes])
     return rows.groupBy(*SHARD, "segments").agg(
         F.lit(delivery).alias("delivery"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsilt.session import cached, temporary_checkpoints
-from logsilt.sinks.ledger import Ledger
+from logsilt.sinks.ledger import Fold, Ledger
 from logsilt.storage import Folder
 from logsilt.streaming.queries import start_query
 
@@ -20,6 +20,7 @@ class StreamTable:
     """
 
     schemas: Mapping[str, str]
+    merged: Mapping[str, Fold | None] = {}
     output_mode = "append"
     rereads_batch = False
 
@@ -43,7 +44,7 @@ class StreamTable:
         return self.read().drop("entry_no")
 
     def ledger(self) -> Ledger:
-        return Ledger(self.spark, self._folder, self.schemas)
+        return Ledger(self.spark, self._folder, self.schemas, self.merged)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the work, which leaves only what ``merge`` needs."""

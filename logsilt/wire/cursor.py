@@ -11,7 +11,8 @@ class Cursor:
     """A position in a payload or in an open file."""
 
     def __init__(self, source: bytes | BinaryIO):
-        self.read = (io.BytesIO(source) if isinstance(source, bytes) else source).read
+        stream = io.BytesIO(source) if isinstance(source, bytes) else source
+        self.read, self.tell = stream.read, stream.tell
 
     def take(self, count: int) -> bytes:
         """Exactly ``count`` bytes."""

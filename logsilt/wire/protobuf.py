@@ -5,8 +5,6 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import types as T
 
-from logsilt.functions.times import EARLIEST_MS, LATEST_MS
-
 try:
     from google.protobuf import descriptor_pb2, descriptor_pool, json_format, message_factory, timestamp_pb2
 except ImportError:
@@ -143,6 +141,5 @@ def _single(field) -> tuple[T.DataType, Callable]:
 
 
 def _microseconds(timestamp) -> int:
-    if not (0 <= timestamp.nanos < 10**9 and EARLIEST_MS <= timestamp.seconds * 1_000 <= LATEST_MS):
-        raise ValueError("a timestamp is malformed or outside the years 1 to 9999")
-    return timestamp.seconds * 1_000_000 + timestamp.nanos // 1_000
+    """An absurd time does not fail its message. One beyond what a column holds, 146,000 years away, stops there."""
+    return max(-(2**62), min(timestamp.seconds * 1_000_000 + timestamp.nanos // 1_000, 2**62))

@@ -1,13 +1,15 @@
 """Hadoop SequenceFile framing for byte values under a 64-bit or byte key.
 
-Spark's own SequenceFile calls can neither name a file nor tell which file a record came from.
+Spark's own SequenceFile calls cannot name a file, write 64-bit keys, tell which file a record came from,
+or report one damaged file and go on.
 """
 
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
-from logsilt.wire.compression import CODECS
+from logsilt.wire.compression import CODECS, UnavailableCodec
 from logsilt.wire.cursor import Cursor
 
 _LONG, _BYTES = b"org.apache.hadoop.io.LongWritable", b"org.apache.hadoop.io.BytesWritable"
@@ -45,6 +47,8 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[int | bytes, bytes]]:
     key_class, value_class, (compressed, in_blocks) = _read_text(cursor), _read_text(cursor), cursor.take(2)
     codec_class = _read_text(cursor).decode().removeprefix(_CODEC_PACKAGE) if compressed else ""
     codec = next((codec for codec in CODECS.values() if codec.hadoop_class == codec_class), None)
+    if codec is None and re.fullmatch(r"[\w.$]+", codec_class):
+        raise UnavailableCodec(f"the codec {codec_class} is not available")
     if key_class not in (_LONG, _BYTES) or value_class != _BYTES or codec is None:
         raise ValueError("unsupported key, value or codec class")
     for _ in range(2 * cursor.number(">i")):

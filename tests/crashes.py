@@ -7,6 +7,7 @@ from unittest.mock import patch
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
+from logsilt.session import for_each_row
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.ledger import Ledger
 from logsilt.storage import Folder
@@ -39,7 +40,9 @@ class FlakyFolder(Folder):
 
 
 def crashing(moment):
-    """A context in which jobs die before or while ``publishing``, or before or after ``committing``."""
+    """A context in which jobs die before or while ``publishing``, before or after ``committing``, or ``retiring``."""
+    if moment == "while retiring":
+        return patch("logsilt.sinks.archive.for_each_row", _retire_one)
     publish, seal = Archive.publish, Ledger._seal
 
     def publish_some(archive, rows, files, *arguments, **options):
@@ -55,3 +58,8 @@ def crashing(moment):
     if moment.endswith("committing"):
         return patch.object(Ledger, "_seal", seal_and_die)
     return patch.object(Archive, "publish", publish_some)
+
+
+def _retire_one(files, action):
+    for_each_row(files.limit(1), action)
+    raise Crash

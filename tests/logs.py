@@ -69,6 +69,10 @@ def files_on_disk(archive):
     return {str(p): (root / p).read_bytes() for p in paths if not any(part[0] in "._" for part in p.parts)}
 
 
+def committed_paths(archive):
+    return {row.path for row in archive.files().select("path").collect()}
+
+
 def stored_offsets(archive):
     return in_order(archive.read(), "msg_offset")
 

@@ -3,12 +3,15 @@
 import hashlib
 import math
 import re
+import zlib
 
 from tests.models import encodings
 from tests.models.terms import (
     BINARY_LOGS,
+    DAY,
     HOUR,
     LOGS,
+    NOW,
     at,
     channel_name,
     clock,
@@ -30,6 +33,8 @@ from tests.models.terms import (
     with_broker_time,
 )
 
+PAST_DAYS = [day_folder(NOW - n * DAY) for n in range(1, 11)]
+
 
 def by_folder(messages, folder_of):
     """Messages by shard and folder, without those that have no folder."""
@@ -69,6 +74,21 @@ def keyed_sequence_archive(t):
     return [(*m.id, m.msg_key.hex(), m.broker_ms, md5(m.payload)) for m in t.messages()]
 
 
+def mixed_codec_archive(t):
+    codecs = {"app.": "lz4", "web.": "snappy", "ads.": "deflate", "billing.": "bzip2", "": "gzip"}
+    for key, rows in by_folder(t.messages(), offset_folder):
+        codec = next(codecs[start] for start in codecs if key[0].startswith(start))
+        values = [m.payload for m in rows]
+        for name, records in (("sequence", values), ("text", b"\n".join(values).split(b"\n"))):
+            yield name, *key, codec, len(records), sum(map(len, records)), sum(map(zlib.crc32, records))
+
+
+def separate_stores_archive(t):
+    for (topic, folder), rows in grouped(filter(event_day, t.messages()), lambda m: (m.topic, event_day(m))).items():
+        store, marked = f"lake1-{topic}" if folder < "dt=2024-11-01" else "lake2", folder in PAST_DAYS
+        yield store, topic, folder, len(rows), size(rows), marked, len(rows) * marked
+
+
 def delimited_text_archive(t):
     for name, delimiter in (("newline", b"\n"), ("separator", b"\x1e"), ("none", b"")):
         for key, rows in by_folder(t.messages(), offset_folder):
@@ -190,14 +210,14 @@ def daily_files(t):
 
 def size_age_rolling_archive(t):
     for place, partition_no, start, rows in daily_files(t):
-        path = f"{place}/1_{partition_no}_{start:020d}"
+        path = f"{place}/1_{partition_no}_{start:020d}.parquet"
         yield path, *rows[0].shard, event_day(rows[0]), start, *span(rows), size(rows)
 
 
 def templated_archive(t):
     for place, partition_no, start, rows in daily_files(t):
         lake = "lake2" if event_day(rows[0]) >= "dt=2024-11-01" else "lake1"
-        yield f"{md5(place.encode())[:4]}/{lake}/{place}/20241105-{partition_no}-{start:020d}", *span(rows)
+        yield f"{md5(place.encode())[:4]}/{lake}/{place}/20241105-{partition_no}-{start:020d}.parquet", *span(rows)
 
 
 def archive_accounts(t):

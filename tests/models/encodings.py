@@ -65,9 +65,39 @@ def thrift_field(payload, wanted_id, wanted_kind):
     return next((value if kind == wanted_kind else None for n, kind, value in fields if n == wanted_id), None)
 
 
+# The binary protocol's number for each type, in the order in which the compact protocol numbers them.
+COMPACT_KINDS = [None, 2, 2, 3, 6, 8, 10, 4, 11, 15, 14, 13, 12]
+
+
+def compact_value(data, kind):
+    if kind in (6, 8, 10):
+        require((number := pop_varint(data)) < 2 ** {6: 16, 8: 32, 10: 64}[kind])
+        return unzigzag(number)
+    if kind == 12:
+        return list(compact_fields(data))
+    if kind == 13:
+        count = pop_varint(data)
+        codes = divmod(data.popleft(), 16) if count else ()
+    elif kind in (14, 15):
+        count, *codes = divmod(data.popleft(), 16)
+        count = pop_varint(data) if count == 15 else count
+    else:
+        return pop(data, pop_varint(data) if kind == 11 else {2: 1, 3: 1, 4: 8}[kind])
+    kinds = [COMPACT_KINDS[code] for code in codes if count]
+    return bytes(kinds), [compact_value(data, inner) for _ in range(count) for inner in kinds]
+
+
+def compact_fields(data):
+    field_id = 0
+    while header := data.popleft():
+        field_id = field_id + header // 16 if header >= 16 else unzigzag(pop_varint(data))
+        kind = COMPACT_KINDS[header % 16]
+        yield field_id, kind, None if kind == 2 else compact_value(data, kind)
+
+
 @or_none
-def service_call(payload):
-    found = {(n, kind): value for n, kind, value in thrift_fields(deque(payload))}
+def service_call(payload, fields=thrift_fields):
+    found = {(n, kind): value for n, kind, value in fields(deque(payload))}
     kinds, latencies = found.get((6, 15), (b"", None))
     return {
         "timestamp": found[1, 10],

@@ -5,7 +5,7 @@ import re
 from types import SimpleNamespace
 
 from tests.models import encodings
-from tests.models.archives import event_day, summary
+from tests.models.archives import PAST_DAYS, event_day, summary
 from tests.models.terms import (
     HOUR,
     at,
@@ -91,6 +91,16 @@ def avro_parquet_archive(t):
         yield *m.id, int.from_bytes(m.payload[1:5]), m.folder, *fields, *totals
 
 
+def avro_live_schema_archive(t):
+    schemas = {schema.schema_id: schema for schema in t.schemas("avro")}
+    for m in framed(t):
+        schema_id = int.from_bytes(m.payload[1:5])
+        order = encodings.framed_avro(m.payload, schemas.values(), schemas.get(schema_id))
+        if order and (folder := day_folder(epoch(order.get("timestamp") or 0))):
+            fields = map(order.get, ("order_id", "status", "quantity", "region", "coupon", "currency"))
+            yield *m.id, schema_id, folder, *fields, len(order["lines"]) if "lines" in order else None
+
+
 def avro_split_archive(t):
     for key, rows in grouped(dated_orders(t), lambda m: (*m.shard, m.order["region"], m.folder)).items():
         if key[2] is not None:
@@ -147,6 +157,28 @@ def thrift_parquet_archive(t):
             yield *m.id, hour_folder(ms), ms, *call.values()
 
 
+def thrift_compact_archive(t):
+    for m in t.messages("thrift_compact_log"):
+        call = encodings.service_call(m.payload, encodings.compact_fields)
+        if call and (ms := epoch(call.pop("timestamp"))) is not None:
+            yield *m.id, day_folder(ms), ms, *call.values()
+
+
+def typed_catalog_tables(t):
+    schemas, stored = t.latest("orc"), []
+    for m in filter(event_day, t.messages()):
+        definition = (schemas.get(m.topic) or schemas["*"]).definition
+        nested = {part.partition(":")[0] for part in split_type(definition)[1] if "<" in part}
+        stored += [(("orc", m.topic, event_day(m)), nested, row) for row in typed_rows(m, definition) or []]
+    for group in ("parquet", "avro"):
+        stored += [((group, m.topic, m.folder), {"lines"}, m.order) for m in dated_orders(t)]
+    for (group, topic, folder), rows in grouped(stored, lambda row: row[0]).items():
+        _, nested, first = rows[0]
+        for name in first if folder in PAST_DAYS else ():
+            values = [row[name] for *_, row in rows if row[name] is not None]
+            yield group, topic, folder[3:], name, len(rows), len(values), None if name in nested else len(set(values))
+
+
 def msgpack_to_table(t):
     kinds = {"device": [str], "battery": [int], "charging": [bool], "celsius": [float, int], "note": [str]}
     for m in t.messages("msgpack_log"):

@@ -135,6 +135,18 @@ def backfill_from_backup(t):
         yield *key, len(rows), len(set(rows)), min(rows)[1], max(rows)[1]
 
 
+def take_over_archive(t):
+    counts, records = t.counts("daily"), t.records("daily")
+    kept = [((*r.shard, r.folder, r.generation), r) for r in records if r.batch_offset < counts.get(r.shard, 0)]
+    topics = {r.topic for r in records}
+    for m in t.messages():
+        if m.topic in topics and m.msg_offset >= counts.get(m.shard, 0) and event_day(m):
+            kept.append(((*m.shard, event_day(m), 3), m))
+    for key, found in grouped(kept, lambda row: row[0]).items():
+        offsets = [row.msg_offset for _, row in found]
+        yield *key, len(offsets), len(set(offsets)), min(offsets), max(offsets), size([row for _, row in found])
+
+
 def compact_archive(t):
     marked = t.markers()
     for (topic, partition_no, folder), rows in grouped(t.records("daily"), lambda r: (*r.shard, r.folder)).items():

@@ -67,7 +67,8 @@ ODD_PAYLOADS = [
     *(b'{"a":"\\q"}', b'{"id":"x\\q,"b":1}', b'{"a":"b\\1.5}', b'{"a":[1'),
     *(b'{"a":"\xff"}', b"\xef\xbb\xbf{}", b"\x1e\r\n"),
     *(b'\n {"@timestamp":"x",\r\n"@timestamp":1730500000}\n', b'{"\\u0040timestamp":1730500000}', b'{"@Timestamp":1}'),
-    *(b'{},{"end of payload":"1"}]}', b' [{"id":"a"}, {"id":"b","user":2}]', b"id=1&timestamp=1730500000"),
+    *(b'],"values":[{"@timestamp":1730419200}', b'],"values":[{},{"@timestamp":1730419200}', b'{}],"x":[1'),
+    *(b'{},{"payload mark":"1"}]}', b' [{"id":"a"}, {"id":"b","user":2}]', b"id=1&timestamp=1730500000"),
     *(b"id=\n&timestamp=1730500000000&x", b"id=1&timestamp=x&timestamp=1"),
     *(b"id=1&timestamp=1\n", b"id=&timestamp=" + b"9" * 19),
 ]
@@ -76,6 +77,8 @@ ODD_LINES = [
     *(b"a\nb c +1730500000 \r\xc2\x85\xe2\x80\xa8", b"a  b 1 c"),
     *(b'\xef\xbb\xbfa \xe9 -1 "\xf0\n" 503 ', b"a b 1730500000", b"a b \xd9\xa1 c", b'a b 99999999999999999999 "" 20 '),
 ]
+# A trip with a good timestamp, and 300,000,000,000 seconds in audit.recorded.
+FAR_FUTURE_TRIP = bytes.fromhex("08 80b490b906  32 09 0a07 08 80f092cbdd08")
 ODD_PATHS = """_SUCCESS daily/_SUCCESS daily/app.events/_SUCCESS daily/app.events/1_0_0 daily//dt=2024-10-31/1_0_0
     /daily/app.events/dt=2024-10-31/1_0_0 other/t/a/b/01_002_3_x.y other/t/a/1_2_3.tar.gz other/t/a/1_2_3. other/t/a/1_2
     other/t/a/1_2_9223372036854775808 other/t/dt=2024-02-30/dt=2024-11-01/1_2_3 other/t/xdt=2024-11-01/1_2_3
@@ -95,7 +98,10 @@ def write_odd_tables(folder, sample_dir):
         "archive_records": records,
         "archive_listing": list(_listing(chance, log, records)),
         "legacy_files": list(_legacy_files(chance, _sample(sample_dir, "legacy_files"))),
+        "thrift_compact_log": list(_mangled(chance, _sample(sample_dir, "thrift_compact_log"))),
     }
+    for topic in ("trips.partner", "trips.own"):
+        tables["proto_log"].append(_message(chance, (topic, 99), 0, FAR_FUTURE_TRIP, START))
     for name, rows in tables.items():
         if name.endswith(("_log", "_commits")):
             rows = rows + chance.choices(rows, k=len(rows) // 8)

@@ -55,6 +55,8 @@ def test_groups_run_on_their_own_and_report_their_lag(spark, run, tmp_path):
     assert [row.content for row in run("show", "--group", "typed")[1]] == [f'{{"n":{n}}}' for n in range(3)]
     assert [run("verify", "--group", "backup", "--expected-total", total)[0] for total in ("6", "7")] == [0, 1]
     assert run("verify", "--group", "backup", "--topic", "other", "--expected-total", "6")[0] == 1
+    # A file that cannot hold these offsets is not opened.
+    (tmp_path / f"store/backup/t/offset=0/1_0_{0:020d}").write_bytes(b"spoiled")
     assert run("verify", "--group", "backup", "--offsets", "4", "9") == (0, [("backup", "t", 0, 3, 3, 1, 3, 0, True)])
 
     assert run("reset", "--group", "backup", "--topic", "t", "--partition", "0") == (0, [])
@@ -74,6 +76,7 @@ def test_a_parsed_group_is_audited_finalized_and_rebuilt(run, tmp_path):
     assert run("compact", *daily, "--generation", "2")[1] == [(f"t/dt=2024-10-31/2_0_{0:020d}.parquet", 1, 0)]
     rebuild = ("--backup-group", "backup", "--folder", "dt=2024-11-01", "--generation", "3")
     assert len(run("backfill", *daily, *rebuild)[1]) == 2
+    assert [row.kind for row in run("leftovers", *daily)[1]] == ["retired file"] * 2
     assert run("replay", *daily, "--generation", "4")[1] == [("t", "payload is no JSON object", 1)]
     assert [json.loads(row.content)["n"] for row in run("show", *daily)[1]] == parsable(range(9))
     assert run("audit", *daily)[0] == 0
@@ -105,6 +108,12 @@ def test_the_example_settings_load(spark, tmp_path):
         {"limits": {}},
         {"flush": {}},
         {"finalize": {"lookback": 3}},
+        {"format": {"name": "text", "compression": {".*": "lzo"}}},
+        {
+            "format": {"name": "sequence"},
+            "route": [{"step": "time_from_json"}, {"step": "partition_by_time"}],
+            "finalize": {"tables": {"database": "logs"}},
+        },
     ],
     ids=json.dumps,
 )
@@ -124,7 +133,7 @@ def test_broker_options(spark):
         ("startingOffsets", "earliest"),
     }
     counts = table_of(spark, [("t", 2, 7)], "topic string, partition_no bigint, committed_count bigint")
-    tail = broker.tail_options(counts)
+    (tail,) = broker.tail_options(counts)
     assert (tail["assign"], tail["startingOffsets"]) == ('{"t": [2]}', '{"t": {"2": 6}}')
 
 

@@ -1,6 +1,8 @@
 """Declared schemas and binary encodings beyond those of the sample tables."""
 
 import json
+import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 
@@ -11,13 +13,19 @@ from pyspark.sql import functions as F
 
 from logsilt.functions.json_types import declared_type, render
 from logsilt.operators import decoding
+from logsilt.operators.event_time import time_from_json
+from logsilt.operators.messages import NO_JSON_OBJECT, parse_json
+from logsilt.plans.typed import evolving_order_group, evolving_orders
 from logsilt.sinks.table_formats import AvroFiles
-from logsilt.wire import avro
-from logsilt.wire.cursor import Cursor
+from logsilt.sources.avro import read_avro_containers
+from logsilt.sources.tables import TABLE_SCHEMAS
+from logsilt.storage import Folder
+from logsilt.streaming.service import Service
 from logsilt.wire.messagepack import unpack_map
 from logsilt.wire.protobuf import compile_source
 from logsilt.wire.thrift import struct_decoder
-from tests.logs import in_order, log_of
+from tests.logs import deliver, files_on_disk, in_order, log_of, message, table_of
+from tests.models.terms import parsed
 
 IDL = """
 typedef i64 Millis  // a comment
@@ -46,8 +54,13 @@ def record(name, **fields):
     return json.dumps({"type": "record", "name": name, "fields": declared})
 
 
-def resolved(payload, writer, reader):
-    return avro.resolve(avro.parse_schema(writer), avro.parse_schema(reader))(Cursor(payload))
+def framed(schema_id, body):
+    return b"\x00" + schema_id.to_bytes(4) + body
+
+
+def resolved(spark, bodies, writer, reader):
+    log = log_of(spark, *(framed(7, body) for body in bodies))
+    return decoding.versioned_avro_to_table(log, {7: writer}, reader)
 
 
 @pytest.mark.parametrize(
@@ -72,6 +85,27 @@ def test_typed_rows_render_as_the_json_they_came_from(spark):
     assert in_order(typed.withColumn("text", render(F.col("record"), kind)), "text") == [*texts, None]
 
 
+def test_every_json_path_accepts_just_what_a_strict_parser_does(spark):
+    tokens = [*"{}[],: 1", "{}", "],", '"a"', '"a":', '"values":[', '"broken":', '{"@timestamp":1}', "null", '"', "\\"]
+    chance = random.Random(0)
+    payloads = list({"".join(chance.choices(tokens, k=chance.randint(1, 6))) for _ in range(60_000)})
+    values, log = [parsed(payload.encode()) for payload in payloads], log_of(spark, *payloads)
+    is_object = [isinstance(value, dict) for value in values]
+    assert in_order(time_from_json(log), f"NOT error <=> '{NO_JSON_OBJECT}'") == is_object
+    assert in_order(parse_json(log, ["a"]), "json IS NOT NULL") == is_object
+
+    elements = (value if isinstance(value, list) else [value] for value in values)
+    rejected = [n for n, own in enumerate(elements) if not all(isinstance(element, dict) for element in own)]
+    typed = decoding.json_to_table(log, declared_type("struct<b:int>"))
+    assert in_order(typed.where("error IS NOT NULL"), "msg_offset") == rejected
+
+
+def test_a_repeated_key_of_a_large_map_keeps_its_last_value(spark):
+    entries = ",".join(f'"k{n % 49_999}":{n}' for n in range(50_000))
+    typed = decoding.json_to_table(log_of(spark, f'{{"m":{{{entries}}}}}'), declared_type("struct<m:map<string,int>>"))
+    assert in_order(typed, "size(record.m)", "record.m.k0", "map_keys(record.m)[0]") == [(49_999, 49_999, "k1")]
+
+
 @pytest.mark.parametrize("protocol", OUTER_BYTES)
 def test_thrift_structs_decode_whole_or_not_at_all(protocol):
     kind, decode = struct_decoder(IDL, "Outer", protocol)
@@ -90,9 +124,8 @@ def test_a_thrift_field_of_another_type_does_not_hide_the_declared_one():
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.binary(max_size=40))
 def test_noise_is_reported_as_damage_and_nothing_else(noise):
-    schema = record("R", a={"type": {"type": "array", "items": ["null", "string"]}}, b="int")
     thrift = (struct_decoder(IDL, "Outer", protocol)[1] for protocol in OUTER_BYTES)
-    for decode in (*thrift, unpack_map, lambda payload: resolved(payload, schema, schema)):
+    for decode in (*thrift, unpack_map):
         try:
             assert isinstance(decode(noise), dict)
         except ValueError:
@@ -104,7 +137,46 @@ def test_msgpack_values():
     assert unpack_map(payload) == {1: -1, "a": [False, None], "b": b"\x00", "c": b"\x01\x02\xff", "d": 1.5}
 
 
-def test_avro_resolution_promotes_renames_drops_and_defaults():
+def test_noise_that_passes_the_avro_check_never_stops_the_reader(spark):
+    items, entries = {"type": "array", "items": ["null", "string"]}, {"type": "map", "values": "boolean"}
+    writer = record("R", a={"type": items}, b="int", c={"type": entries}, d=["null", "long"])
+    chance = random.Random(0)
+    noise = [bytes(chance.choices([0, 0, 0, 1, 2, 2, 3, 4, 0x80, 0xFF], k=chance.randrange(25))) for _ in range(20_000)]
+    for reader in (writer, record("R", b="long", d="double")):
+        outcomes = in_order(resolved(spark, noise, writer, reader), "payload", "record IS NULL", "error IS NULL")
+        assert [payload[5:] for payload, failed, passed in outcomes if failed != passed] == noise
+        assert sum(passed for *_, passed in outcomes) > 100
+
+
+def test_a_schema_registered_mid_stream_is_taken_up(spark, tmp_path):
+    def register(schema_id, **fields):
+        schema = {"schema_id": schema_id, "subject": "t-value", "version": schema_id, "schema_format": "avro"}
+        definition = record("R", timestamp="long", **fields)
+        deliver(tmp_path / "registry", [schema | {"definition": definition}], TABLE_SCHEMAS["payload_schemas"])
+
+    register(1, quantity="int")
+    deliver(tmp_path / "inbox", [message(0, framed(1, b"\x00\x02"))])
+    group = evolving_order_group(spark, str(tmp_path / "inbox"), str(tmp_path / "registry"))
+    service = Service([group])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(service.run, 0.2)
+        try:
+            service.catch_up()
+            published = files_on_disk(group.archive)
+            register(2, quantity="long", currency={"type": "string", "default": "EUR"})
+            register(3, quantity="string")
+            bodies = {2: b"\x00\x04\x02X", 3: b"\x00\x02X", 4: b"\x00\x02"}
+            deliver(tmp_path / "inbox", [message(n, framed(n, body)) for n, body in bodies.items()])
+            service.catch_up()
+        finally:
+            service.stop()
+        running.result()
+    assert in_order(evolving_orders(group), "schema_id", "quantity", "currency") == [(1, 1, None), (2, 2, "X")]
+    assert in_order(group.archive.quarantine(), "payload") == [framed(n, bodies[n]) for n in (3, 4)]
+    assert published.items() < files_on_disk(group.archive).items()
+
+
+def test_avro_resolution_promotes_renames_drops_and_defaults(spark):
     colors = {"type": "enum", "name": "Color", "symbols": ["RED", "NEW"]}
     writer = record("R", old="int", gone="string", color={"type": colors})
     reader = record(
@@ -113,14 +185,13 @@ def test_avro_resolution_promotes_renames_drops_and_defaults():
         new={"type": ["null", "string", "double"], "aliases": ["old"]},
         added={"type": {"type": "map", "values": "bytes"}, "default": {"k": "\u00ff"}},
     )
-    expected = {"color": "OTHER", "new": {"member1": -3.0}, "added": [("k", b"\xff")]}
-    assert resolved(b"\x05\x02x\x02", writer, reader) == expected
+    expected = ("OTHER", (None, -3.0), {"k": b"\xff"})
+    assert in_order(resolved(spark, [b"\x05\x02x\x02"], writer, reader), "record") == [expected]
 
 
 @pytest.mark.parametrize("reader", [record("Other", a="long"), record("R", a="int"), record("R", a="long", b="long")])
-def test_avro_schemas_that_do_not_resolve(reader):
-    with pytest.raises(ValueError, match="resolve"):
-        resolved(b"\x02", record("R", a="long"), reader)
+def test_avro_schemas_that_do_not_resolve(spark, reader):
+    assert "resolve" in resolved(spark, [b"\x02"], record("R", a="long"), reader).first().error
 
 
 def test_avro_logical_types(spark):
@@ -143,9 +214,13 @@ def test_avro_logical_types(spark):
 def test_we_read_the_avro_files_that_spark_writes(spark, tmp_path, codec):
     rows = spark.range(20_000, numPartitions=1).selectExpr("id", "array(string(id)) AS words")
     rows.write.format(AvroFiles.source).options(compression=codec, recordName="R").save(str(tmp_path / "out"))
-    reader = avro.parse_schema(record("R", id="long", words={"type": {"type": "array", "items": "string"}}))
-    with next(tmp_path.glob("out/part-*")).open("rb") as stream:
-        assert list(avro.read_container(stream, reader)) == [{"id": n, "words": [str(n)]} for n in range(20_000)]
+    reader = record("Other", id="long", words={"type": {"type": "array", "items": "string"}})
+    in_splits = spark.newSession()
+    in_splits.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    name = next(tmp_path.glob("out/part-*")).name
+    files = table_of(in_splits, [(name, 0)], "path string, batch_offset bigint")
+    records = read_avro_containers(files, Folder.of(spark, str(tmp_path / "out")), reader)
+    assert in_order(records, "record") == [(n, [str(n)]) for n in range(20_000)]
 
 
 def test_proto3_defaults_and_presence(spark):

@@ -14,6 +14,7 @@ from pyspark.errors import PythonException
 
 from logsilt.functions.json_types import declared_type
 from logsilt.jobs.ingest import ingest
+from logsilt.jobs.migrate import migrate
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.operators.decoding import json_to_table
 from logsilt.operators.listing import data_files
@@ -50,7 +51,7 @@ def put(folder, name, content):
     return folder / "root/t/f" / name
 
 
-@pytest.mark.parametrize("codec", [None, "deflate", "gzip", "bzip2", "snappy"])
+@pytest.mark.parametrize("codec", [None, "deflate", "gzip", "bzip2", "snappy", "lz4"])
 def test_hadoop_reads_our_sequence_files(spark, tmp_path, codec):
     archive = written(spark, tmp_path, SequenceFiles(compression=codec), log_of(spark, *PAYLOADS))
     location = archive.root.uri_of(NAME + archive.format.suffix)
@@ -59,7 +60,8 @@ def test_hadoop_reads_our_sequence_files(spark, tmp_path, codec):
 
 
 @pytest.mark.parametrize(
-    ("codec", "unit"), [("Default", "NONE"), ("Default", "RECORD"), ("Gzip", "BLOCK"), ("Snappy", "BLOCK")]
+    ("codec", "unit"),
+    [("Default", "NONE"), ("Default", "RECORD"), ("Gzip", "BLOCK"), ("Snappy", "BLOCK"), ("Lz4", "BLOCK")],
 )
 def test_we_read_hadoops_sequence_files(spark, tmp_path, codec, unit):
     records = [(bytes([n]), payload) for n, payload in enumerate(PAYLOADS)]
@@ -95,7 +97,7 @@ def test_text_files_hold_payloads_byte_for_byte_in_offset_order(strained, tmp_pa
     assert b"".join(piece + file_format.delimiter for piece in in_order(archive.read(), "payload")) == expected
 
 
-@pytest.mark.parametrize("codec", ["deflate", "snappy"])
+@pytest.mark.parametrize("codec", ["deflate", "snappy", "lz4"])
 def test_hadoop_reads_our_compressed_text(spark, tmp_path, codec):
     lines = ["short", "long" * 100_000]
     archive = written(spark, tmp_path, TextFiles(compression=codec), log_of(spark, *lines))
@@ -113,12 +115,43 @@ def test_damage_at_the_end_of_a_long_file_withholds_all_of_it(spark, tmp_path, m
         found_in(spark, tmp_path, TextFiles()).collect()
 
 
-@pytest.mark.parametrize("codec", ["deflate", "gzip", "bzip2", "snappy"])
+@pytest.mark.parametrize("codec", ["deflate", "gzip", "bzip2", "snappy", "lz4"])
 def test_foreign_content_counts_as_damage_under_any_codec(spark, tmp_path, codec):
     put(tmp_path, "1_0_0", b"<error/>")
     assert in_order(found_in(spark, tmp_path, TextFiles(compression=codec, report_damage=True)), "record_no") == [-1]
 
 
+def test_lz4_files_migrate_and_an_unavailable_codec_is_no_damage(spark, tmp_path, archive):
+    source = written(spark, tmp_path / "source", SequenceFiles(compression="lz4"), log_of(spark, "a", "b"))
+    (content,) = files_on_disk(source).values()
+    put(tmp_path / "old", "1_0_0.seq", content)
+    put(tmp_path / "old", "1_0_5.seq", content[:-1])
+    migrate(archive, found_in(spark, tmp_path / "old", SequenceFiles(report_damage=True)), ArchiveSpec())
+    assert (in_order(archive.read(), "payload"), archive.set_aside_files().count()) == ([b"a", b"b"], 1)
+
+    put(tmp_path / "old", "1_0_9.seq", content.replace(b"Lz4Codec", b"LzoCodec"))
+    with pytest.raises(PythonException, match="LzoCodec is not available"):
+        found_in(spark, tmp_path / "old", SequenceFiles(report_damage=True)).collect()
+
+
+def test_reading_thousands_of_folders_opens_only_the_wanted_files(spark, tmp_path):
+    pq.write_table(pa.table({"n": ["another schema"]}), put(tmp_path, "1_0_0.parquet", b""))
+    pq.write_table(pa.table({"n": [1]}), tmp_path / "model")
+    for n in range(2_001):
+        (folder := tmp_path / f"root/wide/f={n}").mkdir(parents=True)
+        (folder / "1_0_0.parquet").hardlink_to(tmp_path / "model")
+    (folder / "2_0_0.parquet").write_bytes(b"never committed, and cut off")
+    archive = Archive(spark, str(tmp_path / "root"))
+    wanted = archive.found_files().where("topic = 'wide' AND generation = 1")
+    records = archive.read_files(wanted, declared_type("struct<n:bigint>"))
+    assert records.selectExpr("sum(record.n)", "count(DISTINCT folder)").first() == (2_001, 2_001)
+
+
+def test_the_number_of_tasks_follows_the_bytes(spark):
+    files = spark.range(1_000_000).selectExpr("1L AS n_messages", "134217728L AS n_bytes")
+    assert (file_source.tasks_for(files), file_source.tasks_for(files.limit(0))) == (1_000_000, 2)
+
+
 def test_parquet_settings_are_honoured(spark, tmp_path):
     files = ParquetFiles("gzip", row_group_bytes=20_000, page_bytes=2_000, dictionaries=False)
     rows = [message(n, random.Random(n).randbytes(200)) for n in reversed(range(1_000))]

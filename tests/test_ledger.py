@@ -30,3 +30,43 @@ def test_only_jobs_that_replace_the_same_table_conflict(opened):
     with pytest.raises(ConcurrentCommit):
         second.commit(a=second.latest("a"))
     assert opened().has("b") and not opened().has("a", commits=2)
+
+
+def test_reading_stays_cheap_after_thousands_of_commits(spark, tmp_path, monkeypatch):
+    """Tables are lists in memory here, so that the commits take seconds."""
+    folders, listed = {}, []
+
+    class Rows(list):
+        def withColumn(self, *_):
+            return self
+
+        hint = withColumn
+
+    class Listing(Folder):
+        def entries(self, path):
+            listed.append(path)
+            return super().entries(path)
+
+    class InMemory(Ledger):
+        def _write(self, table, name, rows):
+            folders[table, name] = rows
+
+        def _read(self, table, entries):
+            self.folders_read = [folders[table, entry.name] for entry in entries]
+            return Rows(row for rows in self.folders_read for row in rows)
+
+    monkeypatch.setattr(ledger, "_MARKERS_PER_SHELF", 40)
+    monkeypatch.setattr(ledger, "in_parallel", lambda _, action, items: list(map(action, items)))
+    schemas = dict.fromkeys(["merged", "plain", "rare", "never"])
+    opened = partial(InMemory, spark, Listing(str(tmp_path)), schemas, dict.fromkeys(["merged", "rare"]))
+    slow_job = opened()
+    for n in range(2_000):
+        opened().commit(merged=Rows([n]), plain=Rows([n]), **({} if n else {"rare": Rows([n])}))
+    slow_job.commit(merged=Rows([-1]))
+
+    listed.clear()
+    latest = opened()
+    assert (latest.history("rare"), latest.has("never"), latest.latest("plain")) == ([0], False, [1_999])
+    assert sorted(latest.history("merged")) == list(range(-1, 2_000))
+    assert len(latest.folders_read) <= 30 and len(listed) <= 3
+    assert sorted(latest.history("plain")) == list(range(2_000))

@@ -1,16 +1,28 @@
 """Every plan against its brute-force version, on tables full of awkward rows."""
 
+from unittest.mock import patch
+
 import pytest
 
 from logsilt.plans.index import PLANS
+from logsilt.session import in_parallel
+from logsilt.sinks.archive import Archive
 from tests.compare import assert_same_rows
+from tests.logs import committed_paths, files_on_disk
 from tests.models import model_of
 from tests.models.terms import Tables
 from tests.plan_runs import running
 
 
 @pytest.fixture(scope="module")
-def results(request, strained, odd_dir):
+def opened():
+    """Records every archive that the plans open."""
+    with patch.object(Archive, "__init__", autospec=True, side_effect=Archive.__init__) as constructor:
+        yield constructor
+
+
+@pytest.fixture(scope="module")
+def results(request, strained, odd_dir, opened):
     with running(request, PLANS, strained, odd_dir) as futures:
         yield futures
 
@@ -25,3 +37,9 @@ def test_plan_equals_its_brute_force_version(results, tables, name):
     expected = list(model_of(name)(tables))
     assert expected, "the tables give this plan nothing to find"
     assert_same_rows(results[name].result(), expected)
+
+
+def test_the_folders_of_every_archive_above_hold_just_its_committed_files(spark, opened):
+    archives = [call.args[0] for call in opened.call_args_list]
+    for archive, committed in zip(archives, in_parallel(spark, committed_paths, archives)):
+        assert set(files_on_disk(archive)) == {path for path in committed if "://" not in path and path[0] != "_"}

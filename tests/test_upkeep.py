@@ -1,9 +1,11 @@
 """Finalizing and mending an archive, more than once and after crashes."""
 
+import shutil
 import uuid
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from logsilt.operators.listing import data_files
 from logsilt.operators.messages import chain
 from logsilt.operators.naming import Destinations
 from logsilt.operators.reconcile import merge_log
-from logsilt.operators.routing import partition_by_time
+from logsilt.operators.routing import partition_by_field, partition_by_time
 from logsilt.plans.common import json_by_day
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.catalog import Tables, create_database, listed_partitions
@@ -30,7 +32,17 @@ from logsilt.sinks.table_formats import ParquetFiles
 from logsilt.sources.objects import list_objects
 from logsilt.storage import Folder
 from tests.crashes import Crash, crashing
-from tests.logs import counts_of, events, files_on_disk, in_order, message, parsable, stored_offsets, table_of
+from tests.logs import (
+    committed_paths,
+    counts_of,
+    events,
+    files_on_disk,
+    in_order,
+    message,
+    parsable,
+    stored_offsets,
+    table_of,
+)
 from tests.models.terms import NOW, iso_time
 
 DAILY = ArchiveSpec(json_by_day)
@@ -45,6 +57,10 @@ def tables(spark, tmp_path):
     return Tables(name, prefix="logs_")
 
 
+def kept_files(archive):
+    return {row.path: Path(archive.root.path, row.kept_at).read_bytes() for row in archive.retired_files().collect()}
+
+
 def completed(spark, watermark, folders, layout, lookback):
     watermarks = table_of(spark, [("t", iso_time(watermark))], "topic string, watermark_ms bigint")
     states = {"present": F.col("folder").isin(folders), "marked": F.lit(False)}
@@ -88,7 +104,90 @@ def test_a_topic_stops_at_its_first_failed_registration(spark, tmp_path, tables)
         Finalizer(tables=tables).mark(plan, Folder.of(spark, str(tmp_path)))
 
     assert sorted(path.parts[-3:-1] for path in tmp_path.rglob("_SUCCESS")) == [("a", "dt=1"), ("b", "dt=1")]
-    assert sorted(listed_partitions(spark, tables).collect()) == [("dt=1", "logs_a"), ("dt=1", "logs_b")]
+    listed = sorted(listed_partitions(spark, tables).collect())
+    assert listed == [("dt=1", f"logs_{topic}", f"file://{tmp_path}/{topic}") for topic in "ab"]
+
+
+def finalized(archive, tables, **options):
+    watermarks = archive.counts().select("topic", F.lit(NOW).alias("watermark_ms")).distinct()
+    return Finalizer(tables=tables, **options).up_to(watermarks, archive.root)
+
+
+def test_a_topic_whose_table_is_not_its_own_gets_no_marker(spark, tmp_path, tables):
+    archive, topics = Archive(spark, str(tmp_path / "root")), ["web.visits", "web_visits", "orc", "elsewhere"]
+    ingest(archive, table_of(spark, [row for topic in topics for row in events([0], topic=topic)]), DAILY)
+    for topic, source in (("orc", "orc"), ("elsewhere", "parquet")):
+        table, location = tables.qualified(f"logs_{topic}"), archive.root.uri_of(topic)
+        spark.sql(f"CREATE TABLE {table} (a int) USING {source} PARTITIONED BY (dt string) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION (dt = '2024-10-31') LOCATION '{tmp_path}/other'")
+    with pytest.raises(RegistrationFailed, match="of elsewhere, orc, web_visits$"):
+        finalized(archive, tables)
+    assert [path.parts[-3] for path in tmp_path.rglob("_SUCCESS")] == ["web.visits"]
+
+
+@pytest.mark.parametrize("file_format", [ParquetFiles(), SequenceFiles()], ids=["parquet", "sequence"])
+def test_an_archive_spans_separate_stores(spark, tmp_path, file_format):
+    archive, log = Archive(spark, str(tmp_path / "root"), file_format), table_of(spark, events(range(9)))
+    places = Destinations(f"file:{tmp_path}/own-{{topic}}", {}, date(2024, 11, 1), f"file://{tmp_path}/a [b]/")
+    ingest(archive, log, replace(DAILY, destinations=places))
+    maintenance.backfill(archive, log, replace(DAILY, destinations=places, generation=2), SPOILED[:1], NOW)
+    assert finalized(archive, None, destinations=places).count() == 2
+
+    visible = files_on_disk(Archive(spark, str(tmp_path)))
+    assert sorted(path.partition("_")[0] for path in visible) == ["a [b]/t/dt=2024-11-01/1", "own-t/t/dt=2024-10-31/2"]
+    assert sorted(path.parts[-4] for path in tmp_path.rglob("_SUCCESS")) == ["a [b]", "own-t"]
+    assert stored_offsets(archive) == parsable(range(9))
+
+
+@pytest.mark.parametrize("moment", ["before committing", "after committing", "while retiring"])
+def test_table_listing_and_ledger_agree_after_rebuilding(spark, tmp_path, tables, moment):
+    archive, log = Archive(spark, str(tmp_path / "root")), table_of(spark, events(range(12)))
+    ingest(archive, log, WRONG_ZONE)
+    finalized(archive, tables)
+    jobs = (
+        partial(maintenance.backfill, archive, log, replace(DAILY, generation=2), [*SPOILED, "dt=2024-11-02"], NOW),
+        lambda: maintenance.compact(archive, data_files(as_records(archive.read(), "root")), generation=3),
+    )
+    for job in jobs:
+        with crashing(moment), pytest.raises(Crash):
+            job()
+        job()
+        spark.catalog.refreshTable(tables.qualified("logs_t"))
+        views = (spark.table(tables.qualified("logs_t")), archive.read_files(archive.found_files()), archive.read())
+        assert [in_order(view, "msg_offset") for view in views] == [parsable(range(12))] * 3
+
+
+def test_rebuilding_never_overwrites_another_jobs_files(spark, archive):
+    log = table_of(spark, events(range(3)))
+    ingest(archive, log, DAILY)
+    maintenance.backfill(archive, log, replace(DAILY, generation=2), SPOILED, NOW)
+    before, records = files_on_disk(archive), data_files(as_records(archive.read(), "root"))
+    with crashing("before publishing"):
+        with pytest.raises(ValueError, match="itself archives under generation 1"):
+            maintenance.backfill(archive, log, DAILY, SPOILED, NOW)
+        with pytest.raises(ValueError, match="itself archives under generation 1"):
+            maintenance.compact(archive, records, generation=1)
+        with pytest.raises(ValueError, match="another job"):
+            maintenance.compact(archive, records, generation=2)
+    assert files_on_disk(archive) == before
+
+
+def test_a_takeover_keeps_committed_files_and_finishes_after_a_crash(spark, archive, tmp_path):
+    other, log = Archive(spark, str(tmp_path / "other"), archive.format), table_of(spark, events(range(12)))
+    for end in (5, 12):
+        ingest(other, log.where(f"msg_offset < {end}"), DAILY)
+    shutil.copytree(tmp_path / "other/t", tmp_path / "archive/t")
+    commits = other.commits().where("next_offset = 5")
+    with crashing("while retiring"), pytest.raises(Crash):
+        maintenance.take_over(archive, commits)
+    for _ in range(2):
+        maintenance.take_over(archive, commits)
+        ingest(archive, log, replace(DAILY, generation=3))
+
+    expected = [(n, 1 if n < 5 else 3) for n in parsable(range(12))]
+    assert in_order(archive.read_files(archive.found_files()), "msg_offset", "generation") == expected
+    assert files_on_disk(other).items() <= (files_on_disk(archive) | kept_files(archive)).items()
+    assert set(files_on_disk(archive)) == committed_paths(archive)
 
 
 def test_a_backfill_survives_a_crash_and_a_repeat(spark, archive):
@@ -103,8 +202,8 @@ def test_a_backfill_survives_a_crash_and_a_repeat(spark, archive):
     for _ in range(2):
         backfill()
         assert in_order(archive.read(), "msg_offset", "folder") == [(n, SPOILED[n >= 6]) for n in parsable(range(10))]
-    assert {row.path for row in archive.retired_files().collect()} == set(old_files)
-    assert old_files.items() <= files_on_disk(archive).items()
+    assert kept_files(archive) == old_files
+    assert set(files_on_disk(archive)) == committed_paths(archive)
     assert counts_of(archive) == {("t", 0): 10}
 
 
@@ -123,10 +222,11 @@ def test_nothing_is_retired_if_the_rebuilt_files_are_wrong(spark, archive):
 
     log = table_of(spark, events(range(5)))
     ingest(archive, log, WRONG_ZONE)
+    before = files_on_disk(archive)
     with pytest.raises(maintenance.VerificationFailed):
         faulty = Archive(spark, archive.root.uri, LosingARecord())
         maintenance.backfill(faulty, log, replace(DAILY, generation=2), SPOILED, NOW)
-    assert archive.retired_files().isEmpty()
+    assert archive.retired_files().isEmpty() and files_on_disk(archive) == before
 
 
 def test_a_replay_moves_messages_out_of_the_quarantine_once(spark, archive):
@@ -152,10 +252,20 @@ def test_compaction_records_which_files_it_replaces(spark, tmp_path):
 
     old, new = ([f"%5Ft/dt=2024-10-31/{generation}_0_{n:020d}.parquet" for n in (0, 2)] for generation in (1, 2))
     assert maintenance.compact(archive, records, generation=2).collect() == [(new[0], 2, 0)]
-    assert sorted(archive.retired_files().collect()) == [(path, new[0]) for path in old]
+    assert sorted(archive.retired_files().drop("kept_at").collect()) == [(path, new[0]) for path in old]
     assert in_order(archive.read(), "msg_offset", "headers") == [(n, [("k", b"v")]) for n in (0, 1, 2, 4)]
 
 
+def test_compaction_keeps_a_folder_whose_name_had_to_be_shortened(spark, archive):
+    long_type = "x" * 300
+    by_type = ArchiveSpec(partial(partition_by_field, field="type"))
+    ingest(archive, table_of(spark, [message(0, {"type": long_type})]), by_type)
+    (old,) = files_on_disk(archive)
+    maintenance.compact(archive, data_files(as_records(archive.read(), "root")), generation=2)
+    assert list(files_on_disk(archive)) == [old.replace("/1_0_", "/2_0_")]
+    assert in_order(archive.read(), "segments") == [[long_type]]
+
+
 def test_compaction_can_keep_a_long_shard_in_several_files(spark, archive):
     ingest(archive, table_of(spark, map(message, range(300))), ArchiveSpec(batch_offsets=64))
     maintenance.compact(archive, data_files(as_records(archive.read(), "root")), generation=2, offsets_per_file=128)
