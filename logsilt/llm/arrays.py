@@ -3,7 +3,7 @@
 Ragged data is one flat array and its ``offsets``: segment ``i`` is ``flat[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,14 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     return order
 
 
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The distinct rows in sorted order, the order that sorts all rows, and the runs of equal rows in it."""
+    order = sort_order(*columns)
+    columns = [column[order] for column in columns]
+    runs = run_offsets(*columns)
+    return [column[runs[:-1]] for column in columns], order, runs
+
+
 def _digits(columns: tuple[np.ndarray, ...], width: int) -> Iterator[np.ndarray]:
     """The columns' bits in digits of ``width``, least significant first. Bits above ``width`` mean nothing."""
     digit, used = np.zeros(len(columns[0]), np.uint64), 0
@@ -140,6 +148,17 @@ def column_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def varint_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each segment of non-negative integers as one compact binary value."""
+    data, byte_offsets = to_varints(values)
+    return binary_column(data, byte_offsets[offsets])
+
+
+def column_varints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The integers of all values of a ``varint_column``, end to end."""
+    return from_varints(column_bytes(column)[0])
+
+
 def write_arrays(folder: Folder, path: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Store named flat arrays as one uncompressed Arrow file, which appears whole or not at all."""
     row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(flat)], flat) for name, flat in arrays.items()})

@@ -1,6 +1,6 @@
 """Elias-Fano sequences, and the n-gram trie made of them (Pibiri and Venturini, 2017).
 
-Both are sets of named flat arrays that are searched as they lie, for whole arrays of queries at once.
+Both are sets of named flat arrays, and are searched for whole arrays of queries at once.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -11,22 +11,19 @@ from logsilt.llm.arrays import offsets_of, run_offsets, sliding
 
 Arrays = Mapping[str, np.ndarray]
 
-# For each byte, the places of its set bits in rising order, and then the others.
-_NTH_SET_BIT = np.argsort(np.arange(256)[:, None] >> np.arange(8) & 1 ^ 1, axis=1, kind="stable").astype(np.uint8)
-
 
 class EliasFano:
     """A non-decreasing sequence of n integers up to u, in about ``2 + log2(u / n)`` bits each.
 
     The low bits of each value are packed side by side. The high bits are unary: each possible high part
-    is a 0, followed by a 1 for each value that has it.
+    is a 0, followed by a 1 for each value that has it. The low bits are searched where they lie. The
+    places of the 0s and 1s are not stored, but found in one sweep when a sequence is opened.
     """
 
     def __init__(self, arrays: Arrays, name: str):
         self._width, self._top = arrays[f"{name}.shape"].tolist()
-        self._low, self._high = sliding(arrays[f"{name}.low"]), arrays[f"{name}.high"]
-        self._ones_before = offsets_of(np.bitwise_count(self._high))
-        self._zeros_before = np.arange(len(self._ones_before)) * 64 - self._ones_before
+        self._low, unary = sliding(arrays[f"{name}.low"]), np.unpackbits(arrays[f"{name}.high"]).view(bool)
+        self._ones, self._zeros = np.flatnonzero(unary), np.flatnonzero(~unary)
 
     @staticmethod
     def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
@@ -38,45 +35,33 @@ class EliasFano:
         np.add.at(low, word, low_parts << shift)
         np.add.at(low, word + 1, low_parts >> 1 >> 63 - shift)
         top = int(values[-1]) >> width
-        bits = np.zeros((len(values) + top + 66) // 64 * 64, bool)
+        bits = np.zeros(len(values) + top + 3, bool)
         bits[(values >> width) + places + 1] = True
-        high = np.packbits(bits, bitorder="little").view("<u8")
-        return {f"{name}.shape": np.array([width, top]), f"{name}.low": low, f"{name}.high": high}
+        return {f"{name}.shape": np.array([width, top]), f"{name}.low": low, f"{name}.high": np.packbits(bits)}
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self._select(places, ones=True) - places - 1 << self._width | self._low_bits(places)
+        return self._ones[places] - places - 1 << self._width | self._low_bits(places)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each target, and whether it equals the target."""
         high, low = np.minimum(targets >> self._width, self._top + 1), targets & (1 << self._width) - 1
-        first, end = self._select(high, ones=False) - high, self._select(high + 1, ones=False) - high - 1
-        beyond, searching = end.copy(), np.flatnonzero(first < end)
+        first, end = self._zeros[high] - high, self._zeros[high + 1] - high - 1
+        # Halve the longer stretches of values with the target's high part until each has one candidate left.
+        searching = np.flatnonzero(end - first > 1)
+        at, left, wanted = first[searching], end[searching] - first[searching], low[searching]
         while len(searching):
-            left, right = first[searching], beyond[searching]
-            middle = left + right >> 1
-            too_small = self._low_bits(middle) < low[searching]
-            left, right = np.where(too_small, middle + 1, left), np.where(too_small, right, middle)
-            first[searching], beyond[searching] = left, right
-            searching = searching[left < right]
+            half = left >> 1
+            at += half * (self._low_bits(at + half - 1) < wanted)
+            first[searching], left = at, left - half
+            longer = np.flatnonzero(left > 1)
+            searching, at, left, wanted = searching[longer], at[longer], left[longer], wanted[longer]
+        first += (first < end) & (self._low_bits(first) < low)
         return first, (first < end) & (self._low_bits(first) == low)
 
     def _low_bits(self, places: np.ndarray) -> np.ndarray:
         bit = places * self._width
         return self._low[bit >> 3].view(np.int64) >> (bit & 7) & (1 << self._width) - 1
 
-    def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """Where the unary part has its 1 (or 0) of each rank."""
-        before = self._ones_before if ones else self._zeros_before
-        word = before.searchsorted(ranks, "right") - 1
-        bits = self._high[word] if ones else ~self._high[word]
-        rank, skipped = (ranks - before[word]).astype(np.uint8), np.zeros(len(ranks), np.uint8)
-        for half in (np.uint32, np.uint16, np.uint8):
-            in_lower_half = np.bitwise_count(bits.astype(half))
-            beyond = (rank >= in_lower_half).view(np.uint8)
-            skip = beyond * np.uint8(np.iinfo(half).bits)
-            bits, rank, skipped = (bits >> skip).astype(half), rank - beyond * in_lower_half, skipped + skip
-        return (word << 6) + (skipped + _NTH_SET_BIT.ravel().take(bits.astype(np.uint16) * 8 + rank))
-
 
 class Trie:
     """A trie of rows of word ids. Each level is two Elias-Fano sequences.

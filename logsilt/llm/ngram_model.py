@@ -16,11 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsilt.llm.arrays import (
     binary_column,
     column_bytes,
-    from_varints,
+    column_varints,
+    distinct_rows,
     map_arrays,
     mix,
     offsets_of,
@@ -29,19 +31,20 @@ from logsilt.llm.arrays import (
     run_offsets,
     segment_sums,
     sort_order,
-    to_varints,
+    varint_column,
     write_arrays,
 )
 from logsilt.llm.batches import Batches, groups, slices
 from logsilt.llm.elias_fano import Trie
 from logsilt.llm.tables import Workspace, stored
-from logsilt.llm.vocabulary import CHUNK_BYTES, WordCounts, build_vocabulary, chunked, tokens_of, with_word_ids
+from logsilt.llm.vocabulary import CHUNK_BYTES, WordCounts, build_vocabulary, chunked, with_word_ids
 from logsilt.session import fresh_folder
 from logsilt.storage import Folder
 
 SHARD_TOKENS = 1 << 20
 
-_DECODED_AT_ONCE = 1 << 22
+_COUNTED_AT_ONCE = 1 << 23
+_SEARCHED_AT_ONCE = 1 << 20
 _SHARDS_PER_TASK = 4
 
 # The probability that each one-byte code stands for: even steps of its logarithm, and 0 for an unseen n-gram.
@@ -87,7 +90,8 @@ class NgramModel:
                 chunks = work.store(with_word_ids(chunks, vocabulary, counts.distinct, spelling))
             shape = {"order": order, "n_shards": counts.total // shard_tokens + 1}
             shards = _Shards(folder.child("tries"), counts, **shape)
-            blocks = shards.deal(chunks).drop("chunk").repartition(shards.n_shards // _SHARDS_PER_TASK + 1, "shard")
+            n_tasks = shards.n_shards // _SHARDS_PER_TASK + 1
+            blocks = shards.deal(chunks).drop("chunk").repartitionById(n_tasks, F.col("shard").cast("int"))
             work.store(blocks.sortWithinPartitions("shard").mapInArrow(shards.build, "shard bigint"))
         with folder.create("model.json") as stream:
             stream.write(json.dumps(shape).encode())
@@ -131,15 +135,15 @@ class _Shards:
 
         def to_blocks(batches: Batches) -> Batches:
             for chunk in slices(batches, "tokens", max_bytes=0):
-                shards, grams, counts, _ = self._distinct_grams(tokens_of(chunk), _lengths(chunk))
+                shards, grams, counts, _ = self._distinct_grams(column_varints(chunk["tokens"]), _lengths(chunk))
                 blocks = run_offsets(shards)
                 yield pa.record_batch(
                     {
                         "chunk": np.full(len(blocks) - 1, chunk["chunk"][0].as_py()),
                         "shard": shards[blocks[:-1]],
                         "size": np.diff(blocks),
-                        "grams": _varint_blocks(np.column_stack(grams).ravel(), blocks * self.order),
-                        "counts": _varint_blocks(counts, blocks),
+                        "grams": varint_column(np.column_stack(grams).ravel(), blocks * self.order),
+                        "counts": varint_column(counts, blocks),
                     }
                 )
 
@@ -149,10 +153,10 @@ class _Shards:
         """Add up the blocks of each shard as they come, and write its trie. A retry writes the same file."""
         for shard, parts in groups(batches, "shard"):
             grams, counts = [np.zeros(0, np.int64)] * self.order, np.zeros(0, np.int64)
-            for blocks in slices(parts, "grams", _DECODED_AT_ONCE):
+            for blocks in slices(parts, "grams", _COUNTED_AT_ONCE):
                 grams = [np.concatenate(both) for both in zip(grams, self._grams_of(blocks))]
-                counts = np.concatenate([counts, from_varints(column_bytes(blocks["counts"])[0])])
-                grams, order, runs = _distinct(grams)
+                counts = np.concatenate([counts, column_varints(blocks["counts"])])
+                grams, order, runs = distinct_rows(grams)
                 counts = segment_sums(counts[order], runs, np.int64)
             write_arrays(self.folder, str(shard), Trie.encode(grams) | self._smoothed(grams, counts))
             yield pa.record_batch({"shard": [shard]})
@@ -161,12 +165,12 @@ class _Shards:
         """For each n-gram of each block and each of its prefixes of two words or more, the two codes."""
         for shard, parts in groups(batches, "shard"):
             arrays = map_arrays(self.folder, str(shard)) if self.folder.exists(str(shard)) else None
-            for blocks in slices(parts, "grams", _DECODED_AT_ONCE):
+            trie = arrays and Trie(arrays, self.order)
+            for blocks in slices(parts, "grams", _SEARCHED_AT_ONCE):
                 grams = self._grams_of(blocks)
-                order = sort_order(*grams)
+                order = sort_order(*grams[:2])
                 codes = np.tile(np.array([_UNSEEN, 0], np.uint8), (len(order), self.order - 1))[:, :-1]
-                levels = Trie(arrays, self.order).walk([column[order] for column in grams]) if arrays else ()
-                for level, (rows, nodes) in enumerate(levels):
+                for level, (rows, nodes) in enumerate(trie.walk([column[order] for column in grams]) if trie else ()):
                     if level > 0:
                         codes[order[rows], 2 * level - 2] = arrays[f"shares{level}"][nodes]
                     if 0 < level < self.order - 1:
@@ -176,7 +180,7 @@ class _Shards:
 
     def interpolate(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         """The scores of a chunk's documents. Answers come in the order in which ``deal`` asked."""
-        tokens, lengths = tokens_of(chunk), _lengths(chunk)
+        tokens, lengths = column_varints(chunk["tokens"]), _lengths(chunk)
         *_, repeats, order = self._distinct_grams(tokens, lengths)
         answer_at = np.empty_like(order)
         answer_at[order] = owners(repeats)
@@ -208,11 +212,11 @@ class _Shards:
         places, last = np.arange(len(tokens)), np.repeat(np.cumsum(lengths) - 1, lengths)
         grams = [np.roll(tokens, 1), tokens, *(tokens[np.minimum(places + n, last)] for n in range(1, self.order - 1))]
         shards = (mix((grams[0] << 32 ^ grams[1]).view(np.uint64)) % self.n_shards).view(np.int64)
-        (shards, *grams), order, runs = _distinct([shards, *grams])
+        (shards, *grams), order, runs = distinct_rows([shards, *grams])
         return shards, grams, np.diff(runs), order
 
     def _grams_of(self, blocks: pa.RecordBatch) -> list[np.ndarray]:
-        return list(from_varints(column_bytes(blocks["grams"])[0]).reshape(-1, self.order).T)
+        return list(column_varints(blocks["grams"]).reshape(-1, self.order).T)
 
     def _smoothed(self, grams: Sequence[np.ndarray], counts: np.ndarray) -> dict[str, np.ndarray]:
         """For each node, the codes of its own share of its context's probability and of its back-off weight."""
@@ -236,18 +240,5 @@ def _quantised(chances: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(chances) / -_LOG_STEP).clip(0, _UNSEEN - 1).astype(np.uint8)
 
 
-def _distinct(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The distinct rows in sorted order, the order that sorts all rows, and the runs of equal rows in it."""
-    order = sort_order(*columns)
-    columns = [column[order] for column in columns]
-    runs = run_offsets(*columns)
-    return [column[runs[:-1]] for column in columns], order, runs
-
-
-def _varint_blocks(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    data, byte_offsets = to_varints(values)
-    return binary_column(data, byte_offsets[offsets])
-
-
 def _lengths(chunk: pa.Table | pa.RecordBatch) -> np.ndarray:
     return chunk["lengths"][0].values.to_numpy()

@@ -1,24 +1,31 @@
 """Turning a corpus into word ids, with a vocabulary that stays a table however large it grows.
 
-Documents travel in chunks of some megabytes. A chunk meets the vocabulary once per distinct word, so a
-frequent word is one row per chunk in any shuffle, and not one per occurrence.
+Documents travel in chunks of some megabytes, and words as 64-bit hashes. A chunk sends its distinct
+words to the vocabulary's shards in one packed block for each. So a frequent word is shuffled once per
+chunk and not once per occurrence, and Spark handles a row per block and not per word.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsilt.llm.arrays import column_bytes, from_varints, to_varints
-from logsilt.llm.batches import Batches, slices
+from logsilt.llm import arrays
+from logsilt.llm.batches import Batches, groups, slices
 from logsilt.llm.tables import Workspace, numbered, row_number, stored
 from logsilt.llm.words import Words
 
 CHUNK_BYTES = 6 << 20
 
+_SHARD_WORDS = 1 << 20
+_END_MARK = 0
+_NO_CHUNK = -1
+
 _CHUNK = "doc_ids array<bigint>, lengths array<bigint>, tokens binary"
+_BLOCK = "chunk bigint, shard bigint, words binary, numbers binary"
 
 
 @dataclass(frozen=True)
@@ -52,54 +59,116 @@ class WordCounts:
 def chunked(docs: DataFrame, chunk_bytes: int, work: Workspace) -> DataFrame:
     """One row per ``chunk``: its documents' ids, lengths and tokens, which number the chunk's own ``words``.
 
-    A document's tokens are its lower-cased words, and then the empty word as an end mark.
+    A document's tokens are its lower-cased words, and then an end mark.
     """
 
     def split(batches: Batches) -> Batches:
         for rows in slices(batches, max_bytes=chunk_bytes):
-            words = Words(rows["text"])
-            tokens = words.with_end_marks().dictionary_encode()
+            parts = [Words(some["text"]) for some in slices([rows])]
+            hashes = np.concatenate([np.insert(words.hashes(), words.offsets[1:], _END_MARK) for words in parts])
+            tokens = pa.array(hashes).dictionary_encode()
             numbers = tokens.indices.to_numpy()
             yield pa.record_batch(
                 {
                     "doc_ids": _one_list(rows["doc_id"]),
-                    "lengths": _one_list(np.diff(words.offsets) + 1),
-                    "tokens": [to_varints(numbers)[0].tobytes()],
-                    "words": _one_list(
-                        pa.StructArray.from_arrays([tokens.dictionary, np.bincount(numbers)], ["word", "n"])
-                    ),
+                    "lengths": _one_list(np.concatenate([np.diff(words.offsets) + 1 for words in parts])),
+                    "tokens": _one_value(numbers),
+                    "n_words": [len(tokens.dictionary)],
+                    "words": [tokens.dictionary.to_numpy().tobytes()],
+                    "counts": _one_value(np.bincount(numbers)),
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    chunks = texts.mapInArrow(split, f"{_CHUNK}, words array<struct<word binary, n bigint>>")
+    chunks = texts.mapInArrow(split, f"{_CHUNK}, n_words bigint, words binary, counts binary")
     return work.store(chunks.withColumn("chunk", row_number()))
 
 
 def build_vocabulary(chunks: DataFrame, location: str) -> DataFrame:
     """Store every ``word`` with its count ``n`` and its ``id``. The more frequent a word, the smaller its id."""
+
+    def add_up(batches: Batches) -> Batches:
+        for _, parts in groups(batches, "shard"):
+            words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            for blocks in parts:
+                counts = np.concatenate([counts, arrays.column_varints(blocks["numbers"])])
+                (words,), order, runs = arrays.distinct_rows([np.concatenate([words, _words_of(blocks)])])
+                counts = arrays.segment_sums(counts[order], runs, np.int64)
+            yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+
+    n_shards = _n_shards(chunks)
+    blocks = _chunk_blocks(chunks, n_shards).repartitionById(n_shards, F.col("shard").cast("int"))
     with Workspace(chunks.sparkSession) as work:
-        counted = work.store(chunks.select(F.inline("words")).groupBy("word").agg(F.sum("n").alias("n")))
+        counted = work.store(blocks.sortWithinPartitions("shard").mapInArrow(add_up, "word bigint, n bigint"))
         return stored(numbered(counted, [F.desc("n"), F.asc("word")], "id", work), location)
 
 
-def with_word_ids(chunks: DataFrame, vocabulary: DataFrame, unknown_id: int, work: Workspace) -> DataFrame:
-    """The chunks without ``words``, and with the vocabulary's ids as ``tokens``."""
+def with_word_ids(chunks: DataFrame, vocabulary: DataFrame, n_known: int, work: Workspace) -> DataFrame:
+    """The chunks with the ids of a vocabulary of ``n_known`` words as ``tokens``. Unknown words get that number."""
+    n_shards = _n_shards(chunks, n_known)
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            yield _blocks(_NO_CHUNK, batch["word"].to_numpy().view(np.uint64), batch["id"].to_numpy(), n_shards)
+
+    def look_up(batches: Batches) -> Batches:
+        for _, parts in groups(batches, "shard"):
+            known, ids = np.zeros(0, np.uint64), np.array([n_known])
+            for blocks in parts:
+                n_own = np.count_nonzero(blocks["chunk"].to_numpy() == _NO_CHUNK)
+                own, asking = blocks[:n_own], blocks[n_own:]
+                known = np.concatenate([_words_of(own), known])
+                ids = np.concatenate([arrays.column_varints(own["numbers"]), ids])
+                places = pc.index_in(_words_of(asking), pa.array(known)).fill_null(-1).to_numpy()
+                answers = arrays.varint_column(ids[places], arrays.column_bytes(asking["words"])[1] // known.itemsize)
+                yield asking.select(["chunk", "shard"]).append_column("ids", answers)
+
+    def translate(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        ids = np.empty(chunk["n_words"][0].as_py(), np.int64)
+        ids[arrays.sort_order(_words_of(chunk) % n_shards)] = arrays.column_varints(answers.sort_by("shard")["ids"])
+        tokens = _one_value(ids[arrays.column_varints(chunk["tokens"])])
+        return chunk.select(["chunk", "doc_ids", "lengths"]).append_column("tokens", tokens)
+
+    both = vocabulary.select("word", "id").mapInArrow(pack, _BLOCK).union(_chunk_blocks(chunks, n_shards))
+    met = both.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "chunk")
+    answered = work.store(met.mapInArrow(look_up, "chunk bigint, shard bigint, ids binary"))
+    paired = chunks.drop("counts").groupBy("chunk").cogroup(answered.groupBy("chunk"))
+    return paired.applyInArrow(translate, f"chunk bigint, {_CHUNK}")
+
 
-    def translate(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        numbers = tokens_of(chunk)
-        ids = np.full(numbers.max() + 1, unknown_id)
-        ids[known["number"].to_numpy()] = known["id"].to_numpy()
-        return chunk.drop_columns("tokens").append_column("tokens", [[to_varints(ids[numbers])[0].tobytes()]])
+def _n_shards(chunks: DataFrame, other_words: int = 0) -> int:
+    return ((chunks.agg(F.sum("n_words")).first()[0] or 0) + other_words) // _SHARD_WORDS + 1
 
-    used = chunks.select("chunk", F.posexplode("words.word").alias("number", "word"))
-    known = work.store(used.join(vocabulary, "word").select("chunk", "number", "id"))
-    paired = chunks.drop("words").groupBy("chunk").cogroup(known.groupBy("chunk"))
-    return paired.applyInArrow(translate, f"chunk bigint, {_CHUNK}")
+
+def _chunk_blocks(chunks: DataFrame, n_shards: int) -> DataFrame:
+    def deal(batches: Batches) -> Batches:
+        for chunk in slices(batches, "words", max_bytes=0):
+            yield _blocks(chunk["chunk"][0].as_py(), _words_of(chunk), arrays.column_varints(chunk["counts"]), n_shards)
+
+    return chunks.select("chunk", "words", "counts").mapInArrow(deal, _BLOCK)
+
+
+def _blocks(chunk: int, words: np.ndarray, numbers: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """Words and a number for each, in one row per shard."""
+    shards = (words % n_shards).view(np.int64)
+    order = arrays.sort_order(shards)
+    offsets = arrays.run_offsets(shards[order])
+    return pa.record_batch(
+        {
+            "chunk": np.full(len(offsets) - 1, chunk),
+            "shard": shards[order[offsets[:-1]]],
+            "words": arrays.binary_column(words[order], offsets),
+            "numbers": arrays.varint_column(numbers[order], offsets),
+        }
+    )
+
+
+def _words_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return arrays.column_bytes(rows["words"])[0].view(np.uint64)
 
 
-def tokens_of(chunk: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return from_varints(column_bytes(chunk["tokens"])[0])
+def _one_value(numbers: np.ndarray) -> pa.Array:
+    return arrays.varint_column(numbers, np.array([0, len(numbers)]))
 
 
 def _one_list(values: np.ndarray | pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from logsilt.llm.arrays import binary_column, column_bytes, mix, offsets_of, ranges, segment_sums, sliding
+from logsilt.llm.arrays import column_bytes, mix, offsets_of, ranges, segment_sums, sliding
 
 _SPACE = ord(" ")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -31,10 +31,6 @@ class Words:
         self._starts, self._lengths = edges[::2], edges[1::2] - edges[::2]
         self.offsets = np.searchsorted(self._starts, bounds + np.arange(len(bounds)))
 
-    def with_end_marks(self) -> pa.Array:
-        """All words as a binary column, in which an empty value follows the words of each text."""
-        return binary_column(self._data[self._inside], offsets_of(np.insert(self._lengths, self.offsets[1:], 0)))
-
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all words, each followed by one space, and the texts' offsets among these bytes."""
         kept = self._inside[1:] | self._inside[:-1]

@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -30,7 +32,8 @@ def test_varints_round_trip(values):
 def test_words_and_their_hashes_follow_a_plain_split(texts):
     expected = [(text or "").encode().lower().split() for text in texts]
     words = Words(pa.array(["skipped", *texts], pa.string())[1:])
-    assert words.with_end_marks().to_pylist() == [word for own in expected for word in (*own, b"")]
+    data, offsets = words.spaced()
+    assert [data[start:end].tobytes().split(b" ")[:-1] for start, end in pairwise(offsets)] == expected
     pairs = [pair for own in expected for pair in zip(own, own[1:])]
     hashes = shingle_hashes(words.hashes(), words.offsets, 2)[0].tolist()
     assert len(hashes) == len(pairs)
