@@ -6,4 +6,7 @@ A table of documents has a ``doc_id`` (bigint) and a ``text`` (string). Unless a
 - ids need be neither present nor unique: every row is a document, and a null id sorts after all others;
 - other columns are ignored or carried along unchanged, whatever their names;
 - texts are read whole, so a task needs memory in proportion to the longest text, but not to the corpus.
+
+Results may rest on small tables in the shared folder. Compute and write them inside a
+``logsilt.session.temporary_checkpoints`` block to have these removed afterwards.
 """

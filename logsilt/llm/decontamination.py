@@ -25,7 +25,7 @@ from logsilt.llm.batches import Batches, slices
 from logsilt.llm.tables import document_key, stored
 from logsilt.llm.words import AT_PUNCTUATION, Words, shingle_hashes
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import fresh_folder
+from logsilt.session import scratch_folder
 from logsilt.storage import Folder
 
 BLOCK_BYTES = 1 << 21
@@ -59,7 +59,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
 
 def _scan(docs: DataFrame, items: DataFrame, search: "_Search", block_bytes: int) -> DataFrame:
     spark = docs.sparkSession
-    folder = Folder.of(spark, fresh_folder(spark, "item-index"))
+    folder = Folder.of(spark, scratch_folder(spark, "item-index"))
 
     def index(batches: Batches) -> Batches:
         for rows in slices(batches, max_bytes=block_bytes):

@@ -42,7 +42,8 @@ class LanguageModel:
         """Learn from every document that has a ``lang`` and a letter in its ``text``.
 
         One pass counts n-grams per language, from which each bit's classifier follows. A second measures
-        how often each bit is right for each language. The broadcast weights take 1 MB per bit.
+        how often each bit is right for each language. The counts take 2 MB per language, and the broadcast
+        weights 1 MB per bit, however many documents there are. Repeated rows count each time.
         """
         examples = docs.select(F.col("lang").alias("label"), _lettered(F.col("text")).alias("text")).dropna()
         counts = count_features(examples, _byte_grams, _BUCKET_BITS)

@@ -21,6 +21,21 @@ from logsilt.llm.packing import pack, token_pieces
 from logsilt.llm.repeats import remove_repeats
 from logsilt.llm.simhash import near_duplicate_classes
 
+# What ``exact_copies`` returns, in DuckDB SQL.
+EXACT_COPIES_SQL = r"""
+WITH digests AS (
+    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT
+    doc_id,
+    min(doc_id) OVER (PARTITION BY text_sha256) AS keep_id,
+    count(*) OVER (PARTITION BY text_sha256) AS group_size,
+    row_number() OVER (PARTITION BY text_sha256 ORDER BY doc_id NULLS LAST) = 1 AS kept,
+    text_sha256
+FROM digests
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

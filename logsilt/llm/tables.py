@@ -1,14 +1,12 @@
 """Intermediate tables in the shared folder, and steps on whole tables that several operators need."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsilt.session import fresh_folder, shared_folder
+from logsilt.session import overridden, scratch_folder, shared_folder
 from logsilt.storage import Folder, Scratch
 
+# Makes Spark free a query's shuffle files when it ends, instead of at some later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
@@ -22,8 +20,8 @@ def stored(df: DataFrame, location: str | None = None) -> DataFrame:
     keys. A join straight to an aggregation cannot be split.
     """
     spark = df.sparkSession
-    location = location or fresh_folder(spark, "corpus")
-    with _releasing_shuffles(spark):
+    location = location or scratch_folder(spark, "corpus")
+    with overridden(spark, _SHUFFLE_CLEANUP, "true"):
         df.write.parquet(location, compression="zstd")
     return spark.read.schema(df.schema).parquet(location)
 
@@ -67,14 +65,3 @@ def id_order(doc_id: Column, *ties: Column) -> Column:
 
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

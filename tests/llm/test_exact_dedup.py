@@ -2,10 +2,11 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from logsilt.llm import exact_dedup
+from logsilt.llm import exact_dedup, plans
 from logsilt.llm.exact_dedup import drop_exact_copies, exact_groups
 from tests.llm.corpus import frame, least_id, odd_rows, tally
 
@@ -35,6 +36,12 @@ def test_groups_match_brute_force_however_full_the_filter(spark, filter_words):
     assert tally(exact_groups(frame(spark, corpus()), filter_words)) == brute_force(corpus())
 
 
+def test_the_sample_groups_equal_their_sql(spark, sample_dir):
+    stated = duckdb.read_parquet(f"{sample_dir}/documents.parquet").query("documents", plans.EXACT_COPIES_SQL)
+    found = plans.exact_copies(spark, sample_dir)
+    assert (found.columns, tally(found)) == (stated.columns, Counter(stated.fetchall()))
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = frame(spark, corpus())
     kept = drop_exact_copies(docs)
