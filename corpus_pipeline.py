@@ -13,6 +13,7 @@ from logsilt.llm.packing import pack, token_pieces
 from logsilt.llm.plans import default_tokenizer, read_corpus_table
 from logsilt.llm.simhash import drop_near_copies
 from logsilt.llm.tables import Workspace, stored
+from logsilt.session import scratch_folder, temporary_checkpoints
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +56,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir)
     with Workspace(spark) as work:
         for _, stage in filters:
-            docs = work.store(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir))
+            with temporary_checkpoints():
+                docs = work.store(stage(spark, docs, sf_dir))
+        result = scratch_folder(spark, "sequences")
+        with temporary_checkpoints():
+            return stored(last_stage(spark, docs, sf_dir), result)
