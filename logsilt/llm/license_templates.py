@@ -79,7 +79,7 @@ NOTICES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Mozilla Public License",
     ),
-    Template("unlicense-notice", "unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("unlicense-notice", "unlicense", "This is free and unencumbered software released into the public domain"),
     Template("cc0-line", "cc0-1.0", "CC0 1.0 Universal"),
     *(
         Template(f"{kind}-{version}-line", f"{kind}-{float(version)}", line, line)

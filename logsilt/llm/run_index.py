@@ -48,7 +48,7 @@ class RunLengthIndex:
         self._below[upper] = self._above[lower] = shared
 
     def matching_statistics(self, n_texts: int) -> np.ndarray:
-        """For each byte of the first ``n_texts``: the length of the longest string from there that starts elsewhere too.
+        """For each byte of the first ``n_texts``: the length of the longest string from there that occurs twice.
 
         The texts are streamed backwards through the index, side by side. Inside a run the matches with
         the rows above and below grow by one; at a run's end they are renewed from the samples.

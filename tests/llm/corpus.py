@@ -34,7 +34,7 @@ def odd_rows():
         (-7, "one"),
         (2**63 - 1, "Two WORDS"),
         (8, "two\n\nwords"),
-        (9, "日本語 текст 😀 İ K x y \x00 \x1c\x85 end"),
+        (9, "日本語 текст 😀 İ K\u00a0x\u2003y \x00 \x1c\x85 end"),
         (10, "a" * 5_000),
         (11, "ab " * 700),
         (12, "1234 ... !!!"),

@@ -26,7 +26,7 @@ def brute_force(rows):
 
 
 def corpus():
-    spacings = ["a b", "a  b", "a\tb", "a \r\n b", " a b", "a b ", "A b", "a b"]
+    spacings = ["a b", "a  b", "a\tb", "a \r\n b", " a b", "a b ", "A b", "a\u00a0b"]
     groups = [(100 * size + n, f"group of {size}") for size in range(1, 9) for n in range(size)]
     return [*odd_rows(), *enumerate(spacings, 50), *groups, *((n, "hot") for n in range(1_000, 1_500))]
 

@@ -26,7 +26,8 @@ def spans_of(spark, texts, **options):
 
 
 def test_phrases_match_brute_force(spark, sample_dir, tmp_path):
-    tricky = ["CC-BY", "cc by cc by, cc\nBY cc", "all rights", "all x rights reserved", "ALL rights reservedé", "x cc by"]
+    tricky = ["CC-BY", "cc by cc by, cc\nBY cc", "all rights", "all x rights reserved", "ALL rights reservedé"]
+    tricky += ["x cc by", "All Rights Reserved"]
     rows = [*odd_rows(), *enumerate(tricky), *enumerate(tricky), *sample_rows(sample_dir)]
     found = plans.license_findings(*write_tables(spark, tmp_path, documents=frame(spark, rows)))
     assert tally(found, *BASE) == Counter(brute_force(*row) for row in rows)

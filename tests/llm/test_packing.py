@@ -17,7 +17,8 @@ from logsilt.llm.packing import BestFit, pack, token_pieces
 from logsilt.llm.tokens import TextEncoder
 from tests.llm.corpus import frame, odd_rows, sample_rows, tally, write_tables
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0    　'.,|<7sté…à日😀", "  ", "'ll", "The", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+FRAGMENTS = [*SPACES, *"'.,|<7sté…à日😀", "  ", "'ll", "The", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

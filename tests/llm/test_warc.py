@@ -115,7 +115,8 @@ def test_a_failed_task_attempt_leaves_no_file(spark, tmp_path):
 
     records = table(spark, [record(n) for n in range(9)]).withColumn("extension", F.lit("warc"))
     index = write_warc(records.mapInArrow(fail_at_first, records.schema), str(tmp_path), file_bytes=1).collect()
-    assert sorted(path.name for path in tmp_path.rglob("*") if path.is_file()) == sorted(row.place.file for row in index)
+    on_disk = [path.name for path in tmp_path.rglob("*") if path.is_file()]
+    assert sorted(on_disk) == sorted(row.place.file for row in index)
     with pytest.raises(FileExistsError):
         write_warc(records, str(tmp_path))
 
