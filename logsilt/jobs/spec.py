@@ -23,7 +23,7 @@ class ArchiveSpec:
     """The settings of one archiver. The defaults make a verbatim backup in offset folders.
 
     route: adds ``segments`` and ``error``, and ``record`` to store typed rows. A mapping gives each
-        topic its own route, with ``*`` for the rest.
+        topic its own route, with ``*`` for the rest. Only its decoding steps may drop messages.
     transform: rewrites or drops messages first. Dropped offsets still count as consumed.
     subscription: the topics to consume.
     generation: leads every file name, so that the files of incompatible releases stay apart.

@@ -41,6 +41,8 @@ class TableFiles:
         ordered = in_file_order(rows, order, stored.alias("_row")).selectExpr("file_no AS _file", "_row.*")
         with Scratch(root, "_staging") as staging:
             writer = ordered.write.format(self.source).options(**self._options(), maxRecordsPerFile=0)
+            # Nobody reads the staging folder, so tasks may commit their own files instead of the application all.
+            writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
             writer.partitionBy("_file").mode("append").save(staging.uri)
             staged = staging.path
 
