@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from copy import copy
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsilt.session import checkpointed
@@ -14,6 +14,11 @@ _BROADCAST_BYTES = 40 * 2**20
 _SALTS = 32
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that a ``SideTable`` broadcasts."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+
+
 class SideTable:
     """A derived table, computed once, that is usually tiny but grows with the number of shards.
 
@@ -25,7 +30,7 @@ class SideTable:
 
     def __init__(self, df: DataFrame, row_weight: int = 1, costly: bool = False):
         spark = df.sparkSession
-        max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))) // row_weight
+        max_rows = broadcast_rows(spark) // row_weight
         if costly:
             df = checkpointed(df)
             n_rows, n_bytes = df.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()

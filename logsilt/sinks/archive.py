@@ -17,7 +17,6 @@ from logsilt.session import for_each_row, spread
 from logsilt.sinks.file_format import FileFormat
 from logsilt.sinks.ledger import Ledger
 from logsilt.sinks.table_formats import ParquetFiles
-from logsilt.sources.files import tasks_for
 from logsilt.sources.objects import list_objects
 from logsilt.storage import Folder
 
@@ -109,11 +108,9 @@ class Archive:
 
         Files need distinct ``file_no``s. They count only once a commit lists them.
         """
-        # This is the only shuffle of the payloads: the join, the sort and the dropping of copies all reuse it.
-        by_file = rows.repartition(tasks_for(files.rows), *on)
-        placed = files.select(*dict.fromkeys([*on, "file_no", "path"])).join_to(by_file, on, "inner")
         order = order or [name for name in ("msg_offset", "element_no") if name in rows.columns]
-        self.format.write(placed, files.rows, self.root, [*order, *on])
+        for own_rows, own_files in self.format.deal(rows, files, on):
+            self.format.write(own_rows, own_files, self.root, [*order, *on])
 
     def move_retired(self) -> None:
         """Take the retired files out of their folders, so that tables and plain listings no longer see them.

@@ -1,27 +1,39 @@
 """What all archive file formats have in common."""
 
-from collections.abc import Sequence
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from logsilt.operators.side_tables import SideTable
+from logsilt.session import for_each_row, spread
+from logsilt.sources.files import tasks_for
 from logsilt.storage import Folder
 
 
-class FileFormat(Protocol):
-    """Any object with these members can be the format of an ``Archive``."""
+class FileFormat(ABC):
+    """The format of an ``Archive``."""
 
     @property
+    @abstractmethod
     def suffix(self) -> Column | str:
         """What file names end in: the configured extension, or else that of the format or of the topic's codec."""
 
+    def deal(self, rows: DataFrame, files: SideTable, on: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The rows and the files for each call of ``write``. A row goes to the file that it matches ``on``."""
+        # This is the only shuffle of the payloads: the join, the sort and the dropping of copies all reuse it.
+        by_file = rows.repartition(tasks_for(files.rows), *on)
+        yield files.select(*dict.fromkeys([*on, "file_no", "path"])).join_to(by_file, on, "inner"), files.rows
+
+    @abstractmethod
     def write(self, rows: DataFrame, files: DataFrame, root: Folder, order: Sequence[str]) -> None:
         """Write each of ``files``, replacing any of its name.
 
         Rows and files have a ``file_no`` and a ``path``, and all rows of a file are in one partition.
         """
 
+    @abstractmethod
     def read(self, files: DataFrame, root: Folder, record_type: StructType | None = None) -> DataFrame:
         """A row per record of ``files``: their columns, and the stored message or typed ``record``."""
 
@@ -30,3 +42,16 @@ def in_file_order(rows: DataFrame, order: Sequence[str], *content: Column) -> Da
     """The ``content`` of each file's rows in ``order``, keeping one of the rows that are equal in it."""
     keys = ["file_no", *order]
     return rows.select(*dict.fromkeys([*keys, "path"]), *content).dropDuplicates(keys).sortWithinPartitions(*keys)
+
+
+def publish_staged(files: DataFrame, root: Folder, staged_as: Callable[[int], list[str]]) -> None:
+    """Have executors move what is ``staged_as`` each ``file_no`` to its ``path``, unless an earlier attempt has."""
+
+    def publish(file_no: int, path: str) -> None:
+        written, (store, target) = staged_as(file_no), root.locate(path)
+        if len(written) == 1:
+            root.move(written[0], path)
+        elif written or not store.exists(target):
+            raise OSError(f"expected one staged file for {path}, found {len(written)}")
+
+    for_each_row(spread(files.select("file_no", "path")), publish)

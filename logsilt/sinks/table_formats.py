@@ -16,8 +16,7 @@ from pyspark.sql import types as T
 
 from logsilt.functions.basics import or_empty, quoted
 from logsilt.model import CONTENT_SCHEMA, HEADERS_TYPE
-from logsilt.session import for_each_row, spread
-from logsilt.sinks.file_format import in_file_order
+from logsilt.sinks.file_format import FileFormat, in_file_order, publish_staged
 from logsilt.sources.avro import AVRO_SOURCE
 from logsilt.sources.files import scan_files
 from logsilt.storage import Folder, Scratch
@@ -25,7 +24,7 @@ from logsilt.storage import Folder, Scratch
 MESSAGE_COLUMNS = f"partition_no bigint, {CONTENT_SCHEMA}, headers {HEADERS_TYPE}"
 
 
-class TableFiles:
+class TableFiles(FileFormat):
     """A format that Spark has a data ``source`` for, so that its folders can be partitions of a table."""
 
     source: str
@@ -46,16 +45,11 @@ class TableFiles:
             writer.partitionBy("_file").mode("append").save(staging.uri)
             staged = staging.path
 
-            def publish(file_no: int, path: str) -> None:
+            def staged_as(file_no: int) -> list[str]:
                 parts = root.entries(f"{staged}/_file={file_no}")
-                written = [found for found, info in parts if info.base_name.startswith("part-")]
-                store, target = root.locate(path)
-                if len(written) == 1:
-                    root.move(written[0], path)
-                elif written or not store.exists(target):
-                    raise OSError(f"expected one staged file for {path}, found {len(written)}")
-
-            for_each_row(spread(files.select("file_no", "path")), publish)
+                return [found for found, info in parts if info.base_name.startswith("part-")]
+
+            publish_staged(files, root, staged_as)
 
     def stored_type(self, record_type: T.StructType | None = None) -> T.StructType:
         """The columns of a file of such records, or of whole messages."""

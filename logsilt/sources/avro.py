@@ -9,15 +9,16 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, suppress
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsilt.functions.basics import once, or_empty, quoted
-from logsilt.session import checkpointed, empty_frame, scratch_folder, union_all
-from logsilt.sources.files import DAMAGED, load_exactly, scan_files, tasks_for, with_rebuilt_offsets
+from logsilt.session import empty_frame, scratch_folder, union_all
+from logsilt.sources.files import load_exactly, numbered_records, probe_files, scan_files, with_rebuilt_offsets
 from logsilt.storage import Folder
 from logsilt.wire.avro_check import MAGIC, check_container, record_check
 from logsilt.wire.cursor import Cursor
@@ -68,28 +69,11 @@ def decode_avro(
 
 def read_avro_containers(files: DataFrame, root: Folder, reader_schema: str) -> DataFrame:
     """Avro container files of any origin as a numbered ``record`` per row, with damaged files reported."""
-
-    def is_sound(path: str) -> bool:
-        with root.open(path) as stream:
-            try:
-                check_container(stream, reader_schema)
-            except (ValueError, RecursionError):
-                return False
-        return True
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("_sound", pa.array(map(is_sound, batch["path"].to_pylist()), pa.bool_()))
-
-    schema = T.StructType(list(files.schema)).add("_sound", "boolean")
-    checked = checkpointed(files.repartition(tasks_for(files)).mapInArrow(check, schema))
+    probed = probe_files(files, root, partial(check_container, reader_schema=reader_schema), report_damage=True)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("_place")
     reader = _reader(files.sparkSession, reader_schema)
-    records = scan_files(checked.where("_sound"), root, reader, F.struct("*").alias("record"), place)
-    record_no = F.row_number().over(Window.partitionBy("path").orderBy("_place")).cast("bigint") - 1
-    damaged = checked.where("NOT _sound").withColumn("record_no", F.lit(DAMAGED))
-    numbered = union_all([records.withColumn("record_no", record_no), damaged])
-    return with_rebuilt_offsets(numbered.drop("_sound", "_place"))
+    records = scan_files(probed.where("_finding"), root, reader, F.struct("*").alias("record"), place)
+    return with_rebuilt_offsets(numbered_records(records, probed))
 
 
 def _reader(spark: SparkSession, schema: str) -> DataFrameReader:

@@ -8,13 +8,13 @@ from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from logsilt.operators.side_tables import SideTable
-from logsilt.session import of_unknown_size, overridden
+from logsilt.session import checkpointed, of_unknown_size, overridden, union_all
 from logsilt.storage import Folder
 
 DAMAGED = -1
@@ -50,20 +50,54 @@ def load_exactly(spark: SparkSession, reader: DataFrameReader, uris: Iterable[st
 
 
 def scan_files(files: DataFrame, root: Folder, reader: DataFrameReader, *content: Column | str) -> DataFrame:
-    """A row per record of each file: the file's columns and the ``content`` that ``reader`` gives.
+    """A row per record of each file: the file's columns and the ``content`` that a Spark file source gives."""
+    # These sources report a file as a percent-encoded URI.
+    uri = F.col("_metadata.file_path")
+    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    columns = (decoded.alias("_uri"), *content)
+    return with_their_files(files, root, lambda uris: load_exactly(files.sparkSession, reader, uris).select(*columns))
+
+
+def with_their_files(files: DataFrame, root: Folder, load: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """The rows that ``load`` gives for the URIs of ``files``, each with its file's columns in place of its ``_uri``.
 
     Spark plans a scan from an index of its files on the application's side, so their names pass through it.
     """
     wanted, path = SideTable(files.drop(*_FILE_TOTALS)), F.col("path")
-    uris = (root.uri_of(name) for name in wanted.rows.select(path).toArrow()["path"].to_pylist())
-    # Spark reports a scanned file as a percent-encoded URI, with the store spelled in its own way.
-    reported = _without_store(F.col("_metadata.file_path"))
-    decoded = F.url_decode(F.replace(reported, F.lit("+"), F.lit("%2B")))
-    place = F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(reported)
-    scanned = load_exactly(files.sparkSession, reader, uris).select(F.coalesce(place, F.lit("")).alias("_at"), *content)
+    rows = load([root.uri_of(name) for name in wanted.rows.select(path).toArrow()["path"].to_pylist()])
+    # Readers spell a store in their own way, so only what follows it is compared.
+    rows = rows.withColumn("_uri", F.coalesce(_without_store(F.col("_uri")), F.lit("")))
     expected = F.when(path.contains("://"), _without_store(path)).otherwise(F.concat(F.lit(f"{root.path}/"), path))
-    placed = wanted.with_column("_at", F.regexp_replace(expected, "/+", "/"))
-    return placed.join_to(scanned, ["_at"], "inner").drop("_at")
+    placed = wanted.with_column("_uri", F.regexp_replace(expected, "/+", "/"))
+    return placed.join_to(rows, ["_uri"], "inner").drop("_uri")
+
+
+def probe_files(files: DataFrame, root: Folder, probe: Callable[[BinaryIO], bool], report_damage: bool) -> DataFrame:
+    """Add each file's ``_finding`` by ``probe``. A damaged one fails the job, or with ``report_damage`` has none."""
+
+    def finding(path: str) -> bool | None:
+        store, name = root.locate(path)
+        with store.open(name) as stream:
+            try:
+                return probe(stream)
+            except (ValueError, RecursionError) as error:
+                if report_damage:
+                    return None
+                raise DamagedFile(f"{path}: {error}") from error
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("_finding", pa.array(map(finding, batch["path"].to_pylist()), pa.bool_()))
+
+    owners = files.drop(*_FILE_TOTALS).repartition(tasks_for(files))
+    return checkpointed(owners.mapInArrow(check, StructType(list(owners.schema)).add("_finding", "boolean")))
+
+
+def numbered_records(records: DataFrame, probed: DataFrame) -> DataFrame:
+    """Turn each record's ``_place`` in its file into a ``record_no``, and add a row for each damaged file."""
+    record_no = F.row_number().over(Window.partitionBy("path").orderBy("_place")).cast("bigint") - 1
+    damaged = probed.where("_finding IS NULL").withColumn("record_no", F.lit(DAMAGED))
+    return union_all([records.withColumn("record_no", record_no), damaged]).drop("_finding", "_place")
 
 
 def read_in_tasks(

@@ -50,8 +50,8 @@ def record_check(writer_schema: str, reader_schema: str, any_name: bool = False)
         raise ValueError(f"the schema is malformed or recursive: {error}") from error
 
 
-def check_container(stream: BinaryIO, reader_schema: str) -> None:
-    """Raise ``ValueError`` unless a container file can be read to its end."""
+def check_container(stream: BinaryIO, reader_schema: str) -> bool:
+    """True if a container file can be read to its end. Else ``ValueError`` says why not."""
     cursor = Cursor(stream)
     _require(cursor.take(4) == MAGIC, "not an Avro container file")
     header = {_sized(cursor): _sized(cursor) for _ in _items(cursor)}
@@ -65,6 +65,7 @@ def check_container(stream: BinaryIO, reader_schema: str) -> None:
         for _ in range(count):
             check(block)
         _require(not block.read(1), "bytes after a block's records")
+    return True
 
 
 def _expanded(schema, named: dict, namespace: str) -> dict:

@@ -5,7 +5,7 @@ import pytest
 
 from logsilt.session import build_session
 from logsilt.sinks.archive import Archive
-from logsilt.sinks.raw_formats import SequenceFiles
+from logsilt.sinks.table_formats import ParquetFiles
 from tests.odd_tables import write_odd_tables
 
 # Many short jobs spend their time growing the heap and starting chmod for Hadoop's local files.
@@ -50,8 +50,7 @@ def strained(spark):
 
 @pytest.fixture
 def archive(spark, tmp_path):
-    """In the format whose files are quickest to write and equal byte for byte when their records are."""
-    return Archive(spark, str(tmp_path / "archive"), SequenceFiles())
+    return Archive(spark, str(tmp_path / "archive"), ParquetFiles(compression=None, dictionaries=False, extension=""))
 
 
 @pytest.fixture(scope="session")

@@ -26,7 +26,6 @@ from logsilt.sinks.table_formats import AvroFiles, OrcFiles, ParquetFiles
 from logsilt.sources import files as file_source
 from logsilt.sources.objects import list_objects
 from logsilt.storage import Folder
-from logsilt.wire.sequence_file import read_records
 from tests.logs import files_on_disk, in_order, log_of, message, table_of
 
 NAME = "t/offset=0/1_0_00000000000000000000"
@@ -64,14 +63,23 @@ def test_hadoop_reads_our_sequence_files(spark, tmp_path, codec):
     [("Default", "NONE"), ("Default", "RECORD"), ("Gzip", "BLOCK"), ("Snappy", "BLOCK"), ("Lz4", "BLOCK")],
 )
 def test_we_read_hadoops_sequence_files(spark, tmp_path, codec, unit):
-    records = [(bytes([n]), payload) for n, payload in enumerate(PAYLOADS)]
+    records = [(bytes([0x81, 1, n]), payload) for n, payload in enumerate(PAYLOADS)]
     setting = "mapreduce.output.fileoutputformat.compress"
     codec_class = f"org.apache.hadoop.io.compress.{codec}Codec"
     options = {setting: "true", f"{setting}.type": unit, f"{setting}.codec": codec_class}
     pairs = spark.sparkContext.parallelize([tuple(map(bytearray, record)) for record in records], 1)
     pairs.saveAsHadoopFile(str(tmp_path / "out"), "org.apache.hadoop.mapred.SequenceFileOutputFormat", conf=options)
-    with (tmp_path / "out/part-00000").open("rb") as stream:
-        assert list(read_records(stream)) == records
+    put(tmp_path / "a,{b} [c]", "1_0_0", (tmp_path / "out/part-00000").read_bytes())
+    found = found_in(spark, tmp_path / "a,{b} [c]", SequenceFiles(report_damage=True))
+    assert in_order(found, "record_no", "payload") == list(enumerate(PAYLOADS))
+
+
+def test_a_sequence_file_with_foreign_keys_is_damaged(spark, tmp_path):
+    pairs = [(bytearray(key), bytearray(b"value")) for key in (b"\x81\x01\x00", b"other")]
+    spark.sparkContext.parallelize(pairs, 1).saveAsSequenceFile(str(tmp_path / "out"))
+    put(tmp_path / "store", "1_0_0", (tmp_path / "out/part-00000").read_bytes())
+    found = found_in(spark, tmp_path / "store", SequenceFiles(report_damage=True))
+    assert in_order(found, "record_no", "payload") == [(-1, None)]
 
 
 def test_keys_and_broker_times_survive_in_any_combination(spark, tmp_path):
@@ -130,7 +138,7 @@ def test_lz4_files_migrate_and_an_unavailable_codec_is_no_damage(spark, tmp_path
     assert (in_order(archive.read(), "payload"), archive.set_aside_files().count()) == ([b"a", b"b"], 1)
 
     put(tmp_path / "old", "1_0_9.seq", content.replace(b"Lz4Codec", b"LzoCodec"))
-    with pytest.raises(PythonException, match="LzoCodec is not available"):
+    with pytest.raises(Exception, match="Unknown codec.*LzoCodec"):
         found_in(spark, tmp_path / "old", SequenceFiles(report_damage=True)).collect()
 
 

@@ -13,7 +13,8 @@ from logsilt.plans.common import json_by_day
 from logsilt.session import checkpointed, temporary_checkpoints
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.file_format import in_file_order
-from logsilt.sinks.raw_formats import SequenceFiles
+from logsilt.sinks.raw_formats import SequenceFiles, TextFiles
+from logsilt.sinks.table_formats import ParquetFiles
 from logsilt.sources.tables import read_table
 from logsilt.storage import Folder
 from tests.logs import events, message, table_of
@@ -34,8 +35,9 @@ def test_filters_on_a_route_do_not_parse_payloads_again(spark, odd_dir, explaine
 
 
 @pytest.mark.parametrize("session_name", ["spark", "strained"])
-def test_publishing_shuffles_payloads_once_however_many_files_there_are(request, session_name, tmp_path, explained):
-    class Explaining(SequenceFiles):
+@pytest.mark.parametrize("base", [ParquetFiles, SequenceFiles])
+def test_publishing_shuffles_payloads_once_for_any_number_of_files(request, session_name, base, tmp_path, explained):
+    class Explaining(base):
         def write(self, rows, files, root, order):
             plans.append(explained(in_file_order(rows, order, F.col("payload"))))
 
@@ -50,7 +52,9 @@ def test_choosing_a_root_reaches_the_scan(spark, odd_dir, explained):
     assert "StringStartsWith(path,daily/)" in plan and "ReadSchema: struct<path:string>" in plan
 
 
-def test_archives_are_read_by_many_tasks_and_never_taken_for_small(spark, archive, explained):
+@pytest.mark.parametrize(("file_format", "last_step"), [(TextFiles(), "Generate"), (SequenceFiles(), "Serialize")])
+def test_raw_files_are_read_by_many_tasks_and_never_taken_for_small(spark, tmp_path, file_format, last_step, explained):
+    archive = Archive(spark, str(tmp_path), file_format)
     for offset in range(2):
         ingest(archive, table_of(spark, [message(offset, partition_no=n) for n in range(8)]), ArchiveSpec())
     records = archive.read()
@@ -58,7 +62,7 @@ def test_archives_are_read_by_many_tasks_and_never_taken_for_small(spark, archiv
     joined = records.select("msg_offset").join(spark.range(2_000_000).toDF("msg_offset"), "msg_offset")
     assert len(joined.collect()) == 16
     # Once it has run, the plan may broadcast the records, but only after a shuffle has measured them.
-    above_the_read = explained(joined).partition("Generate")[0]
+    above_the_read = explained(joined).partition(last_step)[0]
     assert "ShuffleQueryStage" in above_the_read.rpartition("BroadcastExchange")[2]
 
 
