@@ -109,21 +109,23 @@ def pack(pieces: DataFrame, fit: BestFit = BestFit(), pool_pieces: int = POOL_PI
 
     A piece that exhausts a capacity by itself is a sequence, and is not shuffled. The others are dealt
     into pools of about ``pool_pieces`` whatever their ids and lengths, and pools are packed side by side.
+    A pool holds only what decides a piece's place, so its memory does not depend on the other columns.
     Equal lengths are placed in order of ``doc_id``. Columns named as the two new ones are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    rows = stored(pieces.select(F.struct("*").alias("row"), row_number().alias("sequence_id")))
-    rows = rows.withColumn("offset", F.lit(0).cast("bigint"))
+    rows = stored(pieces.select(F.struct("*").alias("row"), row_number().alias("row_no")))
     length = F.col("row.length").cast("bigint")
     alone = (length >= fit.max_tokens) | (length * length >= int(fit.capacity[2]))
-    n_pools = rows.where(~alone).count() // pool_pieces + 1
+    sharing = rows.where(~alone)
+    n_pools = sharing.count() // pool_pieces + 1
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending"), ("sequence_id", "ascending")])
+        pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending"), ("row_no", "ascending")])
         openers, offsets = fit.place(pool["length"].to_numpy())
-        return pa.table({"row": pool["row"], "sequence_id": pool["sequence_id"].take(openers), "offset": offsets})
+        return pa.table({"row_no": pool["row_no"], "sequence_id": pool["row_no"].take(openers), "offset": offsets})
 
-    pool_no = F.pmod(F.xxhash64("sequence_id"), F.lit(n_pools))
-    pooled = rows.where(~alone).select("*", "row.length", "row.doc_id", pool_no.alias("pool"))
-    packed = pooled.repartition(n_pools, "pool").groupBy("pool").applyInArrow(pack_pool, rows.schema)
-    return rows.where(alone).unionByName(packed).select("row.*", "sequence_id", "offset")
+    pool_no = F.pmod(F.xxhash64("row_no"), F.lit(n_pools)).alias("pool")
+    pools = sharing.select("row_no", length.alias("length"), "row.doc_id", pool_no).repartition(n_pools, "pool")
+    places = pools.groupBy("pool").applyInArrow(pack_pool, "row_no bigint, sequence_id bigint, offset bigint")
+    whole = rows.where(alone).withColumns({"sequence_id": F.col("row_no"), "offset": F.lit(0).cast("bigint")})
+    return whole.unionByName(sharing.join(stored(places), "row_no")).select("row.*", "sequence_id", "offset")
