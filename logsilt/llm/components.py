@@ -1,20 +1,29 @@
 """Connected components of a graph that stays spread over the cluster."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsilt.llm.batches import Batches
 from logsilt.llm.tables import Workspace
 
+LINKS_AT_ONCE = 1 << 19
 
-def component_roots(links: DataFrame, work: Workspace) -> DataFrame:
+
+def component_roots(links: DataFrame, work: Workspace, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """For every ``node`` but the least of its component, that least node as ``root``.
 
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. In each pass a node takes its
     least neighbour as parent. The link to the parent moves up to the grandparent, and every other link
     moves to the parents of its two ends (Liu and Tarjan, 2019). Links never multiply, paths shrink
     geometrically, and what is left when nothing moves is one star per component.
+
+    A pass costs several shuffles, so tasks first shorten the paths within blocks of about ``links_at_once``
+    links. The links are sorted for that, which keeps neighbours together and cuts up a hot node's links.
     """
-    links = work.store(links.select("high", "low").distinct())
+    links = work.store(links.select("high", "low").distinct().orderBy("low", "high"))
+    links = work.store(_contracted(links, links_at_once))
     while True:
         parents = work.store(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
         ends = links.join(parents.toDF("high", "above_high"), "high")
@@ -27,3 +36,34 @@ def component_roots(links: DataFrame, work: Workspace) -> DataFrame:
         if lifted.where("moved").count() == 0:
             return parents
         links = lifted.where(F.col("high") > F.col("low")).drop("moved")
+
+
+def _contracted(links: DataFrame, links_at_once: int) -> DataFrame:
+    """No more links than before, with the same components. Within each block they form stars."""
+
+    def contract(batches: Batches) -> Batches:
+        block, size = [], 0
+        for batch in batches:
+            block.append(batch)
+            size += len(batch)
+            if size >= links_at_once:
+                yield _stars(pa.concat_batches(block))
+                block, size = [], 0
+        if block:
+            yield _stars(pa.concat_batches(block))
+
+    return links.coalesce(links.count() // links_at_once + 1).mapInArrow(contract, links.schema)
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """A link from every node to the least one that it reaches over these links."""
+    nodes, ends = np.unique(np.concatenate([links["high"], links["low"]]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    linked = nodes != nodes[root]
+    return pa.record_batch({"high": nodes[linked], "low": nodes[root[linked]]})

@@ -9,6 +9,7 @@ from logsilt.llm import plans, simhash
 from logsilt.llm.components import component_roots
 from logsilt.llm.simhash import ball_links, drop_near_copies, near_duplicate_classes
 from logsilt.llm.tables import Workspace
+from logsilt.session import overridden
 from tests.llm.corpus import frame, least_id, odd_rows, prose, tally, utf8, write_tables
 
 
@@ -72,14 +73,16 @@ def test_balls_connect_exactly_the_fingerprints_within_the_distance(spark, dista
     assert roots(values, links) == roots(values, near_pairs(values, distance))
 
 
-def test_long_paths_stars_and_cycles_become_components(spark):
+@pytest.mark.parametrize("links_at_once", [1, 50, 10_000])
+def test_long_paths_stars_and_cycles_become_components(spark, links_at_once):
     chance = random.Random(1)
     path = chance.sample(range(300), 300)
     links = [*zip(path, path[1:]), *((999, n) for n in range(400, 700))]
     links += [chance.sample(range(1_000, 1_200), 2) for _ in range(150)]
     table = spark.createDataFrame([(max(link), min(link)) for link in links], "high bigint, low bigint")
-    with Workspace(spark) as work:
-        found = dict(component_roots(table, work).collect())
+    batch_rows = overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(links_at_once))
+    with Workspace(spark) as work, batch_rows:
+        found = dict(component_roots(table, work, links_at_once).collect())
     expected = roots({node for link in links for node in link}, links)
     assert found == {node: root for node, root in expected.items() if node != root}
 
