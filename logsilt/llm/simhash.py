@@ -86,7 +86,7 @@ def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
                 order = sort_order(buckets)
                 offsets = run_offsets(buckets[order])
                 packed = binary_column(variants.take(order), offsets)
-                yield pa.record_batch({"bucket": buckets[order[offsets[:-1]]], "variants": packed})
+                yield pa.record_batch({"bucket": buckets[order[offsets[:-1]]].astype(np.int32), "variants": packed})
 
     def meet(bucket: pa.Table) -> pa.Table:
         variants = column_bytes(bucket["variants"])[0].view(_VARIANT)
@@ -100,8 +100,9 @@ def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     # Fingerprints are few bytes and much work, so the number of tasks follows the variants.
     tasks = n_buckets // 8 + 1
-    variants = fingerprints.select("fingerprint").repartition(tasks).mapInArrow(emit, "bucket bigint, variants binary")
-    return variants.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(meet, "high bigint, low bigint")
+    variants = fingerprints.select("fingerprint").repartition(tasks).mapInArrow(emit, "bucket int, variants binary")
+    # A task takes only a few buckets, which hashing would deal out unevenly.
+    return variants.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(meet, "high bigint, low bigint")
 
 
 def _masks(bits: int) -> list[int]:
