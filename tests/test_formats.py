@@ -211,3 +211,26 @@ def test_a_failed_write_leaves_nothing_behind(tmp_path):
 def test_paths_from_data_cannot_leave_their_folder(tmp_path):
     with pytest.raises(ValueError, match="outside"):
         Folder(str(tmp_path / "store")).touch("a/../../escaped")
+
+
+def test_parquet_messages_need_no_staging_and_spark_reads_them(strained, tmp_path):
+    headers = [{"header_key": "k", "header_value": None}]
+    rows = [
+        message(0, None, broker_ms=None),
+        message(1, b"\xff", key=b"k", broker_ms=-1) | {"headers": headers},
+        *(message(n, "v", broker_ms=-(10**13)) for n in range(2, 20)),
+    ]
+    archive = written(strained, tmp_path, ParquetFiles(), table_of(strained, rows * 2))
+    by_spark = strained.read.parquet(archive.root.uri_of(f"{NAME}.parquet"))
+    assert by_spark.schema == archive.format.stored_type()
+    expected = [(b"", b"", None, []), (b"k", b"\xff", -1, [("k", None)]), *[(b"", b"v", -(10**13), [])] * 18]
+    for stored in (by_spark, archive.read()):
+        assert in_order(stored, "msg_key", "payload", "unix_millis(broker_ts)", "headers") == expected
+    assert not archive.root.exists("_staging")
+
+
+def test_a_file_whose_rows_lie_in_two_tasks_fails_the_write(spark, tmp_path):
+    rows = table_of(spark, [message(n, "v") for n in range(20)]).selectExpr("*", "0 AS file_no", "'f' AS path")
+    apart = rows.repartition(2, "msg_offset")
+    with pytest.raises(OSError, match="expected to write 1 files"):
+        ParquetFiles().write(apart, rows.limit(1), Folder(str(tmp_path)), ["msg_offset"])
