@@ -234,3 +234,22 @@ def test_a_file_whose_rows_lie_in_two_tasks_fails_the_write(spark, tmp_path):
     apart = rows.repartition(2, "msg_offset")
     with pytest.raises(OSError, match="expected to write 1 files"):
         ParquetFiles().write(apart, rows.limit(1), Folder(str(tmp_path)), ["msg_offset"])
+
+
+def test_small_parquet_files_need_no_index_and_read_as_they_do_with_spark(spark, tmp_path, monkeypatch):
+    rows = [message(0, "a", broker_ms=-(10**13)), message(1) | {"headers": [{"header_key": "k"}]}]
+    table_of(spark, rows).coalesce(1).write.parquet(str(tmp_path / "out"))
+    store = tmp_path / "a b+%20"
+    put(store, "1_0_0.parquet", next((tmp_path / "out").glob("part-*")).read_bytes())
+    foreign = pa.table({"Payload": [b"c"] * 5_000, "msg_offset": pa.array(range(2, 5_002), pa.int32())})
+    pq.write_table(foreign, put(store, "1_0_2.parquet", b""), row_group_size=3_000)
+    pq.write_table(foreign[:0], put(store, "1_0_6000.parquet", b""))
+    put(store, "1_0_7000.parquet", b"")
+    in_tasks = found_in(spark, store, ParquetFiles())
+    assert not [uri for uri in in_tasks.inputFiles() if "/root/t/f/" in uri]
+    monkeypatch.setattr(file_source, "_SMALL_FILE_BYTES", 0)
+    by_spark = found_in(spark, store, ParquetFiles())
+    assert [uri for uri in by_spark.inputFiles() if "/root/t/f/" in uri]
+    columns = [*by_spark.drop("broker_ts").columns, "unix_micros(broker_ts)"]
+    assert sorted(in_tasks.dtypes) == sorted(by_spark.dtypes)
+    assert in_order(in_tasks, *columns) == in_order(by_spark, *columns)
