@@ -9,6 +9,7 @@ from logsilt.jobs.ingest import ingest
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.operators.listing import data_files
 from logsilt.operators.messages import split_rejects
+from logsilt.operators.side_tables import SideTable
 from logsilt.plans.common import json_by_day
 from logsilt.session import checkpointed, temporary_checkpoints
 from logsilt.sinks.archive import Archive
@@ -72,3 +73,10 @@ def test_temporary_checkpoints_are_removed_and_others_stay(spark):
         file = Folder(checkpointed(kept).inputFiles()[0])
         assert file.exists()
     assert (file.exists(), kept.count()) == (False, 3)
+
+
+def test_a_long_side_table_is_broadcast_from_its_files_and_not_copied_into_plans(spark, explained):
+    joined = SideTable(spark.range(20_000), costly=True).join_to(spark.range(19_990, 30_000), ["id"], "inner")
+    plan = explained(joined)
+    assert "BroadcastHashJoin" in plan and "LocalTableScan" not in plan
+    assert joined.count() == 10
