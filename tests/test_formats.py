@@ -160,6 +160,12 @@ def test_the_number_of_tasks_follows_the_bytes(spark):
     assert (file_source.tasks_for(files), file_source.tasks_for(files.limit(0))) == (1_000_000, 2)
 
 
+def test_tasks_follow_the_number_of_files_and_leave_no_core_idle(spark):
+    tiny = spark.range(1_000_000).selectExpr("1L AS n_messages")
+    uneven = spark.range(900).selectExpr("1000L AS n_messages")
+    assert (file_source.tasks_for(tiny), file_source.tasks_for(uneven)) == (100, 4)
+
+
 def test_parquet_settings_are_honoured(spark, tmp_path):
     files = ParquetFiles("gzip", row_group_bytes=20_000, page_bytes=2_000, dictionaries=False)
     rows = [message(n, random.Random(n).randbytes(200)) for n in reversed(range(1_000))]
