@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logsilt.jobs.ingest import ingest
 from logsilt.jobs.maintenance import as_messages
 from logsilt.jobs.spec import ArchiveSpec
-from logsilt.session import cached, for_each_row, union_all
+from logsilt.session import cached, for_each_row, spread, union_all
 from logsilt.sinks.archive import Archive
 from logsilt.sinks.file_format import FileFormat
 from logsilt.sinks.raw_formats import SequenceFiles, TextFiles
@@ -30,7 +30,7 @@ def unpack_files(contents: DataFrame, store: Folder) -> None:
         with store.create(path) as stream:
             stream.write(content)
 
-    for_each_row(contents.select("path", "content"), write)
+    for_each_row(spread(contents.select("path", "content")), write)
 
 
 def read_by_extension(files: DataFrame, store: Folder, formats: Mapping[str, FileFormat]) -> DataFrame:

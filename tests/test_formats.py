@@ -10,11 +10,12 @@ import pyarrow as pa
 import pyarrow.orc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from logsilt.functions.json_types import declared_type
 from logsilt.jobs.ingest import ingest
-from logsilt.jobs.migrate import migrate
+from logsilt.jobs.migrate import migrate, unpack_files
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.operators.decoding import json_to_table
 from logsilt.operators.listing import data_files
@@ -259,3 +260,14 @@ def test_small_parquet_files_need_no_index_and_read_as_they_do_with_spark(spark,
     columns = [*by_spark.drop("broker_ts").columns, "unix_micros(broker_ts)"]
     assert sorted(in_tasks.dtypes) == sorted(by_spark.dtypes)
     assert in_order(in_tasks, *columns) == in_order(by_spark, *columns)
+
+
+def test_the_files_of_one_split_are_unpacked_on_all_cores(spark, tmp_path):
+    class FolderPerTask(Folder):
+        def create(self, path):
+            return super().create(f"{TaskContext.get().partitionId()}/{path}")
+
+    contents = spark.range(20, numPartitions=1).selectExpr("string(id) AS path", "binary(string(id)) AS content")
+    unpack_files(contents, FolderPerTask(str(tmp_path)))
+    assert {path.name: path.read_text() for path in tmp_path.glob("*/*")} == {str(n): str(n) for n in range(20)}
+    assert len(list(tmp_path.iterdir())) == spark.sparkContext.defaultParallelism
