@@ -23,7 +23,7 @@ def write_pairs(pairs: DataFrame, location: str, codec_class: str | None) -> Non
     as_writable(rdd, tag, tag, keys, factories.bytesWritableFactory()).saveAsSequenceFile(location, codec)
 
 
-def read_pairs(spark: SparkSession, uris: Sequence[str], long_keys: bool) -> DataFrame:
+def read_pairs(spark: SparkSession, uris: Sequence[str], long_keys: bool, n_tasks: int) -> DataFrame:
     """The ``key`` and ``payload`` of each record of some files, under whatever codec their headers name."""
     jvm = spark._jvm
     converters, tag = jvm.org.apache.spark.WritableConverter, jvm.scala.reflect.ClassTag.Any()
@@ -31,6 +31,8 @@ def read_pairs(spark: SparkSession, uris: Sequence[str], long_keys: bool) -> Dat
     # Hadoop takes a comma-separated list of patterns.
     patterns = ",".join(re.sub(r"[][{}*?\\,]", lambda found: rf"[\x{ord(found[0]):02x}]", uri) for uri in uris)
     rdd = spark._jsc.sc().sequenceFile(patterns, 1, tag, tag, keys, converters.bytesWritableConverterFn())
+    # Hadoop makes a task of each file, and every task loads the names of all: the square of their number.
+    rdd = rdd.toJavaRDD().coalesce(n_tasks).rdd()
     return DataFrame(spark._jsparkSession.createDataset(rdd, _encoder(jvm, long_keys)), spark).toDF("key", "payload")
 
 

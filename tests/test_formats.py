@@ -271,3 +271,16 @@ def test_the_files_of_one_split_are_unpacked_on_all_cores(spark, tmp_path):
     unpack_files(contents, FolderPerTask(str(tmp_path)))
     assert {path.name: path.read_text() for path in tmp_path.glob("*/*")} == {str(n): str(n) for n in range(20)}
     assert len(list(tmp_path.iterdir())) == spark.sparkContext.defaultParallelism
+
+
+def test_small_sequence_files_share_tasks_and_keep_their_own_records(spark, tmp_path):
+    rows = [message(offset, f"{n}/{offset}", partition_no=n) for n in range(30) for offset in range(n % 3 + 1)]
+    records = written(spark, tmp_path, SequenceFiles(), table_of(spark, rows)).read()
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    found = records.selectExpr("partition_no", "record_no", "payload").collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(found) == [(row["partition_no"], row["msg_offset"], row["payload"]) for row in rows]
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < 10
