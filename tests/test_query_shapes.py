@@ -9,6 +9,7 @@ from logsilt.jobs.ingest import ingest
 from logsilt.jobs.spec import ArchiveSpec
 from logsilt.operators.listing import data_files
 from logsilt.operators.messages import split_rejects
+from logsilt.operators.routing import partition_by_channel
 from logsilt.operators.side_tables import SideTable
 from logsilt.plans.common import json_by_day
 from logsilt.session import checkpointed, temporary_checkpoints
@@ -80,3 +81,8 @@ def test_a_long_side_table_is_broadcast_from_its_files_and_not_copied_into_plans
     plan = explained(joined)
     assert "BroadcastHashJoin" in plan and "LocalTableScan" not in plan
     assert joined.count() == 10
+
+
+def test_a_channel_is_looked_up_once_per_path(spark, odd_dir, explained):
+    routed = partition_by_channel(read_table(spark, odd_dir, "json_log"), ["context.channel", "dimensions.channel"])
+    assert explained(routed).count("from_json(StructField( channel") == 2
