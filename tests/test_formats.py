@@ -220,7 +220,7 @@ def test_paths_from_data_cannot_leave_their_folder(tmp_path):
         Folder(str(tmp_path / "store")).touch("a/../../escaped")
 
 
-def test_parquet_messages_need_no_staging_and_spark_reads_them(strained, tmp_path):
+def test_tasks_write_parquet_messages_themselves_and_spark_reads_them(strained, tmp_path):
     headers = [{"header_key": "k", "header_value": None}]
     rows = [
         message(0, None, broker_ms=None),
@@ -233,7 +233,8 @@ def test_parquet_messages_need_no_staging_and_spark_reads_them(strained, tmp_pat
     expected = [(b"", b"", None, []), (b"k", b"\xff", -1, [("k", None)]), *[(b"", b"v", -(10**13), [])] * 18]
     for stored in (by_spark, archive.read()):
         assert in_order(stored, "msg_key", "payload", "unix_millis(broker_ts)", "headers") == expected
-    assert not archive.root.exists("_staging")
+    assert pq.read_metadata(tmp_path / f"{NAME}.parquet").created_by.startswith("parquet-cpp")
+    assert not list((tmp_path / "_staging").iterdir())
 
 
 def test_a_file_whose_rows_lie_in_two_tasks_fails_the_write(spark, tmp_path):
